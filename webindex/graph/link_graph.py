@@ -1,0 +1,108 @@
+"""The link graph with numbers in place of URLs, which are ten times as costly to shuffle."""
+
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from webindex.errors import WebIndexError
+from webindex.functions.links import link_urls
+from webindex.graph.loop import Loop, iterating
+from webindex.sources.scratch import checkpoint_and_measure
+
+# A trillion URLs are expected to have under 30,000 clashes of their 64-bit hashes.
+MAX_CLASHES = 100_000
+
+
+@dataclass(frozen=True)
+class LinkGraph:
+    """One checkpointed row per node, partitioned and sorted by ``id``.
+
+    The columns are ``id``, ``url``, ``targets`` (the ids that it links to, never null) and the
+    page columns that were asked for, which are null for a URL that is only a link target.
+    """
+
+    nodes: DataFrame
+    loop: Loop
+    node_count: int
+    link_count: int
+    most_links: int
+
+    def edges(self) -> DataFrame:
+        """The links as (src, dst), without self-links."""
+        links = self.nodes.select(F.col("id").alias("src"), F.explode("targets").alias("dst"))
+        return links.where(F.col("src") != F.col("dst"))
+
+    def named(self, values: DataFrame, how: str = "left") -> DataFrame:
+        """Values per node ``id``, with the ``url`` of each node."""
+        return self.nodes.select("id", "url").join(values, "id", how)
+
+
+@contextmanager
+def link_graph(pages: DataFrame, keep: Sequence[str] = ()) -> Iterator[LinkGraph]:
+    """The cached graph of the pages' outlinks, for a block that iterates over it."""
+    with iterating(pages.sparkSession, pages.count()) as loop:
+        graph = _number_nodes(pages, keep, loop)
+        loop.cache(graph.nodes)
+        yield graph
+
+
+def numbered_graph(pages: DataFrame) -> LinkGraph:
+    """The graph of the pages' outlinks, for work that passes over it only once or twice."""
+    with iterating(pages.sparkSession, pages.count()) as loop:
+        return _number_nodes(pages, (), loop)
+
+
+def url_hash(*parts: Column) -> Column:
+    """The number that a URL gets unless another URL has the same."""
+    return F.xxhash64(*parts)
+
+
+def _number_nodes(pages: DataFrame, keep: Sequence[str], loop: Loop) -> LinkGraph:
+    """Number URLs by their hash, which needs no join, and hash any that clash again."""
+    retries: Counter[str] = Counter()
+    while len(retries) <= MAX_CLASHES:
+        nodes, found = checkpoint_and_measure(
+            _nodes(pages, keep, retries),
+            nodes=F.count("*"),
+            links=F.coalesce(F.sum(F.size("targets")), F.lit(0)),
+            most_links=F.coalesce(F.max(F.size("targets")), F.lit(0)),
+            clashes=F.count("clash"),
+        )
+        if not found["clashes"]:
+            counts = found["nodes"], found["links"], found["most_links"]
+            return LinkGraph(nodes.drop("clash"), loop, *counts)
+        retries.update(row.clash for row in nodes.select("clash").dropna().take(MAX_CLASHES + 1))
+    raise WebIndexError(f"over {MAX_CLASHES} URLs share a hash with another; they must be forged")
+
+
+def _nodes(pages: DataFrame, keep: Sequence[str], retries: Mapping[str, int]) -> DataFrame:
+    def id_of(url: Column) -> Column:
+        if not retries:
+            return url_hash(url)
+        retry = F.map_from_arrays(F.lit(list(retries)), F.lit(list(retries.values())))
+        return F.when(url.isin(*retries), url_hash(retry[url], url)).otherwise(url_hash(url))
+
+    page = F.struct(F.transform(link_urls("outlinks"), id_of).alias("targets"), *keep)
+    mentions = pages.select("url", page.alias("page")).unionByName(
+        pages.select(F.explode(F.map_keys("outlinks")).alias("url")), allowMissingColumns=True
+    )
+    return (
+        mentions.groupBy(id_of(F.col("url")).alias("id"))
+        .agg(
+            F.min("url").alias("url"),
+            F.when(F.max("url") != F.min("url"), F.max("url")).alias("clash"),
+            F.first("page", ignorenulls=True).alias("page"),
+        )
+        .select(
+            "id",
+            "url",
+            F.coalesce("page.targets", F.array()).alias("targets"),
+            *[f"page.{name}" for name in keep],
+            "clash",
+        )
+        .sortWithinPartitions("id")
+    )

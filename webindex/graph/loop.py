@@ -1,0 +1,107 @@
+"""What iterative jobs share: a fixed partitioning, cached inputs and reliable lineage cuts."""
+
+import math
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from webindex.session import session_settings
+from webindex.sources.files import Location
+from webindex.sources.scratch import checkpoint, materialize, scratch_path
+
+# A loop uses all cores once each has the smaller number of nodes, and more partitions than cores
+# once each would have the larger.
+MIN_NODES_PER_PARTITION = 2_500
+MAX_NODES_PER_PARTITION = 500_000
+
+# A lost executor costs at most this many iterations of repeated work.
+CHECKPOINT_EVERY = 5
+
+# Nodes with fewer edges are never worth splitting.
+MIN_HUB_EDGES = 10_000
+
+
+class Loop:
+    """The resources of one iterative job; see :func:`iterating`."""
+
+    def __init__(self, partitions: int, cleanup: ExitStack):
+        self.partitions = partitions
+        self._cleanup = cleanup
+        self._iterations = 0
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Hold rows that every iteration reads on the executors, until the loop ends."""
+        self._cleanup.callback(rows.unpersist)
+        return rows.persist()
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """End an iteration: cut the plan every time, and save the rows every few times."""
+        self._iterations += 1
+        return checkpoint(rows, eager=self._iterations % CHECKPOINT_EVERY == 0)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows to a table that lasts until the loop ends.
+
+        A checkpoint inherits its plan's size estimate, which squares with every self-join and
+        soon takes longer to compute than the job. A table starts afresh.
+        """
+        table = Location(rows.sparkSession, scratch_path(rows.sparkSession, "loop"))
+        self._cleanup.callback(table.remove)
+        return materialize(rows, table.path)
+
+
+@contextmanager
+def iterating(spark: SparkSession, nodes: int) -> Iterator[Loop]:
+    """Run a loop over a graph of about that many nodes. Checkpoint results before leaving it.
+
+    All shuffles in the block use one partition count, and adaptive execution is off, because only
+    then do checkpoints remember their partitioning. The links are thus shuffled and sorted once,
+    and an iteration moves nothing but pre-aggregated messages. Nothing is broadcast.
+    """
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(nodes / MIN_NODES_PER_PARTITION))
+    partitions = max(1, busy, math.ceil(nodes / MAX_NODES_PER_PARTITION))
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    with session_settings(spark, settings), ExitStack() as cleanup:
+        yield Loop(partitions, cleanup)
+
+
+class Edges:
+    """Rows with ``src`` and ``dst``, laid out once for carrying values from src many times.
+
+    A hub, that is a node with over half a partition's fair share of the edges, is salted into
+    pieces of that size, and its value is copied to each piece. So there are fewer hubs than twice
+    the number of partitions, however large the graph.
+    """
+
+    def __init__(self, loop: Loop, rows: DataFrame, count: int):
+        piece_size = max(MIN_HUB_EDGES, math.ceil(count / (2 * loop.partitions)))
+        self._pieces = _hub_pieces(rows, piece_size) if count > piece_size else None
+        self._keys = ["src"] if self._pieces is None else ["src", "piece"]
+        if self._pieces is not None:
+            rows = rows.withColumn("piece", F.pmod(F.hash("dst"), self._pieces))
+        laid_out = rows.repartition(*self._keys).sortWithinPartitions(*self._keys)
+        self.rows = loop.cache(checkpoint(laid_out))
+
+    def carry(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Each edge with the values of its source, given as one row per node ``id``."""
+        values = values.withColumnRenamed("id", "src")
+        if self._pieces is not None:
+            values = values.withColumn("piece", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+        return self.rows.join(values, self._keys, how)
+
+
+def _hub_pieces(edges: DataFrame, piece_size: int) -> Column | None:
+    """The number of pieces that ``src`` is split into, or None if there is no hub."""
+    hubs = dict(edges.groupBy("src").count().where(F.col("count") > piece_size).collect())
+    if not hubs:
+        return None
+    pieces = [math.ceil(count / piece_size) for count in hubs.values()]
+    by_hub = F.map_from_arrays(F.lit(list(hubs)), F.lit(pieces))
+    return F.when(F.col("src").isin(*hubs), by_hub[F.col("src")]).otherwise(1)
