@@ -102,19 +102,13 @@ class _Flood:
         return found["moving"] > 0
 
     def take_shortcuts(self) -> None:
-        """Give each node its label's own label, which lets labels leap along chains.
-
-        Most nodes may have the same label, so they ask for it through one salt per partition.
-        """
+        """Give each node its label's own label, which lets labels leap along chains."""
+        further = F.col("further")
         for name in self._travels:
-            salted = self.labels.withColumn("salt", F.pmod("id", F.lit(self._loop.partitions)))
-            known = self.labels.select(F.col("id").alias(name), F.col(name).alias("further"))
-            answers = salted.select(name, "salt").distinct().join(known, name)
-            further = F.col("further")
+            known = self.labels.select("id", name).toDF(name, "further")
             changes = {name: further, "moved": F.col("moved") | (further < F.col(name))}
-            self.labels = self._loop.store(
-                salted.join(answers, [name, "salt"]).withColumns(changes).drop("salt", "further")
-            )
+            leapt = self._loop.lookup(self.labels, known, name).withColumns(changes)
+            self.labels = self._loop.store(leapt.drop("further"))
 
 
 def _routes(edges: DataFrame) -> DataFrame:

@@ -41,6 +41,15 @@ class Loop:
         self._iterations += 1
         return checkpoint(rows, eager=self._iterations % CHECKPOINT_EVERY == 0)
 
+    def lookup(self, nodes: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        """Join nodes to a table with one row per ``key``, where most nodes may share one key.
+
+        The nodes are salted by their ``id``, and the table's rows are copied to the salts in use.
+        """
+        salted = nodes.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(self.partitions)))
+        copies = salted.select(key, "_salt").distinct().join(table, key)
+        return salted.join(copies, [key, "_salt"]).drop("_salt")
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows to a table that lasts until the loop ends.
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webindex.functions.ranks import DAMPING, INITIAL_RANK, damp_with_teleport, teleport_share
-from webindex.functions.urls import host_of
 from webindex.graph.link_graph import LinkGraph, link_graph
 from webindex.graph.loop import CHECKPOINT_EVERY, Edges, iterating
 from webindex.operators.labels import latest_labels
-from webindex.operators.links import links_with_hosts
+from webindex.operators.links import host_pairs
 from webindex.operators.rank import sum_contributions
 from webindex.operators.skew import lookup
 from webindex.sources.scratch import checkpoint, checkpoint_and_measure
@@ -52,18 +51,14 @@ def trust_ranks(
 
 def host_ranks(pages: DataFrame, iterations: int = 10, damping: float = DAMPING) -> DataFrame:
     """(host, rank) with a teleport floor, where a host's vote is split by its number of links."""
-    links = links_with_hosts(pages).select(
-        F.col("source_host").alias("src"), F.col("target_host").alias("dst")
-    )
-    own = pages.select(host_of("url").alias("src")).withColumn("dst", F.col("src"))
     pairs, found = checkpoint_and_measure(
-        links.unionByName(own).groupBy("src", "dst").count(),
+        host_pairs(pages),
         hosts=F.count_if(F.col("src") == F.col("dst")),
         edges=F.count_if(F.col("src") != F.col("dst")),
     )
     between = pairs.where(F.col("src") != F.col("dst"))
-    outgoing = between.groupBy("src").agg(F.sum("count").alias("outgoing"))
-    weight = (F.col("count") / F.col("outgoing")).alias("weight")
+    outgoing = between.groupBy("src").agg(F.sum("links").alias("outgoing"))
+    weight = (F.col("links") / F.col("outgoing")).alias("weight")
     weighted = checkpoint(lookup(between, outgoing, "src").select("src", "dst", weight))
 
     with iterating(pages.sparkSession, found["hosts"]) as loop:

@@ -1,6 +1,6 @@
 """Link maps unfolded into edge rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webindex.functions.urls import host_of
@@ -39,3 +39,34 @@ def links_with_hosts(pages: DataFrame) -> DataFrame:
 def cross_host_links(pages: DataFrame) -> DataFrame:
     """The outlinks that lead from one host to another."""
     return links_with_hosts(pages).where(F.col("source_host") != F.col("target_host"))
+
+
+def host_pairs(pages: DataFrame) -> DataFrame:
+    """(src, dst, links) by host, null for none. Every host of the graph occurs as a ``dst``."""
+    links = links_with_hosts(pages).select("source_host", "target_host", F.lit(1))
+    stored = pages.select(host_of("url").alias("host")).select("host", "host", F.lit(0))
+    both = links.union(stored).toDF("src", "dst", "links")
+    return both.groupBy("src", "dst").agg(F.sum("links").alias("links"))
+
+
+def link_counts(links: DataFrame) -> DataFrame:
+    """Per URL, how many of the links it ``sent``, ``received``, got ``returned`` or made to itself."""
+    ends = F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")
+    pairs = links.groupBy(*ends).agg(
+        F.bool_or(F.col("src") <= F.col("dst")).alias("upward"),
+        F.bool_or(F.col("src") >= F.col("dst")).alias("downward"),
+    )
+
+    def from_here(at_low: str, at_high: str) -> Column:
+        return F.when(F.col("url") == F.col("low"), F.col(at_low)).otherwise(F.col(at_high))
+
+    return (
+        pairs.withColumn("url", F.explode(F.array_distinct(F.array("low", "high"))))
+        .groupBy("url")
+        .agg(
+            F.count_if(from_here("upward", "downward")).alias("sent"),
+            F.count_if(from_here("downward", "upward")).alias("received"),
+            F.count_if(F.col("upward") & F.col("downward")).alias("returned"),
+            F.count_if(F.col("low") == F.col("high")).alias("self_links"),
+        )
+    )

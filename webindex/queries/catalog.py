@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webindex.queries import build, cells, graph, reports, search, steps, streams, upkeep
+from webindex.queries import build, cells, graph, learning, reports, search, steps, streams, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (build, cells, upkeep, reports, search, graph, streams, steps)
+AREAS = (build, cells, upkeep, reports, search, graph, learning, streams, steps)
 
 QUERIES: dict[str, Query] = {
     name: member

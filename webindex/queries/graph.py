@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webindex.graph import cocitation, components, convergence, mirrors, reach, scores, triangles
+from webindex.graph import (
+    cocitation,
+    communities,
+    components,
+    convergence,
+    mirrors,
+    reach,
+    scores,
+    triangles,
+)
 from webindex.queries import sql_parts as sql
 from webindex.queries.inputs import load
 
@@ -117,6 +126,11 @@ def strong_components_and_sinks(spark: SparkSession, data_dir: str) -> DataFrame
     return components.strong_components(load(spark, data_dir, "page_store"))
 
 
+def link_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group sites into densely interlinked communities, such as topics and rings of link farms."""
+    return communities.host_communities(load(spark, data_dir, "page_store"))
+
+
 def approx_supporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many pages reach each URL within two and three links."""
     return reach.supporter_counts(load(spark, data_dir, "page_store"))

@@ -1,12 +1,12 @@
 """The state of the stored links: their consistency, their degrees and their anchor texts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webindex.functions.links import link_count
 from webindex.functions.text import normal_anchor, or_empty
 from webindex.operators.clean import filter_crawled
-from webindex.operators.links import DIRECTIONS, explode_links
+from webindex.operators.links import DIRECTIONS, explode_links, link_counts
 from webindex.operators.skew import lookup, top_per_group
 from webindex.sources.scratch import checkpoint_and_measure
 
@@ -49,7 +49,7 @@ def link_profiles(pages: DataFrame) -> DataFrame:
         .when(receives, "dead_end")
         .otherwise("isolated")
     )
-    return pages.join(_link_counts(pages), "url", "left").select(
+    return pages.join(link_counts(explode_links(pages)), "url", "left").select(
         "url",
         links_out.alias("links_out"),
         links_in.alias("links_in"),
@@ -109,29 +109,3 @@ def frequent_anchors(pages: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
     counts = counts.dropna().withColumn("total_links", F.lit(found["total"]).cast("long"))
     return counts.where(F.col("links") / F.col("total_links") >= min_share)
-
-
-def _link_counts(pages: DataFrame) -> DataFrame:
-    """Per linked URL, how many links it sent, received, got returned and made to itself."""
-    pairs = (
-        explode_links(pages)
-        .groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
-        .agg(
-            F.bool_or(F.col("src") <= F.col("dst")).alias("upward"),
-            F.bool_or(F.col("src") >= F.col("dst")).alias("downward"),
-        )
-    )
-
-    def from_here(at_low: str, at_high: str) -> Column:
-        return F.when(F.col("url") == F.col("low"), F.col(at_low)).otherwise(F.col(at_high))
-
-    return (
-        pairs.withColumn("url", F.explode(F.array_distinct(F.array("low", "high"))))
-        .groupBy("url")
-        .agg(
-            F.count_if(from_here("upward", "downward")).alias("sent"),
-            F.count_if(from_here("downward", "upward")).alias("received"),
-            F.count_if(F.col("upward") & F.col("downward")).alias("returned"),
-            F.count_if(F.col("low") == F.col("high")).alias("self_links"),
-        )
-    )

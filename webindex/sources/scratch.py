@@ -37,7 +37,7 @@ def checkpoint(rows: DataFrame, eager: bool = True) -> DataFrame:
     return rows.checkpoint(eager)
 
 
-def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def checkpoint_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint the rows and evaluate aggregates over them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
