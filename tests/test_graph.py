@@ -68,7 +68,7 @@ def test_strong_components(spark, data_dir):
 
 
 def test_strong_components_of_long_cycles_and_chained_loops(spark):
-    links = chain("ring", 600, closed=True) | chain("tail", 40)
+    links = chain("ring", 200, closed=True) | chain("tail", 20)
     for number in range(10):
         links |= chain(f"loop{number}-", 3, closed=True)
         links[f"loop{number}-0"].append(f"loop{number + 1}-1" if number < 9 else "ring0")

@@ -5,7 +5,7 @@ is what keeps the number of phases logarithmic.
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Collection
 from functools import reduce
 from itertools import count
 
@@ -36,7 +36,7 @@ def connected_components(pages: DataFrame) -> DataFrame:
     merges = []
     while edge_count:
         with iterating(pages.sparkSession, edge_count // EDGES_PER_NODE) as loop:
-            flood = _Flood(loop, edges, edge_count, {"label": F.lit(True)})
+            flood = _Flood(loop, edges, edge_count, along="label", against="label")
             still_moving = flood.spread()
         merges.append(flood.labels.select("id", "label"))
         if not still_moving:
@@ -72,56 +72,55 @@ def strong_components(pages: DataFrame) -> DataFrame:
 class _Flood:
     """Labels that start as each node's own id and fall to the smallest id that arrives.
 
-    ``travels`` says for each label over which routes it moves. Only nodes whose labels have just
-    fallen send them on.
+    Label ``along`` travels along the edges and ``against`` the other way; they may be the same
+    label. A route has a column per label that tells whether it carries it. Only nodes whose
+    labels have just fallen send them on.
     """
 
-    def __init__(
-        self, loop: Loop, edges: DataFrame, edge_count: int, travels: Mapping[str, Column]
-    ):
-        self._loop, self._travels = loop, travels
-        self._routes = Edges(loop, _routes(edges), 2 * edge_count)
-        self.labels = self._routes.rows.where(F.col("src") == F.col("dst")).select(
-            *[F.col("src").alias(name) for name in ("id", *travels)], F.lit(True).alias("moved")
+    def __init__(self, loop: Loop, edges: DataFrame, edge_count: int, along: str, against: str):
+        self._loop, self._names = loop, sorted({along, against})
+        nodes = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        links = F.array(self._route("src", "dst", [along]), self._route("dst", "src", [against]))
+        # Through a route to itself, each node keeps its labels from one hop to the next.
+        loops = nodes.select(F.inline(F.array(self._route("id", "id", self._names))))
+        self._routes = [Edges(loop, edges.select(F.inline(links)).union(loops), 2 * edge_count)]
+        self._fronts: list[DataFrame] = []
+        self.labels = self._routes[0].rows.where(F.col("src") == F.col("dst")).select(
+            *[F.col("src").alias(name) for name in ("id", *self._names)], F.lit(True).alias("moved")
         )
 
     def spread(self) -> bool:
         """Move the labels a few hops, checkpoint them, and tell whether any is still moving."""
         own = F.col("src") == F.col("dst")
-        best = {name: F.min(F.when(way, F.col(name))) for name, way in self._travels.items()}
+        best = {name: F.min(F.when(F.col(f"carries_{name}"), F.col(name))) for name in self._names}
         fell = [label < F.min(F.when(own, F.col(name))) for name, label in best.items()]
         results = [label.alias(name) for name, label in best.items()]
         results.append(reduce(operator.or_, fell).alias("moved"))
         worth_sending, receiver = own | F.col("moved"), F.col("dst").alias("id")
         for hop in range(1, HOPS_PER_CHECK + 1):
-            offers = self._routes.carry(self.labels).where(worth_sending)
-            self.labels = offers.groupBy(receiver).agg(*results)
-            if hop < HOPS_PER_CHECK:
+            offers = reduce(DataFrame.union, [routes.carry(self.labels) for routes in self._routes])
+            self.labels = offers.where(worth_sending).groupBy(receiver).agg(*results)
+            if len(self._routes) > 1 and hop < HOPS_PER_CHECK:
+                # The next hop reads the labels twice, which would double the plan each time.
                 self.labels = checkpoint(self.labels, eager=False)
         self.labels, found = checkpoint_and_measure(self.labels, moving=F.count_if("moved"))
+        self._fronts.append(self.labels.where("moved"))
         return found["moving"] > 0
 
-    def take_shortcuts(self) -> None:
-        """Give each node its label's own label, which lets labels leap along chains."""
-        further = F.col("further")
-        for name in self._travels:
-            known = self.labels.select("id", name).toDF(name, "further")
-            changes = {name: further, "moved": F.col("moved") | (further < F.col(name))}
-            leapt = self._loop.lookup(self.labels, known, name).withColumns(changes)
-            self.labels = self._loop.store(leapt.drop("further"))
+    def add_shortcuts(self) -> None:
+        """Add a direct route from each label's own node to wherever it has stood at a check.
 
+        A smaller label that reaches such a node then covers the same ground within one check, so
+        the ground covered along a chain grows geometrically.
+        """
+        shortcuts = F.array(*[self._route(name, "id", [name]) for name in self._names])
+        routes = reduce(DataFrame.union, self._fronts).select(F.inline(shortcuts))
+        stored = self._loop.store(routes.where(F.col("src") != F.col("dst")))
+        self._routes[1:] = [Edges(self._loop, stored, stored.count())]
 
-def _routes(edges: DataFrame) -> DataFrame:
-    """Each edge in both directions, and a loop at each node through which it keeps its labels."""
-
-    def route(src: str, dst: str, forward: bool, backward: bool) -> Column:
-        ways = F.lit(forward).alias("forward"), F.lit(backward).alias("backward")
-        return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"), *ways)
-
-    both_ways = F.array(route("src", "dst", True, False), route("dst", "src", False, True))
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    loops = nodes.select(route("id", "id", True, True).alias("loop")).select("loop.*")
-    return edges.select(F.inline(both_ways)).unionByName(loops)
+    def _route(self, src: str, dst: str, carried: Collection[str]) -> Column:
+        carries = [F.lit(name in carried).alias(f"carries_{name}") for name in self._names]
+        return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"), *carries)
 
 
 def _strong_labels(graph: LinkGraph) -> DataFrame:
@@ -164,15 +163,15 @@ def _reachable_minima(edges: DataFrame, edge_count: int, pivot: int) -> DataFram
         swap = F.when(node == pivot, SMALLEST_ID).when(node == SMALLEST_ID, pivot)
         return swap.otherwise(node).alias(name)
 
-    travels = {"ancestor": F.col("forward"), "descendant": F.col("backward")}
+    edges = edges.select(swapped("src"), swapped("dst"))
     with iterating(edges.sparkSession, edge_count // EDGES_PER_NODE) as loop:
-        flood = _Flood(loop, edges.select(swapped("src"), swapped("dst")), edge_count, travels)
+        flood = _Flood(loop, edges, edge_count, along="ancestor", against="descendant")
         for checks in count(1):
             if not flood.spread():
                 break
             if checks >= SHORTCUTS_AFTER:
-                flood.take_shortcuts()
-    return flood.labels.select(*[swapped(name) for name in ("id", *travels)])
+                flood.add_shortcuts()
+    return flood.labels.select(*[swapped(name) for name in ("id", "ancestor", "descendant")])
 
 
 def _no_labels(graph: LinkGraph) -> DataFrame:

@@ -1,125 +1,100 @@
 """Ranks computed to a proven accuracy instead of for a fixed number of iterations.
 
-The ranks x solve x = b + Mx, where b is the teleport floor and M spreads damped rank evenly over
-each page's links. Closed loops make plain iteration slow, so after every few iterations the job
-jumps to the combination of them that leaves the smallest residual (reduced rank extrapolation:
-Sidi, "Vector extrapolation methods with applications to solution of large systems of equations
-and to PageRank computations", 2008).
+The true ranks solve x = b + Mx, where b is the teleport floor and M spreads damped rank evenly
+over each page's links. A guess is off by the sum of M^k r over all k, where r = b + Mx - x is its
+residual, while the true ranks are the sum of M^k b. So once no residual exceeds a fraction of the
+floor, no rank is off by more than that fraction.
+
+Only nodes with a larger residual add it to their rank and pass it on (McSherry, "A uniform
+approach to accelerated PageRank computation", 2005). Most nodes soon fall silent, and the many
+late iterations, which closed loops need, shuffle next to nothing.
 """
 
-import math
-from functools import reduce
-from itertools import combinations_with_replacement
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webindex.errors import ConvergenceError
 from webindex.functions.ranks import DAMPING, INITIAL_RANK, damp_with_teleport, teleport_share
 from webindex.graph.link_graph import LinkGraph, link_graph
+from webindex.graph.loop import CHECKPOINT_EVERY
 from webindex.operators.rank import init_rank, scatter_rank, sum_contributions
-from webindex.sources.scratch import checkpoint, checkpoint_and_measure
-
-CYCLE = 6
+from webindex.sources.scratch import checkpoint_and_measure, materialize
 
 
 def converged_ranks(
-    pages: DataFrame, tolerance: float, damping: float = DAMPING, max_iterations: int = 600
+    pages: DataFrame, tolerance: float, damping: float = DAMPING, max_iterations: int = 500
 ) -> DataFrame:
     """(url, rank) for every node, each within the relative ``tolerance`` of its true rank.
 
-    The pages' ``rank`` is only the first guess; a good one saves iterations.
+    The pages' ``rank`` is only the first guess; a good one saves work.
     """
-    return _solve(pages, tolerance, damping, max_iterations)[0]
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("need a damping in [0, 1) and a positive tolerance")
+    with link_graph(pages, keep=["rank"]) as graph:
+        pusher = _ResidualPusher(graph, damping, tolerance * teleport_share(damping))
+        unsettled = F.count_if(pusher.is_due)
+        state = _first_guess(graph, damping)
+        for _ in range(max_iterations // CHECKPOINT_EVERY + 1):
+            state, found = checkpoint_and_measure(state, unsettled=unsettled)
+            if not found["unsettled"]:
+                rank = (F.col("rank") + F.col("residual")).alias("rank")
+                return materialize(graph.named(state).select("url", rank))
+            state = pusher.push(state, CHECKPOINT_EVERY)
+    raise ConvergenceError(
+        f"{found['unsettled']} ranks have not settled within {max_iterations} iterations"
+    )
 
 
 def surfer_probabilities(
-    pages: DataFrame, tolerance: float = 0.001, damping: float = DAMPING, max_iterations: int = 600
+    pages: DataFrame, tolerance: float = 0.001, damping: float = DAMPING, max_iterations: int = 500
 ) -> DataFrame:
     """(url, rank) as the chance of finding a random surfer there, who jumps on from dead ends.
 
     Jumps from dead ends raise the floor of all nodes alike. So these ranks are proportional to
-    those without such jumps, and one division replaces a global sum in every iteration.
+    those without such jumps, and one division replaces a global sum in every iteration. A rank and
+    the sum may be off in opposite directions, so each gets about half of the tolerance.
     """
     cold = pages.withColumn("rank", F.lit(INITIAL_RANK))
-    ranks, total = _solve(cold, tolerance / (2 + tolerance), damping, max_iterations)
-    return ranks.withColumn("rank", F.col("rank") / F.lit(total))
-
-
-def _solve(
-    pages: DataFrame, tolerance: float, damping: float, max_iterations: int
-) -> tuple[DataFrame, float | None]:
-    """The ranks and their sum."""
-    if not (0 < damping < 1 and tolerance > 0):
-        raise ValueError("need a damping between 0 and 1 and a positive tolerance")
-    guesses = [F.col(f"guess_{step}") for step in range(CYCLE + 1)]
-    residuals = [after - before for before, after in zip(guesses, guesses[1:])]
-    products = {
-        f"product_{i}_{j}": F.sum(residuals[i] * residuals[j])
-        for i, j in combinations_with_replacement(range(CYCLE), 2)
-    }
-    with link_graph(pages, keep=["rank"]) as graph:
-        allowed = _allowed_residual(guesses[-2], graph.node_count, tolerance, damping)
-        guess = init_rank(graph.nodes.select("id", "rank"))
-        plain_residual = math.inf
-        for _ in range(math.ceil(max_iterations / CYCLE)):
-            cycle, found = checkpoint_and_measure(
-                _iterate(graph, guess, damping),
-                unsettled=F.count_if(F.abs(residuals[-1]) > allowed),
-                residual=F.sum(F.abs(residuals[-1])),
-                total=F.sum(guesses[-1]),
-                **products,
-            )
-            if not found["unsettled"]:
-                ranks = graph.named(cycle).select("url", guesses[-1].alias("rank"))
-                return checkpoint(ranks), found["total"]
-            # Extrapolate only while that keeps up with what plain iteration is sure to achieve.
-            rank = guesses[-1]
-            if found["residual"] <= plain_residual:
-                plain_residual = found["residual"]
-                rank = sum(weight * later for weight, later in zip(_weights(found), guesses[1:]))
-            plain_residual *= damping**CYCLE
-            guess = cycle.select("id", F.greatest(rank, F.lit(teleport_share(damping))).alias("rank"))
-    raise ConvergenceError(f"ranks did not settle within {max_iterations} iterations")
-
-
-def _iterate(graph: LinkGraph, guess: DataFrame, damping: float) -> DataFrame:
-    """Per node, the guess and its improvement by each iteration of one cycle."""
-    floor = teleport_share(damping)
-    senders = graph.nodes.select("id", "targets", F.size("targets").alias("out_degree"))
-    next_rank = damp_with_teleport("total", damping).alias("rank")
-    guesses = [guess]
-    for _ in range(CYCLE):
-        shares = scatter_rank(init_rank(senders.join(guesses[-1], "id", "left"), floor))
-        guesses.append(checkpoint(sum_contributions(shares).select("id", next_rank), eager=False))
-    numbered = (ranks.withColumn("step", F.lit(step)) for step, ranks in enumerate(guesses))
-    rank_at = [F.max(F.when(F.col("step") == step, F.col("rank"))) for step in range(CYCLE + 1)]
-    return (
-        reduce(DataFrame.unionByName, numbered)
-        .groupBy("id")
-        .agg(*[F.coalesce(rank, F.lit(floor)).alias(f"guess_{i}") for i, rank in enumerate(rank_at)])
-    )
-
-
-def _allowed_residual(rank: Column, nodes: int, tolerance: float, damping: float) -> Column:
-    """A bound on each node's residual r under which no rank is off by more than the tolerance.
-
-    The error is the sum of M^k r over all k. A residual of at most a * b thus gives a relative
-    error of at most a. One of at most c * x gives at most c times the mean length of the paths
-    that bring a node its rank, and damping limits that length. The second term lets the largest
-    ranks, whose residuals never fall below their rounding errors, settle too.
-    """
-    floor = teleport_share(damping)
-    path_length = 2 + math.log(max(nodes, 1) / floor**2) / -math.log(damping)
-    return (0.8 * floor + 0.2 * rank / path_length) * (tolerance / (1 + tolerance))
-
-
-def _weights(products: dict) -> list[float]:
-    """The weights, adding up to 1, whose combination of the cycle's residuals is the shortest."""
-    gram = np.array(
-        [[products[f"product_{min(i, j)}_{max(i, j)}"] for j in range(CYCLE)] for i in range(CYCLE)]
-    )
-    # Residuals are often nearly dependent; a tiny ridge keeps the system solvable.
-    weights = np.linalg.solve(gram / gram.trace() + 1e-13 * np.eye(CYCLE), np.ones(CYCLE))
-    return (weights / weights.sum()).tolist()
+    ranks = converged_ranks(cold, tolerance / (2 + tolerance), damping, max_iterations)
+    return ranks.withColumn("rank", F.col("rank") / ranks.agg(F.sum("rank")).scalar())
+
+
+def _first_guess(graph: LinkGraph, damping: float) -> DataFrame:
+    """(id, rank, residual) for all nodes."""
+    nodes = init_rank(graph.nodes).withColumn("out_degree", F.size("targets"))
+    residual = damp_with_teleport("total", damping) - F.col("rank")
+    received = nodes.join(sum_contributions(scatter_rank(nodes)), "id", "left")
+    return received.select("id", "rank", residual.alias("residual"))
+
+
+class _ResidualPusher:
+    """Passes on the residuals that exceed a threshold."""
+
+    def __init__(self, graph: LinkGraph, damping: float, threshold: float):
+        self._links = graph.nodes.select("id", "targets", F.size("targets").alias("degree"))
+        residual, due = F.col("residual"), F.abs("residual") > threshold
+        self.is_due = due
+        # A node's first message goes to itself, with what it has gained and what it holds back.
+        receivers = F.when(due, F.concat(F.array("id"), "targets")).otherwise(F.array("id"))
+        own = F.col("place") == 0
+        sent = F.when(~own, residual * damping / F.col("degree")).when(~due, residual)
+        gained = F.when(own & due, F.col("gain") + residual).when(own, F.col("gain"))
+        self._messages = [F.col("*"), F.posexplode(receivers).alias("place", "receiver")]
+        self._receiver = F.col("receiver").alias("id")
+        self._sums = [
+            F.sum(sent.otherwise(0.0)).alias("residual"),
+            F.sum(gained.otherwise(0.0)).alias("gain"),
+        ]
+        self._merged = [
+            F.col("id"),
+            (F.col("rank") + F.zeroifnull("gain")).alias("rank"),
+            (F.when(due, 0.0).otherwise(residual) + F.zeroifnull("arrived")).alias("residual"),
+        ]
+
+    def push(self, state: DataFrame, iterations: int) -> DataFrame:
+        """The state some iterations later. Only the nodes that a residual reaches take part."""
+        wave = state.where(self.is_due).select("id", "residual", F.lit(0.0).alias("gain"))
+        for _ in range(iterations):
+            messages = self._links.join(wave, "id").select(self._messages)
+            wave = messages.groupBy(self._receiver).agg(*self._sums)
+        return state.join(wave.toDF("id", "arrived", "gain"), "id", "left").select(self._merged)

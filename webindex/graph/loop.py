@@ -37,9 +37,9 @@ class Loop:
         return rows.persist()
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """End an iteration: cut the plan every time, and save the rows every few times."""
+        """End an iteration. Every few iterations run as one job that ends in a checkpoint."""
         self._iterations += 1
-        return checkpoint(rows, eager=self._iterations % CHECKPOINT_EVERY == 0)
+        return rows if self._iterations % CHECKPOINT_EVERY else checkpoint(rows)
 
     def lookup(self, nodes: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Join nodes to a table with one row per ``key``, where most nodes may share one key.
@@ -75,6 +75,7 @@ def iterating(spark: SparkSession, nodes: int) -> Iterator[Loop]:
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
     with session_settings(spark, settings), ExitStack() as cleanup:
@@ -92,18 +93,19 @@ class Edges:
     def __init__(self, loop: Loop, rows: DataFrame, count: int):
         piece_size = max(MIN_HUB_EDGES, math.ceil(count / (2 * loop.partitions)))
         self._pieces = _hub_pieces(rows, piece_size) if count > piece_size else None
-        self._keys = ["src"] if self._pieces is None else ["src", "piece"]
+        keys = ["src"]
         if self._pieces is not None:
             rows = rows.withColumn("piece", F.pmod(F.hash("dst"), self._pieces))
-        laid_out = rows.repartition(*self._keys).sortWithinPartitions(*self._keys)
-        self.rows = loop.cache(checkpoint(laid_out))
+            keys.append("piece")
+        self.rows = loop.cache(checkpoint(rows.repartition(*keys).sortWithinPartitions(*keys)))
 
     def carry(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Each edge with the values of its source, given as one row per node ``id``."""
         values = values.withColumnRenamed("id", "src")
-        if self._pieces is not None:
-            values = values.withColumn("piece", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
-        return self.rows.join(values, self._keys, how)
+        if self._pieces is None:
+            return self.rows.join(values, "src", how)
+        copies = values.withColumn("piece", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+        return self.rows.join(copies, ["src", "piece"], how).drop("piece")
 
 
 def _hub_pieces(edges: DataFrame, piece_size: int) -> Column | None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from webindex.functions.ranks import DAMPING, INITIAL_RANK, damp_with_teleport, teleport_share
 from webindex.graph.link_graph import LinkGraph, link_graph
-from webindex.graph.loop import CHECKPOINT_EVERY, Edges, iterating
+from webindex.graph.loop import Edges, iterating
 from webindex.operators.labels import latest_labels
 from webindex.operators.links import host_pairs
 from webindex.operators.rank import sum_contributions
@@ -18,6 +18,8 @@ from webindex.sources.scratch import checkpoint, checkpoint_and_measure
 
 # Topics that travel along the links together, as columns of one message.
 TOPICS_PER_PASS = 32
+# Hub and authority scores are checkpointed and scaled after this many iterations.
+SCALE_EVERY = 4
 
 
 def topic_ranks(
@@ -87,12 +89,12 @@ def hub_and_authority_scores(pages: DataFrame, iterations: int = 10) -> DataFram
         hubs = graph.nodes.select("id", F.lit(1.0).alias("total"))
         for iteration in range(1, iterations + 1):
             votes = graph.nodes.join(hubs, "id").select(forward, share)
-            authorities = checkpoint(sum_contributions(votes), eager=False)
+            authorities = sum_contributions(votes)
+            if (iterations - iteration) % SCALE_EVERY == 0:
+                authorities = _scaled_to_one(authorities)
             hubs = sum_contributions(backlinks.carry(authorities).select(backward, share))
-            due = iteration % CHECKPOINT_EVERY == 0 or iteration == iterations
-            hubs = _scaled_to_one(hubs) if due else checkpoint(hubs, eager=False)
-        authorities = _scaled_to_one(authorities).withColumnRenamed("total", "authority")
-        scores = graph.named(hubs.withColumnRenamed("total", "hub")).join(authorities, "id", "left")
+        hubs, authorities = _scaled_to_one(hubs).toDF("id", "hub"), authorities.toDF("id", "authority")
+        scores = graph.named(hubs).join(authorities, "id", "left")
         return checkpoint(scores.select("url", "hub", "authority").fillna(0.0))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from webindex.functions.text import terms
 from webindex.learning import training
-from webindex.operators.skew import lookup, top_per_group
+from webindex.operators.skew import lookup, spread, top_per_group
 from webindex.sources.scratch import checkpoint, checkpoint_and_measure
 from webindex.sources.snapshots import Snapshot, publish
 
@@ -24,7 +24,8 @@ def keyword_terms(index: DataFrame) -> DataFrame:
     """Per keyword, its ``best_rank`` and the buckets of the distinct ``terms`` of all its pages."""
     buckets = F.array_distinct(F.transform(terms("content"), training.term_bucket))
     return (
-        index.select("keyword", "rank", F.explode_outer(buckets).alias("bucket"))
+        spread(index, "url")
+        .select("keyword", "rank", F.explode_outer(buckets).alias("bucket"))
         .groupBy("keyword", "bucket")
         .agg(F.max("rank").alias("rank"))
         .groupBy("keyword")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from webindex.functions.text import terms
 from webindex.learning import training
 from webindex.operators.labels import BEST_GRADE, WORST_GRADE, mean_grades, valid_judgments
-from webindex.operators.skew import lookup
+from webindex.operators.skew import lookup, spread
 from webindex.sources.scratch import checkpoint
 from webindex.sources.snapshots import Snapshot
 
@@ -23,12 +23,12 @@ FEATURES = (
 
 def match_features(pairs: DataFrame, pages: DataFrame) -> DataFrame:
     """Add to (phrase, url) rows how much of the phrase each field holds, and the page's rank."""
-    described = pages.select(
+    described = spread(pages, "url").select(
         "url",
         "rank",
         *[F.array_distinct(terms(field)).alias(f"{field}_terms") for field in ("title", "content")],
     )
-    joined = lookup(pairs, described, "url", "left").withColumns(
+    joined = lookup(pairs, described.hint("merge"), "url", "left").withColumns(
         {
             "wanted": F.array_distinct(terms("phrase")),
             "text_terms": F.concat("title_terms", "content_terms"),

@@ -10,7 +10,7 @@ from webindex.functions.urls import host_of
 from webindex.learning import training
 from webindex.operators.labels import latest_labels
 from webindex.operators.links import cross_host_links, link_counts
-from webindex.operators.skew import lookup
+from webindex.operators.skew import lookup, spread
 from webindex.sources.scratch import checkpoint
 from webindex.sources.snapshots import Snapshot
 
@@ -21,7 +21,7 @@ HOST_FEATURES = ("host_pages", *[f"host_{name}" for name in PAGE_FEATURES])
 
 def spam_features(pages: DataFrame) -> DataFrame:
     """Per URL, its own features and their means over the fetched pages of its host."""
-    own = pages.withColumn("terms", terms("content")).select(
+    own = spread(pages, "url").withColumn("terms", terms("content")).select(
         "url",
         host_of("url").alias("host"),
         F.col("title").isNotNull().alias("crawled"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from webindex.functions.ranks import DAMPING, INITIAL_RANK, damp, damp_with_teleport, rank_share
 from webindex.graph.link_graph import LinkGraph, link_graph
-from webindex.sources.scratch import checkpoint
+from webindex.sources.scratch import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,10 @@ def init_rank(pages: DataFrame, initial: float = INITIAL_RANK) -> DataFrame:
     return pages.withColumn("rank", F.coalesce("rank", F.lit(initial)))
 
 
-def scatter_rank(senders: DataFrame) -> DataFrame:
-    """One row per link, with the target's ``id`` and its ``share`` of the sender's rank."""
-    shares = senders.withColumn("share", rank_share("rank", "out_degree"))
-    return shares.withColumn("id", F.explode("targets")).drop("targets")
+def scatter_rank(senders: DataFrame, share: Column | None = None) -> DataFrame:
+    """Per link, the sender's ``url``, the target's ``id`` and its ``share`` of the sender's rank."""
+    share = rank_share("rank", "out_degree") if share is None else share
+    return senders.select("url", F.explode("targets").alias("id"), share.alias("share"))
 
 
 def sum_contributions(shares: DataFrame) -> DataFrame:
@@ -61,11 +61,16 @@ def ranking_graph(pages: DataFrame) -> AbstractContextManager[LinkGraph]:
     return link_graph(_with_rank_column(pages), keep=("out_degree", "rank"))
 
 
-def rank_iterations(graph: LinkGraph, rule: RankRule) -> Iterator[DataFrame]:
-    """The nodes with their ``rank`` after each iteration, at the cost of one shuffle each."""
+def rank_iterations(graph: LinkGraph, rule: RankRule, keep_all: bool = False) -> Iterator[DataFrame]:
+    """The nodes with their ``rank`` after each iteration, at the cost of one shuffle each.
+
+    Set ``keep_all`` if more than the last iteration will be read, so that none is computed twice.
+    """
     ranked, next_rank = graph.nodes, rule.next_rank()
+    share = rank_share(F.coalesce("rank", F.lit(rule.initial)), "out_degree")
+    finish = checkpoint if keep_all else graph.loop.advance
     for _ in range(rule.iterations):
-        totals = graph.loop.advance(sum_contributions(scatter_rank(init_rank(ranked, rule.initial))))
+        totals = finish(sum_contributions(scatter_rank(ranked, share)))
         ranked = graph.nodes.join(totals, "id", "left").withColumn("rank", next_rank)
         yield ranked
 
@@ -74,7 +79,7 @@ def compute_ranks(pages: DataFrame, rule: RankRule = PLAIN) -> DataFrame:
     """The final (url, rank) of every page and link target."""
     with ranking_graph(pages) as graph:
         *_, ranked = rank_iterations(graph, rule)
-        return checkpoint(ranked.select("url", "rank"))
+        return materialize(ranked.select("url", "rank"))
 
 
 def upsert_ranks(pages: DataFrame, ranks: DataFrame) -> DataFrame:

@@ -25,6 +25,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return left.join(right, ["_hash", key], how).drop("_hash")
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly per-row work, share out a table that has too few files to use all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # The files are counted in the JVM, since a large table has too many names to fetch.
+    return rows.repartition(cores, key) if 0 < len(rows._jdf.inputFiles()) < cores else rows
+
+
 def top_per_group(
     rows: DataFrame, key: str, order: Sequence[ColumnOrName], limit: int, **totals: Column
 ) -> DataFrame:

@@ -41,7 +41,7 @@ def rank_with_resume(
 
     start = scan_pages(spark, run["pages"])
     with ranking_graph(upsert_ranks(start, saved.read()) if saved else start) as graph:
-        iterations = rank_iterations(graph, replace(rule, iterations=remaining))
+        iterations = rank_iterations(graph, replace(rule, iterations=remaining), keep_all=True)
         for number, ranked in enumerate(iterations, start=finished + 1):
             earlier, facts = saved, {"run": run, "iterations": number}
             saved = snapshots.publish(ranked.select("url", "rank"), output, facts)

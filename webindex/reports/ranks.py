@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 10_000
 def link_shares(pages: DataFrame) -> DataFrame:
     """(source_url, url, share): what each link would carry in the next iteration."""
     senders = rank.init_rank(pages).withColumn("targets", link_urls("outlinks"))
-    return rank.scatter_rank(senders).select("url", "id", "share").toDF("source_url", "url", "share")
+    return rank.scatter_rank(senders).toDF("source_url", "url", "share")
 
 
 def top_contributors(pages: DataFrame, limit: int = 3) -> DataFrame:
@@ -72,7 +72,7 @@ def iteration_report(pages: DataFrame, rule: rank.RankRule = rank.PLAIN) -> Data
     with rank.ranking_graph(pages) as graph:
         states = [
             rank.init_rank(nodes, rule.initial)
-            for nodes in (graph.nodes, *rank.rank_iterations(graph, rule))
+            for nodes in (graph.nodes, *rank.rank_iterations(graph, rule, keep_all=True))
         ]
         change = F.abs(F.col("rank") - F.col("before"))
         measures = {

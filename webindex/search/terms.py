@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webindex.functions.text import terms
-from webindex.operators.skew import lookup, top_per_group
-from webindex.sources.scratch import checkpoint, checkpoint_and_measure
+from webindex.operators.skew import lookup, spread, top_per_group
+from webindex.sources.scratch import materialize
 
 # The usual constants of Okapi BM25 (Robertson and Zaragoza, 2009).
 BM25_SATURATION = 1.2
@@ -14,56 +14,44 @@ BM25_LENGTH_WEIGHT = 0.75
 SCORE_DECIMALS = 9
 
 
-def term_postings(pages: DataFrame) -> DataFrame:
-    """One row per page and term, with the term's ``positions`` and the page's ``length``.
+def term_index(pages: DataFrame) -> DataFrame:
+    """One row per term and page, with the term's ``positions`` there and its ``page_count``.
 
-    The text is shuffled once, by URL, before it is split; its terms are then grouped in place.
+    The text is shuffled by URL before it is split, so its terms can be grouped where they are.
     """
-    split = pages.repartition("url").select(
-        "url", "rank", terms("title", "content").alias("terms"), F.size(terms("title")).alias("title")
-    )
-    return (
-        split.withColumn("length", F.size("terms"))
-        .select("url", "rank", "title", "length", F.posexplode("terms").alias("offset", "term"))
-        .groupBy("url", "term", "rank", "length")
+    title_length = F.size(terms("title")).alias("title_length")
+    postings = materialize(
+        pages.repartition("url")
+        .select("url", "rank", title_length, terms("title", "content").alias("terms"))
+        .select("url", "rank", "title_length", F.posexplode("terms").alias("offset", "term"))
+        .groupBy("term", "url", "rank")
         .agg(
-            F.count("*").cast("int").alias("occurrences"),
             F.sort_array(F.collect_list(F.col("offset") + 1)).alias("positions"),
-            F.bool_or(F.col("offset") < F.col("title")).alias("in_title"),
+            F.bool_or(F.col("offset") < F.col("title_length")).alias("in_title"),
         )
     )
-
-
-def term_index(pages: DataFrame) -> DataFrame:
-    """The word-level inverted index, with each term's ``page_count``."""
-    postings = checkpoint(term_postings(pages).drop("length"))
-    counts = postings.groupBy("term").agg(F.count("*").alias("page_count"))
-    return lookup(postings, counts, "term").select(
-        "term", "url", "occurrences", "positions", "in_title", "rank", "page_count"
+    occurrences = F.size("positions").alias("occurrences")
+    return lookup(postings, _page_counts(postings), "term", "left").select(
+        "term", "url", occurrences, "positions", "in_title", "rank", "page_count"
     )
 
 
 def search_by_rank(phrases: DataFrame, pages: DataFrame, limit: int = 10) -> DataFrame:
     """Per phrase, the best-ranked pages that hold all its terms, and the number of ``hits``."""
-    ranked = pages.where(F.col("rank").isNotNull())
-    postings = checkpoint(term_postings(ranked).select("term", "url", F.col("rank").alias("weight")))
     queries = _with_query(phrases)
-    matches = checkpoint(_matches(queries, postings, F.max("weight").alias("rank")))
+    texts = _split_texts(pages.where(F.col("rank").isNotNull()))
+    matches = materialize(_matches(queries, texts).select("query", "url", "rank"))
     best = top_per_group(matches, "query", [F.desc("rank"), "url"], limit, hits=F.count("*"))
     return lookup(queries, best, "query").select("phrase", "position", "url", "rank", "hits")
 
 
 def search_by_relevance(phrases: DataFrame, pages: DataFrame, limit: int = 10) -> DataFrame:
     """Per phrase, the pages with the highest BM25 ``score`` among those with all its terms."""
-    postings, corpus = checkpoint_and_measure(
-        term_postings(pages).select("term", "url", "occurrences", "length"),
-        terms=F.sum("occurrences"),
-        pages=F.round(F.sum(F.col("occurrences") / F.col("length"))),
-    )
-    score = F.sum(_bm25(corpus["pages"] or 1, corpus["terms"] or 1)).alias("score")
-    queries = _with_query(phrases)
+    queries, texts = _with_query(phrases), _split_texts(pages)
+    page_total, mean_length = texts.agg(F.count("*"), F.avg("length")).first()
+    scored = _matches(queries, texts).withColumn("score", _bm25(page_total, mean_length))
     order = [F.round("score", SCORE_DECIMALS).desc(), "url"]
-    best = top_per_group(_matches(queries, postings, score), "query", order, limit)
+    best = top_per_group(scored, "query", order, limit)
     return lookup(queries, best, "query").select("phrase", "position", "url", "score")
 
 
@@ -73,35 +61,42 @@ def _with_query(phrases: DataFrame) -> DataFrame:
     return phrases.withColumn("query", query)
 
 
-def _matches(queries: DataFrame, postings: DataFrame, measure: Column) -> DataFrame:
-    """(query, url, measure) for the pages that hold all terms of a query.
+def _split_texts(pages: DataFrame) -> DataFrame:
+    """(url, rank, terms, length) for the pages that have any terms."""
+    split = spread(pages, "url").select("url", "rank", terms("title", "content").alias("terms"))
+    return materialize(split.withColumn("length", F.size("terms"))).where(F.col("length") > 0)
+
 
-    Only the pages with a query's rarest term are candidates, and the other terms are looked up
-    by term and URL. So the long posting list of a common word is not repeated for every query.
+def _page_counts(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("term").agg(F.count("*").alias("page_count"))
+
+
+def _matches(queries: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each query, with its ``wanted`` terms, joined to the texts that hold all of them.
+
+    Only the pages with a query's rarest term are candidates, and each is checked against its own
+    text. So the long posting list of a common word is not repeated for every query that has it.
     """
-    page_counts = postings.groupBy("term").agg(F.count("*").alias("page_count"))
-    wanted = queries.select("query").distinct().withColumn("term", F.explode(F.split("query", " ")))
-    plans = (
-        lookup(wanted, page_counts, "term", "left")
+    postings = texts.select("url", F.explode(F.array_distinct("terms")).alias("term"))
+    asked = queries.select("query").distinct().withColumn("term", F.explode(F.split("query", " ")))
+    by_rarest_term = materialize(
+        lookup(asked, _page_counts(postings), "term", "left")
         .groupBy("query")
         .agg(F.sort_array(F.collect_list(F.struct("page_count", "term"))).alias("wanted"))
         .withColumn("term", F.col("wanted")[0]["term"])
     )
-    probes = lookup(postings.select("term", "url"), plans, "term").select(
-        "query", "url", F.size("wanted").alias("needed"), F.inline("wanted")
-    )
-    return (
-        probes.join(postings, ["term", "url"])
-        .groupBy("query", "url", "needed")
-        .agg(F.count("*").alias("found"), measure)
-        .where(F.col("found") == F.col("needed"))
-        .drop("found", "needed")
-    )
+    # Spark's size estimates overlook how much a split text grows, so rule out a broadcast.
+    candidates = lookup(lookup(postings, by_rarest_term, "term"), texts.hint("merge"), "url")
+    return candidates.where(F.forall("wanted", lambda one: F.array_contains("terms", one["term"])))
+
+
+def _bm25(page_total: int, mean_length: float | None) -> Column:
+    stretch = 1 - BM25_LENGTH_WEIGHT + BM25_LENGTH_WEIGHT * F.col("length") / F.lit(mean_length)
 
+    def add_term(score: Column, wanted: Column) -> Column:
+        holders = wanted["page_count"]
+        rarity = F.log(1 + (page_total - holders + 0.5) / (holders + 0.5))
+        count = F.col("length") - F.size(F.array_remove("terms", wanted["term"]))
+        return score + rarity * (BM25_SATURATION + 1) * count / (count + BM25_SATURATION * stretch)
 
-def _bm25(pages: float, all_terms: int) -> Column:
-    """One term's part of a page's score."""
-    holders, frequency = F.col("page_count"), F.col("occurrences")
-    rarity = F.log(1 + (pages - holders + 0.5) / (holders + 0.5))
-    length = 1 - BM25_LENGTH_WEIGHT + BM25_LENGTH_WEIGHT * F.col("length") / (all_terms / pages)
-    return rarity * (BM25_SATURATION + 1) * frequency / (frequency + BM25_SATURATION * length)
+    return F.aggregate("wanted", F.lit(0.0), add_term)
