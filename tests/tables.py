@@ -20,7 +20,7 @@ START = datetime(2024, 3, 9, tzinfo=UTC)
 SMALL_CRAWL = [
     ("01", "a", 2, "Alpha", "text a", {"b": "bee", "c": ""}, {"c": "home"}),
     ("02", "b", 2, "News", None, {"c": "sea"}, {"a": "bee"}),
-    ("03", "c", 2, "\t News", "text c", {"a": "home", "x": "away"}, {"d": "see", "b": "sea", "a": ""}),
+    ("03", "c", 2, "\t News", "text c", {"a": "home", "x": "away"}, dict(d="see", b="sea", a="")),
     ("04", "d", 2, "Delta", "text d", {"c": "see", "e": "eee"}, {"u": "dee"}),
     ("05", "e", 2, None, "text e", None, {"d": "eee"}),
     ("06", "f", 2, "Fox", "text f", {"f": "self", "g": "gee"}, {}),
@@ -43,6 +43,7 @@ ODD_TEXTS = [
     *("red fox", "Red, red FOX!", "fox_2 ½ ٣", "cafe\u0301 café", "Жук 東京", "blue fox " * 300),
 ]
 ODD_RANKS = [0.0, 5e-324, 1e-9, 0.15, 0.15, 0.4250005, 0.9999995, 1.0, 12345.678]
+ODD_GRADES = [None, -1, 0, 0, 1, 2, 3, 4]
 ODD_BYTES = [b"", b"ok", "é🙂".encode(), b"\xff", b"a\xe2\x82", b"\xed\xa0\x80", b"\xc0\x80b"]
 ODD_INTS = [*(struct.pack(">i", n) for n in (2, 2, 2, 2, 0, -1, -(2**31))), b"\x02", b"", bytes(8)]
 ODD_DOUBLES = [*(struct.pack(">d", rank) for rank in ODD_RANKS), b"\x3f\xeb", bytes(9)]
@@ -102,7 +103,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         return pick(ODD_TEXTS), pick(ODD_TEXTS)
 
     def time():
-        return START + timedelta(hours=pick([0, 1, 2, 24, 25, 48, 72]), microseconds=pick([0, 0, 1]))
+        hours = pick([0, 1, 2, 24, 25, 48, 72])
+        return START + timedelta(hours=hours, microseconds=pick([0, 0, 1]))
 
     def status():
         return pick([2, 2, 2, 2, 2, 3, 3, 4, 5, 1, -7, None])
@@ -153,7 +155,7 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
             for n in range(-5, 70)
         ],
         "judgments": [
-            (n, pick(ODD_TEXTS[1:] + ["fox"] * 9), pick(ODD_URLS), pick([None, -1, 0, 0, 1, 2, 3, 4]))
+            (n, pick(ODD_TEXTS[1:] + ["fox"] * 9), pick(ODD_URLS), pick(ODD_GRADES))
             for n in range(150)
         ],
     }

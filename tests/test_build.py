@@ -132,7 +132,8 @@ def test_the_index_ignores_row_order_map_order_and_partitioning(spark):
 
 def test_a_popular_keyword_is_split_into_blocks_that_join_up_whole(spark):
     rows = [("Home", f"u{number:03}", float(number), "x" * 96) for number in range(300)]
-    blocks = index.posting_blocks(frame(spark, [*rows, ("Rare", "u", 1.0, "")], schemas.INDEX), 3000)
+    postings = frame(spark, [*rows, ("Rare", "u", 1.0, "")], schemas.INDEX)
+    blocks = index.posting_blocks(postings, block_bytes=3000)
     sizes = [size for keyword, _, size, *_ in rows_of(blocks) if keyword == "Home"]
     assert len(sizes) == 10 and max(sizes) < 60
     joined = index.join_blocks(blocks).where("keyword = 'Home'").first()

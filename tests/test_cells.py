@@ -89,7 +89,7 @@ def test_unreadable_index_cells_are_quarantined_as_they_are(spark, odd_dir, tmp_
     dump, quarantine = locate(odd_dir, "index_cells"), f"{tmp_path}/quarantine"
     update = import_index(spark, dump, f"{tmp_path}/index", quarantine)
     raw, report = current_rows(odd_dir, "index_cells"), rows_of(update.report)
-    rejected = [(keyword, url, raw[keyword]["page", url]) for keyword, url, ok, *_ in report if not ok]
+    rejected = [(key, url, raw[key]["page", url]) for key, url, valid, *_ in report if not valid]
     assert rejected
     assert_rows(latest(spark, quarantine).read(), rejected)
     assert_rows(update.table.read(), [(*row[:2], *row[3:]) for row in report if row[2]])

@@ -41,17 +41,21 @@ def test_build_with_chosen_rules(spark, run, tmp_path):
 def test_a_single_stage_prints_its_record(run, tmp_path):
     crawl = write_rows(tmp_path / "crawl.parquet", SMALL_CRAWL, schemas.CRAWL)
     printed = run(f"stages --crawl {crawl} --folder {tmp_path}/build --only clean")
-    assert printed["stages"] == [{"stage": "clean", "attempt": 1, "rows_read": 11, "rows_written": 7}]
+    record = {"stage": "clean", "attempt": 1, "rows_read": 11, "rows_written": 7}
+    assert printed["stages"] == [record]
 
 
 def test_a_named_query_is_published(spark, run, odd_dir, tmp_path):
     printed = run(f"query --name host_summary --data {odd_dir} --output {tmp_path}")
-    assert_matches_sql(spark.read.parquet(printed["published"]), STATEMENTS["host_summary"], odd_dir)
+    summary = spark.read.parquet(printed["published"])
+    assert_matches_sql(summary, STATEMENTS["host_summary"], odd_dir)
 
 
 def test_a_stream_catches_up_and_publishes(spark, run, odd_dir, tmp_path):
     write_rows(tmp_path / "log/0.parquet", read_rows(odd_dir, "fetch_log"), schemas.FETCH_LOG)
-    printed = run(f"follow-counts --log {tmp_path}/log --folder {tmp_path}/job --output {tmp_path}/out")
+    printed = run(
+        f"follow-counts --log {tmp_path}/log --folder {tmp_path}/job --output {tmp_path}/counts"
+    )
     counts = spark.read.parquet(printed["published"])
     assert_matches_sql(counts, STATEMENTS["stream_fetch_counts"], odd_dir)
 

@@ -46,5 +46,6 @@ def test_quantiles_are_ranks_that_occur_near_the_right_place(spark, folder):
 def test_frequent_anchors_are_found_in_a_long_tail(spark):
     anchor = F.expr("CASE id % 1000 WHEN 0 THEN 'Rare ' WHEN 1 THEN 'more' WHEN 2 THEN 'MORE' END")
     outlinks = F.create_map(F.lit("target"), F.coalesce(anchor, F.col("url"))).alias("outlinks")
-    pages = spark.range(0, 200_000, 1, 4).selectExpr("id", "string(id) AS url").select("url", outlinks)
+    numbers = spark.range(0, 200_000, 1, 4).selectExpr("id", "string(id) AS url")
+    pages = numbers.select("url", outlinks)
     assert_rows(frequent_anchors(pages), [("rare", 200, 200_000), ("more", 400, 200_000)])

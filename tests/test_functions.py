@@ -84,7 +84,7 @@ def test_payload_ranks_have_six_decimals_and_no_exponent(spark):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (text.trim_keyword, {"\x00\t a  b\r\n": "a  b", "\u00a0a\u3000": "\u00a0a\u3000", None: None}),
+        (text.trim_keyword, {"\x00\t a  b\r\n": "a  b", "\xa0a　": "\xa0a　", None: None}),
         (text.normal_anchor, {" ЖУК ": "жук", "\t": None, None: None}),
         (text.terms, {"Red_fox 2½ ٣": ["red", "fox", "2", "٣"], "🙂": [], None: []}),
         (

@@ -108,7 +108,8 @@ def test_supporter_estimates(spark, data_dir):
 def test_triangles_of_a_clique_with_a_hub(spark):
     clique = [f"c{number}" for number in range(6)]
     links = {url: clique for url in clique} | {f"fan{n}": ["c0"] for n in range(20)}
-    counts = {row[0]: row[1:] for row in rows_of(triangles.triangle_counts(linked_pages(spark, links)))}
+    found = triangles.triangle_counts(linked_pages(spark, links))
+    counts = {row[0]: row[1:] for row in rows_of(found)}
     assert counts["c1"] == (5, 10, 1.0)
     assert counts["c0"] == (25, 10, pytest.approx(10 / 300))
     assert counts["fan0"] == (1, 0, None)
@@ -153,7 +154,8 @@ def test_planted_communities_are_found_despite_a_portal(spark):
     rings = [[f"http://r{ring}-{site}.test/" for site in range(6)] for ring in range(5)]
     links = {url: [*ring, "http://portal.test/"] for ring in rings for url in ring}
     links["http://island.test/"] = ["#top"]
-    rows = {row[0]: row[1:] for row in rows_of(communities.host_communities(linked_pages(spark, links)))}
+    found = communities.host_communities(linked_pages(spark, links))
+    rows = {row[0]: row[1:] for row in rows_of(found)}
     names = [{rows[brute_force.host_of(url)][0] for url in ring} for ring in rings]
     assert [len(found) for found in names] == [1] * 5 and len(set.union(*names)) == 5
     assert rows["island.test"] == ("island.test", 1, None)

@@ -170,7 +170,7 @@ def test_a_restart_redoes_only_the_failed_stage(spark, monkeypatch, small_crawl,
     assert_rows(scan_pages(spark, finished_pages), rows_of(scan_pages(spark, f"{tmp_path}/pages")))
 
 
-def test_a_stage_is_refused_before_its_input_or_for_another_crawl(spark, small_crawl, crawl, tmp_path):
+def test_a_stage_is_refused_too_early_or_for_another_crawl(spark, small_crawl, crawl, tmp_path):
     folder = f"{tmp_path}/staged"
     assert_rows(stages.run_stages(spark, small_crawl, folder, only="clean"), [("clean", 1, 11, 7)])
     with pytest.raises(ResumeError, match="needs stage rank"):

@@ -86,7 +86,8 @@ def test_held_out_reviews_affect_no_score(spark, odd_dir, tmp_path, learn, label
     assert None not in [row[-1] for row in rows_of(scores)]
 
     changed = reviews.withColumn(label, F.expr(f"if(review_id % 5 = 0, {changed_label}, {label})"))
-    assert_rows(learn(pages, changed, str(tmp_path)).read().drop(label), rows_of(scores.drop(label)))
+    again = learn(pages, changed, str(tmp_path)).read()
+    assert_rows(again.drop(label), rows_of(scores.drop(label)))
 
 
 def test_held_out_grades_affect_no_score(spark, odd_dir, tmp_path):
@@ -98,10 +99,9 @@ def test_held_out_grades_affect_no_score(spark, odd_dir, tmp_path):
     tested = [phrase for phrase in ids if min(ids[phrase]) % 5 == 0]
     scores = relevance.learn_relevance(judgments, pages, str(tmp_path)).read()
     assert tested and all(0 <= row[-1] <= 3 for row in rows_of(scores))
-    assert_rows(
-        scores.drop("score"),
-        [(*pair, "test" if pair[0] in tested else "train", np.mean(of)) for pair, of in grades.items()],
-    )
+    split = {phrase: "test" if phrase in tested else "train" for phrase in ids}
+    expected = [(*pair, split[pair[0]], np.mean(given)) for pair, given in grades.items()]
+    assert_rows(scores.drop("score"), expected)
 
     flipped = F.when(F.col("phrase").isin(tested), 3 - F.col("grade")).otherwise(F.col("grade"))
     again = relevance.learn_relevance(judgments.withColumn("grade", flipped), pages, str(tmp_path))
@@ -112,7 +112,7 @@ def test_a_change_score_ignores_the_fetch_it_is_for(spark, tmp_path):
     def scores(last_content):
         contents = [None, "", "new", "new", "newer", last_content]
         times = [START + timedelta(hours=hour) for hour in range(len(contents))]
-        rows = [(n, "a", 2, "", contents[n], None, None, time, time) for n, time in enumerate(times)]
+        rows = [(n, "a", 2, "", contents[n], None, None, at, at) for n, at in enumerate(times)]
         log = frame(spark, rows + rows[:2], schemas.FETCH_LOG)
         return sorted(rows_of(changes.learn_changes(log, times[-1], str(tmp_path)).read()))
 
@@ -128,7 +128,8 @@ def test_scarce_labels_still_give_every_page_a_score(spark, tmp_path, review_id)
     reviews = frame(spark, [(review_id, "a", "arts", False)], schemas.PAGE_REVIEWS)
     judgments = frame(spark, [(review_id, "a", "unknown", 0)], schemas.JUDGMENTS)
     assert spam.learn_spam(pages, reviews, folder).read().where("spam_score <= 0.5").count() == 2
-    assert relevance.learn_relevance(judgments, pages, folder).read().where("score <= 3").count() == 1
+    graded = relevance.learn_relevance(judgments, pages, folder).read()
+    assert graded.where("score <= 3").count() == 1
     predicted = topics.learn_topics(pages, reviews, folder).read().select("predicted_topic")
     assert_rows(predicted, [("arts" if review_id == 1 else None,)] * 2)
 

@@ -85,7 +85,8 @@ def test_a_late_fetch_adds_links_but_overwrites_nothing_newer(spark, tmp_path):
     for batch in ([newer, fetch(3, "", 1)], [older, fetch(4, "a", None), fetch(3, "", 1)]):
         job.catch_up(deliver(tmp_path / "inbox", batch))
     links = {"old": "kept", "x": "newer", "y": "older", "z": None}
-    assert_rows(job.result().drop("fetched_at"), [("a", "Newer", "", 3, 0, links, {}, 0.5, "key", 1)])
+    page = "a", "Newer", "", 3, 0, links, {}, 0.5, "key", 1
+    assert_rows(job.result().drop("fetched_at"), [page])
     assert_rows(job.quarantine.read().select("fetch_id"), [(3,), (4,)])
 
 

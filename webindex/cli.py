@@ -178,11 +178,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def _call(function: Callable, first: object, options: dict):
-    arguments = {
-        parameter.name: _rule(options) if parameter.annotation is RankRule else options[parameter.name]
-        for parameter in _parameters(function)
-    }
-    return function(first, **arguments)
+    names = [parameter.name for parameter in _parameters(function)]
+    return function(first, *[_rule(options) if name == "rule" else options[name] for name in names])
 
 
 def _rule(options: dict) -> RankRule:

@@ -62,9 +62,10 @@ def _describe_targets(links: DataFrame) -> DataFrame:
     The class is a 128-bit fingerprint of the long pages among the sources, or null without any.
     """
     halves = [F.bit_xor(F.when(F.col("long"), F.xxhash64(F.lit(seed), "src"))) for seed in (1, 2)]
+    fingerprint = F.when(F.bool_or("long"), F.array(*halves))
     return (
         links.groupBy("id")
-        .agg(F.count("*").alias("sources"), F.when(F.bool_or("long"), F.array(*halves)).alias("class"))
+        .agg(F.count("*").alias("sources"), fingerprint.alias("class"))
         .where(F.col("sources") >= MIN_SHARED_SOURCES)
     )
 

@@ -83,7 +83,9 @@ def _best_moves(routes: Edges, nodes: DataFrame, total_volume: int, sweep: int)
     return (
         routes.carry(nodes)
         .where(own | moving)
-        .groupBy(F.col("dst").alias("id"), F.col("dst_degree").alias("degree"), "community", "volume")
+        .groupBy(
+            F.col("dst").alias("id"), F.col("dst_degree").alias("degree"), "community", "volume"
+        )
         .agg(F.sum("links").alias("links"), F.bool_or(own).alias("is_own"))
         .groupBy("id", "degree")
         .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))

@@ -33,7 +33,7 @@ def mirror_hosts(pages: DataFrame, threshold: float = 0.7, min_targets: int = 5)
     )
     pairs = similar.union(representatives.select("host", "host", "size", F.lit(1.0)))
     for end in ("a", "b"):
-        members = hosts.select(F.col("representative").alias(end), F.col("host").alias(f"{end}_host"))
+        members = hosts.select("representative", "host").toDF(end, f"{end}_host")
         pairs = lookup(pairs, members, end)
     return pairs.where((F.col("a") != F.col("b")) | (F.col("a_host") < F.col("b_host"))).select(
         F.least("a_host", "b_host").alias("host_a"),

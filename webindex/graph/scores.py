@@ -71,8 +71,8 @@ def host_ranks(pages: DataFrame, iterations: int = 10, damping: float = DAMPING)
         for _ in range(iterations):
             totals = loop.advance(sum_contributions(votes.select(*message)))
             votes = edges.carry(totals, "left").withColumn("rank", rank)
-        hosts = pairs.select(F.col("dst").alias("id")).dropna().distinct().join(totals, "id", "left")
-        return checkpoint(hosts.select(F.col("id").alias("host"), rank.alias("rank")))
+        hosts = pairs.select(F.col("dst").alias("id")).dropna().distinct()
+        return checkpoint(hosts.join(totals, "id", "left").select("id", rank).toDF("host", "rank"))
 
 
 def hub_and_authority_scores(pages: DataFrame, iterations: int = 10) -> DataFrame:
@@ -93,8 +93,8 @@ def hub_and_authority_scores(pages: DataFrame, iterations: int = 10) -> DataFram
             if (iterations - iteration) % SCALE_EVERY == 0:
                 authorities = _scaled_to_one(authorities)
             hubs = sum_contributions(backlinks.carry(authorities).select(backward, share))
-        hubs, authorities = _scaled_to_one(hubs).toDF("id", "hub"), authorities.toDF("id", "authority")
-        scores = graph.named(hubs).join(authorities, "id", "left")
+        scores = graph.named(_scaled_to_one(hubs).toDF("id", "hub"))
+        scores = scores.join(authorities.toDF("id", "authority"), "id", "left")
         return checkpoint(scores.select("url", "hub", "authority").fillna(0.0))
 
 

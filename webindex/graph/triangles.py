@@ -42,7 +42,8 @@ def _higher_neighbours(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     """(id, higher): each node's neighbours that come after it by degree and id, in that order."""
     for end in ("a", "b"):
         edges = lookup(edges, degrees.toDF(end, f"{end}_degree"), end)
-    a, b = (F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id")) for end in "ab")
+    a = F.struct(F.col("a_degree").alias("degree"), F.col("a").alias("id"))
+    b = F.struct(F.col("b_degree").alias("degree"), F.col("b").alias("id"))
     return edges.groupBy(F.least(a, b)["id"].alias("id")).agg(
         F.sort_array(F.collect_list(F.greatest(a, b)))["id"].alias("higher")
     )

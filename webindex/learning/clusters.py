@@ -52,7 +52,8 @@ def cluster_keywords(
             vectors.where(~_has_weight()), allowMissingColumns=True
         )
     members = checkpoint(clustered.select("keyword", "cluster", "best_rank"))
-    return publish(_with_related(members, suggestions), f"{folder}/scores", {"model": run.model_path})
+    related = _with_related(members, suggestions)
+    return publish(related, f"{folder}/scores", {"model": run.model_path})
 
 
 def _has_weight() -> Column:
@@ -93,5 +94,8 @@ def _with_related(members: DataFrame, suggestions: int) -> DataFrame:
     )
     related = F.slice(F.array_except("best", F.array("keyword")), 1, suggestions)
     return lookup(members, leaders, "cluster", "left").select(
-        "keyword", "cluster", "cluster_size", F.coalesce(related, F.array()).alias("related_keywords")
+        "keyword",
+        "cluster",
+        "cluster_size",
+        F.coalesce(related, F.array()).alias("related_keywords"),
     )

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from webindex.functions import codecs
 from webindex.functions.text import or_empty
 from webindex.operators import clean
-from webindex.operators.links import DIRECTIONS
 from webindex.operators.skew import lookup
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 
 # In these families the qualifier is a URL and the value its anchor text.
 LINK_FAMILIES = {"outlinks": "ol", "inlinks": "il"}
+DEGREE_FAMILIES = {"out_degree": "ol", "in_degree": "il"}
 INDEX_FAMILY = "page"
 
 
@@ -88,8 +88,8 @@ def is_link_cell() -> Column:
 def link_cell_counts() -> list[Column]:
     """Aggregates that count a row's link cells as ``out_degree`` and ``in_degree``."""
     return [
-        F.count_if(F.col("family") == LINK_FAMILIES[f"{way}links"]).cast("int").alias(f"{way}_degree")
-        for way in DIRECTIONS
+        F.count_if(F.col("family") == family).cast("int").alias(degree)
+        for degree, family in DEGREE_FAMILIES.items()
     ]
 
 

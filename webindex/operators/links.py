@@ -50,7 +50,7 @@ def host_pairs(pages: DataFrame) -> DataFrame:
 
 
 def link_counts(links: DataFrame) -> DataFrame:
-    """Per URL, how many of the links it ``sent``, ``received``, got ``returned`` or made to itself."""
+    """Per URL, the numbers of links ``sent``, ``received`` and ``returned``, and of self-links."""
     ends = F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")
     pairs = links.groupBy(*ends).agg(
         F.bool_or(F.col("src") <= F.col("dst")).alias("upward"),

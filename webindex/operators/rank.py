@@ -46,7 +46,7 @@ def init_rank(pages: DataFrame, initial: float = INITIAL_RANK) -> DataFrame:
 
 
 def scatter_rank(senders: DataFrame, share: Column | None = None) -> DataFrame:
-    """Per link, the sender's ``url``, the target's ``id`` and its ``share`` of the sender's rank."""
+    """Per link, the sender's ``url``, the target's ``id`` and the ``share`` that it carries."""
     share = rank_share("rank", "out_degree") if share is None else share
     return senders.select("url", F.explode("targets").alias("id"), share.alias("share"))
 
@@ -61,7 +61,9 @@ def ranking_graph(pages: DataFrame) -> AbstractContextManager[LinkGraph]:
     return link_graph(_with_rank_column(pages), keep=("out_degree", "rank"))
 
 
-def rank_iterations(graph: LinkGraph, rule: RankRule, keep_all: bool = False) -> Iterator[DataFrame]:
+def rank_iterations(
+    graph: LinkGraph, rule: RankRule, keep_all: bool = False
+) -> Iterator[DataFrame]:
     """The nodes with their ``rank`` after each iteration, at the cost of one shuffle each.
 
     Set ``keep_all`` if more than the last iteration will be read, so that none is computed twice.

@@ -31,7 +31,7 @@ def posting_verdicts(index: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def url_states(crawl: DataFrame) -> DataFrame:
-    """The ``state`` of each URL that the crawler tried: 'fetched', else 'gone', else 'redirected'."""
+    """The ``state`` of each URL that was tried: 'fetched', else 'gone', else 'redirected'."""
     status = F.min("status")
     state = F.when(status == FETCHED, "fetched").when(status == GONE, "gone")
     return (

@@ -28,7 +28,8 @@ def import_index(spark: SparkSession, dump: str, output: str, quarantine: str) -
     """Publish a cell dump of an index as postings, and set unreadable cells aside as they are."""
     parsed = materialize(cells.cells_to_postings(scan_cells(spark, dump)))
     with publishing() as publication:
-        publication.write(parsed.where(~F.col("valid")).select("keyword", "url", "value"), quarantine)
+        rejected = parsed.where(~F.col("valid")).select("keyword", "url", "value")
+        publication.write(rejected, quarantine)
         postings = sort_index(parsed.where("valid").select(*schemas.INDEX.names))
         return Update(publication.write(postings, output), parsed.drop("value"))
 

@@ -62,7 +62,8 @@ def run_stages(
             continue
         if STAGES.index(name) > len(finished):
             raise ResumeError(f"stage {name} needs stage {STAGES[len(finished)]} to finish first")
-        rows = scan_pages(spark, f"{folder}/{PAGES_TABLE}") if finished else scan_crawl(spark, crawl)
+        pages = f"{folder}/{PAGES_TABLE}"
+        rows = scan_pages(spark, pages) if finished else scan_crawl(spark, crawl)
         record = {"stage": name, "attempt": attempt, "crawl": crawl}
         finished[name] = _run_stage(stages[name], rows, folder, record)
     return spark.createDataFrame(list(finished.values()), RECORD_SCHEMA)

@@ -112,7 +112,8 @@ def crawl_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
 CRAWL_TO_INDEX_SQL = f"""
 WITH RECURSIVE {sql.FETCHED}, {sql.rank_steps("fetched", 9, sql.PLAIN_RANK)},
 described AS (
-    SELECT url, {sql.URL_KEYWORD} AS keyword, r.rank, content FROM fetched JOIN ranks r USING (url)),
+    SELECT url, {sql.URL_KEYWORD} AS keyword, r.rank, content
+    FROM fetched JOIN ranks r USING (url)),
 {sql.postings("described")}
 SELECT * FROM postings"""
 

@@ -30,7 +30,9 @@ def locate(data_dir: str, table: str) -> str:
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A standard table, checked against its schema."""
     path = locate(data_dir, table)
-    return scan_pages(spark, path) if table == "page_store" else read_table(spark, path, TABLES[table])
+    if table == "page_store":
+        return scan_pages(spark, path)
+    return read_table(spark, path, TABLES[table])
 
 
 def with_link_lists(rows: DataFrame) -> DataFrame:

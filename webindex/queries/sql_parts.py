@@ -35,7 +35,7 @@ def latest_cells(dump: str) -> str:
 
 def payload(rank: str, content: str) -> str:
     millionths = f"floor({rank} * 1e6 + 0.501)::BIGINT"
-    return f"printf('%d.%06d', {millionths} // 1000000, {millionths} % 1000000) || '##' || {content}"
+    return f"printf('%d.%06d##', {millionths} // 1000000, {millionths} % 1000000) || {content}"
 
 
 def postings(pages: str) -> str:

@@ -113,7 +113,8 @@ found AS (
     QUALIFY row_number() OVER (PARTITION BY target ORDER BY fetched_at, fetch_id) = 1)
 SELECT *, (SELECT min(fetched_at) FROM usable
            WHERE usable.url = found.url
-             AND fetched_at BETWEEN discovered_at AND discovered_at + INTERVAL 24 HOUR) AS fetched_at
+             AND fetched_at BETWEEN discovered_at AND discovered_at + INTERVAL 24 HOUR
+          ) AS fetched_at
 FROM found"""
 
 

@@ -97,7 +97,8 @@ def export_links(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_LINKS_SQL = """
 SELECT 'out' AS direction, url AS src, unnest(map_keys(outlinks)) AS dst,
        unnest(map_values(outlinks)) AS anchor FROM page_store
-UNION ALL SELECT 'in', unnest(map_keys(inlinks)), url, unnest(map_values(inlinks)) FROM page_store"""
+UNION ALL
+SELECT 'in', unnest(map_keys(inlinks)), url, unnest(map_values(inlinks)) FROM page_store"""
 
 
 def group_postings(spark: SparkSession, data_dir: str) -> DataFrame:

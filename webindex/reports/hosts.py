@@ -41,7 +41,7 @@ def host_summaries(pages: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Per pair of hosts, the links and pages that lead from one to the other, and the links back."""
+    """Per pair of hosts, the links and pages from one to the other, and the links back."""
     ends = ("source_host", "target_host")
     weights = (
         cross_host_links(pages)
@@ -52,8 +52,8 @@ def host_links(pages: DataFrame) -> DataFrame:
             F.count_distinct("dst").alias("target_pages"),
         )
     )
-    both_directions = Window.partitionBy(F.least(*ends), F.greatest(*ends))
-    return weights.withColumn("reverse_links", F.sum("links").over(both_directions) - F.col("links"))
+    both_ways = F.sum("links").over(Window.partitionBy(F.least(*ends), F.greatest(*ends)))
+    return weights.withColumn("reverse_links", both_ways - F.col("links"))
 
 
 def host_backlinks(pages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from webindex.sources.scratch import checkpoint_and_measure
 def derived_inlinks(pages: DataFrame) -> DataFrame:
     """(url, source_url, anchor): the inlinks of the table's URLs, by inverting all outlinks."""
     links = explode_links(pages).toDF("source_url", "url", "anchor")
-    return lookup(links, pages.select("url"), "url", "left_semi").select("url", "source_url", "anchor")
+    return lookup(links, pages.select("url"), "url", "left_semi")
 
 
 def reconcile_inlinks(pages: DataFrame, derived: DataFrame) -> DataFrame:
@@ -23,10 +23,9 @@ def reconcile_inlinks(pages: DataFrame, derived: DataFrame) -> DataFrame:
     crawled = filter_crawled(pages).select(
         F.col("url").alias("source_url"), F.lit(True).alias("source_crawled")
     )
+    supplied = lookup(supplied, crawled, "source_url", "left")
     pairs = derived.withColumn("derived_anchor", or_empty("anchor")).join(
-        lookup(supplied, crawled, "source_url", "left").withColumn("supplied_anchor", or_empty("anchor")),
-        ["url", "source_url"],
-        "full",
+        supplied.withColumn("supplied_anchor", or_empty("anchor")), ["url", "source_url"], "full"
     )
     state = (
         F.when(F.col("derived_anchor") == F.col("supplied_anchor"), "confirmed")
@@ -35,7 +34,9 @@ def reconcile_inlinks(pages: DataFrame, derived: DataFrame) -> DataFrame:
         .when(F.col("source_crawled"), "contradicted")
         .otherwise("unverifiable")
     )
-    return pairs.select("url", "source_url", state.alias("state"), "derived_anchor", "supplied_anchor")
+    return pairs.select(
+        "url", "source_url", state.alias("state"), "derived_anchor", "supplied_anchor"
+    )
 
 
 def link_profiles(pages: DataFrame) -> DataFrame:

@@ -39,8 +39,9 @@ def search_coverage(search_log: DataFrame, index: DataFrame) -> DataFrame:
         .when(F.col("caseless_hits") > 0, "case_only")
         .otherwise("unanswered")
     )
+    matched = searched.join(exact, "phrase", "left").select("*", folded)
     return (
-        lookup(searched.join(exact, "phrase", "left").select("*", folded), caseless, "folded", "left")
+        lookup(matched, caseless, "folded", "left")
         .fillna(0)
         .select("phrase", "searches", "exact_hits", "caseless_hits", outcome.alias("outcome"))
     )

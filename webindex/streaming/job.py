@@ -82,4 +82,5 @@ def with_novelty(stream: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     In a stream the current time is fixed per batch, also when a batch is replayed.
     """
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(is_new, *aggregates)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from webindex import schemas
 from webindex.functions import codecs
 from webindex.functions.times import HOUR_SECONDS, elapsed_seconds, utc_hour
-from webindex.operators.cells import CELL_KEY, CRAWL_LAYOUT, LINK_FAMILIES
+from webindex.operators.cells import CELL_KEY, CRAWL_LAYOUT, DEGREE_FAMILIES
 from webindex.operators.fetches import fetch_fingerprints, page_versions
 from webindex.operators.skew import lookup
 from webindex.streaming.job import StreamJob, with_novelty
@@ -14,7 +14,6 @@ from webindex.streaming.upserts import keep_latest
 
 HOUR_KEY = ("hour_start", "outcome")
 TRACKED_CELLS = ("status", "base_url")
-DEGREE_FAMILIES = {"out_degree": LINK_FAMILIES["outlinks"], "in_degree": LINK_FAMILIES["inlinks"]}
 
 
 class FetchCountStream(StreamJob):
