@@ -107,6 +107,14 @@ def test_text_functions(spark, function, cases):
     assert evaluate(spark, function, cases) == list(cases.values())
 
 
+def test_term_positions_of_a_very_long_text(spark):
+    words = [f"w{number % 50_000}" for number in range(200_000)]
+    texts = [" ".join(words), ""]
+    grouped, none = evaluate(spark, lambda value: text.term_positions(text.terms(value)), texts)
+    assert len(grouped) == 50_000 and none == []
+    assert grouped[0] == {"term": "w0", "positions": [1, 50_001, 100_001, 150_001]}
+
+
 def test_first_inlink_and_anchor_go_by_utf8_order(spark):
     maps = [{"🙂": "smile", "～": None, "": ""}, {"": "own", "a": "other"}, {"": None}, {}, None]
     first_urls = evaluate(spark, links.first_inlink, maps, schemas.LINK_MAP)

@@ -1,5 +1,7 @@
 """Keywords, search terms and fingerprints of text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +41,29 @@ def terms(*texts: ColumnOrName) -> Column:
 def fingerprint(text: ColumnOrName) -> Column:
     """The SHA-256 of the whole text, null taken as '', to compare texts without shuffling them."""
     return F.unhex(F.sha2(or_empty(text), 256))
+
+
+def term_positions(words: ColumnOrName) -> Column:
+    """The distinct terms of a list as (term, positions), counted from 1; takes n log n time."""
+    numbered = F.transform(words, lambda term, i: F.struct(term.alias("term"), (i + 1).alias("at")))
+
+    def runs(entries: Column) -> Column:
+        def run(start: Column, end: Column) -> Column:
+            positions = F.slice(entries, start + 1, end - start)["at"]
+            return F.struct(entries[start]["term"].alias("term"), positions.alias("positions"))
+
+        def between(cuts: Column) -> Column:
+            count = F.greatest(F.size(cuts) - 1, F.lit(0))
+            return F.zip_with(F.slice(cuts, 1, count), F.slice(cuts, 2, count), run)
+
+        def is_cut(place: Column) -> Column:
+            return ~F.get(entries, place - 1)["term"].eqNullSafe(F.get(entries, place)["term"])
+
+        return _once(F.filter(F.sequence(F.lit(0), F.size(entries)), is_cut), between)
+
+    return _once(F.sort_array(numbered), runs)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once and not for each element of an inner loop."""
+    return F.transform(F.array(value), use)[0]

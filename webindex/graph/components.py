@@ -60,7 +60,7 @@ def strong_components(pages: DataFrame) -> DataFrame:
         "own", F.explode("targets").alias("id")
     )
     sinks = (
-        lookup(links, members.select("id", "label"), "id")
+        lookup(links.distinct(), members.select("id", "label"), "id")
         .groupBy("own")
         .agg(F.bool_and(F.col("label") == F.col("own")).alias("is_sink"))
         .withColumnRenamed("own", "label")

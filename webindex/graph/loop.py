@@ -21,6 +21,7 @@ CHECKPOINT_EVERY = 5
 
 # Nodes with fewer edges are never worth splitting.
 MIN_HUB_EDGES = 10_000
+MIN_HUB_PIECES = 8
 
 
 class Loop:
@@ -86,13 +87,13 @@ class Edges:
     """Rows with ``src`` and ``dst``, laid out once for carrying values from src many times.
 
     A hub, that is a node with over half a partition's fair share of the edges, is salted into
-    pieces of that size, and its value is copied to each piece. So there are fewer hubs than twice
-    the number of partitions, however large the graph.
+    small pieces, and its value is copied to each piece. There are thus fewer hubs than twice the
+    number of partitions, however large the graph.
     """
 
     def __init__(self, loop: Loop, rows: DataFrame, count: int):
-        piece_size = max(MIN_HUB_EDGES, math.ceil(count / (2 * loop.partitions)))
-        self._pieces = _hub_pieces(rows, piece_size) if count > piece_size else None
+        hub_size = max(MIN_HUB_EDGES, math.ceil(count / (2 * loop.partitions)))
+        self._pieces = _hub_pieces(rows, hub_size) if count > hub_size else None
         keys = ["src"]
         if self._pieces is not None:
             rows = rows.withColumn("piece", F.pmod(F.hash("dst"), self._pieces))
@@ -108,11 +109,11 @@ class Edges:
         return self.rows.join(copies, ["src", "piece"], how).drop("piece")
 
 
-def _hub_pieces(edges: DataFrame, piece_size: int) -> Column | None:
+def _hub_pieces(edges: DataFrame, hub_size: int) -> Column | None:
     """The number of pieces that ``src`` is split into, or None if there is no hub."""
-    hubs = dict(edges.groupBy("src").count().where(F.col("count") > piece_size).collect())
+    hubs = dict(edges.groupBy("src").count().where(F.col("count") > hub_size).collect())
     if not hubs:
         return None
-    pieces = [math.ceil(count / piece_size) for count in hubs.values()]
+    pieces = [math.ceil(MIN_HUB_PIECES * count / hub_size) for count in hubs.values()]
     by_hub = F.map_from_arrays(F.lit(list(hubs)), F.lit(pieces))
     return F.when(F.col("src").isin(*hubs), by_hub[F.col("src")]).otherwise(1)

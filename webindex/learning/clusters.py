@@ -24,7 +24,7 @@ def keyword_terms(index: DataFrame) -> DataFrame:
     """Per keyword, its ``best_rank`` and the buckets of the distinct ``terms`` of all its pages."""
     buckets = F.array_distinct(F.transform(terms("content"), training.term_bucket))
     return (
-        spread(index, "url")
+        spread(index, "keyword", "url")
         .select("keyword", "rank", F.explode_outer(buckets).alias("bucket"))
         .groupBy("keyword", "bucket")
         .agg(F.max("rank").alias("rank"))

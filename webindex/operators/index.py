@@ -8,7 +8,7 @@ from webindex.operators.clean import upsert_action
 from webindex.operators.skew import in_sequence, lookup
 
 POSTING_KEY = ["keyword", "url"]
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
 
 
 def filter_indexable(pages: DataFrame) -> DataFrame:

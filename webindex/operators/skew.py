@@ -12,7 +12,9 @@ from webindex.functions import ColumnOrName
 from webindex.sources.scratch import checkpoint
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on a key that may be hot in ``rows``, such that Spark can split the hot partitions.
 
     Adaptive execution only splits a join whose inputs both come straight from a shuffle, and
@@ -20,16 +22,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     their own counts. Joining on the key's hash as well gives the join shuffles of its own. It
     also speeds up the sort, which compares the first eight bytes first: "https://" for most URLs.
     """
-    key_hash = F.xxhash64(key)
+    keys = [on] if isinstance(on, str) else on
+    key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn("_hash", key_hash), table.withColumn("_hash", key_hash)
-    return left.join(right, ["_hash", key], how).drop("_hash")
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Before costly per-row work, share out a table that has too few files to use all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # The files are counted in the JVM, since a large table has too many names to fetch.
-    return rows.repartition(cores, key) if 0 < len(rows._jdf.inputFiles()) < cores else rows
+    return rows.repartition(cores, *keys) if 0 < len(rows._jdf.inputFiles()) < cores else rows
 
 
 def top_per_group(

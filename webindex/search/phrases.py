@@ -19,8 +19,10 @@ def distinct_phrases(search_log: DataFrame) -> DataFrame:
 
 def look_up_phrases(phrases: DataFrame, index: DataFrame, limit: int = 10) -> DataFrame:
     """The best-ranked postings filed under exactly each phrase, and its number of ``hits``."""
-    matches = lookup(index.withColumnRenamed("keyword", "phrase"), phrases, "phrase", "left_semi")
-    best = top_per_group(matches, "phrase", [F.desc("rank"), "url"], limit, hits=F.count("*"))
+    postings = index.withColumnRenamed("keyword", "phrase")
+    matches = lookup(postings, phrases, "phrase", "left_semi")
+    hits = postings.groupBy("phrase").agg(F.count("*").alias("hits"))
+    best = top_per_group(matches, "phrase", [F.desc("rank"), "url"], limit).join(hits, "phrase")
     return best.select("phrase", "position", "url", "rank", "content", "hits")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webindex.functions.text import terms
+from webindex.functions.text import term_positions, terms
 from webindex.operators.skew import lookup, spread, top_per_group
 from webindex.sources.scratch import materialize
 
@@ -14,44 +14,49 @@ BM25_LENGTH_WEIGHT = 0.75
 SCORE_DECIMALS = 9
 
 
-def term_index(pages: DataFrame) -> DataFrame:
-    """One row per term and page, with the term's ``positions`` there and its ``page_count``.
+def term_postings(pages: DataFrame) -> DataFrame:
+    """One row per term and page, with the term's ``positions`` and the page's ``length`` in terms.
 
-    The text is shuffled by URL before it is split, so its terms can be grouped where they are.
+    A page's terms are grouped within its own row, so this needs no shuffle.
     """
-    title_length = F.size(terms("title")).alias("title_length")
-    postings = materialize(
-        pages.repartition("url")
-        .select("url", "rank", title_length, terms("title", "content").alias("terms"))
-        .select("url", "rank", "title_length", F.posexplode("terms").alias("offset", "term"))
-        .groupBy("term", "url", "rank")
-        .agg(
-            F.sort_array(F.collect_list(F.col("offset") + 1)).alias("positions"),
-            F.bool_or(F.col("offset") < F.col("title_length")).alias("in_title"),
-        )
+    split = spread(pages, "url").withColumn("terms", terms("title", "content"))
+    lengths = {"length": F.size("terms"), "title_length": F.size(terms("title"))}
+    first = F.col("positions")[0]
+    return (
+        split.withColumns(lengths)
+        .select("url", "rank", *lengths, F.inline(term_positions("terms")))
+        .withColumn("occurrences", F.size("positions"))
+        .withColumn("in_title", first <= F.col("title_length"))
+        .withColumn("opens_page", first == 1)
+        .drop("title_length")
     )
-    occurrences = F.size("positions").alias("occurrences")
+
+
+def term_index(pages: DataFrame) -> DataFrame:
+    """The word-level inverted index, with the ``page_count`` of each term."""
+    postings = materialize(term_postings(pages))
     return lookup(postings, _page_counts(postings), "term", "left").select(
-        "term", "url", occurrences, "positions", "in_title", "rank", "page_count"
+        "term", "url", "occurrences", "positions", "in_title", "rank", "page_count"
     )
 
 
 def search_by_rank(phrases: DataFrame, pages: DataFrame, limit: int = 10) -> DataFrame:
     """Per phrase, the best-ranked pages that hold all its terms, and the number of ``hits``."""
-    queries = _with_query(phrases)
-    texts = _split_texts(pages.where(F.col("rank").isNotNull()))
-    matches = materialize(_matches(queries, texts).select("query", "url", "rank"))
+    queries, ranked = _with_query(phrases), pages.where(F.col("rank").isNotNull())
+    term = F.explode(F.array_distinct(terms("title", "content"))).alias("term")
+    postings = materialize(spread(ranked, "url").select(term, "url", "rank"))
+    matches = materialize(_matches(queries, postings, F.lit(0)).drop("score"))
     best = top_per_group(matches, "query", [F.desc("rank"), "url"], limit, hits=F.count("*"))
     return lookup(queries, best, "query").select("phrase", "position", "url", "rank", "hits")
 
 
 def search_by_relevance(phrases: DataFrame, pages: DataFrame, limit: int = 10) -> DataFrame:
     """Per phrase, the pages with the highest BM25 ``score`` among those with all its terms."""
-    queries, texts = _with_query(phrases), _split_texts(pages)
-    page_total, mean_length = texts.agg(F.count("*"), F.avg("length")).first()
-    scored = _matches(queries, texts).withColumn("score", _bm25(page_total, mean_length))
+    queries = _with_query(phrases)
+    postings = materialize(term_postings(pages).drop("positions", "in_title"))
+    corpus = postings.where("opens_page").agg(F.count("*"), F.avg("length")).first()
     order = [F.round("score", SCORE_DECIMALS).desc(), "url"]
-    best = top_per_group(scored, "query", order, limit)
+    best = top_per_group(_matches(queries, postings, _bm25(*corpus)), "query", order, limit)
     return lookup(queries, best, "query").select("phrase", "position", "url", "score")
 
 
@@ -61,42 +66,48 @@ def _with_query(phrases: DataFrame) -> DataFrame:
     return phrases.withColumn("query", query)
 
 
-def _split_texts(pages: DataFrame) -> DataFrame:
-    """(url, rank, terms, length) for the pages that have any terms."""
-    split = spread(pages, "url").select("url", "rank", terms("title", "content").alias("terms"))
-    return materialize(split.withColumn("length", F.size("terms"))).where(F.col("length") > 0)
-
-
 def _page_counts(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count("*").alias("page_count"))
 
 
-def _matches(queries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each query, with its ``wanted`` terms, joined to the texts that hold all of them.
-
-    Only the pages with a query's rarest term are candidates, and each is checked against its own
-    text. So the long posting list of a common word is not repeated for every query that has it.
-    """
-    postings = texts.select("url", F.explode(F.array_distinct("terms")).alias("term"))
+def _by_rarest_term(queries: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each distinct query with its rarest ``term`` and ``page_count``, and the ``others``."""
     asked = queries.select("query").distinct().withColumn("term", F.explode(F.split("query", " ")))
-    by_rarest_term = materialize(
+    others = F.slice("wanted", 2, F.size("wanted")).alias("others")
+    return materialize(
         lookup(asked, _page_counts(postings), "term", "left")
         .groupBy("query")
         .agg(F.sort_array(F.collect_list(F.struct("page_count", "term"))).alias("wanted"))
-        .withColumn("term", F.col("wanted")[0]["term"])
+        .select("query", F.inline(F.slice("wanted", 1, 1)), others)
     )
-    # Spark's size estimates overlook how much a split text grows, so rule out a broadcast.
-    candidates = lookup(lookup(postings, by_rarest_term, "term"), texts.hint("merge"), "url")
-    return candidates.where(F.forall("wanted", lambda one: F.array_contains("terms", one["term"])))
 
 
-def _bm25(page_total: int, mean_length: float | None) -> Column:
-    stretch = 1 - BM25_LENGTH_WEIGHT + BM25_LENGTH_WEIGHT * F.col("length") / F.lit(mean_length)
+def _matches(queries: DataFrame, postings: DataFrame, term_score: Column) -> DataFrame:
+    """(query, url, rank, score) for the pages that hold all terms of a query.
+
+    Only the pages with a query's rarest term are candidates, and its other terms are looked up by
+    term and URL. So the long posting list of a common word is not repeated for every query.
+    """
+    candidates = lookup(postings, _by_rarest_term(queries, postings), "term").select(
+        "query", "url", "rank", term_score.alias("score"), "others"
+    )
+    probes = candidates.withColumn("needed", F.size("others")).select(
+        "query", "url", "score", "needed", F.inline("others")
+    )
+    # Postings compress so well that Spark could take them for small enough to broadcast.
+    confirmed = (
+        lookup(probes, postings.hint("merge"), ["term", "url"])
+        .groupBy("query", "url", "rank", "needed")
+        .agg(F.count("*").alias("found"), (F.max("score") + F.sum(term_score)).alias("score"))
+        .where(F.col("found") == F.col("needed"))
+    )
+    one_term = candidates.where(F.size("others") == 0).drop("others")
+    return one_term.unionByName(confirmed.select(*one_term.columns))
 
-    def add_term(score: Column, wanted: Column) -> Column:
-        holders = wanted["page_count"]
-        rarity = F.log(1 + (page_total - holders + 0.5) / (holders + 0.5))
-        count = F.col("length") - F.size(F.array_remove("terms", wanted["term"]))
-        return score + rarity * (BM25_SATURATION + 1) * count / (count + BM25_SATURATION * stretch)
 
-    return F.aggregate("wanted", F.lit(0.0), add_term)
+def _bm25(page_total: int, mean_length: float | None) -> Column:
+    """One term's part of a page's score."""
+    holders, count = F.col("page_count"), F.col("occurrences")
+    rarity = F.log(1 + (page_total - holders + 0.5) / (holders + 0.5))
+    stretch = 1 - BM25_LENGTH_WEIGHT + BM25_LENGTH_WEIGHT * F.col("length") / F.lit(mean_length)
+    return rarity * (BM25_SATURATION + 1) * count / (count + BM25_SATURATION * stretch)

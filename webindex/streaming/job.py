@@ -31,7 +31,7 @@ class StreamJob(ABC):
     """
 
     schema = schemas.FETCH_LOG
-    arrival_order = ("logged_at", "fetch_id")
+    arrival_time = "logged_at"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder

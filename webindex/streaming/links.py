@@ -8,7 +8,7 @@ from webindex.functions.times import HOUR_SECONDS, elapsed_seconds
 from webindex.operators.fetches import FETCH_ORDER, usable_fetches
 from webindex.operators.skew import lookup
 from webindex.sources.tables import scan_pages
-from webindex.streaming.job import StreamJob
+from webindex.streaming.job import StreamJob, with_novelty
 from webindex.streaming.upserts import keep_latest
 
 
@@ -21,25 +21,21 @@ class LinkStream(StreamJob):
         self.sources = self.table("sources", keep_latest(["src"], ["fetch"]))
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        fetches = usable_fetches(log).select(F.col("url").alias("src"), "outlinks", *FETCH_ORDER)
-        return fetches.dropDuplicates(["fetch_id"]).withColumn("fetch", F.struct(*FETCH_ORDER))
+        """The fetches, and a note on each fetch id's novelty. Only the ids are kept as state."""
+        fetch, src = F.struct(*FETCH_ORDER).alias("fetch"), F.col("url").alias("src")
+        fetches = usable_fetches(log).select("fetch_id", fetch, src, "outlinks")
+        return fetches.unionByName(with_novelty(fetches, ["fetch_id"]), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        links = batch.select("src", "fetch", F.explode("outlinks").alias("dst", "anchor"))
-        sightings = links.select(
-            "src",
-            "dst",
-            F.when(F.col("anchor").isNotNull(), F.struct("fetch", "anchor")).alias("label"),
-            F.col("fetch.fetched_at").alias("first_seen"),
-            F.col("fetch").alias("last_fetch"),
-            F.lit(1).cast("long").alias("sightings"),
+        deliveries = batch.groupBy("fetch_id").agg(
+            *[F.first(name, ignorenulls=True).alias(name) for name in batch.columns[1:]]
         )
-        batch.persist()
+        fetches = deliveries.where("is_new").persist()
         try:
-            self.edges.upsert(sightings, batch_id)
-            self.sources.upsert(batch.select("src", "fetch"), batch_id)
+            self.edges.upsert(_sightings(fetches), batch_id)
+            self.sources.upsert(fetches.select("src", "fetch"), batch_id)
         finally:
-            batch.unpersist()
+            fetches.unpersist()
 
     def result(self) -> DataFrame:
         """Each link ever seen: its anchor, when and how often, and whether it is still there."""
@@ -72,8 +68,9 @@ class DiscoveryStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sighting = F.struct(*FETCH_ORDER, "url").alias("first")
         links = batch.select(sighting, "targets").select(F.explode("targets").alias("url"), "first")
-        self.discoveries.upsert(lookup(links, self.known, "url", "left_anti"), batch_id)
-        visits = batch.select("url", "fetched_at")
+        unknown = _merge_discoveries(links).join(self.known, "url", "left_anti")
+        self.discoveries.upsert(unknown, batch_id)
+        visits = batch.select("url", "fetched_at").distinct()
         self.visits.upsert(lookup(visits, self.known, "url", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
@@ -89,6 +86,17 @@ class DiscoveryStream(StreamJob):
         return found.join(first_visits, "url", "left")
 
 
+def _sightings(fetches: DataFrame) -> DataFrame:
+    return fetches.select("src", "fetch", F.explode("outlinks").alias("dst", "anchor")).select(
+        "src",
+        "dst",
+        F.when(F.col("anchor").isNotNull(), F.struct("fetch", "anchor")).alias("label"),
+        F.col("fetch.fetched_at").alias("first_seen"),
+        F.col("fetch").alias("last_fetch"),
+        F.lit(1).cast("long").alias("sightings"),
+    )
+
+
 def _merge_edges(rows: DataFrame) -> DataFrame:
     return rows.groupBy("src", "dst").agg(
         F.max("label").alias("label"),

@@ -88,7 +88,7 @@ class CellStream(StreamJob):
     """Follows the writes to the crawler's table, and keeps the current state of each row."""
 
     schema = schemas.CELLS
-    arrival_order = ("written_at", *CELL_KEY)
+    arrival_time = "written_at"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -70,7 +70,8 @@ class IndexStream(StreamJob):
         return usable_fetches(log).select("url", keyword, "content", *FETCH_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.index.upsert(build_index(lookup(batch, self.ranks, "url"), *FETCH_ORDER), batch_id)
+        ranked = lookup(self.index.merge(batch), self.ranks, "url")
+        self.index.upsert(build_index(ranked, *FETCH_ORDER), batch_id)
 
     def result(self) -> DataFrame:
         """The index, with the ``fetch_id`` behind each posting that the stream wrote."""

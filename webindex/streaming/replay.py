@@ -1,6 +1,7 @@
 """Feeding an archived log to a streaming job, to try a job out or to see what it would hold."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from webindex.sources.files import Location
 from webindex.sources.scratch import scratch_path
@@ -18,8 +19,11 @@ def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
     work = Location(job.spark, scratch_path(job.spark, "replay"))
     waiting, inbox = work / "waiting", work / "inbox"
     try:
-        slices = log.repartitionByRange(batches * files_per_batch, *job.arrival_order)
-        slices.write.parquet(waiting.path)
+        # The place in the file tells copies of a row apart, so that they need not share a slice.
+        slices = log.withColumn("place", F.col("_metadata.row_index")).repartitionByRange(
+            batches * files_per_batch, job.arrival_time, "place"
+        )
+        slices.drop("place").write.parquet(waiting.path)
         files = [name for name in waiting.names() if name.endswith(".parquet")]
         inbox.make_folder()
         for delivery in (files[:files_per_batch], files[files_per_batch:]):
