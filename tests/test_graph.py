@@ -179,7 +179,7 @@ def test_splitting_hubs_changes_no_score(spark, monkeypatch):
     links = {url: [*targets, "hub"] for url, targets in random_links(200, [0, 1, 3]).items()}
     pages = linked_pages(spark, links)
     whole = rows_of(scores.hub_and_authority_scores(pages, iterations=3))
-    monkeypatch.setattr(loop, "MIN_NODES_PER_PARTITION", 10)
+    monkeypatch.setattr(loop, "MIN_EDGES_PER_PARTITION", 10)
     monkeypatch.setattr(loop, "MIN_HUB_EDGES", 10)
     assert_rows(scores.hub_and_authority_scores(pages, iterations=3), whole)
 

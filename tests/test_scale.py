@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from webindex.graph.loop import Edges, iterating
+from webindex.graph.loop import MAX_EDGES_PER_PARTITION, Edges, iterating
 from webindex.operators import clean, index, keywords, rank
 from webindex.operators.skew import in_sequence, lookup
 from webindex.queries import reports, steps
@@ -50,11 +50,13 @@ def test_keywords_and_postings_need_no_shuffle_and_no_outlinks(spark, sample_dir
     assert "Exchange" not in plan and "outlinks" not in plan
 
 
-def test_an_iteration_shuffles_only_partial_sums(spark, sample_dir):
+def test_an_iteration_reads_cached_links_and_shuffles_only_partial_sums(spark, sample_dir):
     with rank.ranking_graph(load(spark, sample_dir, "page_store")) as graph:
         *_, ranked = rank.rank_iterations(graph, rank.RankRule(iterations=3))
         plan = plan_of(ranked)
-    assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*partial_sum", plan)) == 3
+    shuffled = re.findall(r"Exchange.*ENSURE_REQUIREMENTS.*\n(.*)", plan)
+    assert len(shuffled) == 3 and all("partial_sum" in source for source in shuffled)
+    assert plan.count("InMemoryTableScan") == plan.count("FileScan") == 4
     assert "content" not in plan
 
 
@@ -94,16 +96,15 @@ def test_sliced_windows_equal_plain_ones(spark, key):
 def test_a_loop_spreads_a_hub_over_its_partitions(spark):
     rows = skewed(spark)
     values = spark.range(1001).selectExpr("id", "id AS value")
-    with iterating(spark, nodes=8_000_000) as loop:
+    with iterating(spark, edges=16 * MAX_EDGES_PER_PARTITION) as loop:
         carried = Edges(loop, rows.toDF("dst", "src"), 90_000).carry(values)
-        looked_up = loop.lookup(rows, values.toDF("key", "value"), "key")
-        assert carried.where("src = value").count() == looked_up.count() == 90_000
-        assert max(largest_task_share(carried), largest_task_share(looked_up)) < 0.25
+        assert carried.where("src = value").count() == 90_000
+        assert largest_task_share(carried) < 0.2
 
 
 def test_a_failing_loop_restores_the_session_and_releases_its_cache(spark):
     before = spark.conf.getAll
-    with pytest.raises(RuntimeError), iterating(spark, nodes=10) as loop:
-        cached = loop.cache(spark.range(10))
+    with pytest.raises(RuntimeError), iterating(spark, edges=10) as loop:
+        cached = loop.pin(spark.range(10), "id")
         raise RuntimeError
     assert spark.conf.getAll == before and not cached.storageLevel.useMemory

@@ -12,7 +12,7 @@ from webindex import schemas
 from webindex.errors import LocationError, SchemaError
 from webindex.sources import snapshots
 from webindex.sources.files import Location
-from webindex.sources.scratch import shared_folder
+from webindex.sources.scratch import materialize, scratch_scope, shared_folder
 from webindex.sources.tables import read_table, scan_crawl, scan_pages
 
 NUMBERS = schemas.schema_of(id=schemas.LONG)
@@ -81,6 +81,14 @@ def test_other_data_is_not_published_over(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), NUMBERS), [(1,)])
 
 
+def test_a_scope_deletes_its_own_working_tables_only(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = Location(spark, materialize(spark.range(1)).inputFiles()[0])
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 1
+
+
 def cluster_session(folder: str | None) -> Mock:
     session = Mock()
     session.conf.get.return_value = folder

@@ -17,6 +17,7 @@ from webindex.operators.rank import PLAIN, TELEPORT, RankRule
 from webindex.plans import build, cells, exports, learning, resumable_rank, stages, upkeep
 from webindex.queries.catalog import QUERIES
 from webindex.session import build_session
+from webindex.sources.scratch import scratch_scope
 from webindex.sources.snapshots import Snapshot, publish
 from webindex.streaming import links, monitoring, pages
 from webindex.streaming.job import StreamJob
@@ -140,10 +141,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     name = options["command"]
     try:
-        if name in STREAMS:
-            result = _call(follow, _call(STREAMS[name], spark, options), options)
-        else:
-            result = _call(JOBS[name], spark, options)
+        with scratch_scope(spark):
+            if name in STREAMS:
+                result = _call(follow, _call(STREAMS[name], spark, options), options)
+            else:
+                result = _call(JOBS[name], spark, options)
     except WebIndexError as error:
         print(f"webindex {name}: {error}", file=sys.stderr)
         return 1

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webindex.graph.link_graph import numbered_graph
+from webindex.graph.loop import partitions_for
 from webindex.operators.skew import lookup, top_per_group
-from webindex.sources.scratch import checkpoint
+from webindex.sources.scratch import materialize
 
 MIN_SHARED_SOURCES = 2
 LONG_PAGE_LINKS = 1_000
@@ -26,20 +27,21 @@ def related_pages(pages: DataFrame, limit: int = 5, long_page: int = LONG_PAGE_L
     The result is the same for any ``long_page``, the most links that are still paired directly.
     """
     graph = numbered_graph(pages)
+    partitions = partitions_for(pages.sparkSession, graph.link_count)
     links = graph.nodes.select(
         F.col("id").alias("src"), (F.size("targets") > long_page).alias("long"), "targets"
     ).select("src", "long", F.explode("targets").alias("id"))
     links = links.where(F.col("src") != F.col("id"))
-    targets = checkpoint(graph.named(_describe_targets(links), "inner"))
+    targets = materialize(graph.named(_describe_targets(links), "inner"))
 
     in_class = F.col("class").isNotNull().alias("in_class")
     short_links = lookup(links.where(~F.col("long")), targets.select("id", in_class), "id")
-    pairs = _shared_sources(short_links, graph.loop.partitions).where(
+    pairs = _shared_sources(short_links, partitions).where(
         (F.col("shared") >= MIN_SHARED_SOURCES) | F.col("in_class")
     )
     pairs = _both_ways(pairs)
     if graph.most_links > long_page:
-        overlaps = checkpoint(_class_overlaps(links, targets, graph.loop.partitions))
+        overlaps = materialize(_class_overlaps(links, targets, partitions))
         pairs = _describe_ends(_with_class_partners(pairs, targets, overlaps, limit), targets)
         pairs = _add_long_pages(pairs, overlaps)
     else:

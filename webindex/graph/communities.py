@@ -6,13 +6,13 @@ discounts the links that size alone explains, so a portal that everybody links t
 the whole web into one community.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from webindex.graph.loop import Edges, Loop, iterating
+from webindex.graph.loop import Edges, iterating
 from webindex.operators.links import host_pairs
 from webindex.operators.skew import lookup
-from webindex.sources.scratch import checkpoint, checkpoint_and_measure, materialize
+from webindex.sources.scratch import materialize, measured
 
 # If all nodes moved at once, neighbours would keep swapping places.
 MOVING_PERCENT = 70
@@ -38,7 +38,7 @@ def host_communities(pages: DataFrame, levels: int = 2, sweeps: int = 6) -> Data
             edges = lookup(edges, moves.toDF(end, f"{end}_community"), end)
         edges = _summed(edges.select("src_community", "dst_community", "links"))
 
-    members = checkpoint(members)
+    members = materialize(members)
     internal = F.sum(F.when(F.col("src") == F.col("dst"), F.col("links")).otherwise(0))
     shares = edges.groupBy(F.col("src").alias("id")).agg(
         (internal / F.sum("links")).alias("internal_share")
@@ -56,22 +56,23 @@ def _summed(edges: DataFrame) -> DataFrame:
 
 def _move_nodes(edges: DataFrame, sweeps: int) -> DataFrame:
     """(id, community) after some sweeps over a symmetric graph, each node starting alone."""
-    degrees, graph = checkpoint_and_measure(
-        edges.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("degree")),
-        nodes=F.count("*"),
-        volume=F.sum("degree"),
-    )
-    edge_count = edges.count()
+    degrees = edges.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("degree"))
     # A node hears from itself too, at no weight, so that staying is always among its choices.
-    links = edges.where(F.col("src") != F.col("dst")).union(degrees.select("id", "id", F.lit(0)))
-    weighted = checkpoint(lookup(links, degrees.toDF("dst", "dst_degree"), "dst"))
-    with iterating(edges.sparkSession, graph["nodes"]) as loop:
-        routes = Edges(loop, weighted, edge_count)
+    own = F.col("src") == F.col("dst")
+    links = edges.where(~own).union(degrees.select("id", "id", F.lit(0)))
+    weighted, graph = measured(
+        materialize,
+        lookup(links, degrees.toDF("dst", "dst_degree"), "dst"),
+        edges=F.count("*"),
+        volume=F.sum(F.when(own, F.col("dst_degree"))),
+    )
+    with iterating(edges.sparkSession, graph["edges"]) as loop:
+        routes = Edges(loop, weighted, graph["edges"])
         nodes = degrees.withColumns({"community": F.col("id"), "volume": F.col("degree")})
         for sweep in range(sweeps):
             moved = loop.store(_best_moves(routes, nodes, graph["volume"] or 1, sweep))
-            nodes = _with_volumes(loop, moved)
-        return checkpoint(moved.select("id", "community"))
+            nodes = _with_volumes(moved, loop.partitions)
+        return materialize(moved.select("id", "community"))
 
 
 def _best_moves(routes: Edges, nodes: DataFrame, total_volume: int, sweep: int) -> DataFrame:
@@ -92,6 +93,8 @@ def _best_moves(routes: Edges, nodes: DataFrame, total_volume: int, sweep: int)
     )
 
 
-def _with_volumes(loop: Loop, nodes: DataFrame) -> DataFrame:
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    return loop.lookup(nodes, volumes, "community")
+def _with_volumes(nodes: DataFrame, salts: int) -> DataFrame:
+    """Add the total degree of each node's community, salted since one may hold most nodes."""
+    salted = nodes.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)))
+    volume = F.sum(F.sum("degree")).over(Window.partitionBy("community")).alias("volume")
+    return salted.join(salted.groupBy("community", "salt").agg(volume), ["community", "salt"])

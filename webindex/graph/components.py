@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 from webindex.graph.link_graph import LinkGraph, numbered_graph
 from webindex.graph.loop import Edges, Loop, iterating
 from webindex.operators.skew import lookup
-from webindex.sources.scratch import checkpoint, checkpoint_and_measure, materialize
+from webindex.sources.scratch import checkpoint, materialize, measured
 
 HOPS_PER_CHECK = 5
 # Labels that still move after this many checks are on long chains, and get shortcuts.
 SHORTCUTS_AFTER = 3
-# Used to size a loop when only its number of edges is known.
-EDGES_PER_NODE = 5
 SMALLEST_ID = -(1 << 63)
 
 
@@ -35,7 +33,7 @@ def connected_components(pages: DataFrame) -> DataFrame:
     edges, edge_count = graph.edges(), graph.link_count
     merges = []
     while edge_count:
-        with iterating(pages.sparkSession, edge_count // EDGES_PER_NODE) as loop:
+        with iterating(pages.sparkSession, 2 * edge_count) as loop:
             flood = _Flood(loop, edges, edge_count, along="label", against="label")
             still_moving = flood.spread()
         merges.append(flood.labels.select("id", "label"))
@@ -43,8 +41,7 @@ def connected_components(pages: DataFrame) -> DataFrame:
             break
         ends = _labelled_ends(edges, merges[-1]).where(F.col("src_label") != F.col("dst_label"))
         low, high = F.least("src_label", "dst_label"), F.greatest("src_label", "dst_label")
-        edges = materialize(ends.select(low.alias("src"), high.alias("dst")).distinct())
-        edge_count = edges.count()
+        edges, edge_count = _saved_edges(ends.select(low, high).distinct())
     members = _members(graph, reduce(_follow_merges, reversed(merges), _no_labels(graph)))
     return lookup(members, _summaries(members), "label").drop("id", "label")
 
@@ -103,7 +100,7 @@ class _Flood:
             if len(self._routes) > 1 and hop < HOPS_PER_CHECK:
                 # The next hop reads the labels twice, which would double the plan each time.
                 self.labels = checkpoint(self.labels, eager=False)
-        self.labels, found = checkpoint_and_measure(self.labels, moving=F.count_if("moved"))
+        self.labels, found = measured(checkpoint, self.labels, moving=F.count_if("moved"))
         self._fronts.append(self.labels.where("moved"))
         return found["moving"] > 0
 
@@ -139,8 +136,8 @@ def _strong_labels(graph: LinkGraph) -> DataFrame:
         both = F.struct("ancestor", "descendant").alias("label")
         ends = _labelled_ends(edges, minima.where(~settled).select("id", both))
         undecided = ends.where(F.col("src_label") == F.col("dst_label"))
-        edges = materialize(undecided.select("src", "dst"))
-        edge_count, pivot = edges.count(), SMALLEST_ID
+        edges, edge_count = _saved_edges(undecided.select("src", "dst"))
+        pivot = SMALLEST_ID
     return labels
 
 
@@ -164,7 +161,7 @@ def _reachable_minima(edges: DataFrame, edge_count: int, pivot: int) -> DataFram
         return swap.otherwise(node).alias(name)
 
     edges = edges.select(swapped("src"), swapped("dst"))
-    with iterating(edges.sparkSession, edge_count // EDGES_PER_NODE) as loop:
+    with iterating(edges.sparkSession, 2 * edge_count) as loop:
         flood = _Flood(loop, edges, edge_count, along="ancestor", against="descendant")
         for checks in count(1):
             if not flood.spread():
@@ -174,6 +171,11 @@ def _reachable_minima(edges: DataFrame, edge_count: int, pivot: int) -> DataFram
     return flood.labels.select(*[swapped(name) for name in ("id", "ancestor", "descendant")])
 
 
+def _saved_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    saved, found = measured(materialize, edges.toDF("src", "dst"), edges=F.count("*"))
+    return saved, found["edges"]
+
+
 def _no_labels(graph: LinkGraph) -> DataFrame:
     return graph.nodes.select("id", F.col("id").alias("label")).limit(0)
 
@@ -193,7 +195,7 @@ def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _members(graph: LinkGraph, labels: DataFrame) -> DataFrame:
     """(id, url, label) for all nodes; one without a label is a component of its own."""
-    return checkpoint(graph.named(labels).withColumn("label", F.coalesce("label", "id")))
+    return materialize(graph.named(labels).withColumn("label", F.coalesce("label", "id")))
 
 
 def _summaries(members: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from webindex.functions.ranks import DAMPING, INITIAL_RANK, damp_with_teleport,
 from webindex.graph.link_graph import LinkGraph, link_graph
 from webindex.graph.loop import CHECKPOINT_EVERY
 from webindex.operators.rank import init_rank, scatter_rank, sum_contributions
-from webindex.sources.scratch import checkpoint_and_measure, materialize
+from webindex.sources.scratch import checkpoint, materialize, measured
 
 
 def converged_ranks(
@@ -35,7 +35,7 @@ def converged_ranks(
         unsettled = F.count_if(pusher.is_due)
         state = _first_guess(graph, damping)
         for _ in range(max_iterations // CHECKPOINT_EVERY + 1):
-            state, found = checkpoint_and_measure(state, unsettled=unsettled)
+            state, found = measured(checkpoint, state, unsettled=unsettled)
             if not found["unsettled"]:
                 rank = (F.col("rank") + F.col("residual")).alias("rank")
                 return materialize(graph.named(state).select("url", rank))

@@ -3,7 +3,8 @@
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from webindex.errors import WebIndexError
 from webindex.functions.links import link_urls
 from webindex.graph.loop import Loop, iterating
-from webindex.sources.scratch import checkpoint_and_measure
+from webindex.sources.scratch import materialize, measured, scratch_path, temporary_path
 
 # A trillion URLs are expected to have under 30,000 clashes of their 64-bit hashes.
 MAX_CLASHES = 100_000
@@ -19,17 +20,17 @@ MAX_CLASHES = 100_000
 
 @dataclass(frozen=True)
 class LinkGraph:
-    """One checkpointed row per node, partitioned and sorted by ``id``.
+    """A written table with one row per node, and the ``loop`` that is running over it, if any.
 
     The columns are ``id``, ``url``, ``targets`` (the ids that it links to, never null) and the
     page columns that were asked for, which are null for a URL that is only a link target.
     """
 
     nodes: DataFrame
-    loop: Loop
     node_count: int
     link_count: int
     most_links: int
+    loop: Loop | None = None
 
     def edges(self) -> DataFrame:
         """The links as (src, dst), without self-links."""
@@ -43,42 +44,42 @@ class LinkGraph:
 
 @contextmanager
 def link_graph(pages: DataFrame, keep: Sequence[str] = ()) -> Iterator[LinkGraph]:
-    """The cached graph of the pages' outlinks, for a block that iterates over it."""
-    with iterating(pages.sparkSession, pages.count()) as loop:
-        graph = _number_nodes(pages, keep, loop)
-        loop.cache(graph.nodes)
-        yield graph
+    """The graph of the pages' outlinks, pinned by ``id``, for a block that iterates over it."""
+    with temporary_path(pages.sparkSession, "graph") as folder:
+        graph = numbered_graph(pages, keep, folder)
+        with iterating(pages.sparkSession, graph.node_count + graph.link_count) as loop:
+            yield replace(graph, nodes=loop.pin(graph.nodes, "id"), loop=loop)
 
 
-def numbered_graph(pages: DataFrame) -> LinkGraph:
-    """The graph of the pages' outlinks, for work that passes over it only once or twice."""
-    with iterating(pages.sparkSession, pages.count()) as loop:
-        return _number_nodes(pages, (), loop)
+def numbered_graph(
+    pages: DataFrame, keep: Sequence[str] = (), folder: str | None = None
+) -> LinkGraph:
+    """The graph of the pages' outlinks.
 
-
-def url_hash(*parts: Column) -> Column:
-    """The number that a URL gets unless another URL has the same."""
-    return F.xxhash64(*parts)
-
-
-def _number_nodes(pages: DataFrame, keep: Sequence[str], loop: Loop) -> LinkGraph:
-    """Number URLs by their hash, which needs no join, and hash any that clash again."""
+    URLs are numbered by their hash, which needs no join. Any that clash are hashed again.
+    """
+    folder = folder or scratch_path(pages.sparkSession, "graph")
     retries: Counter[str] = Counter()
     while len(retries) <= MAX_CLASHES:
-        nodes, found = checkpoint_and_measure(
+        nodes, counts = measured(
+            partial(materialize, path=f"{folder}/{retries.total()}"),
             _nodes(pages, keep, retries),
-            nodes=F.count("*"),
-            links=F.coalesce(F.sum(F.size("targets")), F.lit(0)),
-            most_links=F.coalesce(F.max(F.size("targets")), F.lit(0)),
+            node_count=F.count("*"),
+            link_count=F.zeroifnull(F.sum(F.size("targets"))),
+            most_links=F.zeroifnull(F.max(F.size("targets"))),
             clashes=F.count("clash"),
         )
-        if not found["clashes"]:
-            counts = found["nodes"], found["links"], found["most_links"]
-            return LinkGraph(nodes.drop("clash"), loop, *counts)
+        if not counts.pop("clashes"):
+            return LinkGraph(nodes.drop("clash"), **counts)
         retries.update(row.clash for row in nodes.select("clash").dropna().take(MAX_CLASHES + 1))
     raise WebIndexError(f"over {MAX_CLASHES} URLs share a hash with another; they must be forged")
 
 
+def url_hash(*parts: Column) -> Column:
+    """The number that a URL gets unless another URL has the same."""
+    return F.xxhash64(*parts)
+
+
 def _nodes(pages: DataFrame, keep: Sequence[str], retries: Mapping[str, int]) -> DataFrame:
     def id_of(url: Column) -> Column:
         if not retries:

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webindex.session import session_settings
-from webindex.sources.files import Location
-from webindex.sources.scratch import checkpoint, materialize, scratch_path
+from webindex.sources.scratch import checkpoint, materialize, temporary_path
 
-# A loop uses all cores once each has the smaller number of nodes, and more partitions than cores
-# once each would have the larger.
-MIN_NODES_PER_PARTITION = 2_500
-MAX_NODES_PER_PARTITION = 500_000
+# A graph gets a partition per core once each would have the smaller number of edges, and more
+# partitions than cores once each would have the larger.
+MIN_EDGES_PER_PARTITION = 15_000
+MAX_EDGES_PER_PARTITION = 10_000_000
 
 # A lost executor costs at most this many iterations of repeated work.
 CHECKPOINT_EVERY = 5
@@ -24,6 +23,12 @@ MIN_HUB_EDGES = 10_000
 MIN_HUB_PIECES = 8
 
 
+def partitions_for(spark: SparkSession, edges: int) -> int:
+    """The number of partitions for a graph with about that many edges."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(edges / MIN_EDGES_PER_PARTITION))
+    return max(1, busy, math.ceil(edges / MAX_EDGES_PER_PARTITION))
+
+
 class Loop:
     """The resources of one iterative job; see :func:`iterating`."""
 
@@ -32,46 +37,42 @@ class Loop:
         self._cleanup = cleanup
         self._iterations = 0
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Hold rows that every iteration reads on the executors, until the loop ends."""
-        self._cleanup.callback(rows.unpersist)
-        return rows.persist()
+    def pin(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Partition, sort and cache rows that every iteration joins on ``keys``.
+
+        The rows should come from a written table. Spark does not recognise a cached plan in later
+        iterations if it rests on a checkpoint that was taken inside a loop.
+        """
+        pinned = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+        self._cleanup.callback(pinned.unpersist)
+        return pinned
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """End an iteration. Every few iterations run as one job that ends in a checkpoint."""
         self._iterations += 1
         return rows if self._iterations % CHECKPOINT_EVERY else checkpoint(rows)
 
-    def lookup(self, nodes: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        """Join nodes to a table with one row per ``key``, where most nodes may share one key.
-
-        The nodes are salted by their ``id``, and the table's rows are copied to the salts in use.
-        """
-        salted = nodes.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(self.partitions)))
-        copies = salted.select(key, "_salt").distinct().join(table, key)
-        return salted.join(copies, [key, "_salt"]).drop("_salt")
-
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows to a table that lasts until the loop ends.
 
         A checkpoint inherits its plan's size estimate, which squares with every self-join and
         soon takes longer to compute than the job. A table starts afresh.
         """
-        table = Location(rows.sparkSession, scratch_path(rows.sparkSession, "loop"))
-        self._cleanup.callback(table.remove)
-        return materialize(rows, table.path)
+        path = self._cleanup.enter_context(temporary_path(rows.sparkSession, "loop"))
+        return materialize(rows, path)
 
 
 @contextmanager
-def iterating(spark: SparkSession, nodes: int) -> Iterator[Loop]:
-    """Run a loop over a graph of about that many nodes. Checkpoint results before leaving it.
+def iterating(spark: SparkSession, edges: int) -> Iterator[Loop]:
+    """Run a loop over a graph of about that many edges. Save results before leaving the block.
 
     All shuffles in the block use one partition count, and adaptive execution is off, because only
     then do checkpoints remember their partitioning. The links are thus shuffled and sorted once,
-    and an iteration moves nothing but pre-aggregated messages. Nothing is broadcast.
+    and an iteration moves nothing but pre-aggregated messages. Size estimates mean nothing after
+    a few iterations, so they trigger no broadcasts or runtime filters here. These settings apply
+    to the whole session until the block ends.
     """
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(nodes / MIN_NODES_PER_PARTITION))
-    partitions = max(1, busy, math.ceil(nodes / MAX_NODES_PER_PARTITION))
+    partitions = partitions_for(spark, edges)
     settings = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "false",
@@ -94,11 +95,11 @@ class Edges:
     def __init__(self, loop: Loop, rows: DataFrame, count: int):
         hub_size = max(MIN_HUB_EDGES, math.ceil(count / (2 * loop.partitions)))
         self._pieces = _hub_pieces(rows, hub_size) if count > hub_size else None
-        keys = ["src"]
-        if self._pieces is not None:
-            rows = rows.withColumn("piece", F.pmod(F.hash("dst"), self._pieces))
-            keys.append("piece")
-        self.rows = loop.cache(checkpoint(rows.repartition(*keys).sortWithinPartitions(*keys)))
+        if self._pieces is None:
+            self.rows = loop.pin(rows, "src")
+        else:
+            salted = rows.withColumn("piece", F.pmod(F.hash("dst"), self._pieces))
+            self.rows = loop.pin(salted, "src", "piece")
 
     def carry(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Each edge with the values of its source, given as one row per node ``id``."""

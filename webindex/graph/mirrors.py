@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from webindex.operators.links import cross_host_links
 from webindex.operators.skew import in_sequence, lookup
-from webindex.sources.scratch import checkpoint
+from webindex.sources.scratch import materialize
 
 # Keeps rounding errors from shortening a prefix.
 SLACK = 1e-6
@@ -18,10 +18,10 @@ def mirror_hosts(pages: DataFrame, threshold: float = 0.7, min_targets: int = 5)
     are compared once, through a representative. Candidates come from prefix filtering (Xiao et
     al., 2008), which misses no pair and never joins on the URLs that everybody links to.
     """
-    links = checkpoint(
+    links = materialize(
         cross_host_links(pages).select(F.col("source_host").alias("host"), "dst").distinct()
     )
-    hosts = checkpoint(_with_representatives(links, min_targets))
+    hosts = materialize(_with_representatives(links, min_targets))
     representatives = hosts.where(F.col("host") == F.col("representative"))
     sets = lookup(links, representatives.select("host"), "host", "left_semi")
 
@@ -59,10 +59,9 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """(a, a_size, b, b_size) for hosts that share one of their rarest targets; a is the smaller."""
     ranked = in_sequence(lookup(sets, sets.groupBy("dst").count(), "dst"), "host", ["count", "dst"])
     remaining = F.col("group_size") - F.col("position") + 1
-    prefixes = checkpoint(
-        ranked.where((F.col("count") > 1) & (remaining + SLACK >= F.col("group_size") * threshold))
-        .select("dst", "host", "group_size", remaining)
-    )
+    in_prefix = remaining + SLACK >= F.col("group_size") * threshold
+    shared = ranked.where(in_prefix & (F.col("count") > 1))
+    prefixes = materialize(shared.select("dst", "host", "group_size", remaining.alias("remaining")))
 
     def side(end: str) -> DataFrame:
         return prefixes.toDF("dst", end, f"{end}_size", f"{end}_remaining")

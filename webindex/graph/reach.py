@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from webindex.graph.link_graph import link_graph
 from webindex.graph.loop import CHECKPOINT_EVERY
-from webindex.sources.scratch import checkpoint, checkpoint_and_measure
+from webindex.sources.scratch import checkpoint, materialize, measured
 
 # Sketches of 2^10 registers take at most 1 KB and have a standard error of 3%.
 SUPPORTER_SKETCH_BITS = 10
@@ -29,15 +29,15 @@ def crawl_depths(pages: DataFrame, start_urls: DataFrame) -> DataFrame:
                 .groupBy("id")
                 .agg(F.min("url").alias("via_url"))
             )
-            frontier, found = checkpoint_and_measure(
-                arrivals.join(reached, "id", "left_anti"), new=F.count("*")
+            frontier, found = measured(
+                checkpoint, arrivals.join(reached, "id", "left_anti"), new=F.count("*")
             )
             if not found["new"]:
                 break
             reached = reached.unionByName(frontier.withColumn("depth", F.lit(depth)))
             if depth % CHECKPOINT_EVERY == 1:
                 reached = checkpoint(reached.repartition("id"))
-        return checkpoint(graph.named(reached).select("url", "depth", "via_url"))
+        return materialize(graph.named(reached).select("url", "depth", "via_url"))
 
 
 def supporter_counts(pages: DataFrame, distance: int = 3) -> DataFrame:
@@ -74,4 +74,4 @@ def supporter_counts(pages: DataFrame, distance: int = 3) -> DataFrame:
                 .withColumn(f"within_{links}", estimate)
             )
             counts.append(f"within_{links}")
-        return checkpoint(graph.named(balls).select("url", *counts))
+        return materialize(graph.named(balls).select("url", *counts))

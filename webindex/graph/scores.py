@@ -1,7 +1,5 @@
 """Link scores besides the index's own rank: by topic, by trust, by host, hubs and authorities."""
 
-from collections.abc import Sequence
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -14,7 +12,7 @@ from webindex.operators.labels import latest_labels
 from webindex.operators.links import host_pairs
 from webindex.operators.rank import sum_contributions
 from webindex.operators.skew import lookup
-from webindex.sources.scratch import checkpoint, checkpoint_and_measure
+from webindex.sources.scratch import checkpoint, materialize, measured
 
 # Topics that travel along the links together, as columns of one message.
 TOPICS_PER_PASS = 32
@@ -29,10 +27,10 @@ def topic_ranks(
     with link_graph(pages) as graph:
         listed = start_urls.where(F.col("topic").isNotNull()).select("url", "topic").distinct()
         starts = checkpoint(graph.nodes.join(listed, "url").select("id", "topic"))
-        ranked = [pages.sparkSession.createDataFrame([], "topic string, url string, score double")]
-        for topics in batched(starts.groupBy("topic").count().toLocalIterator(), TOPICS_PER_PASS):
-            ranked.append(_rank_topics(graph, starts, dict(topics), iterations, damping))
-        return reduce(DataFrame.unionByName, ranked[1:] or ranked)
+        ranked = listed.select("topic", "url", F.lit(0.0).alias("score")).limit(0)
+        for sizes in batched(starts.groupBy("topic").count().toLocalIterator(), TOPICS_PER_PASS):
+            ranked = ranked.union(_rank_topics(graph, starts, dict(sizes), iterations, damping))
+        return ranked
 
 
 def trust_ranks(
@@ -48,22 +46,19 @@ def trust_ranks(
         )
         scores = graph.named(_personalized_scores(graph, bases, iterations, damping))
         share = (F.col("trusted_rank") / F.col("rank")).alias("trusted_share")
-        return checkpoint(scores.select("url", "rank", "trusted_rank", share))
+        return materialize(scores.select("url", "rank", "trusted_rank", share))
 
 
 def host_ranks(pages: DataFrame, iterations: int = 10, damping: float = DAMPING) -> DataFrame:
     """(host, rank) with a teleport floor, where a host's vote is split by its number of links."""
-    pairs, found = checkpoint_and_measure(
-        host_pairs(pages),
-        hosts=F.count_if(F.col("src") == F.col("dst")),
-        edges=F.count_if(F.col("src") != F.col("dst")),
-    )
+    pairs = materialize(host_pairs(pages))
     between = pairs.where(F.col("src") != F.col("dst"))
     outgoing = between.groupBy("src").agg(F.sum("links").alias("outgoing"))
     weight = (F.col("links") / F.col("outgoing")).alias("weight")
-    weighted = checkpoint(lookup(between, outgoing, "src").select("src", "dst", weight))
+    weighted = lookup(between, outgoing, "src").select("src", "dst", weight)
+    weighted, found = measured(materialize, weighted, edges=F.count("*"))
 
-    with iterating(pages.sparkSession, found["hosts"]) as loop:
+    with iterating(pages.sparkSession, found["edges"]) as loop:
         edges = Edges(loop, weighted, found["edges"])
         rank = damp_with_teleport("total", damping)
         message = F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("share")
@@ -72,7 +67,7 @@ def host_ranks(pages: DataFrame, iterations: int = 10, damping: float = DAMPING)
             totals = loop.advance(sum_contributions(votes.select(*message)))
             votes = edges.carry(totals, "left").withColumn("rank", rank)
         hosts = pairs.select(F.col("dst").alias("id")).dropna().distinct()
-        return checkpoint(hosts.join(totals, "id", "left").select("id", rank).toDF("host", "rank"))
+        return materialize(hosts.join(totals, "id", "left").select("id", rank).toDF("host", "rank"))
 
 
 def hub_and_authority_scores(pages: DataFrame, iterations: int = 10) -> DataFrame:
@@ -95,11 +90,11 @@ def hub_and_authority_scores(pages: DataFrame, iterations: int = 10) -> DataFram
             hubs = sum_contributions(backlinks.carry(authorities).select(backward, share))
         scores = graph.named(_scaled_to_one(hubs).toDF("id", "hub"))
         scores = scores.join(authorities.toDF("id", "authority"), "id", "left")
-        return checkpoint(scores.select("url", "hub", "authority").fillna(0.0))
+        return materialize(scores.select("url", "hub", "authority").fillna(0.0))
 
 
 def _scaled_to_one(totals: DataFrame) -> DataFrame:
-    saved, found = checkpoint_and_measure(totals, whole=F.sum("total"))
+    saved, found = measured(checkpoint, totals, whole=F.sum("total"))
     return saved.withColumn("total", F.col("total") / (found["whole"] or 1.0))
 
 
@@ -114,7 +109,7 @@ def _rank_topics(
     )
     scores = graph.named(_personalized_scores(graph, bases, iterations, damping), "inner")
     by_topic = F.map_from_arrays(F.lit(list(slots)), F.array(*slots.values()))
-    unfolded = checkpoint(scores).select(F.explode(by_topic).alias("topic", "score"), "url")
+    unfolded = materialize(scores).select(F.explode(by_topic).alias("topic", "score"), "url")
     return unfolded.where(F.col("score") > 0).select("topic", "url", "score")
 
 
@@ -125,7 +120,7 @@ def _personalized_scores(
 
     Nodes that no score has reached yet have no row and send no messages.
     """
-    names: Sequence[str] = [name for name in bases.columns if name != "id"]
+    names = [name for name in bases.columns if name != "id"]
     scores = checkpoint(bases)
     jumps = scores.select("id", *[(F.col(n) * teleport_share(damping)).alias(n) for n in names])
     senders = graph.nodes.where(F.size("targets") > 0).select("id", "targets")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from webindex.graph.link_graph import numbered_graph
 from webindex.operators.skew import lookup
-from webindex.sources.scratch import checkpoint
+from webindex.sources.scratch import materialize
 
 
 def triangle_counts(pages: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def triangle_counts(pages: DataFrame) -> DataFrame:
     """
     graph = numbered_graph(pages)
     low, high = F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
-    edges = checkpoint(graph.edges().select(low, high).distinct())
-    degrees = checkpoint(
+    edges = materialize(graph.edges().select(low, high).distinct())
+    degrees = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("id"))
         .groupBy("id")
         .agg(F.count("*").alias("neighbours"))
     )
-    counts = _count_corners(checkpoint(_higher_neighbours(edges, degrees)))
+    counts = _count_corners(materialize(_higher_neighbours(edges, degrees)))
     possible = F.col("neighbours") * (F.col("neighbours") - 1.0) / 2
     return (
         graph.named(degrees)

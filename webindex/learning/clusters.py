@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from webindex.functions.text import terms
 from webindex.learning import training
 from webindex.operators.skew import lookup, spread, top_per_group
-from webindex.sources.scratch import checkpoint, checkpoint_and_measure
+from webindex.sources.scratch import checkpoint, measured
 from webindex.sources.snapshots import Snapshot, publish
 
 # Together these bound the centres, which MLlib broadcasts, to 32 MB.
@@ -70,15 +70,13 @@ def _fit(keywords: DataFrame, clusters: int | None) -> PipelineModel | None:
             IDF(inputCol="present", outputCol="features", minDocFreq=2),
         ]
     ).fit(keywords)
-    vectors, found = checkpoint_and_measure(
-        weighting.transform(keywords).where(_has_weight()).select("features"), rows=F.count("*")
-    )
+    weighted = weighting.transform(keywords).where(_has_weight()).select("features")
+    vectors, found = measured(checkpoint, weighted, rows=F.count("*"))
     if found["rows"] < 2:
         return None
     means = KMeans(
         k=clusters or min(MAX_CLUSTERS, max(2, math.isqrt(found["rows"] // 8))),
         distanceMeasure="cosine",
-        initMode="random",
         predictionCol="cluster",
         seed=SEED,
     )

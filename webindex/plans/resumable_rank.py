@@ -46,5 +46,5 @@ def rank_with_resume(
             earlier, facts = saved, {"run": run, "iterations": number}
             saved = snapshots.publish(ranked.select("url", "rank"), output, facts)
             if number > finished + 1:
-                snapshots.withdraw(earlier)
+                earlier.withdraw()
     return saved

@@ -4,10 +4,12 @@ Each stage publishes one snapshot, whose manifest also records the stage and its
 record and the data cannot disagree, and the output of an interrupted stage is never read.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webindex.errors import ResumeError
 from webindex.operators.clean import clean_crawl
@@ -19,7 +21,7 @@ from webindex.sources.tables import scan_crawl, scan_pages
 
 STAGES = ("clean", "rank", "keyword", "index")
 PAGES_TABLE, INDEX_TABLE = "pages", "index"
-RECORD_SCHEMA = "stage string, attempt int, rows_read bigint, rows_written bigint"
+RECORD_SCHEMA = "struct<stage: string, attempt: int, rows_read: bigint, rows_written: bigint>"
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ def run_stages(
         rows = scan_pages(spark, pages) if finished else scan_crawl(spark, crawl)
         record = {"stage": name, "attempt": attempt, "crawl": crawl}
         finished[name] = _run_stage(stages[name], rows, folder, record)
-    return spark.createDataFrame(list(finished.values()), RECORD_SCHEMA)
+    records = F.from_json(F.lit(json.dumps(list(finished.values()))), f"array<{RECORD_SCHEMA}>")
+    return spark.tvf.inline(records)
 
 
 def finished_stages(spark: SparkSession, folder: str) -> dict[str, dict]:

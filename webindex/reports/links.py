@@ -8,7 +8,7 @@ from webindex.functions.text import normal_anchor, or_empty
 from webindex.operators.clean import filter_crawled
 from webindex.operators.links import DIRECTIONS, explode_links, link_counts
 from webindex.operators.skew import lookup, top_per_group
-from webindex.sources.scratch import checkpoint_and_measure
+from webindex.sources.scratch import checkpoint, measured
 
 
 def derived_inlinks(pages: DataFrame) -> DataFrame:
@@ -102,7 +102,8 @@ def frequent_anchors(pages: DataFrame, min_share: float = 0.001) -> DataFrame:
     anchors = explode_links(pages).select(normal_anchor("anchor").alias("anchor")).dropna()
     candidates = anchors.freqItems(["anchor"], min_share / 2)
     marked = candidates.select(F.explode("anchor_freqItems").alias("candidate"))
-    counts, found = checkpoint_and_measure(
+    counts, found = measured(
+        checkpoint,
         anchors.join(F.broadcast(marked), F.col("anchor") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("anchor"))
         .agg(F.count("*").alias("links")),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -50,6 +52,15 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def remove(self) -> None:
-        """Delete with all contents. Only for what the running job has created itself."""
+
+class OwnFolder(Location):
+    """A folder with a new random name. No other location can be deleted."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex[:12]}")
+
+    def remove(self, starting_with: str | None = None) -> None:
+        """Delete the folder and its contents, beginning with the named file if it is there."""
+        if starting_with:
+            self._fs.delete((self / starting_with)._path, False)
         self._fs.delete(self._path, True)

@@ -2,14 +2,19 @@
 
 import re
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from webindex.errors import LocationError
+from webindex.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for working data. Only a single-machine session may leave it unset."""
@@ -26,9 +31,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused location in the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/webindex-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new location in the shared folder. It lasts as long as the current scope, if any."""
+    return _new_folder(spark, purpose).path
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new location in the shared folder, which is deleted when the block ends."""
+    folder = _new_folder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete all working tables of the block when it ends. Publish its results before then."""
+    with temporary_path(spark, "scope") as path:
+        token = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def checkpoint(rows: DataFrame, eager: bool = True) -> DataFrame:
@@ -37,16 +62,23 @@ def checkpoint(rows: DataFrame, eager: bool = True) -> DataFrame:
     return rows.checkpoint(eager)
 
 
-def checkpoint_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint the rows and evaluate aggregates over them in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
-
-
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Cut the lineage with a written table, which has true size statistics and prunes columns."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Checkpoint or materialize the rows, and evaluate aggregates over them in the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return save(rows.observe(observation, *named)), observation.get
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    parent = _scope.get() or f"{shared_folder(spark)}/webindex-{spark.sparkContext.applicationId}"
+    return OwnFolder(Location(spark, parent), purpose)

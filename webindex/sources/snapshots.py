@@ -8,7 +8,6 @@ takes one writer at a time.
 
 import json
 import re
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -17,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from webindex.errors import LocationError
-from webindex.sources.files import Location
+from webindex.sources.files import Location, OwnFolder
 
 MANIFEST = "_manifest.json"
-SNAPSHOT_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
+SNAPSHOT_NAME = re.compile(r"v(\d{10})-[0-9a-f]+")
 
 
 @dataclass
@@ -40,15 +39,26 @@ class Snapshot:
         return rows.select(*self.schema.names)
 
 
+@dataclass
+class OwnSnapshot(Snapshot):
+    """A snapshot that the running job wrote itself."""
+
+    location: OwnFolder
+
+    def withdraw(self) -> None:
+        """Delete the snapshot. It stops counting before any of its data goes."""
+        self.location.remove(starting_with=MANIFEST)
+
+
 class Publication:
     """Snapshots that have been written but do not count yet; see :func:`publishing`."""
 
     def __init__(self) -> None:
-        self.drafts: list[Snapshot] = []
+        self.drafts: list[OwnSnapshot] = []
 
-    def write(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> Snapshot:
+    def write(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> OwnSnapshot:
         """Write the next snapshot of a table. It can be read, and given facts, right away."""
-        draft = Snapshot(_next_location(Location(rows.sparkSession, table)), rows.schema)
+        draft = OwnSnapshot(_next_folder(Location(rows.sparkSession, table)), rows.schema)
         self.drafts.append(draft)
         rows.write.parquet(draft.path, partitionBy=list(partition_by) or None)
         return draft
@@ -65,13 +75,13 @@ def publishing() -> Iterator[Publication]:
             (draft.location / MANIFEST).write_text(json.dumps(manifest))
     except BaseException:
         for draft in publication.drafts:
-            withdraw(draft)
+            draft.withdraw()
         raise
 
 
 def publish(
     rows: DataFrame, table: str, facts: Mapping | None = None, partition_by: Sequence[str] = ()
-) -> Snapshot:
+) -> OwnSnapshot:
     """Make the rows the current contents of the table."""
     with publishing() as publication:
         snapshot = publication.write(rows, table, partition_by)
@@ -79,12 +89,6 @@ def publish(
     return snapshot
 
 
-def withdraw(snapshot: Snapshot) -> None:
-    """Delete a snapshot that the running job wrote itself, starting with its manifest."""
-    (snapshot.location / MANIFEST).remove()
-    snapshot.location.remove()
-
-
 def history(spark: SparkSession, table: str) -> Iterator[Snapshot]:
     """The published snapshots of a table, newest first."""
     folder = Location(spark, table)
@@ -106,9 +110,9 @@ def holds_plain_files(location: Location) -> bool:
     return any(not (SNAPSHOT_NAME.fullmatch(name) or name[0] in "._") for name in location.names())
 
 
-def _next_location(table: Location) -> Location:
+def _next_folder(table: Location) -> OwnFolder:
     if holds_plain_files(table):
         raise LocationError(f"{table.path} holds other data; publish to a location of its own")
     taken = (SNAPSHOT_NAME.fullmatch(name) for name in table.names())
     number = max((int(match[1]) for match in taken if match), default=0) + 1
-    return table / f"v{number:010d}-{uuid.uuid4().hex[:8]}"
+    return OwnFolder(table, f"v{number:010d}")

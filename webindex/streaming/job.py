@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from webindex import schemas
 from webindex.session import session_settings
 from webindex.sources.files import Location
+from webindex.sources.scratch import scratch_scope
 from webindex.sources.snapshots import holds_plain_files
 from webindex.sources.tables import check_schema
 from webindex.streaming.upserts import Merge, UpsertTable
@@ -62,7 +63,7 @@ class StreamJob(ABC):
                 self.prepare(stream)
                 .writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
-                .foreachBatch(self.apply)
+                .foreachBatch(self._apply_and_tidy)
                 .trigger(**trigger)
                 .start()
             )
@@ -72,8 +73,13 @@ class StreamJob(ABC):
         self.start(log, files_per_batch).awaitTermination()
 
     def table(self, name: str, merge: Merge) -> UpsertTable:
+        """One of the job's tables."""
         return UpsertTable(self.spark, f"{self.folder}/{name}", merge)
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_id)
+
 
 def with_novelty(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key that a batch touches, where ``is_new`` tells if no earlier batch did.

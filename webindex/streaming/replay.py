@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webindex.session import session_settings
 from webindex.sources.files import Location
-from webindex.sources.scratch import scratch_path
+from webindex.sources.scratch import temporary_path
 from webindex.sources.tables import read_table
 from webindex.streaming.job import StreamJob
 
@@ -16,9 +17,11 @@ def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
     """
     log = read_table(job.spark, archive, job.schema)
     files_per_batch = max(1, log.rdd.getNumPartitions())
-    work = Location(job.spark, scratch_path(job.spark, "replay"))
-    waiting, inbox = work / "waiting", work / "inbox"
-    try:
+    # Spark does not adapt the number of state partitions, so fit it to the size of a batch.
+    partitions = max(files_per_batch, job.spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    with temporary_path(job.spark, "replay") as folder, session_settings(job.spark, settings):
+        waiting, inbox = (Location(job.spark, folder) / name for name in ("waiting", "inbox"))
         # The place in the file tells copies of a row apart, so that they need not share a slice.
         slices = log.withColumn("place", F.col("_metadata.row_index")).repartitionByRange(
             batches * files_per_batch, job.arrival_time, "place"
@@ -30,6 +33,4 @@ def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
             for name in delivery:
                 (waiting / name).move_to(inbox / name)
             job.catch_up(inbox.path, files_per_batch)
-    finally:
-        work.remove()
     return job.result()
