@@ -25,8 +25,9 @@ def assert_rows(result: DataFrame, expected, tolerance: float = 1e-9) -> None:
     _assert_same(rows_of(result), expected, tolerance)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement, data_dir)
     assert _shape(pa.struct(actual.schema)) == _shape(pa.struct(expected.schema))
     _assert_same(_tuples(actual), _tuples(expected), 1e-9)
 

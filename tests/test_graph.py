@@ -17,13 +17,12 @@ from webindex.graph import (
     communities,
     components,
     convergence,
-    link_graph,
-    loop,
     mirrors,
     reach,
     scores,
     triangles,
 )
+from webindex.operators import link_graph, loop
 from webindex.queries import graph
 
 

@@ -1,5 +1,9 @@
 """Every named query against its DuckDB statement, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -8,11 +12,37 @@ from webindex.queries.catalog import QUERIES, STATEMENTS
 ROWS_WITHOUT_INPUT = {"run_stages_with_restart": 4, "rank_round_report": 9}
 
 
+@pytest.fixture(scope="module")
+def start_query(spark):
+    """Starts a query once. On small tables Spark mostly plans, so several run side by side."""
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield cache(lambda name, folder: pool.submit(lambda: QUERIES[name](spark, folder).toArrow()))
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_in(request, start_query, name):
+    """The result of this test's query, after starting those of its selected siblings too."""
+
+    def result(folder):
+        for test in request.session.items:
+            if test.originalname == request.node.originalname:
+                start_query(test.callspec.params["name"], folder)
+        return start_query(name, folder).result()
+
+    return result
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_statement(result_in, data_dir, name):
+    assert_matches_sql(result_in(data_dir), STATEMENTS[name], data_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_accepts_empty_tables(result_in, empty_dir, name):
+    assert len(result_in(empty_dir)) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []

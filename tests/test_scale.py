@@ -7,8 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from webindex.graph.loop import MAX_EDGES_PER_PARTITION, Edges, iterating
 from webindex.operators import clean, index, keywords, rank
+from webindex.operators.loop import MAX_EDGES_PER_PARTITION, Edges, iterating
 from webindex.operators.skew import in_sequence, lookup
 from webindex.queries import reports, steps
 from webindex.queries.catalog import QUERIES
@@ -102,9 +102,11 @@ def test_a_loop_spreads_a_hub_over_its_partitions(spark):
         assert largest_task_share(carried) < 0.2
 
 
-def test_a_failing_loop_restores_the_session_and_releases_its_cache(spark):
+def test_a_loop_leaves_the_session_alone_and_releases_its_cache(spark):
     before = spark.conf.getAll
     with pytest.raises(RuntimeError), iterating(spark, edges=10) as loop:
         cached = loop.pin(spark.range(10), "id")
+        result, during = loop.finish(cached), spark.conf.getAll
         raise RuntimeError
-    assert spark.conf.getAll == before and not cached.storageLevel.useMemory
+    assert during == before and not cached.storageLevel.useMemory
+    assert result.sparkSession is spark and result.count() == 10

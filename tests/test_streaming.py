@@ -126,5 +126,6 @@ def test_folding_parts_counts_every_batch_once(spark, tmp_path):
         table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
     assert_rows(table.read(), [(1000 + sum(range(17)),)])
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 4
+    assert len(list(tmp_path.iterdir())) == 4 + 7
     with pytest.raises(LocationError, match="working table of a stream"):
         read_table(spark, str(tmp_path), schemas.schema_of(id=schemas.LONG))

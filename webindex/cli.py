@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from webindex.errors import WebIndexError
 from webindex.operators.rank import PLAIN, TELEPORT, RankRule
 from webindex.plans import build, cells, exports, learning, resumable_rank, stages, upkeep
+from webindex.plans.update import Update
 from webindex.queries.catalog import QUERIES
 from webindex.session import build_session
 from webindex.sources.scratch import scratch_scope
 from webindex.sources.snapshots import Snapshot, publish
 from webindex.streaming import links, monitoring, pages
-from webindex.streaming.job import StreamJob
+from webindex.streaming.job import FILES_PER_BATCH, StreamJob
 
 
 def publish_query(spark: SparkSession, name: str, data: str, output: str) -> Snapshot:
@@ -32,7 +33,7 @@ def follow(
     job: StreamJob,
     log: str,
     output: str | None = None,
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> Snapshot | None:
     """Run a streaming job until it has caught up, or for good if given an interval."""
@@ -189,9 +190,9 @@ def _rule(options: dict) -> RankRule:
     return replace(TELEPORT if options["teleport"] else PLAIN, **given)
 
 
-def _summary(result: Snapshot | build.Update | DataFrame | None) -> dict:
+def _summary(result: Snapshot | Update | DataFrame | None) -> dict:
     match result:
-        case build.Update(table=table):
+        case Update(table=table):
             return _summary(table)
         case Snapshot(path=path, facts=facts):
             return {"published": path, **facts}

@@ -10,8 +10,8 @@ sources, so a few from each class are enough to get every URL's best partners ex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webindex.graph.link_graph import numbered_graph
-from webindex.graph.loop import partitions_for
+from webindex.operators.link_graph import numbered_graph
+from webindex.operators.loop import partitions_for
 from webindex.operators.skew import lookup, top_per_group
 from webindex.sources.scratch import materialize
 

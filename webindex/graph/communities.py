@@ -9,8 +9,8 @@ the whole web into one community.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from webindex.graph.loop import Edges, iterating
 from webindex.operators.links import host_pairs
+from webindex.operators.loop import Edges, iterating
 from webindex.operators.skew import lookup
 from webindex.sources.scratch import materialize, measured
 
@@ -72,7 +72,7 @@ def _move_nodes(edges: DataFrame, sweeps: int) -> DataFrame:
         for sweep in range(sweeps):
             moved = loop.store(_best_moves(routes, nodes, graph["volume"] or 1, sweep))
             nodes = _with_volumes(moved, loop.partitions)
-        return materialize(moved.select("id", "community"))
+        return loop.finish(moved.select("id", "community"))
 
 
 def _best_moves(routes: Edges, nodes: DataFrame, total_volume: int, sweep: int) -> DataFrame:

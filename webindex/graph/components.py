@@ -12,8 +12,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webindex.graph.link_graph import LinkGraph, numbered_graph
-from webindex.graph.loop import Edges, Loop, iterating
+from webindex.operators.link_graph import LinkGraph, numbered_graph
+from webindex.operators.loop import Edges, Loop, iterating
 from webindex.operators.skew import lookup
 from webindex.sources.scratch import checkpoint, materialize, measured
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from webindex.errors import ConvergenceError
 from webindex.functions.ranks import DAMPING, INITIAL_RANK, damp_with_teleport, teleport_share
-from webindex.graph.link_graph import LinkGraph, link_graph
-from webindex.graph.loop import CHECKPOINT_EVERY
+from webindex.operators.link_graph import LinkGraph, link_graph
+from webindex.operators.loop import CHECKPOINT_EVERY
 from webindex.operators.rank import init_rank, scatter_rank, sum_contributions
-from webindex.sources.scratch import checkpoint, materialize, measured
+from webindex.sources.scratch import checkpoint, measured
 
 
 def converged_ranks(
@@ -38,7 +38,7 @@ def converged_ranks(
             state, found = measured(checkpoint, state, unsettled=unsettled)
             if not found["unsettled"]:
                 rank = (F.col("rank") + F.col("residual")).alias("rank")
-                return materialize(graph.named(state).select("url", rank))
+                return graph.loop.finish(graph.named(state).select("url", rank))
             state = pusher.push(state, CHECKPOINT_EVERY)
     raise ConvergenceError(
         f"{found['unsettled']} ranks have not settled within {max_iterations} iterations"

@@ -5,9 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webindex.graph.link_graph import link_graph
-from webindex.graph.loop import CHECKPOINT_EVERY
-from webindex.sources.scratch import checkpoint, materialize, measured
+from webindex.operators.link_graph import link_graph
+from webindex.operators.loop import CHECKPOINT_EVERY
+from webindex.sources.scratch import checkpoint, measured
 
 # Sketches of 2^10 registers take at most 1 KB and have a standard error of 3%.
 SUPPORTER_SKETCH_BITS = 10
@@ -37,7 +37,7 @@ def crawl_depths(pages: DataFrame, start_urls: DataFrame) -> DataFrame:
             reached = reached.unionByName(frontier.withColumn("depth", F.lit(depth)))
             if depth % CHECKPOINT_EVERY == 1:
                 reached = checkpoint(reached.repartition("id"))
-        return materialize(graph.named(reached).select("url", "depth", "via_url"))
+        return graph.loop.finish(graph.named(reached).select("url", "depth", "via_url"))
 
 
 def supporter_counts(pages: DataFrame, distance: int = 3) -> DataFrame:
@@ -74,4 +74,4 @@ def supporter_counts(pages: DataFrame, distance: int = 3) -> DataFrame:
                 .withColumn(f"within_{links}", estimate)
             )
             counts.append(f"within_{links}")
-        return materialize(graph.named(balls).select("url", *counts))
+        return graph.loop.finish(graph.named(balls).select("url", *counts))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webindex.functions.ranks import DAMPING, INITIAL_RANK, damp_with_teleport, teleport_share
-from webindex.graph.link_graph import LinkGraph, link_graph
-from webindex.graph.loop import Edges, iterating
 from webindex.operators.labels import latest_labels
+from webindex.operators.link_graph import LinkGraph, link_graph
 from webindex.operators.links import host_pairs
+from webindex.operators.loop import Edges, iterating
 from webindex.operators.rank import sum_contributions
 from webindex.operators.skew import lookup
 from webindex.sources.scratch import checkpoint, materialize, measured
@@ -46,7 +46,7 @@ def trust_ranks(
         )
         scores = graph.named(_personalized_scores(graph, bases, iterations, damping))
         share = (F.col("trusted_rank") / F.col("rank")).alias("trusted_share")
-        return materialize(scores.select("url", "rank", "trusted_rank", share))
+        return graph.loop.finish(scores.select("url", "rank", "trusted_rank", share))
 
 
 def host_ranks(pages: DataFrame, iterations: int = 10, damping: float = DAMPING) -> DataFrame:
@@ -67,7 +67,7 @@ def host_ranks(pages: DataFrame, iterations: int = 10, damping: float = DAMPING)
             totals = loop.advance(sum_contributions(votes.select(*message)))
             votes = edges.carry(totals, "left").withColumn("rank", rank)
         hosts = pairs.select(F.col("dst").alias("id")).dropna().distinct()
-        return materialize(hosts.join(totals, "id", "left").select("id", rank).toDF("host", "rank"))
+        return loop.finish(hosts.join(totals, "id", "left").select("id", rank).toDF("host", "rank"))
 
 
 def hub_and_authority_scores(pages: DataFrame, iterations: int = 10) -> DataFrame:
@@ -90,7 +90,7 @@ def hub_and_authority_scores(pages: DataFrame, iterations: int = 10) -> DataFram
             hubs = sum_contributions(backlinks.carry(authorities).select(backward, share))
         scores = graph.named(_scaled_to_one(hubs).toDF("id", "hub"))
         scores = scores.join(authorities.toDF("id", "authority"), "id", "left")
-        return materialize(scores.select("url", "hub", "authority").fillna(0.0))
+        return graph.loop.finish(scores.select("url", "hub", "authority").fillna(0.0))
 
 
 def _scaled_to_one(totals: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def _rank_topics(
     )
     scores = graph.named(_personalized_scores(graph, bases, iterations, damping), "inner")
     by_topic = F.map_from_arrays(F.lit(list(slots)), F.array(*slots.values()))
-    unfolded = materialize(scores).select(F.explode(by_topic).alias("topic", "score"), "url")
+    unfolded = graph.loop.finish(scores).select(F.explode(by_topic).alias("topic", "score"), "url")
     return unfolded.where(F.col("score") > 0).select("topic", "url", "score")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webindex.graph.link_graph import numbered_graph
+from webindex.operators.link_graph import numbered_graph
 from webindex.operators.skew import lookup
 from webindex.sources.scratch import materialize
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from webindex.errors import WebIndexError
 from webindex.functions.links import link_urls
-from webindex.graph.loop import Loop, iterating
+from webindex.operators.loop import Loop, iterating
 from webindex.sources.scratch import materialize, measured, scratch_path, temporary_path
 
 # A trillion URLs are expected to have under 30,000 clashes of their 64-bit hashes.

@@ -7,7 +7,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webindex.session import session_settings
+from webindex.session import run_in, tuned_copy
 from webindex.sources.scratch import checkpoint, materialize, temporary_path
 
 # A graph gets a partition per core once each would have the smaller number of edges, and more
@@ -22,28 +22,42 @@ CHECKPOINT_EVERY = 5
 MIN_HUB_EDGES = 10_000
 MIN_HUB_PIECES = 8
 
+SETTINGS = {
+    # Under adaptive execution a checkpoint forgets how it is partitioned.
+    "spark.sql.adaptive.enabled": "false",
+    # Size estimates mean nothing after a few iterations, so nothing may rely on them.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    # All iterations share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def partitions_for(spark: SparkSession, edges: int) -> int:
-    """The number of partitions for a graph with about that many edges."""
+    """The partitions for about that many edges; at least two, so all sizes run the same plan."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(edges / MIN_EDGES_PER_PARTITION))
-    return max(1, busy, math.ceil(edges / MAX_EDGES_PER_PARTITION))
+    return max(2, busy, math.ceil(edges / MAX_EDGES_PER_PARTITION))
 
 
 class Loop:
     """The resources of one iterative job; see :func:`iterating`."""
 
-    def __init__(self, partitions: int, cleanup: ExitStack):
+    def __init__(self, caller: SparkSession, partitions: int, cleanup: ExitStack):
         self.partitions = partitions
+        self._caller = caller
+        settings = {**SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+        self._spark = tuned_copy(caller, settings)
         self._cleanup = cleanup
         self._iterations = 0
 
     def pin(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Partition, sort and cache rows that every iteration joins on ``keys``.
 
-        The rows should come from a written table. Spark does not recognise a cached plan in later
-        iterations if it rests on a checkpoint that was taken inside a loop.
+        Whatever is derived from the result runs with the loop's settings. The rows should come
+        from a written table: Spark does not recognise a cached plan in later iterations if it
+        rests on a checkpoint that was taken inside a loop.
         """
-        pinned = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+        pinned = run_in(self._spark, rows).repartition(*keys).sortWithinPartitions(*keys).persist()
         self._cleanup.callback(pinned.unpersist)
         return pinned
 
@@ -61,27 +75,20 @@ class Loop:
         path = self._cleanup.enter_context(temporary_path(rows.sparkSession, "loop"))
         return materialize(rows, path)
 
+    def finish(self, rows: DataFrame) -> DataFrame:
+        """Write a result to a table that outlasts the loop, and read it in the caller's session."""
+        return run_in(self._caller, materialize(run_in(self._spark, rows)))
+
 
 @contextmanager
 def iterating(spark: SparkSession, edges: int) -> Iterator[Loop]:
-    """Run a loop over a graph of about that many edges. Save results before leaving the block.
+    """Run a loop over a graph of about that many edges, in a private copy of the session.
 
-    All shuffles in the block use one partition count, and adaptive execution is off, because only
-    then do checkpoints remember their partitioning. The links are thus shuffled and sorted once,
-    and an iteration moves nothing but pre-aggregated messages. Size estimates mean nothing after
-    a few iterations, so they trigger no broadcasts or runtime filters here. These settings apply
-    to the whole session until the block ends.
+    All its shuffles use one partition count. The links are thus shuffled and sorted once, and an
+    iteration moves nothing but pre-aggregated messages.
     """
-    partitions = partitions_for(spark, edges)
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    with session_settings(spark, settings), ExitStack() as cleanup:
-        yield Loop(partitions, cleanup)
+    with ExitStack() as cleanup:
+        yield Loop(spark, partitions_for(spark, edges), cleanup)
 
 
 class Edges:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webindex.functions.ranks import DAMPING, INITIAL_RANK, damp, damp_with_teleport, rank_share
-from webindex.graph.link_graph import LinkGraph, link_graph
-from webindex.sources.scratch import checkpoint, materialize
+from webindex.operators.link_graph import LinkGraph, link_graph
+from webindex.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ def compute_ranks(pages: DataFrame, rule: RankRule = PLAIN) -> DataFrame:
     """The final (url, rank) of every page and link target."""
     with ranking_graph(pages) as graph:
         *_, ranked = rank_iterations(graph, rule)
-        return materialize(ranked.select("url", "rank"))
+        return graph.loop.finish(ranked.select("url", "rank"))
 
 
 def upsert_ranks(pages: DataFrame, ranks: DataFrame) -> DataFrame:

@@ -1,25 +1,16 @@
 """The four jobs of the index build (clean, rank, keyword, index), singly and all together."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from webindex.operators import clean, index, keywords
 from webindex.operators.rank import PLAIN, RankRule, pagerank
+from webindex.plans.update import Update
 from webindex.sources.snapshots import Snapshot, publish, publishing
 from webindex.sources.tables import scan_crawl, scan_index, scan_pages
 
 KEYWORD_RULES = {"url": keywords.extract_keywords, "anchor": keywords.extract_anchor_keywords}
 
 
-@dataclass(frozen=True)
-class Update:
-    """A published table, and a report on what the job did to its rows. The report is lazy."""
-
-    table: Snapshot
-    report: DataFrame
-
-
 def clean_pages(spark: SparkSession, crawl: str, output: str) -> Snapshot:
     """Publish the fetched pages of a crawl as a new page table."""
     return publish(clean.clean_crawl(scan_crawl(spark, crawl)), output)

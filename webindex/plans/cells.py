@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from webindex import schemas
 from webindex.operators import cells
 from webindex.operators.index import in_key_order, sort_index
-from webindex.plans.build import Update
+from webindex.plans.update import Update
 from webindex.sources.scratch import materialize
 from webindex.sources.snapshots import Snapshot, publish, publishing
 from webindex.sources.tables import scan_cells, scan_index, scan_pages

@@ -7,7 +7,7 @@ from webindex import schemas
 from webindex.operators import upkeep
 from webindex.operators.clean import crawl_verdicts
 from webindex.operators.index import sort_index
-from webindex.plans.build import Update
+from webindex.plans.update import Update
 from webindex.reports import links
 from webindex.sources.scratch import materialize
 from webindex.sources.snapshots import publish, publishing

@@ -12,7 +12,6 @@ from webindex.functions.ranks import damp
 from webindex.functions.urls import address_of, host_of
 from webindex.operators import rank
 from webindex.operators.skew import in_sequence, lookup, top_per_group
-from webindex.sources.scratch import checkpoint
 
 ALL_HOSTS = ""
 # A quantile is off by at most one in this many places.
@@ -88,7 +87,7 @@ def iteration_report(pages: DataFrame, rule: rank.RankRule = rank.PLAIN) -> Data
             )
             for number, (before, after) in enumerate(pairwise(states), start=1)
         ]
-        return checkpoint(reduce(DataFrame.unionByName, lines))
+        return graph.loop.finish(reduce(DataFrame.unionByName, lines))
 
 
 def url_variants(pages: DataFrame) -> DataFrame:

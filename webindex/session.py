@@ -1,9 +1,10 @@
-"""Starting a Spark session, and changing its settings for a while."""
+"""Starting a Spark session, and running part of a job with other settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,17 +31,28 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tuned_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for the settings, so that other queries are not affected."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
+def run_in(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows under another session. A query belongs to the session of its first input."""
+    return spark.range(1).limit(0).select().unionByName(rows, allowMissingColumns=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block, and put the earlier ones back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    with _changing_settings:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

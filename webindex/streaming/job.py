@@ -15,6 +15,8 @@ from webindex.sources.snapshots import holds_plain_files
 from webindex.sources.tables import check_schema
 from webindex.streaming.upserts import Merge, UpsertTable
 
+FILES_PER_BATCH = 1000
+
 # Seen keys are remembered for good, so they belong on disk and not in the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,25 +52,35 @@ class StreamJob(ABC):
         """The job's result as of the last batch."""
 
     def start(
-        self, log: str, files_per_batch: int = 1000, interval: str | None = None
+        self,
+        log: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        interval: str | None = None,
+        partitions: int | None = None,
     ) -> StreamingQuery:
-        """Look for new files at each ``interval``, or without one stop after those present now."""
+        """Look for new files at each ``interval``, or without one stop after those present now.
+
+        ``partitions`` replaces the session's number of shuffle partitions. Spark keeps the number
+        of a job's first run for good.
+        """
         if holds_plain_files(Location(self.spark, log)):
             check_schema(self.spark.read.parquet(log).schema, self.schema, log)
         source = self.spark.readStream.schema(self.schema)
         stream = source.option("maxFilesPerTrigger", files_per_batch).parquet(log)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with session_settings(self.spark, STATE_SETTINGS):
-            return (
-                self.prepare(stream)
-                .writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.folder}/checkpoint")
-                .foreachBatch(self._apply_and_tidy)
-                .trigger(**trigger)
-                .start()
-            )
-
-    def catch_up(self, log: str, files_per_batch: int = 1000) -> None:
+        writer = (
+            self.prepare(stream)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self._apply_and_tidy)
+            .trigger(**trigger)
+        )
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        # A stream copies the session's settings as it starts.
+        with session_settings(self.spark, STATE_SETTINGS | sizing):
+            return writer.start()
+
+    def catch_up(self, log: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Process the files that are new since the last run, and raise any error."""
         self.start(log, files_per_batch).awaitTermination()
 

@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from webindex import schemas
 from webindex.functions.links import or_no_links
 from webindex.graph.convergence import converged_ranks
-from webindex.operators.clean import (
-    LINK_MAPS,
-    PAGE_FIELDS,
-    fill_text,
-    filter_fetched,
-    link_degrees,
-)
+from webindex.operators.clean import LINK_MAPS, PAGE_FIELDS, fill_text, filter_fetched, link_degrees
 from webindex.operators.fetches import FETCH_ORDER, unusable_fetches, usable_fetches
 from webindex.operators.index import POSTING_KEY, build_index
 from webindex.operators.keywords import url_keyword

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webindex.session import session_settings
 from webindex.sources.files import Location
 from webindex.sources.scratch import temporary_path
 from webindex.sources.tables import read_table
@@ -19,8 +18,7 @@ def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
     files_per_batch = max(1, log.rdd.getNumPartitions())
     # Spark does not adapt the number of state partitions, so fit it to the size of a batch.
     partitions = max(files_per_batch, job.spark.sparkContext.defaultParallelism)
-    settings = {"spark.sql.shuffle.partitions": str(partitions)}
-    with temporary_path(job.spark, "replay") as folder, session_settings(job.spark, settings):
+    with temporary_path(job.spark, "replay") as folder:
         waiting, inbox = (Location(job.spark, folder) / name for name in ("waiting", "inbox"))
         # The place in the file tells copies of a row apart, so that they need not share a slice.
         slices = log.withColumn("place", F.col("_metadata.row_index")).repartitionByRange(
@@ -32,5 +30,5 @@ def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
         for delivery in (files[:files_per_batch], files[files_per_batch:]):
             for name in delivery:
                 (waiting / name).move_to(inbox / name)
-            job.catch_up(inbox.path, files_per_batch)
+            job.start(inbox.path, files_per_batch, partitions=partitions).awaitTermination()
     return job.result()

@@ -25,6 +25,8 @@ class UpsertTable:
 
     def __init__(self, spark: SparkSession, path: str, merge: Merge):
         self.spark, self.path, self.merge = spark, path, merge
+        self._written: list[snapshots.OwnSnapshot] = []
+        self._folded: list[snapshots.OwnSnapshot] = []
 
     def start_with(self, rows: DataFrame) -> None:
         """Fill the table with its initial rows, unless an earlier run has."""
@@ -65,7 +67,13 @@ class UpsertTable:
         return parts
 
     def _publish(self, rows: DataFrame, first: int, last: int) -> None:
-        snapshots.publish(rows, self.path, {"partial": True, "first": first, "last": last})
+        new = snapshots.publish(rows, self.path, {"partial": True, "first": first, "last": last})
+        if first < last:
+            # This run's folded parts are deleted one fold later, when readers are done with them.
+            for part in self._folded:
+                part.withdraw()
+            self._folded = [part for part in self._written if part.facts["first"] >= first]
+        self._written = [part for part in self._written if part.facts["first"] < first] + [new]
 
 
 def keep_latest(keys: Sequence[str], order: Sequence[str]) -> Merge:
