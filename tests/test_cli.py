@@ -8,6 +8,7 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import SMALL_CRAWL, read_rows, write_rows
 from webindex import cli, schemas
 from webindex.queries.catalog import STATEMENTS
+from webindex.sources.snapshots import latest
 
 
 @pytest.fixture
@@ -51,6 +52,15 @@ def test_a_named_query_is_published(spark, run, odd_dir, tmp_path):
     assert_matches_sql(summary, STATEMENTS["host_summary"], odd_dir)
 
 
+def test_an_update_can_publish_its_report(spark, run, odd_dir, tmp_path):
+    run(
+        f"merge-index --pages {odd_dir}/page_store.parquet --postings {odd_dir}/index_store.parquet"
+        f" --output {tmp_path}/index --report {tmp_path}/report"
+    )
+    report = latest(spark, f"{tmp_path}/report").read()
+    assert_matches_sql(report, STATEMENTS["merge_index"], odd_dir)
+
+
 def test_a_stream_catches_up_and_publishes(spark, run, odd_dir, tmp_path):
     write_rows(tmp_path / "log/0.parquet", read_rows(odd_dir, "fetch_log"), schemas.FETCH_LOG)
     printed = run(
@@ -60,7 +70,19 @@ def test_a_stream_catches_up_and_publishes(spark, run, odd_dir, tmp_path):
     assert_matches_sql(counts, STATEMENTS["stream_fetch_counts"], odd_dir)
 
 
-def test_a_missing_input_fails_with_a_message(spark, capsys, tmp_path):
-    assert cli.main(f"clean --crawl {tmp_path}/none --output {tmp_path}/out".split(), spark) == 1
-    assert "no finished table" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("clean --crawl {new}/none --output {new}/pages", "no finished table"),
+        ("clean --crawl {data}/index_store.parquet --output {new}/pages", "row_key is missing"),
+        ("rank --pages {data}/page_store.parquet", "holds other data"),
+        ("rank --pages {new}/pages --iterations 0", "need iterations >= 1"),
+        ("build --crawl {data}/crawl.parquet --pages-output {new} --index-output {new}", "its own"),
+    ],
+)
+def test_a_mistake_fails_with_a_message_and_writes_nothing(
+    spark, capsys, odd_dir, tmp_path, line, message
+):
+    assert cli.main(line.format(data=odd_dir, new=tmp_path).split(), spark) == 1
+    assert message in capsys.readouterr().err
     assert not list(tmp_path.iterdir())

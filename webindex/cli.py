@@ -127,11 +127,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("webindex", description="Build and maintain a web index.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in (JOBS | STREAMS).items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_options(command, job)
         if name in STREAMS:
             _add_options(command, follow)
+        if inspect.signature(job).return_annotation is Update:
+            command.add_argument("--report", help="where to publish the report, if it is wanted")
     return parser
 
 
@@ -147,6 +149,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
                 result = _call(follow, _call(STREAMS[name], spark, options), options)
             else:
                 result = _call(JOBS[name], spark, options)
+            if options.get("report"):
+                publish(result.report, options["report"])
     except WebIndexError as error:
         print(f"webindex {name}: {error}", file=sys.stderr)
         return 1

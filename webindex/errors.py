@@ -5,6 +5,10 @@ class WebIndexError(Exception):
     """Base class of the library's own errors."""
 
 
+class OptionError(WebIndexError, ValueError):
+    """A job was given a value that it cannot work with."""
+
+
 class SchemaError(WebIndexError):
     """A table lacks a declared column or stores it with another type."""
 

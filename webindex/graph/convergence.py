@@ -13,7 +13,7 @@ late iterations, which closed loops need, shuffle next to nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webindex.errors import ConvergenceError
+from webindex.errors import ConvergenceError, OptionError
 from webindex.functions.ranks import DAMPING, INITIAL_RANK, damp_with_teleport, teleport_share
 from webindex.operators.link_graph import LinkGraph, link_graph
 from webindex.operators.loop import CHECKPOINT_EVERY
@@ -29,7 +29,7 @@ def converged_ranks(
     The pages' ``rank`` is only the first guess; a good one saves work.
     """
     if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("need a damping in [0, 1) and a positive tolerance")
+        raise OptionError("need a damping in [0, 1) and a positive tolerance")
     with link_graph(pages, keep=["rank"]) as graph:
         pusher = _ResidualPusher(graph, damping, tolerance * teleport_share(damping))
         unsettled = F.count_if(pusher.is_due)

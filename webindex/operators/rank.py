@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webindex.errors import OptionError
 from webindex.functions.ranks import DAMPING, INITIAL_RANK, damp, damp_with_teleport, rank_share
 from webindex.operators.link_graph import LinkGraph, link_graph
 from webindex.sources.scratch import checkpoint
@@ -27,7 +28,7 @@ class RankRule:
 
     def __post_init__(self) -> None:
         if self.iterations < 1 or not 0 <= self.damping <= 1 or self.initial < 0:
-            raise ValueError(f"need iterations >= 1, damping in [0, 1] and initial >= 0: {self}")
+            raise OptionError(f"need iterations >= 1, damping in [0, 1] and initial >= 0: {self}")
 
     def next_rank(self) -> Column:
         """A node's rank from the ``total`` that it received and its stored ``rank``."""

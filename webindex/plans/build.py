@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from webindex.operators import clean, index, keywords
 from webindex.operators.rank import PLAIN, RankRule, pagerank
 from webindex.plans.update import Update
-from webindex.sources.snapshots import Snapshot, publish, publishing
+from webindex.sources.snapshots import Snapshot, check_outputs, publish, publishing
 from webindex.sources.tables import scan_crawl, scan_index, scan_pages
 
 KEYWORD_RULES = {"url": keywords.extract_keywords, "anchor": keywords.extract_anchor_keywords}
@@ -27,6 +27,7 @@ def rank_pages(
     spark: SparkSession, pages: str, output: str | None = None, rule: RankRule = PLAIN
 ) -> Snapshot:
     """Rank the page table, starting from its stored ranks, and write the new ranks back."""
+    check_outputs(spark, output or pages)
     return publish(pagerank(scan_pages(spark, pages), rule), output or pages)
 
 
@@ -59,10 +60,12 @@ def build_all(
     rule: RankRule = PLAIN,
     keyword_rule: str = "url",
 ) -> Snapshot:
-    """Build the page table and the index from nothing but a crawl, and return the index.
+    """Build the page table and the index from nothing but a crawl.
 
-    The page text is shuffled once for each of the two tables, which are published together.
+    The page text is shuffled once for each table. Both are published together, and the result
+    names the index.
     """
+    check_outputs(spark, pages_output, index_output)
     with_keywords = KEYWORD_RULES[keyword_rule]
     ranked = pagerank(clean.clean_crawl(scan_crawl(spark, crawl)), rule)
     with publishing() as publication:
@@ -81,6 +84,7 @@ def refresh_all(
     keyword_rule: str = "url",
 ) -> Update:
     """Apply a new crawl to the page table and the index; report each posting with its action."""
+    check_outputs(spark, pages_output or pages, index_output or postings)
     with_keywords = KEYWORD_RULES[keyword_rule]
     stored_pages, stored_index = scan_pages(spark, pages), scan_index(spark, postings)
     fetched = clean.clean_crawl(scan_crawl(spark, crawl))

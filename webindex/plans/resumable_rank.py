@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from webindex.errors import ResumeError
+from webindex.errors import OptionError, ResumeError
 from webindex.operators.rank import PLAIN, RankRule, rank_iterations, ranking_graph, upsert_ranks
 from webindex.sources import snapshots
 from webindex.sources.tables import scan_pages
@@ -17,13 +17,13 @@ def rank_with_resume(
     rule: RankRule = PLAIN,
     stop_after: int | None = None,
 ) -> snapshots.Snapshot:
-    """Rank the page table into a (url, rank) table that records its finished ``iterations``.
+    """Rank the page table into a (url, rank) table that records its finished iterations.
 
     A run continues from the last iteration published to ``output`` and does nothing if all are
     done. ``stop_after`` ends it early, once that many iterations are finished in all.
     """
     if stop_after is not None and stop_after < 1:
-        raise ValueError("stop_after must be at least 1")
+        raise OptionError("stop_after must be at least 1")
     version = snapshots.latest(spark, pages)
     run = {
         "pages": version.path if version else pages,

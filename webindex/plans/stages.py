@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webindex.errors import ResumeError
+from webindex.errors import OptionError, ResumeError
 from webindex.operators.clean import clean_crawl
 from webindex.operators.index import build_index, sort_index
 from webindex.operators.rank import PLAIN, RankRule, pagerank
@@ -41,13 +41,13 @@ def run_stages(
     rule: RankRule = PLAIN,
     keyword_rule: str = "url",
 ) -> DataFrame:
-    """Run the unfinished stages of the build in ``folder``, and return the record of all so far.
+    """Run the unfinished stages of the build in a folder, and list all that are finished.
 
     ``only`` runs a single stage, and ``stop_after`` names the last one to run. The results are
     the tables ``pages`` and ``index`` in the folder.
     """
     if not {only or stop_after, stop_after} <= set(STAGES):
-        raise ValueError(f"the stages are {', '.join(STAGES)}")
+        raise OptionError(f"the stages are {', '.join(STAGES)}")
     stages = {
         "clean": _Stage(clean_crawl, PAGES_TABLE, "url"),
         "rank": _Stage(lambda pages: pagerank(pages, rule), PAGES_TABLE, "rank"),

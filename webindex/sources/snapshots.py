@@ -54,12 +54,13 @@ class Publication:
     """Snapshots that have been written but do not count yet; see :func:`publishing`."""
 
     def __init__(self) -> None:
-        self.drafts: list[OwnSnapshot] = []
+        self.drafts: dict[str, OwnSnapshot] = {}
 
     def write(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> OwnSnapshot:
         """Write the next snapshot of a table. It can be read, and given facts, right away."""
+        check_outputs(rows.sparkSession, table, *self.drafts)
         draft = OwnSnapshot(_next_folder(Location(rows.sparkSession, table)), rows.schema)
-        self.drafts.append(draft)
+        self.drafts[table] = draft
         rows.write.parquet(draft.path, partitionBy=list(partition_by) or None)
         return draft
 
@@ -70,11 +71,11 @@ def publishing() -> Iterator[Publication]:
     publication = Publication()
     try:
         yield publication
-        for draft in publication.drafts:
+        for draft in publication.drafts.values():
             manifest = {"facts": draft.facts, "schema": draft.schema.jsonValue()}
             (draft.location / MANIFEST).write_text(json.dumps(manifest))
     except BaseException:
-        for draft in publication.drafts:
+        for draft in publication.drafts.values():
             draft.withdraw()
         raise
 
@@ -110,9 +111,16 @@ def holds_plain_files(location: Location) -> bool:
     return any(not (SNAPSHOT_NAME.fullmatch(name) or name[0] in "._") for name in location.names())
 
 
+def check_outputs(spark: SparkSession, *tables: str) -> None:
+    """Refuse locations that cannot each take a table. Long jobs call this before they start."""
+    if len({table.rstrip("/") for table in tables}) < len(tables):
+        raise LocationError(f"each table needs a location of its own: {', '.join(tables)}")
+    for table in tables:
+        if holds_plain_files(Location(spark, table)):
+            raise LocationError(f"{table} holds other data; publish to a location of its own")
+
+
 def _next_folder(table: Location) -> OwnFolder:
-    if holds_plain_files(table):
-        raise LocationError(f"{table.path} holds other data; publish to a location of its own")
     taken = (SNAPSHOT_NAME.fullmatch(name) for name in table.names())
     number = max((int(match[1]) for match in taken if match), default=0) + 1
     return OwnFolder(table, f"v{number:010d}")
