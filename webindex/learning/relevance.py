@@ -3,17 +3,17 @@
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webindex.functions.text import terms
+from webindex.functions.text import fingerprint, terms
 from webindex.learning import training
 from webindex.operators.labels import BEST_GRADE, WORST_GRADE, mean_grades, valid_judgments
 from webindex.operators.skew import lookup, spread
 from webindex.sources.scratch import checkpoint
 from webindex.sources.snapshots import Snapshot
 
-FIELDS = ("title", "content", "text", "url")
+FIELDS = {"title": ["title"], "body": ["content"], "text": ["title", "content"], "address": ["url"]}
 FEATURES = (
     *[f"{measure}_in_{field}" for field in FIELDS for measure in ("share", "all")],
     "rank",
@@ -22,30 +22,33 @@ FEATURES = (
 
 
 def match_features(pairs: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add to (phrase, url) rows how much of the phrase each field holds, and the page's rank."""
-    described = spread(pages, "url").select(
-        "url",
-        "rank",
-        *[F.array_distinct(terms(field)).alias(f"{field}_terms") for field in ("title", "content")],
+    """Add to (phrase, url) rows how much of the phrase each field holds, and the page's rank.
+
+    Terms are matched by a join, so a long page is split once however often it was rated.
+    """
+    keyed = pairs.withColumns(
+        {"phrase_key": fingerprint("phrase"), "wanted": F.array_distinct(terms("phrase"))}
     )
-    joined = lookup(pairs, described.hint("merge"), "url", "left").withColumns(
-        {
-            "wanted": F.array_distinct(terms("phrase")),
-            "text_terms": F.concat("title_terms", "content_terms"),
-            "url_terms": terms("url"),
-        }
+    field_terms = F.array(*[F.array_distinct(terms(*texts)) for texts in FIELDS.values()])
+    held = (
+        spread(pages, "url")
+        .select("url", F.posexplode(field_terms).alias("field", "terms"))
+        .select("url", "field", F.explode("terms").alias("term"))
     )
-
-    def share(field: str) -> Column:
-        found = F.array_size(F.array_intersect(f"{field}_terms", "wanted"))
-        return F.zeroifnull(F.try_divide(found, F.size("wanted")))
-
-    return (
-        joined.withColumns({f"share_in_{field}": share(field) for field in FIELDS})
-        .withColumns({f"all_in_{field}": F.col(f"share_in_{field}") == 1 for field in FIELDS})
-        .withColumn("rank", F.log1p(F.zeroifnull("rank")))
-        .withColumn("length", F.log1p(F.zeroifnull(F.array_size("content_terms"))))
-        .select(*pairs.columns, *FEATURES)
+    wanted = keyed.select("phrase_key", "url", F.explode("wanted").alias("term"))
+    found = (
+        lookup(wanted, held.hint("merge"), ["url", "term"])
+        .groupBy("phrase_key", "url")
+        .agg(*[F.count_if(F.col("field") == n).alias(name) for n, name in enumerate(FIELDS)])
+    )
+    described = pages.select("url", "rank", F.length("content").alias("length"))
+    shares = {name: F.zeroifnull(F.try_divide(name, F.size("wanted"))) for name in FIELDS}
+    matched = keyed.join(found, ["phrase_key", "url"], "left")
+    return lookup(matched, described, "url", "left").select(
+        *pairs.columns,
+        *[share.alias(f"share_in_{name}") for name, share in shares.items()],
+        *[(share == 1).alias(f"all_in_{name}") for name, share in shares.items()],
+        *[F.log1p(F.zeroifnull(name)).alias(name) for name in ("rank", "length")],
     )
 
 

@@ -61,9 +61,12 @@ def search_by_relevance(phrases: DataFrame, pages: DataFrame, limit: int = 10) -
 
 
 def _with_query(phrases: DataFrame) -> DataFrame:
-    """Add each phrase's ``query``: its sorted distinct terms, which many phrases have in common."""
-    query = F.array_join(F.sort_array(F.array_distinct(terms("phrase"))), " ")
-    return phrases.withColumn("query", query)
+    """Add each phrase's distinct ``terms``, and a short key, ``query``, for that set of terms.
+
+    Phrases that differ only in case, order or punctuation are thus answered together.
+    """
+    distinct = phrases.withColumn("terms", F.sort_array(F.array_distinct(terms("phrase"))))
+    return distinct.withColumn("query", F.unhex(F.md5(F.array_join("terms", " "))))
 
 
 def _page_counts(postings: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def _page_counts(postings: DataFrame) -> DataFrame:
 
 def _by_rarest_term(queries: DataFrame, postings: DataFrame) -> DataFrame:
     """Each distinct query with its rarest ``term`` and ``page_count``, and the ``others``."""
-    asked = queries.select("query").distinct().withColumn("term", F.explode(F.split("query", " ")))
+    asked = queries.select("query", F.explode("terms").alias("term")).distinct()
     others = F.slice("wanted", 2, F.size("wanted")).alias("others")
     return materialize(
         lookup(asked, _page_counts(postings), "term", "left")
