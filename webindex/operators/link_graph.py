@@ -1,4 +1,4 @@
-"""The link graph with numbers in place of URLs, which are ten times as costly to shuffle."""
+"""The link graph with numbers in place of URLs, which are several times as costly to shuffle."""
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -88,9 +88,9 @@ def _nodes(pages: DataFrame, keep: Sequence[str], retries: Mapping[str, int]) ->
         return F.when(url.isin(*retries), url_hash(retry[url], url)).otherwise(url_hash(url))
 
     page = F.struct(F.transform(link_urls("outlinks"), id_of).alias("targets"), *keep)
-    mentions = pages.select("url", page.alias("page")).unionByName(
-        pages.select(F.explode(F.map_keys("outlinks")).alias("url")), allowMissingColumns=True
-    )
+    # A page mentions its own URL with its data, and then each of its targets without any.
+    urls = F.concat(F.array("url"), link_urls("outlinks"))
+    mentions = pages.select(F.inline(F.arrays_zip(urls, F.array(page))).alias("url", "page"))
     return (
         mentions.groupBy(id_of(F.col("url")).alias("id"))
         .agg(
@@ -105,5 +105,4 @@ def _nodes(pages: DataFrame, keep: Sequence[str], retries: Mapping[str, int]) ->
             *[f"page.{name}" for name in keep],
             "clash",
         )
-        .sortWithinPartitions("id")
     )

@@ -85,16 +85,19 @@ def compute_ranks(pages: DataFrame, rule: RankRule = PLAIN) -> DataFrame:
         return graph.loop.finish(ranked.select("url", "rank"))
 
 
-def upsert_ranks(pages: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Set the given ranks. A URL that is not a page yet gets a row with only its rank."""
+def upsert_ranks(pages: DataFrame, ranks: DataFrame, complete: bool = False) -> DataFrame:
+    """Set the given ranks. A URL that is not a page yet gets a row with only its rank.
+
+    If the ranks are ``complete``, with a row for every page, the result stays partitioned by URL.
+    """
     given = ranks.select("url", F.col("rank").alias("new_rank"))
-    merged = _with_rank_column(pages).join(given, "url", "full")
+    merged = _with_rank_column(pages).join(given, "url", "right" if complete else "full")
     return merged.withColumn("rank", F.coalesce("new_rank", "rank")).drop("new_rank")
 
 
 def pagerank(pages: DataFrame, rule: RankRule = PLAIN) -> DataFrame:
     """The page table with new ranks, and a rank-only row for each uncrawled link target."""
-    return upsert_ranks(pages, compute_ranks(pages, rule))
+    return upsert_ranks(pages, compute_ranks(pages, rule), complete=True)
 
 
 def _with_rank_column(pages: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from webindex.operators import clean, index, keywords
-from webindex.operators.rank import PLAIN, RankRule, pagerank
+from webindex.operators.rank import PLAIN, RankRule, compute_ranks, pagerank, upsert_ranks
 from webindex.plans.update import Update
 from webindex.sources.snapshots import Snapshot, check_outputs, publish, publishing
 from webindex.sources.tables import scan_crawl, scan_index, scan_pages
@@ -88,7 +88,9 @@ def refresh_all(
     with_keywords = KEYWORD_RULES[keyword_rule]
     stored_pages, stored_index = scan_pages(spark, pages), scan_index(spark, postings)
     fetched = clean.clean_crawl(scan_crawl(spark, crawl))
-    ranked = pagerank(clean.upsert_pages(stored_pages, fetched), rule)
+    ranks = compute_ranks(clean.upsert_pages(stored_pages, fetched), rule)
+    # In this order, both upserts share one shuffle of the stored pages' text.
+    ranked = clean.upsert_pages(upsert_ranks(stored_pages, ranks, complete=True), fetched)
     with publishing() as publication:
         renewed = publication.write(with_keywords(ranked), pages_output or pages).read()
         merged = index.upsert_index(stored_index, index.build_index(renewed))
