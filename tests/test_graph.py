@@ -119,6 +119,7 @@ def test_related_pages_are_exact_whichever_pages_count_as_long(spark, monkeypatc
     monkeypatch.setattr(cocitation, "TILE", 7)
     links = random_links(60, [0, 2, 3, 6])
     links |= {f"map{size}": [f"p{number}" for number in range(size)] for size in (25, 70, 80)}
+    links |= {f"copy{number}": ["p1", "p2", "p30"] for number in range(3)}
     sources = {url: set(by) - {url} for url, by in brute_force.reversed_links(links).items()}
     partners = defaultdict(list)
     for one, other in permutations(sources, 2):

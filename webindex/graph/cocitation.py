@@ -28,18 +28,18 @@ def related_pages(pages: DataFrame, limit: int = 5, long_page: int = LONG_PAGE_L
     """
     graph = numbered_graph(pages)
     partitions = partitions_for(pages.sparkSession, graph.link_count)
-    links = graph.nodes.select(
-        F.col("id").alias("src"), (F.size("targets") > long_page).alias("long"), "targets"
-    ).select("src", "long", F.explode("targets").alias("id"))
-    links = links.where(F.col("src") != F.col("id"))
+    links = (
+        graph.nodes.withColumn("long", F.size("targets") > long_page)
+        .select(F.col("id").alias("src"), "long", F.explode("targets").alias("id"))
+        .where(F.col("src") != F.col("id"))
+    )
     targets = materialize(graph.named(_describe_targets(links), "inner"))
 
     in_class = F.col("class").isNotNull().alias("in_class")
     short_links = lookup(links.where(~F.col("long")), targets.select("id", in_class), "id")
-    pairs = _shared_sources(short_links, partitions).where(
-        (F.col("shared") >= MIN_SHARED_SOURCES) | F.col("in_class")
-    )
-    pairs = _both_ways(pairs)
+    # A pair with too few short pages in common may still be related through long ones.
+    promising = (F.col("shared") >= MIN_SHARED_SOURCES) | F.col("in_class")
+    pairs = _both_ways(_shared_sources(short_links, partitions).where(promising))
     if graph.most_links > long_page:
         overlaps = materialize(_class_overlaps(links, targets, partitions))
         pairs = _describe_ends(_with_class_partners(pairs, targets, overlaps, limit), targets)
@@ -73,19 +73,26 @@ def _describe_targets(links: DataFrame) -> DataFrame:
 
 
 def _shared_sources(links: DataFrame, partitions: int) -> DataFrame:
-    """(a, b, shared, in_class) for ids a < b that share a ``src``, from (src, id, in_class)."""
-    lists = links.groupBy("src").agg(
-        F.sort_array(F.collect_list(F.struct("id", "in_class"))).alias("members")
+    """(a, b, shared, in_class) for ids a < b that share a ``src``, from (src, id, in_class).
+
+    Pages with the same links, such as mirrors and copies of a template, are paired only once.
+    """
+    lists = (
+        links.groupBy("src")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "in_class"))).alias("members"))
+        .where(F.size("members") > 1)
+        .groupBy("members")
+        .agg(F.count("*").alias("copies"), F.min("src").alias("src"))
     )
 
     def tile_starts(first: Column) -> Column:
         return F.explode(F.sequence(first, F.size("members"), F.lit(TILE)))
 
     tiles = (
-        lists.where(F.size("members") > 1)
-        .withColumn("row", tile_starts(F.lit(1)))
+        lists.withColumn("row", tile_starts(F.lit(1)))
         .withColumn("column", tile_starts(F.col("row")))
         .select(
+            "copies",
             F.xxhash64("src", "row", "column").alias("tile"),
             F.slice("members", F.col("row"), TILE).alias("rows"),
             F.slice("members", F.col("column"), TILE).alias("columns"),
@@ -93,12 +100,12 @@ def _shared_sources(links: DataFrame, partitions: int) -> DataFrame:
         .repartition(partitions, "tile")
     )
     return (
-        tiles.select(F.explode("rows").alias("one"), "columns")
-        .select("one", F.explode("columns").alias("other"))
+        tiles.withColumn("one", F.explode("rows"))
+        .withColumn("other", F.explode("columns"))
         .where(F.col("one.id") < F.col("other.id"))
         .groupBy(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
         .agg(
-            F.count("*").alias("shared"),
+            F.sum("copies").alias("shared"),
             F.bool_or(F.col("one.in_class") & F.col("other.in_class")).alias("in_class"),
         )
     )

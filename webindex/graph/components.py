@@ -82,7 +82,8 @@ class _Flood:
         loops = nodes.select(F.inline(F.array(self._route("id", "id", self._names))))
         self._routes = [Edges(loop, edges.select(F.inline(links)).union(loops), 2 * edge_count)]
         self._fronts: list[DataFrame] = []
-        self.labels = self._routes[0].rows.where(F.col("src") == F.col("dst")).select(
+        own_routes = self._routes[0].rows.where(F.col("src") == F.col("dst"))
+        self.labels = own_routes.select(
             *[F.col("src").alias(name) for name in ("id", *self._names)], F.lit(True).alias("moved")
         )
 

@@ -10,7 +10,7 @@ approach to accelerated PageRank computation", 2005). Most nodes soon fall silen
 late iterations, which closed loops need, shuffle next to nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webindex.errors import ConvergenceError, OptionError
@@ -30,16 +30,15 @@ def converged_ranks(
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise OptionError("need a damping in [0, 1) and a positive tolerance")
+    due = F.abs("residual") > tolerance * teleport_share(damping)
     with link_graph(pages, keep=["rank"]) as graph:
-        pusher = _ResidualPusher(graph, damping, tolerance * teleport_share(damping))
-        unsettled = F.count_if(pusher.is_due)
         state = _first_guess(graph, damping)
         for _ in range(max_iterations // CHECKPOINT_EVERY + 1):
-            state, found = measured(checkpoint, state, unsettled=unsettled)
+            state, found = measured(checkpoint, state, unsettled=F.count_if(due))
             if not found["unsettled"]:
                 rank = (F.col("rank") + F.col("residual")).alias("rank")
                 return graph.loop.finish(graph.named(state).select("url", rank))
-            state = pusher.push(state, CHECKPOINT_EVERY)
+            state = _push(graph, state, due, damping)
     raise ConvergenceError(
         f"{found['unsettled']} ranks have not settled within {max_iterations} iterations"
     )
@@ -67,34 +66,28 @@ def _first_guess(graph: LinkGraph, damping: float) -> DataFrame:
     return received.select("id", "rank", residual.alias("residual"))
 
 
-class _ResidualPusher:
-    """Passes on the residuals that exceed a threshold."""
-
-    def __init__(self, graph: LinkGraph, damping: float, threshold: float):
-        self._links = graph.nodes.select("id", "targets", F.size("targets").alias("degree"))
-        residual, due = F.col("residual"), F.abs("residual") > threshold
-        self.is_due = due
-        # A node's first message goes to itself, with what it has gained and what it holds back.
-        receivers = F.when(due, F.concat(F.array("id"), "targets")).otherwise(F.array("id"))
-        own = F.col("place") == 0
-        sent = F.when(~own, residual * damping / F.col("degree")).when(~due, residual)
-        gained = F.when(own & due, F.col("gain") + residual).when(own, F.col("gain"))
-        self._messages = [F.col("*"), F.posexplode(receivers).alias("place", "receiver")]
-        self._receiver = F.col("receiver").alias("id")
-        self._sums = [
-            F.sum(sent.otherwise(0.0)).alias("residual"),
-            F.sum(gained.otherwise(0.0)).alias("gain"),
-        ]
-        self._merged = [
-            F.col("id"),
-            (F.col("rank") + F.zeroifnull("gain")).alias("rank"),
-            (F.when(due, 0.0).otherwise(residual) + F.zeroifnull("arrived")).alias("residual"),
-        ]
-
-    def push(self, state: DataFrame, iterations: int) -> DataFrame:
-        """The state some iterations later. Only the nodes that a residual reaches take part."""
-        wave = state.where(self.is_due).select("id", "residual", F.lit(0.0).alias("gain"))
-        for _ in range(iterations):
-            messages = self._links.join(wave, "id").select(self._messages)
-            wave = messages.groupBy(self._receiver).agg(*self._sums)
-        return state.join(wave.toDF("id", "arrived", "gain"), "id", "left").select(self._merged)
+def _push(graph: LinkGraph, state: DataFrame, due: Column, damping: float) -> DataFrame:
+    """The state after a few iterations in which the ``due`` residuals are passed on.
+
+    Only the wave of nodes that such a residual reaches takes part. Each sends its first message
+    to itself, with the rank that it has gained and any residual that it holds back.
+    """
+    residual, own = F.col("residual"), F.col("place") == 0
+    passed, held = F.when(due, residual).otherwise(0.0), F.when(due, 0.0).otherwise(residual)
+    receivers = F.concat(F.array("id"), F.when(due, F.col("targets")).otherwise(F.array()))
+    addressed = F.posexplode(receivers).alias("place", "receiver")
+    receiver = F.col("receiver").alias("id")
+    sums = [
+        F.sum(F.when(own, held).otherwise(residual * damping / F.col("degree"))).alias("residual"),
+        F.sum(F.when(own, F.col("gain") + passed).otherwise(0.0)).alias("gain"),
+    ]
+
+    links = graph.nodes.select("id", "targets", F.size("targets").alias("degree"))
+    wave = state.where(due).select("id", "residual", F.lit(0.0).alias("gain"))
+    for _ in range(CHECKPOINT_EVERY):
+        wave = links.join(wave, "id").select("*", addressed).groupBy(receiver).agg(*sums)
+    return state.join(wave.toDF("id", "arrived", "gain"), "id", "left").select(
+        "id",
+        (F.col("rank") + F.zeroifnull("gain")).alias("rank"),
+        (held + F.zeroifnull("arrived")).alias("residual"),
+    )

@@ -60,7 +60,7 @@ def purge_pages(pages: DataFrame, gone: DataFrame) -> DataFrame:
     )
     losses = (
         lookup(mentions, gone, "url", "left_semi")
-        .groupBy(F.col("page"))
+        .groupBy("page")
         .agg(
             *[
                 F.collect_list(F.when(F.col("direction") == way, F.col("url"))).alias(f"{way}_lost")

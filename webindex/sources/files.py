@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,11 +23,15 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist, its own if it is a file."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The matching names in this folder; none if it does not exist, its own if it is a file.
+
+        They are filtered in the JVM and fetched lazily, since a table may have a million files.
+        """
+        if self.exists():
+            matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+            for entry in self._fs.listStatus(self._path, matching):
+                yield entry.getPath().getName()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -93,7 +93,7 @@ def publish(
 def history(spark: SparkSession, table: str) -> Iterator[Snapshot]:
     """The published snapshots of a table, newest first."""
     folder = Location(spark, table)
-    for name in filter(SNAPSHOT_NAME.fullmatch, reversed(folder.names())):
+    for name in reversed(_snapshot_names(folder)):
         location = folder / name
         manifest = location / MANIFEST
         if manifest.exists():
@@ -120,7 +120,11 @@ def check_outputs(spark: SparkSession, *tables: str) -> None:
             raise LocationError(f"{table} holds other data; publish to a location of its own")
 
 
+def _snapshot_names(table: Location) -> list[str]:
+    """The names of finished and unfinished snapshots, oldest first."""
+    return sorted(filter(SNAPSHOT_NAME.fullmatch, table.names("v*")))
+
+
 def _next_folder(table: Location) -> OwnFolder:
-    taken = (SNAPSHOT_NAME.fullmatch(name) for name in table.names())
-    number = max((int(match[1]) for match in taken if match), default=0) + 1
-    return OwnFolder(table, f"v{number:010d}")
+    taken = [int(SNAPSHOT_NAME.fullmatch(name)[1]) for name in _snapshot_names(table)]
+    return OwnFolder(table, f"v{max(taken, default=0) + 1:010d}")

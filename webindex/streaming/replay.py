@@ -25,7 +25,7 @@ def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
             batches * files_per_batch, job.arrival_time, "place"
         )
         slices.drop("place").write.parquet(waiting.path)
-        files = [name for name in waiting.names() if name.endswith(".parquet")]
+        files = sorted(waiting.names("*.parquet"))
         inbox.make_folder()
         for delivery in (files[:files_per_batch], files[files_per_batch:]):
             for name in delivery:
