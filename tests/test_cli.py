@@ -63,11 +63,10 @@ def test_an_update_can_publish_its_report(spark, run, odd_dir, tmp_path):
 
 def test_a_stream_catches_up_and_publishes(spark, run, odd_dir, tmp_path):
     write_rows(tmp_path / "log/0.parquet", read_rows(odd_dir, "fetch_log"), schemas.FETCH_LOG)
-    printed = run(
-        f"follow-counts --log {tmp_path}/log --folder {tmp_path}/job --output {tmp_path}/counts"
-    )
-    counts = spark.read.parquet(printed["published"])
-    assert_matches_sql(counts, STATEMENTS["stream_fetch_counts"], odd_dir)
+    for log in (f"--log {tmp_path}/log", ""):
+        printed = run(f"follow-counts {log} --folder {tmp_path}/job --output {tmp_path}/counts")
+        counts = spark.read.parquet(printed["published"])
+        assert_matches_sql(counts, STATEMENTS["stream_fetch_counts"], odd_dir)
 
 
 @pytest.mark.parametrize(

@@ -72,6 +72,17 @@ def test_ranks_and_keywords_leave_other_columns_alone(spark, pages):
     assert {row[1:] for row in rows_of(after.join(before, "url", "left_anti"))} == {(None,) * 6}
 
 
+def test_a_refresh_equals_the_four_jobs_run_one_by_one(spark, crawl, pages, postings, tmp_path):
+    outputs = f"{tmp_path}/fresh-pages", f"{tmp_path}/fresh-index"
+    build.refresh_all(spark, crawl, pages, postings, *outputs, SHORT)
+    build.merge_crawl(spark, crawl, pages)
+    build.rank_pages(spark, pages, rule=SHORT)
+    build.renew_keywords(spark, pages)
+    build.merge_index(spark, pages, postings)
+    assert_rows(scan_pages(spark, outputs[0]), rows_of(scan_pages(spark, pages)))
+    assert_rows(scan_index(spark, outputs[1]), rows_of(scan_index(spark, postings)))
+
+
 def test_pruning_leaves_just_the_current_postings(spark, pages, postings):
     build.merge_index(spark, pages, postings)
     upkeep.prune_index(spark, postings, pages)

@@ -102,6 +102,18 @@ def test_a_loop_spreads_a_hub_over_its_partitions(spark):
         assert largest_task_share(carried) < 0.2
 
 
+def test_ranking_survives_the_loss_of_all_shuffle_files_and_cached_blocks(spark, odd_dir):
+    pages, rule = load(spark, odd_dir, "page_store"), rank.RankRule(iterations=7)
+    expected = rows_of(rank.compute_ranks(pages, rule))
+    executor = spark._jsc.sc().env()
+    with rank.ranking_graph(pages) as graph:
+        *_, ranked = rank.rank_iterations(graph, rule)
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            executor.blockManager().master().removeRdd(cached, True)
+        assert_rows(ranked.select("url", "rank"), expected)
+
+
 def test_a_loop_leaves_the_session_alone_and_releases_its_cache(spark):
     before = spark.conf.getAll
     with pytest.raises(RuntimeError), iterating(spark, edges=10) as loop:

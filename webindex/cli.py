@@ -12,7 +12,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webindex.errors import WebIndexError
+from webindex.errors import OptionError, WebIndexError
 from webindex.operators.rank import PLAIN, TELEPORT, RankRule
 from webindex.plans import build, cells, exports, learning, resumable_rank, stages, upkeep
 from webindex.plans.update import Update
@@ -31,13 +31,19 @@ def publish_query(spark: SparkSession, name: str, data: str, output: str) -> Sna
 
 def follow(
     job: StreamJob,
-    log: str,
+    log: str | None = None,
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> Snapshot | None:
-    """Run a streaming job until it has caught up, or for good if given an interval."""
-    job.start(log, files_per_batch, interval).awaitTermination()
+    """Run a streaming job until it has caught up, or for good if given an interval.
+
+    Without a log, only publish the job's current result, which is safe while it runs elsewhere.
+    """
+    if not (log or output):
+        raise OptionError("give a log to follow, an output to publish to, or both")
+    if log:
+        job.start(log, files_per_batch, interval).awaitTermination()
     return publish(job.result(), output) if output else None
 
 

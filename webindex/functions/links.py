@@ -28,10 +28,9 @@ def link_list(links: ColumnOrName) -> Column:
 
 
 def unite_links(old: ColumnOrName, new: ColumnOrName) -> Column:
-    """The entries of both maps; on a shared URL the new anchor wins unless it is null."""
-    return F.map_zip_with(
-        or_no_links(old), or_no_links(new), lambda _, before, after: F.coalesce(after, before)
-    )
+    """The entries of both maps, or null if both are. A new anchor wins unless it is null."""
+    both = F.map_zip_with(old, new, lambda _, before, after: F.coalesce(after, before))
+    return F.coalesce(both, new, old)
 
 
 def without_links(links: ColumnOrName, urls: ColumnOrName) -> Column:
