@@ -44,11 +44,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file, which appears whole or not at all."""
         partial = Location(self.spark, f"{self.path}.partial")
         stream = self._fs.create(partial._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         partial.move_to(self)
