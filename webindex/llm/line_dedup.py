@@ -43,20 +43,15 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Rows with the same id and text are one document and get the same result; other rows that share
     an id are ordered by a hash of their text. Results replace input columns of the same name.
     """
-    with working_tables(docs.sparkSession) as save:
-        chunks = line_chunks(docs, chunking).withColumn("digest", F.xxhash64("chunk"))
-        recurring = chunks.groupBy("digest").count().where("count > 1").select("digest")
-        suspects = save(lookup(chunks, recurring, "digest", "left_semi"))
-        removed = store(_lines_of_later_copies(suspects))
-    lines = F.split(F.col("row.text"), "\n")
-    rows = docs.select(*document_key(), whole_row()).join(removed, KEY, "left")
-    cleaned = let(lines, lambda bound: _without(bound, F.col("removed")))
-    return restore_row(
-        rows,
-        text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(cleaned),
-        n_lines=F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-        n_removed_lines=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
-    )
+    results = {name: F.col(name) for name in ("text", "n_lines", "n_removed_lines")}
+    return restore_row(_cleaned(docs, chunking), **results)
+
+
+def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """The columns of ``docs``, cleaned likewise, without the rows that thereby lose all words."""
+    rows = _cleaned(docs, chunking)
+    is_left = (F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)
+    return restore_row(rows.where(is_left), text=F.col("text"))
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -83,6 +78,24 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     return rows.where("worded >= 2").drop("worded")
 
 
+def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """(row, text, n_lines, n_removed_lines). Only chunks whose hash recurs are compared."""
+    with working_tables(docs.sparkSession) as save:
+        chunks = line_chunks(docs, chunking).withColumn("digest", F.xxhash64("chunk"))
+        recurring = chunks.groupBy("digest").count().where("count > 1").select("digest")
+        suspects = save(lookup(chunks, recurring, "digest", "left_semi"))
+        removed = store(_lines_of_later_copies(suspects))
+    text = F.col("row.text")
+    cleaned = let(F.split(text, "\n"), lambda lines: _without(lines, F.col("removed")))
+    rows = docs.select(*document_key(), whole_row()).join(removed, KEY, "left")
+    return rows.select(
+        "row",
+        F.when(F.col("removed").isNull(), text).otherwise(cleaned).alias("text"),
+        F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed_lines"),
+    )
+
+
 def _rolling_hashes(lines: Column, width: int) -> Column:
     """For each line, the XOR of the last ``width`` line hashes, each rotated by its distance."""
 

@@ -55,10 +55,10 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), budget: float = 1
     return apply_thresholds(docs, find_thresholds(docs, mixture, [budget]), mixture, budget)
 
 
-def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of :func:`mix_sources` as many times as it was taken."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return restore_row(mixed.select(whole_row(), copies))
+def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture(), budget: float = 1.0) -> DataFrame:
+    """The mix itself: each row, unchanged, as many times as :func:`mix_sources` takes it."""
+    rows = _with_copies(docs, find_thresholds(docs, mixture, [budget]), mixture, budget)
+    return restore_row(rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
 def find_thresholds(docs: DataFrame, mixture: Mixture, budgets: Sequence[float]) -> DataFrame:
@@ -76,20 +76,17 @@ def find_thresholds(docs: DataFrame, mixture: Mixture, budgets: Sequence[float])
 def apply_thresholds(
     docs: DataFrame, thresholds: DataFrame, mixture: Mixture, budget: float
 ) -> DataFrame:
-    """The result of :func:`mix_sources` for one of the budgets of :func:`find_thresholds`.
+    """The result of :func:`mix_sources` for one of the budgets of :func:`find_thresholds`."""
+    results = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
+    return restore_row(_with_copies(docs, thresholds, mixture, budget), **results)
 
-    The thresholds are a written table, so Spark broadcasts them only if their files are small.
-    """
+
+def _with_copies(docs: DataFrame, thresholds: DataFrame, mixture: Mixture, budget: float) -> DataFrame:
+    # The thresholds are a written table, so Spark broadcasts them only if their files are small.
     chosen = thresholds.where(F.col("budget") == float(budget))
     rows = docs.select(whole_row(), *_draw_columns(mixture)).join(chosen, "source_key", "left")
-    copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
-    return restore_row(
-        rows,
-        size=F.col("size"),
-        source_size=F.coalesce("source_size", F.lit(0)),
-        target=F.coalesce("target", F.lit(0.0)),
-        copies=F.coalesce(copies, F.lit(0)),
-    )
+    copies = F.col("epochs").cast("int") + (F.col("draw") < F.col("threshold")).cast("int")
+    return rows.withColumn("copies", copies).fillna(0, ["source_size", "target", "copies"])
 
 
 def _draw_columns(mixture: Mixture) -> list[Column]:

@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webindex.llm.classifier import is_held_out, score_documents, train_classifier
+from webindex.llm.extraction import extract_main_text
 from webindex.llm.line_dedup import remove_repeated_chunks
+from webindex.llm.minhash import Similarity
 from webindex.llm.mixing import Mixture, mix_sources
+from webindex.llm.near_dedup import near_duplicate_groups
+from webindex.llm.neighbours import Search, nearest_neighbours
+from webindex.llm.packing import pack_pieces
 from webindex.llm.quality_rules import judge_quality
+from webindex.llm.spans import total_length
+from webindex.llm.substring_dedup import remove_repeated_words
+from webindex.llm.suffix_dedup import remove_repeated_bytes
+from webindex.llm.tokens import standard_tokenizer, token_pieces
 from webindex.queries.inputs import locate
 
 STANDARD_MIXTURE = Mixture(weights=(1, 2, 3), max_epochs=3)
+MIN_QUALITY_SCORE = 0.3
+SEQUENCE_LENGTH = 1024
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -16,12 +28,63 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(locate(data_dir, table))
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    extracted = extract_main_text(load(spark, data_dir, "pages"))
+    length = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", length, "n_template_lines", "n_furniture_lines")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether they are usual for its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(load(spark, data_dir, "documents"))
+    failed = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, learned from four fifths of the labels."""
+    docs = load(spark, data_dir, "documents")
+    scored = score_documents(docs, train_classifier(docs, load(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the chunks of lines that an earlier place in the corpus has too."""
     cleaned = remove_repeated_chunks(load(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents have."""
+    return remove_repeated_bytes(load(spark, data_dir, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        total_length("spans").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 20-word windows that also start earlier."""
+    return remove_repeated_words(load(spark, data_dir, "documents"), window=20).select(
+        "doc_id",
+        "n_words",
+        total_length("spans").alias("n_removed"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links join documents that share 85% of their word triples."""
+    groups = near_duplicate_groups(load(spark, data_dir, "documents"), Similarity(3, 85))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's size takes from each document."""
     mixed = mix_sources(load(spark, data_dir, "documents"), STANDARD_MIXTURE)
@@ -29,9 +92,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, and whether they are usual for its language and source."""
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge_quality(load(spark, data_dir, "documents"))
-    failed = F.array_join("failed_rules", ",").alias("failed_rules")
-    return judged.select("doc_id", *counts, "base_failed", "kept", failed)
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in the training sequences."""
+    pieces = token_pieces(load(spark, data_dir, "documents"), standard_tokenizer(), SEQUENCE_LENGTH)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    vectors = load(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), Search(k=10))

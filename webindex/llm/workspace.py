@@ -39,6 +39,14 @@ def working_tables(spark: SparkSession) -> Iterator[Save]:
         yield lambda rows: store(rows, f"{folder}/{next(numbers)}")
 
 
+def per_partition(notes: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus as the hashed side of a join with texts.
+
+    It is never broadcast, and the texts stream past it without being sorted.
+    """
+    return notes.hint("shuffle_hash")
+
+
 def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     """The session's shuffle partitions, or more if each would get over ``per_task``."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_task))
