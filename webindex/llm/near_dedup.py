@@ -87,26 +87,27 @@ def _sign(similarity: Similarity, batches: Batches) -> Batches:
 
 
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
-    """(digest, component) for the nodes that share a band with another."""
+    """(digest, component) for every node."""
     entries = nodes.select("node", F.explode("bands").alias("group"))
     buckets = entries.groupBy("group").agg(F.min("node").alias("root"), F.count("*").alias("size"))
     members = save(lookup(entries, buckets.where("size > 1").drop("size"), "group"))
-    sharing = nodes.select("node", "digest", "sketch", *KEY).join(members, "node", "left_semi")
+    sharing = nodes.select("node", "sketch", *KEY).join(members, "node", "left_semi")
     suspects = save(texts.join(per_partition(sharing), KEY).drop(*KEY).dropDuplicates(["node"]))
 
     roots = tree_roots(save(_links_to_leaders(members, suspects, similarity)), save)
     alone = suspects.drop("text").withColumn("component", F.col("node"))
     states = save(relabel(alone, roots, "component"))
 
-    sketched = save(members.drop("root").join(states.drop("digest"), "node"))
+    sketched = save(members.drop("root").join(states, "node"))
     plausible = save(_tile_links(sketched, F.lit(1), partial(_plausible_links, similarity)))
     involved = plausible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     clustered = relabel(involved.withColumn("group", F.col("node")), components(plausible, save), "group")
 
-    with_texts = clustered.join(states.drop("digest"), "node").join(suspects["node", "text"], "node")
+    with_texts = clustered.join(states, "node").join(suspects["node", "text"], "node")
     weight = F.ceil(F.octet_length("text") / TEXT_BYTES_PER_NODE)
     confirmed = save(_tile_links(save(with_texts), weight, partial(_confirmed_links, similarity)))
-    return relabel(states.select("digest", "component"), components(confirmed, save), "component")
+    everyone = relabel(nodes.select("digest", F.col("node").alias("component")), roots, "component")
+    return relabel(everyone, components(confirmed, save), "component")
 
 
 def _links_to_leaders(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
