@@ -71,7 +71,7 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         position = tag.end()
         if closing:
             elements.close(name)
-        elif name in RAW_TEXT_ENDS and not attributes.endswith("/"):
+        elif name in RAW_TEXT_ENDS and not _closes_itself(attributes):
             position = RAW_TEXT_ENDS[name].search(html, position).end()
         elif name and name not in VOID:
             elements.open(name, attributes)
@@ -90,7 +90,7 @@ class _OpenElements:
             self.close("p")
             if self._stack and self._stack[-1][0] in SIBLINGS.get(name, ()):
                 self.close(self._stack[-1][0])
-        elif attributes.endswith("/"):
+        elif _closes_itself(attributes):
             return
         self._stack.append((name, self.roles))
         self._depth[name] += 1
@@ -126,6 +126,11 @@ def _roles_inside(name: str, attributes: str, outer: int) -> int:
     return (outer & ~(FORM | PROSE) if own & ARTICLE else outer) | own
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+
+
 def _decoded(text: str) -> str:
     try:
         return unescape(text)
