@@ -98,3 +98,28 @@ def modularity(links: Links, community: dict[str, str]) -> float:
     volumes = Counter(end for pair in pairs for end in pair)
     by_chance = sum((volume / (2 * len(pairs))) ** 2 for volume in volumes.values())
     return sum(one == other for one, other in pairs) / len(pairs) - by_chance
+
+
+def sequential_communities(links: Links) -> dict[str, str]:
+    """Each host's community by the Louvain method, moving one node at a time."""
+    pairs = [(src, dst) for _, src, dst in host_links(links)]
+    pairs += [(dst, src) for src, dst in pairs]
+    node_of = {host: host for host, _ in pairs}
+    while True:
+        weights = defaultdict(Counter)
+        for src, dst in pairs:
+            weights[node_of[src]][node_of[dst]] += 1
+        home = {node: node for node in sorted(weights)}
+        volumes, before = {node: weights[node].total() for node in home}, None
+        while before != home:
+            before = dict(home)
+            for node in home:
+                degree, ties = weights[node].total(), Counter({home[node]: 0})
+                volumes[home[node]] -= degree
+                for other, weight in weights[node].items():
+                    ties[home[other]] += weight * (other != node)
+                home[node] = max(ties, key=lambda to: ties[to] * len(pairs) - degree * volumes[to])
+                volumes[home[node]] += degree
+        if len(set(home.values())) == len(home):
+            return node_of
+        node_of = {host: home[node] for host, node in node_of.items()}

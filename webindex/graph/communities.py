@@ -6,7 +6,9 @@ discounts the links that size alone explains, so a portal that everybody links t
 the whole web into one community.
 """
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webindex.operators.links import host_pairs
@@ -15,22 +17,28 @@ from webindex.operators.skew import lookup
 from webindex.sources.scratch import materialize, measured
 
 # If all nodes moved at once, neighbours would keep swapping places.
-MOVING_PERCENT = 70
+MOVING_SHARE = 0.7
+# A level that has made progress ends once this many of its sweeps have brought no gain.
+FRUITLESS_SWEEPS = 2
 
 
-def host_communities(pages: DataFrame, levels: int = 2, sweeps: int = 6) -> DataFrame:
+def host_communities(pages: DataFrame) -> DataFrame:
     """(host, community, community_size, internal_share) for every host of the link graph.
 
     A community is named by its smallest host. ``internal_share`` is the part of its hosts' link
     ends whose other end is in it too; a small community with a share near 1 is a likely ring. A
     host without links to or from others is a community of its own, with a null share.
+
+    The search goes on until no two communities would raise modularity by merging.
     """
     pairs = materialize(host_pairs(pages))
     between = pairs.where(F.col("src") != F.col("dst"))
     edges = _summed(between.union(between.select("dst", "src", "links")))
     members = pairs.select(F.col("dst").alias("host"), F.col("dst").alias("id")).dropna().distinct()
-    for _ in range(levels):
-        moves = _move_nodes(edges, sweeps)
+    for level in count():
+        moves = _move_nodes(edges, level)
+        if moves is None:
+            break
         members = lookup(members, moves, "id", "left").select(
             "host", F.coalesce("community", "id").alias("id")
         )
@@ -54,8 +62,12 @@ def _summed(edges: DataFrame) -> DataFrame:
     return materialize(named.groupBy("src", "dst").agg(F.sum("links").alias("links")))
 
 
-def _move_nodes(edges: DataFrame, sweeps: int) -> DataFrame:
-    """(id, community) after some sweeps over a symmetric graph, each node starting alone."""
+def _move_nodes(edges: DataFrame, level: int) -> DataFrame | None:
+    """(id, community) after sweeps over a symmetric graph, or None if all are best left alone.
+
+    A sweep that does not raise modularity is undone and tried with half the movers. In the end
+    that leaves a single mover, who cannot fail.
+    """
     degrees = edges.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("degree"))
     # A node hears from itself too, at no weight, so that staying is always among its choices.
     own = F.col("src") == F.col("dst")
@@ -68,29 +80,64 @@ def _move_nodes(edges: DataFrame, sweeps: int) -> DataFrame:
     )
     with iterating(edges.sparkSession, graph["edges"]) as loop:
         routes = Edges(loop, weighted, graph["edges"])
-        nodes = degrees.withColumns({"community": F.col("id"), "volume": F.col("degree")})
-        for sweep in range(sweeps):
-            moved = loop.store(_best_moves(routes, nodes, graph["volume"] or 1, sweep))
-            nodes = _with_volumes(moved, loop.partitions)
-        return loop.finish(moved.select("id", "community"))
 
-
-def _best_moves(routes: Edges, nodes: DataFrame, total_volume: int, sweep: int) -> DataFrame:
-    """(id, degree, community) after a share of the nodes has made its best move."""
+        def assess(nodes: DataFrame, sweep: int) -> tuple[DataFrame, dict]:
+            wishes = _wishes(routes, _with_volumes(nodes, loop.partitions), graph["volume"] or 1)
+            lot = F.xxhash64("id", F.lit(level), F.lit(sweep)) / 2.0**64 + 0.5
+            drawn = wishes.withColumn("lot", F.when(F.col("wish").isNotNull(), lot))
+            return measured(loop.store, drawn, merit=F.sum("merit"), first_lot=F.min("lot"))
+
+        nodes, state = assess(degrees.withColumn("community", F.col("id")), 0)
+        improved, fruitless = False, 0
+        for sweep in count(1):
+            if state["first_lot"] is None or (improved and fruitless >= FRUITLESS_SWEEPS):
+                break
+            last_lot = max(MOVING_SHARE / 2**fruitless, state["first_lot"])
+            community = F.when(F.col("lot") <= last_lot, F.col("wish")).otherwise(F.col("community"))
+            moved, outcome = assess(nodes.select("id", "degree", community.alias("community")), sweep)
+            if outcome["merit"] > state["merit"]:
+                nodes, state, improved = moved, outcome, True
+            elif last_lot == state["first_lot"]:
+                break
+            else:
+                fruitless += 1
+        return loop.finish(nodes.select("id", "community")) if improved else None
+
+
+def _wishes(routes: Edges, nodes: DataFrame, total_volume: int) -> DataFrame:
+    """(id, degree, community, wish, merit), where ``wish`` is a better community, if there is one.
+
+    The merits add up to modularity, but for a constant and a factor. They are whole numbers, so that
+    rounding cannot pass for progress.
+    """
     own = F.col("src") == F.col("dst")
-    moving = F.pmod(F.xxhash64("dst", F.lit(sweep)), F.lit(100)) < MOVING_PERCENT
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    gain = F.col("links") - F.col("degree") * (others / total_volume)
-    return (
+    choices = (
         routes.carry(nodes)
-        .where(own | moving)
-        .groupBy(
-            F.col("dst").alias("id"), F.col("dst_degree").alias("degree"), "community", "volume"
+        .groupBy(F.col("dst").alias("id"), "dst_degree", "community", "volume")
+        .agg(
+            F.sum("links").alias("links"),
+            F.bool_or(own).alias("is_own"),
+            F.bool_or(F.expr("degree = volume AND src > dst")).alias("is_later_loner"),
         )
-        .agg(F.sum("links").alias("links"), F.bool_or(own).alias("is_own"))
-        .groupBy("id", "degree")
-        .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))
+        .withColumnRenamed("dst_degree", "degree")
+    )
+
+    def surplus(volume: Column) -> Column:
+        links, degree = (F.col(name).cast("decimal(18, 0)") for name in ("links", "degree"))
+        return links * total_volume - degree * volume
+
+    is_own, volume = F.col("is_own"), F.col("volume")
+    gain = surplus(volume - F.when(is_own, F.col("degree")).otherwise(0))
+    choice = F.struct(gain.alias("gain"), "community", "volume", surplus(volume).alias("merit"))
+    best = choices.groupBy("id", "degree").agg(
+        F.max(F.when(is_own, choice)).alias("stay"),
+        F.max(choice).alias("free"),
+        F.max(F.when(~F.col("is_later_loner"), choice)).alias("bound"),
     )
+    # Of two nodes that are both alone, only the later may join the other, so they never swap.
+    wish = F.when(F.col("stay.volume") == F.col("degree"), F.col("bound")).otherwise(F.col("free"))
+    better = F.when(wish["gain"] > F.col("stay.gain"), wish["community"])
+    return best.select("id", "degree", "stay.community", better.alias("wish"), "stay.merit")
 
 
 def _with_volumes(nodes: DataFrame, salts: int) -> DataFrame:
