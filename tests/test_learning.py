@@ -149,6 +149,26 @@ def test_keywords_cluster_by_the_text_of_their_pages(spark, tmp_path):
     assert by_keyword["blank"] == (None, None, [])
 
 
+def test_suggestions_come_from_the_own_sub_topic_within_a_cluster(spark, tmp_path):
+    texts = {
+        "citrus": "fruit ripe sweet juice tree peel crop seed lemon lime",
+        "berry": "fruit ripe sweet juice tree peel crop seed currant bramble",
+        "metal": "iron zinc lead tin ore mine forge alloy",
+    }
+    rows = [(f"{kind} {n}", f"u{n}", float(n), text) for kind, text in texts.items() for n in range(60)]
+    found = clusters.cluster_keywords(frame(spark, rows, schemas.INDEX), str(tmp_path), clusters=2)
+    for keyword, _, size, related in rows_of(found.read()):
+        kind = keyword.split()[0]
+        assert size == (60 if kind == "metal" else 120)
+        assert [other.split()[0] for other in related] == [kind] * 5
+
+
+def test_a_popular_keyword_keeps_only_the_terms_that_many_of_its_pages_have(spark):
+    rows = [("Home", f"u{n}", 1.0, f"welcome {'half' * (n % 2)} rare{n}") for n in range(100)]
+    (described,) = clusters.keyword_terms(frame(spark, rows, schemas.INDEX)).collect()
+    assert sorted(Counter(described.terms).values()) == [4, 8]
+
+
 def test_every_keyword_has_one_row_and_its_cluster_size(spark, data_dir):
     rows = rows_of(queries.learn_keyword_clusters(spark, data_dir))
     keywords = {posting["keyword"] for posting in read_rows(data_dir, "index_store")}

@@ -1,7 +1,5 @@
 """Clustering the index's keywords by the text of their pages, to offer related keywords."""
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
@@ -10,58 +8,74 @@ from pyspark.sql import functions as F
 
 from webindex.functions.text import terms
 from webindex.learning import training
-from webindex.operators.skew import lookup, spread, top_per_group
-from webindex.sources.scratch import checkpoint, measured
+from webindex.operators.skew import in_sequence, lookup, top_per_group
+from webindex.sources.scratch import checkpoint, materialize, measured
 from webindex.sources.snapshots import Snapshot, publish
 
-# Together these bound the centres, which MLlib broadcasts, to 32 MB.
-DIMENSIONS = 1 << 14
-MAX_CLUSTERS = 256
+# MLlib broadcasts the centres, which take 512 KB each.
+DIMENSIONS = 1 << 16
+CLUSTERS = 24
 SEED = 1
 
+# A term's share of a keyword's pages is counted in eighths.
+SHARE_STEPS = 8
+# Each keyword is compared with the others of its block, in each of several orders.
+ORDERS = 4
+SAMPLES_PER_ORDER = 3
+KEYWORDS_PER_BLOCK = 12
+
 
 def keyword_terms(index: DataFrame) -> DataFrame:
-    """Per keyword, its ``best_rank`` and the buckets of the distinct ``terms`` of all its pages."""
+    """Per keyword, its ``best_rank`` and its ``terms``, repeated by their share of its pages.
+
+    Terms are buckets. A popular keyword keeps only those that are common among its pages.
+    """
     buckets = F.array_distinct(F.transform(terms("content"), training.term_bucket))
-    return (
-        spread(index, "keyword", "url")
-        .select("keyword", "rank", F.explode_outer(buckets).alias("bucket"))
-        .groupBy("keyword", "bucket")
-        .agg(F.max("rank").alias("rank"))
-        .groupBy("keyword")
-        .agg(F.max("rank").alias("best_rank"), F.collect_list("bucket").alias("terms"))
-    )
+    totals = index.groupBy("keyword").agg(F.count("*").alias("pages"), F.max("rank").alias("best_rank"))
+    counts = index.select("keyword", F.explode_outer(buckets).alias("bucket")).groupBy("keyword", "bucket")
+    steps = F.round(SHARE_STEPS * F.col("count") / F.col("pages")).cast("int")
+    repeated = F.array_compact(F.flatten(F.collect_list(F.array_repeat("bucket", steps))))
+    shares = lookup(counts.count(), totals, "keyword")
+    return shares.groupBy("keyword", "best_rank").agg(repeated.alias("terms"))
 
 
 def cluster_keywords(
-    index: DataFrame, folder: str, clusters: int | None = None, suggestions: int = 5
+    index: DataFrame, folder: str, clusters: int = CLUSTERS, suggestions: int = 5
 ) -> Snapshot:
     """Publish (keyword, cluster, cluster_size, related_keywords), by spherical k-means on TF-IDF.
 
-    The related keywords are the best-ranked others of the cluster. A keyword whose pages share no
-    telling word with any other's has a null cluster. By default the number of clusters grows with
-    the square root of the number of keywords.
+    There are ``clusters`` of them, or fewer if there are too few different keywords. The related
+    keywords are the most similar that are found in the cluster, the better-ranked first among
+    equals. A keyword whose pages share no telling word with any other's has a null cluster.
     """
     keywords = checkpoint(keyword_terms(index).sortWithinPartitions("keyword"))
-    clustered = keywords.withColumn("cluster", F.lit(None).cast("int"))
+    members = keywords.select("keyword", "best_rank").withColumns(
+        {"cluster": F.lit(None).cast("int"), "weights": F.lit(None).cast("map<int, double>")}
+    )
     run = training.TrainingRun(folder)
     if model := _fit(keywords, clusters):
         *weighting, centres = run.save_and_reload(model).stages
         vectors = PipelineModel(weighting).transform(keywords)
-        clustered = centres.transform(vectors.where(_has_weight())).unionByName(
-            vectors.where(~_has_weight()), allowMissingColumns=True
-        )
-    members = checkpoint(clustered.select("keyword", "cluster", "best_rank"))
+        clustered = centres.transform(vectors.where(_has_weight())).withColumn("weights", _weights())
+        everyone = clustered.unionByName(vectors.where(~_has_weight()), allowMissingColumns=True)
+        members = materialize(everyone.select(members.columns))
     related = _with_related(members, suggestions)
     return publish(related, f"{folder}/scores", {"model": run.model_path})
 
 
+def _weights() -> Column:
+    """The sparse vector as a map of its positive entries."""
+    vector = F.unwrap_udt("features")
+    entries = F.map_from_arrays(vector["indices"], vector["values"])
+    return F.map_filter(entries, lambda _, weight: weight > 0)
+
+
 def _has_weight() -> Column:
     """Whether the vector has a direction, without which it has no cosine."""
     return F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
 
 
-def _fit(keywords: DataFrame, clusters: int | None) -> PipelineModel | None:
+def _fit(keywords: DataFrame, clusters: int) -> PipelineModel | None:
     if keywords.isEmpty():
         return None
     weighting = Pipeline(
@@ -75,7 +89,7 @@ def _fit(keywords: DataFrame, clusters: int | None) -> PipelineModel | None:
     if found["rows"] < 2:
         return None
     means = KMeans(
-        k=clusters or min(MAX_CLUSTERS, max(2, math.isqrt(found["rows"] // 8))),
+        k=clusters,
         distanceMeasure="cosine",
         predictionCol="cluster",
         seed=SEED,
@@ -84,16 +98,56 @@ def _fit(keywords: DataFrame, clusters: int | None) -> PipelineModel | None:
 
 
 def _with_related(members: DataFrame, suggestions: int) -> DataFrame:
-    order = [F.desc("best_rank"), "keyword"]
-    leaders = (
-        top_per_group(members, "cluster", order, suggestions + 1, cluster_size=F.count("*"))
-        .groupBy("cluster", "cluster_size")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "keyword")))["keyword"].alias("best"))
+    clustered = members.dropna(subset="cluster")
+    order = [F.desc("similarity"), F.desc("best_rank"), "other"]
+    related = (
+        top_per_group(_similar_pairs(clustered), "keyword", order, suggestions)
+        .groupBy("keyword")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "other")))["other"].alias("related"))
     )
-    related = F.slice(F.array_except("best", F.array("keyword")), 1, suggestions)
-    return lookup(members, leaders, "cluster", "left").select(
+    sizes = clustered.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
+    return lookup(members.join(related, "keyword", "left"), sizes, "cluster", "left").select(
         "keyword",
         "cluster",
         "cluster_size",
-        F.coalesce(related, F.array()).alias("related_keywords"),
+        F.coalesce("related", F.array()).alias("related_keywords"),
+    )
+
+
+def _similar_pairs(members: DataFrame) -> DataFrame:
+    """(keyword, other, best_rank, similarity) for a fixed number of partners per keyword.
+
+    A cluster is sorted by weighted MinHash samples of its keywords, which puts similar ones side by
+    side, and cut into small blocks. Cosines are computed only within blocks.
+    """
+
+    def sample(number: int) -> Column:
+        def draw(entry: Column) -> Column:
+            uniform = F.xxhash64("order", F.lit(number), entry["key"]) / 2.0**64 + 0.5
+            return F.struct((-F.log(uniform) / entry["value"]).alias("wait"), entry["key"].alias("term"))
+
+        return F.array_min(F.transform(F.map_entries("weights"), draw))["term"]
+
+    def dot(one: str, other: str) -> Column:
+        products = F.map_values(F.map_zip_with(one, other, lambda _, a, b: F.zeroifnull(a * b)))
+        return F.reduce(products, F.lit(0.0), lambda total, product: total + product)
+
+    sampled = members.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(ORDERS)))).select(
+        "keyword",
+        (F.col("cluster") * ORDERS + F.col("order")).alias("line"),
+        F.array(*map(sample, range(SAMPLES_PER_ORDER))).alias("samples"),
+    )
+    places = in_sequence(sampled, "line", ["samples", "keyword"])
+    vectors = members.withColumn("norm", F.sqrt(dot("weights", "weights")))
+    cosine = dot("a.weights", "b.weights") / F.col("a.norm") / F.col("b.norm")
+    return (
+        places.join(vectors, "keyword")
+        .groupBy("line", F.ceil(F.col("position") / KEYWORDS_PER_BLOCK))
+        .agg(F.collect_list(F.struct("keyword", "best_rank", "weights", "norm")).alias("block"))
+        .withColumn("a", F.explode("block"))
+        .withColumn("b", F.explode("block"))
+        .where("a.keyword != b.keyword")
+        .groupBy("a.keyword", F.col("b.keyword").alias("other"), "b.best_rank")
+        .agg(F.round(F.max(cosine), 9).alias("similarity"))
+        .where("similarity > 0")
     )

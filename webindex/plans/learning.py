@@ -36,7 +36,7 @@ def train_change_model(spark: SparkSession, log: str, test_from: str, folder: st
 
 
 def train_keyword_clusters(
-    spark: SparkSession, postings: str, folder: str, cluster_count: int | None = None
+    spark: SparkSession, postings: str, folder: str, cluster_count: int = clusters.CLUSTERS
 ) -> Snapshot:
     """Cluster the index's keywords by their pages' text, and suggest related keywords."""
     return clusters.cluster_keywords(scan_index(spark, postings), folder, cluster_count)
