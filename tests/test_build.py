@@ -5,11 +5,12 @@ import random
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.tables import SMALL_CRAWL, frame, odd_tables
+from tests.tables import SMALL_CRAWL, frame, odd_tables, write_rows
 from webindex import schemas
 from webindex.functions.codecs import posting_payload
 from webindex.operators import clean, index, keywords
 from webindex.operators.rank import TELEPORT, RankRule, pagerank
+from webindex.plans.exports import export_grouped_index
 
 
 @pytest.fixture(scope="module")
@@ -130,12 +131,12 @@ def test_the_index_ignores_row_order_map_order_and_partitioning(spark):
     assert_rows(build(shuffled, 5), rows_of(build(rows, 1)))
 
 
-def test_a_popular_keyword_is_split_into_blocks_that_join_up_whole(spark):
-    rows = [("Home", f"u{number:03}", float(number), "x" * 96) for number in range(300)]
-    postings = frame(spark, [*rows, ("Rare", "u", 1.0, "")], schemas.INDEX)
-    blocks = index.posting_blocks(postings, block_bytes=3000)
-    sizes = [size for keyword, _, size, *_ in rows_of(blocks) if keyword == "Home"]
-    assert len(sizes) == 10 and max(sizes) < 60
-    joined = index.join_blocks(blocks).where("keyword = 'Home'").first()
-    assert (joined.page_count, joined.best_rank) == (300, 299.0)
-    assert [tuple(posting) for posting in joined.postings] == [row[1:] for row in rows]
+def test_a_popular_keyword_is_one_record_or_blocks_that_join_up_in_order(spark, tmp_path):
+    rows = [("Home", f"u{number:04}", float(number), "x" * 995) for number in range(3000)]
+    shuffled = [*random.Random(1).sample(rows, len(rows)), ("Rare", "u", 1.0, "")]
+    postings = write_rows(tmp_path / "index.parquet", shuffled, schemas.INDEX)
+    for block_bytes, records in [(None, 1), (300_000, 10)]:
+        table = export_grouped_index(spark, postings, f"{tmp_path}/{records}", block_bytes).read()
+        home = table.where("keyword = 'Home'").orderBy(table.columns[:-1]).collect()
+        assert [(row.page_count, row.best_rank) for row in home] == [(3000, 2999.0)] * records
+        assert [tuple(posting) for row in home for posting in row.postings] == [row[1:] for row in rows]

@@ -119,7 +119,8 @@ OPTION_HELP = {
     "follow_up_hours": "how long after its discovery a fetch of a URL counts",
     "late_after_seconds": "the delay from which a fetch counts as late",
     "test_from": "the ISO time from which fetches are held out; UTC unless it names a zone",
-    "cluster_count": "the number of clusters; by default it follows from the index's size",
+    "cluster_count": "the number of clusters",
+    "block_bytes": "cut each keyword's postings into records of about this size, by URL range",
 }
 CHOICES = {"name": QUERIES, "keyword_rule": build.KEYWORD_RULES, "only": stages.STAGES}
 RULE_OPTIONS = {

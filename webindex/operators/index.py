@@ -1,6 +1,6 @@
 """Indexing: from pages to postings, one (keyword, url, rank, content) row each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webindex.functions.text import or_empty, trim_keyword
@@ -8,7 +8,6 @@ from webindex.operators.clean import upsert_action
 from webindex.operators.skew import in_sequence, lookup
 
 POSTING_KEY = ["keyword", "url"]
-BLOCK_BYTES = 1024 * 1024
 
 
 def filter_indexable(pages: DataFrame) -> DataFrame:
@@ -68,37 +67,31 @@ def number_postings(postings: DataFrame) -> DataFrame:
     return numbered.drop("group_size")
 
 
-def posting_blocks(postings: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Gather postings into one (keyword, block, page_count, best_rank, postings) row per keyword.
+def group_postings(postings: DataFrame) -> DataFrame:
+    """One (keyword, page_count, best_rank, postings) row per keyword, with postings sorted by URL.
 
-    A keyword with more than ``block_bytes`` of postings gets as many rows as it needs, so no
-    task and no record has to hold all the pages of a popular keyword.
+    Spark limits a row to 2 GB. Use :func:`posting_blocks` where a keyword may hold more.
     """
-    size = F.sum(F.octet_length("url") + F.octet_length("content"))
-    oversized = (
-        postings.groupBy("keyword")
-        .agg(F.ceil(size / block_bytes).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    block = F.pmod(F.xxhash64("url"), F.coalesce("blocks", F.lit(1)))
-    return (
-        lookup(postings, oversized, "keyword", "left")
-        .groupBy("keyword", block.alias("block"))
-        .agg(
-            F.count("*").alias("page_count"),
-            F.max("rank").alias("best_rank"),
-            F.sort_array(F.collect_list(F.struct("url", "rank", "content"))).alias("postings"),
-        )
-    )
+    return postings.groupBy("keyword").agg(*_keyword_totals(), _posting_list())
 
 
-def join_blocks(blocks: DataFrame) -> DataFrame:
-    """Exactly one row per keyword, with all its postings sorted by URL.
+def posting_blocks(postings: DataFrame, block_bytes: int) -> DataFrame:
+    """Like :func:`group_postings`, but with a row per ``block`` of about ``block_bytes``.
 
-    Spark limits a row to 2 GB. Read the blocks themselves where a keyword may hold more.
+    In ``block`` order, a keyword's lists join up to its whole sorted list, and every row has the
+    whole keyword's totals. No task and no record holds all the pages of a popular keyword.
     """
-    return blocks.groupBy("keyword").agg(
-        F.sum("page_count").alias("page_count"),
-        F.max("best_rank").alias("best_rank"),
-        F.sort_array(F.flatten(F.collect_list("postings"))).alias("postings"),
-    )
+    sized = postings.withColumn("size", F.octet_length("url") + F.octet_length("content"))
+    block = F.floor((F.col("running_size") - F.col("size")) / block_bytes).alias("block")
+    ordered = in_sequence(sized, "keyword", ["url"], sums=["size"])
+    blocks = ordered.groupBy("keyword", block).agg(_posting_list())
+    totals = postings.groupBy("keyword").agg(*_keyword_totals())
+    return lookup(blocks, totals, "keyword").select(*totals.columns, "block", "postings")
+
+
+def _keyword_totals() -> list[Column]:
+    return [F.count("*").alias("page_count"), F.max("rank").alias("best_rank")]
+
+
+def _posting_list() -> Column:
+    return F.sort_array(F.collect_list(F.struct("url", "rank", "content"))).alias("postings")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from webindex.operators.index import in_key_order, posting_blocks, sort_index
+from webindex.operators.index import group_postings, in_key_order, posting_blocks, sort_index
 from webindex.operators.links import edge_table
 from webindex.search.phrases import keyword_completions
 from webindex.search.terms import term_index
@@ -20,9 +20,13 @@ def export_sorted_index(spark: SparkSession, postings: str, output: str) -> Snap
     return publish(sort_index(scan_index(spark, postings)), output)
 
 
-def export_grouped_index(spark: SparkSession, postings: str, output: str) -> Snapshot:
-    """Publish the index as one record per keyword, or several for a very popular keyword."""
-    return publish(posting_blocks(scan_index(spark, postings)), output)
+def export_grouped_index(
+    spark: SparkSession, postings: str, output: str, block_bytes: int | None = None
+) -> Snapshot:
+    """Publish the index as one record per keyword or, if asked, as blocks of a bounded size."""
+    rows = scan_index(spark, postings)
+    grouped = posting_blocks(rows, block_bytes) if block_bytes else group_postings(rows)
+    return publish(grouped, output)
 
 
 def export_term_index(spark: SparkSession, pages: str, output: str) -> Snapshot:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webindex.operators.index import join_blocks, number_postings
+from webindex.operators.index import number_postings
 from webindex.plans import exports, upkeep
 from webindex.queries import sql_parts as sql
 from webindex.queries.inputs import locate
@@ -104,8 +104,7 @@ SELECT 'in', unnest(map_keys(inlinks)), url, unnest(map_values(inlinks)) FROM pa
 def group_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the stored index into one record per keyword with all its pages."""
     index = locate(data_dir, "index_store")
-    blocks = exports.export_grouped_index(spark, index, scratch_path(spark, "grouped-index"))
-    return join_blocks(blocks.read())
+    return exports.export_grouped_index(spark, index, scratch_path(spark, "grouped-index")).read()
 
 
 GROUP_POSTINGS_SQL = """
