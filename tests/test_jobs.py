@@ -1,5 +1,6 @@
 """What the jobs write, and how they behave when repeated, stopped or failing."""
 
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -190,6 +191,26 @@ def test_a_stage_is_refused_too_early_or_for_another_crawl(spark, small_crawl, c
         stages.run_stages(spark, crawl, folder)
 
 
+def test_a_restart_is_refused_if_the_crawl_or_an_applied_rule_has_changed(spark, small_crawl, tmp_path):
+    restart = partial(stages.run_stages, spark, small_crawl, f"{tmp_path}/staged")
+    restart(stop_after="keyword", rule=SHORT)
+    with pytest.raises(ResumeError, match="another rank rule"):
+        restart(rule=RankRule(iterations=3, teleport=True))
+    with pytest.raises(ResumeError, match="another keyword rule"):
+        restart(rule=SHORT, keyword_rule="anchor")
+    write_rows(small_crawl, SMALL_CRAWL[:2], schemas.CRAWL)
+    with pytest.raises(ResumeError, match="another crawl"):
+        restart(rule=SHORT)
+
+
+def test_ranking_does_not_resume_on_plain_files_that_have_changed(spark, tmp_path):
+    pages = write_rows(tmp_path / "pages.parquet", [{"url": "a"}], schemas.PAGES)
+    rank_with_resume(spark, pages, f"{tmp_path}/ranks", SHORT, stop_after=1)
+    write_rows(pages, [{"url": "a"}, {"url": "b"}], schemas.PAGES)
+    with pytest.raises(ResumeError):
+        rank_with_resume(spark, pages, f"{tmp_path}/ranks", SHORT)
+
+
 def test_ranking_resumes_after_its_last_finished_iteration(spark, monkeypatch, pages, tmp_path):
     ranks, saved_iterations, publish = f"{tmp_path}/ranks", [], snapshots.publish
     unbroken = build.rank_pages(spark, pages, f"{tmp_path}/unbroken", SHORT).read()

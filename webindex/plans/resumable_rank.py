@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from webindex.errors import OptionError, ResumeError
 from webindex.operators.rank import PLAIN, RankRule, rank_iterations, ranking_graph, upsert_ranks
 from webindex.sources import snapshots
-from webindex.sources.tables import scan_pages
+from webindex.sources.tables import scan_pages, table_version
 
 
 def rank_with_resume(
@@ -24,9 +24,8 @@ def rank_with_resume(
     """
     if stop_after is not None and stop_after < 1:
         raise OptionError("stop_after must be at least 1")
-    version = snapshots.latest(spark, pages)
     run = {
-        "pages": version.path if version else pages,
+        "pages": table_version(spark, pages),
         "damping": rule.damping,
         "initial": rule.initial,
         "teleport": rule.teleport,
@@ -39,7 +38,7 @@ def rank_with_resume(
     if remaining <= 0:
         return saved
 
-    start = scan_pages(spark, run["pages"])
+    start = scan_pages(spark, pages)
     with ranking_graph(upsert_ranks(start, saved.read()) if saved else start) as graph:
         iterations = rank_iterations(graph, replace(rule, iterations=remaining), keep_all=True)
         for number, ranked in enumerate(iterations, start=finished + 1):

@@ -6,7 +6,7 @@ record and the data cannot disagree, and the output of an interrupted stage is n
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from webindex.operators.index import build_index, sort_index
 from webindex.operators.rank import PLAIN, RankRule, pagerank
 from webindex.plans.build import KEYWORD_RULES
 from webindex.sources import snapshots
-from webindex.sources.tables import scan_crawl, scan_pages
+from webindex.sources.tables import scan_crawl, scan_pages, table_version
 
 STAGES = ("clean", "rank", "keyword", "index")
 PAGES_TABLE, INDEX_TABLE = "pages", "index"
@@ -44,7 +44,8 @@ def run_stages(
     """Run the unfinished stages of the build in a folder, and list all that are finished.
 
     ``only`` runs a single stage, and ``stop_after`` names the last one to run. The results are
-    the tables ``pages`` and ``index`` in the folder.
+    the tables ``pages`` and ``index`` in the folder. A restart is refused if the crawl has changed,
+    or a rule that a finished stage has applied.
     """
     if not {only or stop_after, stop_after} <= set(STAGES):
         raise OptionError(f"the stages are {', '.join(STAGES)}")
@@ -55,8 +56,15 @@ def run_stages(
         "index": _Stage(lambda pages: sort_index(build_index(pages)), INDEX_TABLE, "keyword"),
     }
     finished = finished_stages(spark, folder)
-    if any(record["crawl"] != crawl for record in finished.values()):
-        raise ResumeError(f"{folder} holds the build of another crawl")
+    inputs = {
+        "clean": {"crawl": table_version(spark, crawl)},
+        "rank": {"rank rule": asdict(rule)},
+        "keyword": {"keyword rule": keyword_rule},
+        "index": {},
+    }
+    for name, record in finished.items():
+        if record.get("inputs") != inputs[name]:
+            raise ResumeError(f"{folder} holds a build with another {', '.join(inputs[name])}")
     attempt = 1 + max((record["attempt"] for record in finished.values()), default=0)
 
     for name in [only] if only else STAGES[: STAGES.index(stop_after) + 1]:
@@ -66,7 +74,7 @@ def run_stages(
             raise ResumeError(f"stage {name} needs stage {STAGES[len(finished)]} to finish first")
         pages = f"{folder}/{PAGES_TABLE}"
         rows = scan_pages(spark, pages) if finished else scan_crawl(spark, crawl)
-        record = {"stage": name, "attempt": attempt, "crawl": crawl}
+        record = {"stage": name, "attempt": attempt, "inputs": inputs[name]}
         finished[name] = _run_stage(stages[name], rows, folder, record)
     records = F.from_json(F.lit(json.dumps(list(finished.values()))), f"array<{RECORD_SCHEMA}>")
     return spark.tvf.inline(records)

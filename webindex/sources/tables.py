@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webindex import schemas
@@ -47,6 +48,23 @@ def read_table(
     return spark.read.schema(schema).parquet(files)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows. Unlike ``createDataFrame``, this starts no Python on the executors."""
+    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(*columns)
+
+
+def table_version(spark: SparkSession, path: str) -> str:
+    """What changes whenever a table does: its snapshot, or a digest of its files' listing."""
+    if snapshot := snapshots.latest(spark, path):
+        return snapshot.path
+    if not snapshots.holds_plain_files(Location(spark, path)):
+        raise LocationError(f"there is no finished table at {path}")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"files {digest}"
+
+
 def scan_crawl(spark: SparkSession, path: str) -> DataFrame:
     """The crawler's table."""
     return read_table(spark, path, schemas.CRAWL)
