@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from webindex.functions.text import fingerprint, terms
 from webindex.learning import training
 from webindex.operators.labels import BEST_GRADE, WORST_GRADE, mean_grades, valid_judgments
-from webindex.operators.skew import lookup, spread
+from webindex.operators.skew import lookup
 from webindex.sources.scratch import checkpoint
 from webindex.sources.snapshots import Snapshot
 
@@ -31,8 +31,7 @@ def match_features(pairs: DataFrame, pages: DataFrame) -> DataFrame:
     )
     field_terms = F.array(*[F.array_distinct(terms(*texts)) for texts in FIELDS.values()])
     held = (
-        spread(pages, "url")
-        .select("url", F.posexplode(field_terms).alias("field", "terms"))
+        pages.select("url", F.posexplode(field_terms).alias("field", "terms"))
         .select("url", "field", F.explode("terms").alias("term"))
     )
     wanted = keyed.select("phrase_key", "url", F.explode("wanted").alias("term"))

@@ -11,14 +11,12 @@ from webindex.learning import training
 from webindex.operators.clean import filter_crawled
 from webindex.operators.labels import latest_labels
 from webindex.operators.links import explode_links
-from webindex.operators.skew import spread
 from webindex.sources.scratch import checkpoint
 from webindex.sources.snapshots import Snapshot
 
 
 def page_terms(pages: DataFrame) -> DataFrame:
     """Per fetched page, the buckets of the distinct ``terms`` in its text and inbound anchors."""
-    pages = spread(pages, "url")
     anchors = (
         explode_links(pages)
         .select(F.col("dst").alias("url"), F.explode(terms("anchor")).alias("term"))

@@ -28,13 +28,6 @@ def lookup(
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Before costly per-row work, share out a table that has too few files to use all cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    # The files are counted in the JVM, since a large table has too many names to fetch.
-    return rows.repartition(cores, *keys) if 0 < len(rows._jdf.inputFiles()) < cores else rows
-
-
 def top_per_group(
     rows: DataFrame, key: str, order: Sequence[ColumnOrName], limit: int, **totals: Column
 ) -> DataFrame:
@@ -97,7 +90,9 @@ def in_sequence(
 
     # At most two groups reach beyond each slice, which bounds the broadcast.
     carried = F.broadcast(_carried_between_slices(sliced, group, amounts, previous))
-    return sliced.join(carried, [group, "_slice"], "left").select(
+    # Hashing would put several slices into some tasks and none into others.
+    one_each = sliced.repartitionById(max(2, sliced.rdd.getNumPartitions()), "_slice")
+    return one_each.join(carried, [group, "_slice"], "left").select(
         *rows.columns,
         running("_one").alias("position"),
         total("_one").alias("group_size"),

@@ -1,10 +1,13 @@
 """Searching pages by the words of their title and content."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webindex.functions.text import term_positions, terms
-from webindex.operators.skew import lookup, spread, top_per_group
+from webindex.operators.skew import lookup, top_per_group
+from webindex.session import run_in, tuned_copy
 from webindex.sources.scratch import materialize
 
 # The usual constants of Okapi BM25 (Robertson and Zaragoza, 2009).
@@ -13,13 +16,18 @@ BM25_LENGTH_WEIGHT = 0.75
 # Scores that differ only by the order of summation must count as ties.
 SCORE_DECIMALS = 9
 
+# A task holds the postings of one shard of the pages in a hash table.
+POSTINGS_PER_SHARD = 2_000_000
+# Lets tables that are partitioned by shard alone be joined on further keys where they are.
+SHARD_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def term_postings(pages: DataFrame) -> DataFrame:
     """One row per term and page, with the term's ``positions`` and the page's ``length`` in terms.
 
     A page's terms are grouped within its own row, so this needs no shuffle.
     """
-    split = spread(pages, "url").withColumn("terms", terms("title", "content"))
+    split = pages.withColumn("terms", terms("title", "content"))
     lengths = {"length": F.size("terms"), "title_length": F.size(terms("title"))}
     first = F.col("positions")[0]
     return (
@@ -44,9 +52,9 @@ def search_by_rank(phrases: DataFrame, pages: DataFrame, limit: int = 10) -> Dat
     """Per phrase, the best-ranked pages that hold all its terms, and the number of ``hits``."""
     queries, ranked = _with_query(phrases), pages.where(F.col("rank").isNotNull())
     term = F.explode(F.array_distinct(terms("title", "content"))).alias("term")
-    postings = materialize(spread(ranked, "url").select(term, "url", "rank"))
-    matches = materialize(_matches(queries, postings, F.lit(0)).drop("score"))
-    best = top_per_group(matches, "query", [F.desc("rank"), "url"], limit, hits=F.count("*"))
+    postings, order = materialize(ranked.select(term, "url", "rank")), [F.desc("rank"), "url"]
+    leaders = _best_per_shard(queries, postings, F.lit(0), order, limit)
+    best = top_per_group(leaders, "query", order, limit, hits=F.sum("shard_hits"))
     return lookup(queries, best, "query").select("phrase", "position", "url", "rank", "hits")
 
 
@@ -56,7 +64,8 @@ def search_by_relevance(phrases: DataFrame, pages: DataFrame, limit: int = 10) -
     postings = materialize(term_postings(pages).drop("positions", "in_title"))
     corpus = postings.where("opens_page").agg(F.count("*"), F.avg("length")).first()
     order = [F.round("score", SCORE_DECIMALS).desc(), "url"]
-    best = top_per_group(_matches(queries, postings, _bm25(*corpus)), "query", order, limit)
+    leaders = _best_per_shard(queries, postings, _bm25(*corpus), order, limit)
+    best = top_per_group(leaders, "query", order, limit)
     return lookup(queries, best, "query").select("phrase", "position", "url", "score")
 
 
@@ -74,38 +83,44 @@ def _page_counts(postings: DataFrame) -> DataFrame:
 
 
 def _by_rarest_term(queries: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each distinct query with its rarest ``term`` and ``page_count``, and the ``others``."""
+    """Each distinct query with its ``wanted`` (page_count, term) pairs, and the rarest ``term``."""
     asked = queries.select("query", F.explode("terms").alias("term")).distinct()
-    others = F.slice("wanted", 2, F.size("wanted")).alias("others")
-    return materialize(
+    return (
         lookup(asked, _page_counts(postings), "term", "left")
         .groupBy("query")
         .agg(F.sort_array(F.collect_list(F.struct("page_count", "term"))).alias("wanted"))
-        .select("query", F.inline(F.slice("wanted", 1, 1)), others)
+        .withColumn("term", F.col("wanted")[0]["term"])
     )
 
 
-def _matches(queries: DataFrame, postings: DataFrame, term_score: Column) -> DataFrame:
-    """(query, url, rank, score) for the pages that hold all terms of a query.
+def _best_per_shard(
+    queries: DataFrame, postings: DataFrame, term_score: Column, order: list, limit: int
+) -> DataFrame:
+    """(query, url, rank, score, shard_hits) for each shard's best matches; the first has the hits.
 
-    Only the pages with a query's rarest term are candidates, and its other terms are looked up by
-    term and URL. So the long posting list of a common word is not repeated for every query.
+    The postings are sharded by page, and a query visits the shards that have its rarest term. There
+    the pages with that term are checked for the others, so no candidate ever leaves its task.
     """
-    candidates = lookup(postings, _by_rarest_term(queries, postings), "term").select(
-        "query", "url", "rank", term_score.alias("score"), "others"
-    )
-    probes = candidates.withColumn("needed", F.size("others")).select(
-        "query", "url", "score", "needed", F.inline("others")
-    )
-    # Postings compress so well that Spark could take them for small enough to broadcast.
-    confirmed = (
-        lookup(probes, postings.hint("merge"), ["term", "url"])
-        .groupBy("query", "url", "rank", "needed")
-        .agg(F.count("*").alias("found"), (F.max("score") + F.sum(term_score)).alias("score"))
+    spark = postings.sparkSession
+    shards = max(spark.sparkContext.defaultParallelism, math.ceil(postings.count() / POSTINGS_PER_SHARD))
+    sharded = postings.withColumn("shard", F.pmod(F.hash("url"), F.lit(shards)))
+    visits = lookup(sharded["shard", "term"].distinct(), _by_rarest_term(queries, postings), "term")
+    local = sharded.repartitionById(shards, "shard").hint("shuffle_hash")
+    matches = (
+        visits.repartitionById(shards, "shard")
+        .join(local, ["shard", "term"])
+        .select("shard", "query", "url", F.size("wanted").alias("needed"), F.inline("wanted"))
+        .join(local, ["shard", "term", "url"])
+        .groupBy("shard", "query", "url", "rank", "needed")
+        .agg(F.count("*").alias("found"), F.sum(term_score).alias("score"))
         .where(F.col("found") == F.col("needed"))
     )
-    one_term = candidates.where(F.size("others") == 0).drop("others")
-    return one_term.unionByName(confirmed.select(*one_term.columns))
+    visit = Window.partitionBy("shard", "query")
+    placed = matches.withColumn("place", F.row_number().over(visit.orderBy(*order)))
+    hits = F.when(F.col("place") == 1, F.count("*").over(visit))
+    best = placed.withColumn("shard_hits", hits).where(F.col("place") <= limit)
+    result = best.select("query", "url", "rank", "score", "shard_hits")
+    return run_in(spark, materialize(run_in(tuned_copy(spark, SHARD_SETTINGS), result)))
 
 
 def _bm25(page_total: int, mean_length: float | None) -> Column:
