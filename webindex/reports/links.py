@@ -8,7 +8,7 @@ from webindex.functions.text import normal_anchor, or_empty
 from webindex.operators.clean import filter_crawled
 from webindex.operators.links import DIRECTIONS, explode_links, link_counts
 from webindex.operators.skew import lookup, top_per_group
-from webindex.sources.scratch import checkpoint, measured
+from webindex.sources.scratch import materialize, measured
 
 
 def derived_inlinks(pages: DataFrame) -> DataFrame:
@@ -96,18 +96,10 @@ def top_anchors(pages: DataFrame, limit: int = 5) -> DataFrame:
 def frequent_anchors(pages: DataFrame, min_share: float = 0.001) -> DataFrame:
     """(anchor, links, total_links) for the anchor texts on at least that share of all links.
 
-    A heavy-hitter sketch of fixed size names the candidates, and a second scan counts only them.
-    The long tail of rare anchors is never shuffled. Spark's sketch needs a share of 0.0002 or more.
+    Anchors are counted outright. A frequent one shrinks to a row per task before the shuffle.
     """
     anchors = explode_links(pages).select(normal_anchor("anchor").alias("anchor")).dropna()
-    candidates = anchors.freqItems(["anchor"], min_share / 2)
-    marked = candidates.select(F.explode("anchor_freqItems").alias("candidate"))
-    counts, found = measured(
-        checkpoint,
-        anchors.join(F.broadcast(marked), F.col("anchor") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("anchor"))
-        .agg(F.count("*").alias("links")),
-        total=F.sum("links"),
-    )
-    counts = counts.dropna().withColumn("total_links", F.lit(found["total"]).cast("long"))
+    links = anchors.groupBy("anchor").agg(F.count("*").alias("links"))
+    counts, found = measured(materialize, links, total=F.sum("links"))
+    counts = counts.withColumn("total_links", F.lit(found["total"]).cast("long"))
     return counts.where(F.col("links") / F.col("total_links") >= min_share)

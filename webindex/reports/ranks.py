@@ -14,8 +14,6 @@ from webindex.operators import rank
 from webindex.operators.skew import in_sequence, lookup, top_per_group
 
 ALL_HOSTS = ""
-# A quantile is off by at most one in this many places.
-QUANTILE_ACCURACY = 10_000
 
 
 def link_shares(pages: DataFrame) -> DataFrame:
@@ -52,17 +50,19 @@ def standings(pages: DataFrame) -> DataFrame:
 
 
 def rank_quantiles(pages: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """(host, percent, urls, rank) from mergeable sketches; host '' stands for the whole table."""
+    """(host, percent, urls, rank), exactly; host '' stands for the whole table.
+
+    Equal ranks are counted first, and the running counts of a large group span many tasks.
+    """
     groups = F.explode(F.array(host_of("url"), F.lit(ALL_HOSTS))).alias("host")
-    quantiles = F.percentile_approx("rank", [p / 100 for p in percents], QUANTILE_ACCURACY)
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "quantiles")
+    ties = pages.select(groups, "rank").dropna().groupBy("host", "rank").count()
+    place = F.greatest(F.ceil(F.col("total_count") * F.col("percent") / 100), F.lit(1))
+    last = F.col("running_count")
     return (
-        pages.select(groups, "rank")
-        .dropna()
-        .groupBy("host")
-        .agg(F.count("*").alias("urls"), quantiles.alias("quantiles"))
-        .select("host", "urls", F.explode(by_percent).alias("percent", "rank"))
-        .select("host", "percent", "urls", "rank")
+        in_sequence(ties, "host", ["rank"], sums=["count"])
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(place.between(last - F.col("count") + 1, last))
+        .select("host", "percent", F.col("total_count").alias("urls"), "rank")
     )
 
 
