@@ -1,22 +1,26 @@
 """Mirror sites: pairs of hosts that link to nearly the same outside URLs."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webindex.operators.links import cross_host_links
-from webindex.operators.skew import in_sequence, lookup
+from webindex.operators.skew import lookup
 from webindex.sources.scratch import materialize
 
-# Keeps rounding errors from shortening a prefix.
-SLACK = 1e-6
+BANDS = 48
+# A pair exactly at the threshold shares no band with at most this probability.
+MISS_RATE = 0.005
+HOSTS_PER_BLOCK = 128
 
 
 def mirror_hosts(pages: DataFrame, threshold: float = 0.7, min_targets: int = 5) -> DataFrame:
-    """(host_a, host_b, shared_targets, similarity) for all pairs at or above the threshold.
+    """(host_a, host_b, shared_targets, similarity) for pairs at or above the threshold.
 
-    Similarity is the Jaccard index of the hosts' sets of outside targets. Hosts with equal sets
-    are compared once, through a representative. Candidates come from prefix filtering (Xiao et
-    al., 2008), which misses no pair and never joins on the URLs that everybody links to.
+    Similarity is the Jaccard index of the hosts' sets of outside targets, and is exact. Hosts with
+    equal sets are never missed, and are compared with others once, through a representative. Other
+    candidates come from MinHash bands, which miss at most one pair in 200.
     """
     links = materialize(
         cross_host_links(pages).select(F.col("source_host").alias("host"), "dst").distinct()
@@ -27,22 +31,43 @@ def mirror_hosts(pages: DataFrame, threshold: float = 0.7, min_targets: int = 5)
 
     either = F.col("a_size") + F.col("b_size") - F.col("shared_targets")
     similar = (
-        _count_shared(_candidates(sets, threshold), links)
+        _count_shared(candidate_pairs(sets, threshold), links)
         .select("a", "b", "shared_targets", (F.col("shared_targets") / either).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    pairs = similar.union(representatives.select("host", "host", "size", F.lit(1.0)))
-    for end in ("a", "b"):
-        members = hosts.select("representative", "host").toDF(end, f"{end}_host")
-        pairs = lookup(pairs, members, end)
-    return pairs.where((F.col("a") != F.col("b")) | (F.col("a_host") < F.col("b_host"))).select(
-        F.least("a_host", "b_host").alias("host_a"),
-        F.greatest("a_host", "b_host").alias("host_b"),
+    groups = similar.union(representatives.select("host", "host", "size", F.lit(1.0)))
+    pairs = _member_pairs(groups, hosts.select("representative", "host").toDF("group", "member"))
+    return pairs.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
+        F.least("one", "other").alias("host_a"),
+        F.greatest("one", "other").alias("host_b"),
         "shared_targets",
         "similarity",
     )
 
 
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """(a, a_size, b, b_size) for hosts whose (host, dst) rows agree in a band; a is the smaller."""
+    agreement_needed = 1 - MISS_RATE ** (1 / BANDS)
+    width = max(1, math.floor(math.log(agreement_needed) / math.log(min(threshold, 0.9))))
+    minima = [F.min(F.xxhash64("band", F.lit(row), "target")) for row in range(width)]
+    member = F.struct(F.count("*").alias("size"), "host").alias("member")
+    banded = materialize(
+        sets.select("host", F.xxhash64("dst").alias("target"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        .groupBy("host", "band")
+        .agg(F.xxhash64(*minima).alias("group"), member)
+        .select("group", "member")
+    )
+    shared = banded.groupBy("group").count().where("count > 1").selectExpr("group a", "group b")
+    members = materialize(lookup(banded, shared.selectExpr("a AS group"), "group"))
+    return (
+        _member_pairs(shared, members)
+        .where((F.col("one") < F.col("other")) & (F.col("one.size") / F.col("other.size") >= threshold))
+        .selectExpr("one.host a", "one.size a_size", "other.host b", "other.size b_size")
+        .distinct()
+    )
+
+
 def _with_representatives(links: DataFrame, min_targets: int) -> DataFrame:
     """(host, size, representative); hosts share the latter if their sets have one fingerprint."""
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "dst")) for seed in (1, 2)]
@@ -55,28 +80,25 @@ def _with_representatives(links: DataFrame, min_targets: int) -> DataFrame:
     return lookup(hosts, first, "fingerprint").drop("fingerprint")
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """(a, a_size, b, b_size) for hosts that share one of their rarest targets; a is the smaller."""
-    ranked = in_sequence(lookup(sets, sets.groupBy("dst").count(), "dst"), "host", ["count", "dst"])
-    remaining = F.col("group_size") - F.col("position") + 1
-    in_prefix = remaining + SLACK >= F.col("group_size") * threshold
-    shared = ranked.where(in_prefix & (F.col("count") > 1))
-    prefixes = materialize(shared.select("dst", "host", "group_size", remaining.alias("remaining")))
-
-    def side(end: str) -> DataFrame:
-        return prefixes.toDF("dst", end, f"{end}_size", f"{end}_remaining")
-
-    def needed(total_size: Column) -> Column:
-        return total_size * (threshold / (1 + threshold)) - SLACK
+def _member_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair of groups (a, b) with every member of a as ``one`` and of b as ``other``.
 
-    # From their rarest shared target on, both hosts must have enough left to reach the threshold.
-    smaller = side("a").where(F.col("a_remaining") >= needed(2 * F.col("a_size")))
+    Groups are cut into blocks, and pairs of blocks are dealt out before they are expanded, so the
+    pairs of a large group come from many tasks.
+    """
+    counts = members.groupBy("group").agg(F.ceil(F.count("*") / HOSTS_PER_BLOCK).alias("blocks"))
+    blocks = (
+        lookup(members, counts, "group")
+        .groupBy("group", F.pmod(F.xxhash64("member"), "blocks"))
+        .agg(F.collect_list("member"))
+    )
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = lookup(blocks.toDF("a", "a_block", "ones"), pairs, "a")
     return (
-        lookup(side("b"), smaller, "dst")
-        .where(F.struct("a_size", "a") < F.struct("b_size", "b"))
-        .where(F.least("a_remaining", "b_remaining") >= needed(F.col("a_size") + F.col("b_size")))
-        .select("a", "a_size", "b", "b_size")
-        .distinct()
+        lookup(tiles, blocks.toDF("b", "b_block", "others"), "b")
+        .repartition(partitions, "a", "a_block", "b", "b_block")
+        .select(*pairs.columns, "others", F.explode("ones").alias("one"))
+        .select(*pairs.columns, "one", F.explode("others").alias("other"))
     )
 
 
