@@ -1,164 +1,94 @@
 """Related pages: URLs that the same pages link to (Small, "Co-citation", 1973).
 
-Counting pairs of links page by page is fine for ordinary pages, but a site map with a million
-links would give half a trillion. So the links of long pages are never paired. Instead, targets
-that stand on exactly the same long pages form a class, and overlaps are counted between classes.
-Among targets that share only long pages with a URL, the most similar are those with the fewest
-sources, so a few from each class are enough to get every URL's best partners exactly.
+Targets with equal sources form one class, and pages with equal lists of classes count as one. The
+square of all pairs of classes is cut into tiles, and a page sends each tile just the two stripes of
+its list that fall into it. A tile thus sees all that its pairs share. It counts them and passes on
+only each class's best, so the pairs themselves are neither shuffled nor stored.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webindex.operators.link_graph import numbered_graph
 from webindex.operators.loop import partitions_for
-from webindex.operators.skew import lookup, top_per_group
+from webindex.operators.skew import in_sequence, lookup, top_per_group
 from webindex.sources.scratch import materialize
 
 MIN_SHARED_SOURCES = 2
-LONG_PAGE_LINKS = 1_000
-# Lists are paired in tiles of this side, so that no task gets more than its share of the pairs.
-TILE = 128
-
+TILES_PER_TASK = 16
 
-def related_pages(pages: DataFrame, limit: int = 5, long_page: int = LONG_PAGE_LINKS) -> DataFrame:
-    """Each link target's most similar targets, by the Jaccard similarity of their sources.
 
-    The result is the same for any ``long_page``, the most links that are still paired directly.
-    """
+def related_pages(pages: DataFrame, limit: int = 5) -> DataFrame:
+    """Each link target's most similar targets, by the Jaccard similarity of their sources."""
     graph = numbered_graph(pages)
-    partitions = partitions_for(pages.sparkSession, graph.link_count)
-    links = (
-        graph.nodes.withColumn("long", F.size("targets") > long_page)
-        .select(F.col("id").alias("src"), "long", F.explode("targets").alias("id"))
-        .where(F.col("src") != F.col("id"))
-    )
+    links = graph.edges().withColumnRenamed("dst", "id")
     targets = materialize(graph.named(_describe_targets(links), "inner"))
+    classes = materialize(_numbered_classes(targets))
+    pairs = _class_pairs(lookup(links, classes, "id"), partitions_for(pages.sparkSession, graph.link_count))
 
-    in_class = F.col("class").isNotNull().alias("in_class")
-    short_links = lookup(links.where(~F.col("long")), targets.select("id", in_class), "id")
-    # A pair with too few short pages in common may still be related through long ones.
-    promising = (F.col("shared") >= MIN_SHARED_SOURCES) | F.col("in_class")
-    pairs = _both_ways(_shared_sources(short_links, partitions).where(promising))
-    if graph.most_links > long_page:
-        overlaps = materialize(_class_overlaps(links, targets, partitions))
-        pairs = _describe_ends(_with_class_partners(pairs, targets, overlaps, limit), targets)
-        pairs = _add_long_pages(pairs, overlaps)
-    else:
-        pairs = _describe_ends(pairs, targets)
-
-    either = F.col("a_sources") + F.col("b_sources") - F.col("shared")
-    related = pairs.where(F.col("shared") >= MIN_SHARED_SOURCES).select(
-        F.col("a_url").alias("url"),
-        F.col("b_url").alias("related_url"),
-        F.col("shared").alias("shared_sources"),
-        (F.col("shared") / either).alias("similarity"),
-    )
-    best = top_per_group(related, "url", [F.desc("similarity"), "related_url"], limit)
-    return best.select("url", "position", "related_url", "shared_sources", "similarity")
+    # One more than the limit, since a target finds itself among its own partners.
+    best = top_per_group(pairs, "a", [F.desc("similarity"), "b"], limit + 1).drop("position")
+    members = lookup(targets, classes.select("fingerprint", "class"), "fingerprint")["class", "url"]
+    leaders = top_per_group(members, "class", ["url"], limit + 1).drop("position")
+    offers = lookup(best, leaders.toDF("b", "related_url"), "b")
+    related = lookup(members.toDF("a", "url"), offers, "a").where("url != related_url")
+    ranked = top_per_group(related, "url", [F.desc("similarity"), "related_url"], limit)
+    return ranked.select("url", "position", "related_url", "shared_sources", "similarity")
 
 
 def _describe_targets(links: DataFrame) -> DataFrame:
-    """(id, sources, class) for targets with enough sources to be related to any.
-
-    The class is a 128-bit fingerprint of the long pages among the sources, or null without any.
-    """
-    halves = [F.bit_xor(F.when(F.col("long"), F.xxhash64(F.lit(seed), "src"))) for seed in (1, 2)]
-    fingerprint = F.when(F.bool_or("long"), F.array(*halves))
+    """(id, sources, fingerprint) for targets with enough sources; the last is their 128-bit hash."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "src")) for seed in (1, 2)]
     return (
         links.groupBy("id")
-        .agg(F.count("*").alias("sources"), fingerprint.alias("class"))
+        .agg(F.count("*").alias("sources"), F.array(*halves).alias("fingerprint"))
         .where(F.col("sources") >= MIN_SHARED_SOURCES)
     )
 
 
-def _shared_sources(links: DataFrame, partitions: int) -> DataFrame:
-    """(a, b, shared, in_class) for ids a < b that share a ``src``, from (src, id, in_class).
+def _numbered_classes(targets: DataFrame) -> DataFrame:
+    """The first target of each class. Classes are numbered in URL order, which breaks ties."""
+    first = F.min(F.struct("url", "id", "sources")).alias("first")
+    firsts = targets.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
+    numbered = in_sequence(firsts, None, ["url"])
+    return numbered.select("fingerprint", "id", "sources", F.col("position").alias("class"))
+
 
-    Pages with the same links, such as mirrors and copies of a template, are paired only once.
-    """
+def _class_pairs(links: DataFrame, partitions: int) -> DataFrame:
+    """(a, b, shared_sources, similarity) for related classes, each with itself too."""
     lists = (
         links.groupBy("src")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "in_class"))).alias("members"))
-        .where(F.size("members") > 1)
+        .agg(F.sort_array(F.collect_list(F.struct("class", "sources"))).alias("members"))
         .groupBy("members")
-        .agg(F.count("*").alias("copies"), F.min("src").alias("src"))
-    )
-
-    def tile_starts(first: Column) -> Column:
-        return F.explode(F.sequence(first, F.size("members"), F.lit(TILE)))
-
-    tiles = (
-        lists.withColumn("row", tile_starts(F.lit(1)))
-        .withColumn("column", tile_starts(F.col("row")))
-        .select(
-            "copies",
-            F.xxhash64("src", "row", "column").alias("tile"),
-            F.slice("members", F.col("row"), TILE).alias("rows"),
-            F.slice("members", F.col("column"), TILE).alias("columns"),
-        )
-        .repartition(partitions, "tile")
-    )
-    return (
-        tiles.withColumn("one", F.explode("rows"))
-        .withColumn("other", F.explode("columns"))
-        .where(F.col("one.id") < F.col("other.id"))
-        .groupBy(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
-        .agg(
-            F.sum("copies").alias("shared"),
-            F.bool_or(F.col("one.in_class") & F.col("other.in_class")).alias("in_class"),
-        )
+        .count()
     )
+    side = math.isqrt(TILES_PER_TASK * partitions)
 
+    def stripe_of(member: Column) -> Column:
+        return member["class"] % side
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    flipped = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return pairs.select(F.inline(F.array(F.struct("a", "b"), flipped)), "shared")
-
-
-def _describe_ends(pairs: DataFrame, targets: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        described = [F.col(name).alias(f"{end}_{name}") for name in ("url", "sources", "class")]
-        pairs = lookup(pairs, targets.select(F.col("id").alias(end), *described), end)
-    return pairs
-
-
-def _class_overlaps(links: DataFrame, targets: DataFrame, partitions: int) -> DataFrame:
-    """(a_class, b_class, long_shared): the long pages that two classes share, or one has."""
-    examples = targets.dropna(subset="class").groupBy("class").agg(F.min("id").alias("id"))
-    long_links = lookup(links.where("long"), examples.select("id"), "id", "left_semi")
-    between = _shared_sources(long_links.withColumn("in_class", F.lit(True)), partitions)
-    within = long_links.groupBy("id").count().select("id", "id", "count")
-    described = _describe_ends(_both_ways(between).union(within), targets)
-    return described.select("a_class", "b_class", F.col("shared").alias("long_shared"))
-
-
-def _with_class_partners(
-    pairs: DataFrame, targets: DataFrame, overlaps: DataFrame, limit: int
-) -> DataFrame:
-    """Add, for each target, those that could be among its best by long pages alone."""
-    members = targets.dropna(subset="class")
-    # One more than the limit, since a target may find itself among its own partners.
-    order, needed = ["sources", "url"], limit + 1
-    leaders = top_per_group(members, "class", order, needed).withColumnRenamed("class", "b_class")
-    offers = lookup(overlaps.where(F.col("long_shared") >= MIN_SHARED_SOURCES), leaders, "b_class")
-    equal_overlap = offers.withColumn("group", F.struct("a_class", "long_shared"))
-    partners = top_per_group(equal_overlap, "group", order, needed).select(
-        F.col("a_class").alias("class"), F.col("id").alias("b")
+    stripes = F.transform(
+        F.array_distinct(F.transform("members", stripe_of)),
+        lambda stripe: F.filter("members", lambda member: stripe_of(member) == stripe),
     )
-    extra = lookup(members.select("class", F.col("id").alias("a")), partners, "class")
-    return (
-        extra.where(F.col("a") != F.col("b"))
-        .select("a", "b", F.lit(0).alias("shared"))
-        .unionByName(pairs)
-        .groupBy("a", "b")
-        .agg(F.max("shared").alias("shared"))
+    parts = (
+        lists.select("count", stripes.alias("stripes"))
+        .withColumn("rows", F.explode("stripes"))
+        .withColumn("columns", F.explode("stripes"))
+        # Two popular targets meet on countless pages. Those parts merge before they reach their tile.
+        .groupBy("rows", "columns")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("tile", stripe_of(F.col("rows")[0]) * side + stripe_of(F.col("columns")[0]))
+        .repartition(partitions, "tile")
     )
-
-
-def _add_long_pages(pairs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    classes = F.concat("a_class", "b_class").alias("classes")
-    joined = lookup(
-        pairs.select("*", classes), overlaps.select(classes, "long_shared"), "classes", "left"
+    either = F.col("a_sources") + F.col("b_sources") - F.col("shared_sources")
+    return (
+        parts.select("tile", "count", "columns", F.inline("rows").alias("a", "a_sources"))
+        .select("tile", "count", "a", "a_sources", F.inline("columns").alias("b", "b_sources"))
+        .groupBy("tile", "a", "a_sources", "b", "b_sources")
+        .agg(F.sum("count").alias("shared_sources"))
+        .where(F.col("shared_sources") >= MIN_SHARED_SOURCES)
+        .select("a", "b", "shared_sources", (F.col("shared_sources") / either).alias("similarity"))
     )
-    return joined.withColumn("shared", F.col("shared") + F.coalesce("long_shared", F.lit(0)))
