@@ -114,9 +114,9 @@ def test_triangles_of_a_clique_with_a_hub(spark):
     assert counts["fan0"] == (1, 0, None)
 
 
-@pytest.mark.parametrize("long_page", [0, 10, 1000])
-def test_related_pages_are_exact_whichever_pages_count_as_long(spark, monkeypatch, long_page):
-    monkeypatch.setattr(cocitation, "TILE", 7)
+@pytest.mark.parametrize("tiles", [1, 16, 1000])
+def test_related_pages_are_exact_however_the_pairs_are_tiled(spark, monkeypatch, tiles):
+    monkeypatch.setattr(cocitation, "TILES_PER_TASK", tiles)
     links = random_links(60, [0, 2, 3, 6])
     links |= {f"map{size}": [f"p{number}" for number in range(size)] for size in (25, 70, 80)}
     links |= {f"copy{number}": ["p1", "p2", "p30"] for number in range(3)}
@@ -131,7 +131,7 @@ def test_related_pages_are_exact_whichever_pages_count_as_long(spark, monkeypatc
         for url, found in partners.items()
         for place, (negated, other, shared) in enumerate(sorted(found)[:5], start=1)
     ]
-    assert_rows(cocitation.related_pages(linked_pages(spark, links), 5, long_page), expected)
+    assert_rows(cocitation.related_pages(linked_pages(spark, links)), expected)
 
 
 def test_no_mirror_pair_is_missed(spark):
@@ -161,11 +161,18 @@ def test_planted_communities_are_found_despite_a_portal(spark):
     assert rows["island.test"] == ("island.test", 1, None)
 
 
-def test_communities_cover_all_hosts_and_beat_chance(spark, sample_dir):
+def test_communities_cover_all_hosts_and_are_as_good_as_a_sequential_search(spark, sample_dir):
     links = brute_force.stored_links(sample_dir)
     community = {row[0]: row[1] for row in rows_of(graph.link_communities(spark, sample_dir))}
     assert set(community) == set(map(brute_force.host_of, brute_force.nodes_of(links))) - {None}
-    assert brute_force.modularity(links, community) > 0.15
+    sequential = brute_force.modularity(links, brute_force.sequential_communities(links))
+    assert brute_force.modularity(links, community) > 0.93 * sequential
+
+
+def test_every_pair_of_hosts_that_link_only_to_each_other_is_a_community(spark):
+    links = {f"http://h{number}.test/": [f"http://h{number ^ 1}.test/"] for number in range(2000)}
+    found = communities.host_communities(linked_pages(spark, links))
+    assert_rows(found.groupBy("community_size", "internal_share").count(), [(2, 1.0, 2000)])
 
 
 def test_urls_with_clashing_hashes_stay_apart(spark, monkeypatch):
@@ -174,6 +181,12 @@ def test_urls_with_clashing_hashes_stay_apart(spark, monkeypatch):
     found = components.connected_components(linked_pages(spark, links))
     assert_rows(found, brute_force.components(links))
 
+    dense = random_links(60, [30])
+    nodes = link_graph.numbered_graph(linked_pages(spark, dense)).nodes.collect()
+    urls = {node.id: node.url for node in nodes}
+    patched = {node.url: sorted(map(urls.get, node.targets)) for node in nodes}
+    assert patched == {url: sorted(targets) for url, targets in dense.items()}
+
 
 def test_splitting_hubs_changes_no_score(spark, monkeypatch):
     links = {url: [*targets, "hub"] for url, targets in random_links(200, [0, 1, 3]).items()}

@@ -1,43 +1,79 @@
 """What can be reached by following links: depth from the start URLs, and supporters."""
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webindex.operators.link_graph import link_graph
+from webindex.operators.link_graph import LinkGraph, link_graph, numbered_graph
 from webindex.operators.loop import CHECKPOINT_EVERY
-from webindex.sources.scratch import checkpoint, measured
+from webindex.operators.skew import lookup
+from webindex.sources.scratch import checkpoint, materialize, measured
 
 # Sketches of 2^10 registers take at most 1 KB and have a standard error of 3%.
 SUPPORTER_SKETCH_BITS = 10
 
+# Most of the web lies within this many links of any start.
+FIRST_PRUNING_DEPTH = 8
+
 
 def crawl_depths(pages: DataFrame, start_urls: DataFrame) -> DataFrame:
     """(url, depth, via_url): the fewest links from a start URL, and the smallest URL one nearer.
 
-    A breadth-first search that runs until it finds nothing new; each link is shuffled only once.
+    A breadth-first search that runs until it finds nothing new. Whenever its depth has doubled, the
+    graph is pruned to the links into unreached nodes, so deep levels touch only what is left.
     """
-    with link_graph(pages) as graph:
-        starts = graph.nodes.join(start_urls.select("url").distinct(), "url", "left_semi")
-        no_url = F.lit(None).cast("string").alias("via_url")
-        reached = frontier = checkpoint(starts.select("id", no_url, F.lit(0).alias("depth")))
-        for depth in count(1):
-            arrivals = (
-                graph.nodes.join(frontier, "id", "left_semi")
-                .select(F.explode("targets").alias("id"), "url")
-                .groupBy("id")
-                .agg(F.min("url").alias("via_url"))
-            )
-            frontier, found = measured(
-                checkpoint, arrivals.join(reached, "id", "left_anti"), new=F.count("*")
-            )
-            if not found["new"]:
-                break
-            reached = reached.unionByName(frontier.withColumn("depth", F.lit(depth)))
-            if depth % CHECKPOINT_EVERY == 1:
-                reached = checkpoint(reached.repartition("id"))
-        return graph.loop.finish(graph.named(reached).select("url", "depth", "via_url"))
+    whole = left = numbered_graph(pages)
+    starts = whole.nodes.join(start_urls.select("url").distinct(), "url", "left_semi")
+    no_url = F.lit(None).cast("string").alias("via_url")
+    frontier = materialize(starts.select("id", no_url, F.lit(0).alias("depth")))
+    found, depths = [frontier], range(1, FIRST_PRUNING_DEPTH + 1)
+    while True:
+        with left.pinned() as graph:
+            reached, is_finished = _search(graph, frontier, depths)
+        found.append(reached.where(F.col("depth") >= depths.start))
+        if is_finished:
+            return whole.named(reduce(DataFrame.union, found)).select("url", "depth", "via_url")
+        frontier = reached.where(F.col("depth") == depths[-1])
+        left = _unexplored(left, reached, depths[-1])
+        depths = range(depths.stop, 2 * depths[-1] + 1)
+
+
+def _search(graph: LinkGraph, frontier: DataFrame, depths: range) -> tuple[DataFrame, bool]:
+    """The frontier and all that lies at these depths, and whether nothing lies beyond."""
+    reached = frontier
+    for depth in depths:
+        arrivals = (
+            graph.nodes.join(frontier, "id", "left_semi")
+            .select(F.explode("targets").alias("id"), "url")
+            .groupBy("id")
+            .agg(F.min("url").alias("via_url"), F.lit(depth).alias("depth"))
+        )
+        frontier, found = measured(
+            checkpoint, arrivals.join(reached, "id", "left_anti"), new=F.count("*")
+        )
+        if not found["new"]:
+            break
+        reached = frontier.union(reached)
+        if depth % CHECKPOINT_EVERY == 0:
+            reached = checkpoint(reached.repartition("id"))
+    return graph.loop.finish(reached), not found["new"]
+
+
+def _unexplored(graph: LinkGraph, reached: DataFrame, depth: int) -> LinkGraph:
+    """The links that lead to an unreached node, from another or from the frontier at that depth."""
+    links = graph.nodes.join(reached.where(F.col("depth") < depth), "id", "left_anti").select(
+        "id", "url", F.explode("targets").alias("target")
+    )
+    nodes, counts = measured(
+        materialize,
+        lookup(links, reached.select(F.col("id").alias("target")), "target", "left_anti")
+        .groupBy("id", "url")
+        .agg(F.collect_list("target").alias("targets")),
+        node_count=F.count("*"),
+        link_count=F.zeroifnull(F.sum(F.size("targets"))),
+    )
+    return LinkGraph(nodes, **counts)
 
 
 def supporter_counts(pages: DataFrame, distance: int = 3) -> DataFrame:

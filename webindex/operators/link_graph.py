@@ -1,22 +1,19 @@
 """The link graph with numbers in place of URLs, which are several times as costly to shuffle."""
 
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webindex.errors import WebIndexError
 from webindex.functions.links import link_urls
 from webindex.operators.loop import Loop, iterating
+from webindex.operators.skew import lookup
 from webindex.sources.scratch import materialize, measured, scratch_path, temporary_path
 
-# A trillion URLs are expected to have under 30,000 clashes of their 64-bit hashes.
-MAX_CLASHES = 100_000
-
 
 @dataclass(frozen=True)
 class LinkGraph:
@@ -29,7 +26,6 @@ class LinkGraph:
     nodes: DataFrame
     node_count: int
     link_count: int
-    most_links: int
     loop: Loop | None = None
 
     def edges(self) -> DataFrame:
@@ -41,38 +37,41 @@ class LinkGraph:
         """Values per node ``id``, with the ``url`` of each node."""
         return self.nodes.select("id", "url").join(values, "id", how)
 
+    @contextmanager
+    def pinned(self) -> Iterator["LinkGraph"]:
+        """The graph partitioned and cached by ``id``, for a block that iterates over it."""
+        with iterating(self.nodes.sparkSession, self.node_count + self.link_count) as loop:
+            yield replace(self, nodes=loop.pin(self.nodes, "id"), loop=loop)
+
 
 @contextmanager
 def link_graph(pages: DataFrame, keep: Sequence[str] = ()) -> Iterator[LinkGraph]:
-    """The graph of the pages' outlinks, pinned by ``id``, for a block that iterates over it."""
-    with temporary_path(pages.sparkSession, "graph") as folder:
-        graph = numbered_graph(pages, keep, folder)
-        with iterating(pages.sparkSession, graph.node_count + graph.link_count) as loop:
-            yield replace(graph, nodes=loop.pin(graph.nodes, "id"), loop=loop)
+    """The graph of the pages' outlinks, pinned for a block and deleted after it."""
+    with (
+        temporary_path(pages.sparkSession, "graph") as folder,
+        numbered_graph(pages, keep, folder).pinned() as graph,
+    ):
+        yield graph
 
 
 def numbered_graph(
     pages: DataFrame, keep: Sequence[str] = (), folder: str | None = None
 ) -> LinkGraph:
-    """The graph of the pages' outlinks.
+    """The graph of the outlinks of pages with distinct URLs.
 
-    URLs are numbered by their hash, which needs no join. Any that clash are hashed again.
+    URLs are numbered by their hash, which needs no join. Any that clash get other numbers, which
+    are then patched into the finished table.
     """
     folder = folder or scratch_path(pages.sparkSession, "graph")
-    retries: Counter[str] = Counter()
-    while len(retries) <= MAX_CLASHES:
-        nodes, counts = measured(
-            partial(materialize, path=f"{folder}/{retries.total()}"),
-            _nodes(pages, keep, retries),
-            node_count=F.count("*"),
-            link_count=F.zeroifnull(F.sum(F.size("targets"))),
-            most_links=F.zeroifnull(F.max(F.size("targets"))),
-            clashes=F.count("clash"),
-        )
-        if not counts.pop("clashes"):
-            return LinkGraph(nodes.drop("clash"), **counts)
-        retries.update(row.clash for row in nodes.select("clash").dropna().take(MAX_CLASHES + 1))
-    raise WebIndexError(f"over {MAX_CLASHES} URLs share a hash with another; they must be forged")
+    nodes, counts = measured(
+        partial(materialize, path=f"{folder}/hashed"),
+        _nodes(pages, keep),
+        node_count=F.count("*"),
+        link_count=F.zeroifnull(F.sum(F.size("targets"))),
+    )
+    if not _shared_ids(nodes).isEmpty():
+        nodes = materialize(_patched(nodes, pages, _new_ids(nodes, folder)), f"{folder}/patched")
+    return LinkGraph(nodes, **counts)
 
 
 def url_hash(*parts: Column) -> Column:
@@ -80,29 +79,43 @@ def url_hash(*parts: Column) -> Column:
     return F.xxhash64(*parts)
 
 
-def _nodes(pages: DataFrame, keep: Sequence[str], retries: Mapping[str, int]) -> DataFrame:
-    def id_of(url: Column) -> Column:
-        if not retries:
-            return url_hash(url)
-        retry = F.map_from_arrays(F.lit(list(retries)), F.lit(list(retries.values())))
-        return F.when(url.isin(*retries), url_hash(retry[url], url)).otherwise(url_hash(url))
-
-    page = F.struct(F.transform(link_urls("outlinks"), id_of).alias("targets"), *keep)
-    # A page mentions its own URL with its data, and then each of its targets without any.
-    urls = F.concat(F.array("url"), link_urls("outlinks"))
-    mentions = pages.select(F.inline(F.arrays_zip(urls, F.array(page))).alias("url", "page"))
-    return (
-        mentions.groupBy(id_of(F.col("url")).alias("id"))
-        .agg(
-            F.min("url").alias("url"),
-            F.when(F.max("url") != F.min("url"), F.max("url")).alias("clash"),
-            F.first("page", ignorenulls=True).alias("page"),
-        )
-        .select(
-            "id",
-            "url",
-            F.coalesce("page.targets", F.array()).alias("targets"),
-            *[f"page.{name}" for name in keep],
-            "clash",
-        )
+def _nodes(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    number = url_hash(F.col("url")).alias("id")
+    targets = F.transform(link_urls("outlinks"), lambda url: url_hash(url)).alias("targets")
+    linked = pages.select(F.explode(link_urls("outlinks")).alias("url")).select(number, "url")
+    nodes = pages.select(number, "url", targets, *keep).join(linked.distinct(), ["id", "url"], "full")
+    return nodes.withColumn("targets", F.coalesce("targets", F.array()))
+
+
+def _shared_ids(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").count().where("count > 1").select("id")
+
+
+def _new_ids(nodes: DataFrame, folder: str) -> DataFrame:
+    """(url, old_id, id) with an unused id for each URL whose hash another has too."""
+    clashing = nodes.join(_shared_ids(nodes), "id", "left_semi")
+    waiting = clashing.select("url", F.col("id").alias("old_id")).distinct()
+    used, settled = nodes.select("id"), []
+    for attempt in count():
+        tried = waiting.select("url", "old_id", url_hash(F.lit(attempt), F.col("url")).alias("id"))
+        taken = _shared_ids(used.union(tried.select("id"))).withColumn("taken", F.lit(True))
+        save = partial(materialize, path=f"{folder}/attempt-{attempt}")
+        tried, found = measured(save, tried.join(taken, "id", "left"), taken=F.count("taken"))
+        settled.append(tried.where("taken IS NULL").select("url", "old_id", "id"))
+        if not found["taken"]:
+            return reduce(DataFrame.union, settled)
+        waiting, used = tried.where("taken"), used.union(settled[-1].select("id"))
+
+
+def _patched(nodes: DataFrame, pages: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """The nodes with the new ids in place of the old ones, as their own and among their targets."""
+    links = pages.select(F.col("url").alias("source"), F.explode(link_urls("outlinks")).alias("url"))
+    changes = (
+        lookup(links, new_ids, "url")
+        .groupBy(F.col("source").alias("url"))
+        .agg(F.collect_list("old_id").alias("old_ids"), F.collect_list("id").alias("new_ids"))
+        .join(new_ids.select("url", F.col("id").alias("new_id")), "url", "full")
     )
+    targets = F.concat(F.array_except("targets", "old_ids"), "new_ids")
+    patches = {"id": F.coalesce("new_id", "id"), "targets": F.coalesce(targets, "targets")}
+    return nodes.join(changes, "url", "left").withColumns(patches).select(nodes.columns)
