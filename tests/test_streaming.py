@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import START, read_rows, write_rows
+from tests.tables import START, frame, read_rows, write_rows, write_tables
 from webindex import schemas
 from webindex.errors import LocationError, SchemaError
 from webindex.queries import streams
@@ -113,6 +114,64 @@ def test_ranks_are_published_once_per_batch_and_forget_dropped_targets(spark, tm
     assert [saved.facts["batch"] for saved in snapshots.history(spark, job.ranks)] == [1, 0]
 
 
+def test_a_rank_batch_writes_only_its_own_pages_and_withdraws_old_ranks(spark, tmp_path):
+    stored = [{"url": f"p{number}", "outlinks": {"hub": ""}} for number in range(100)]
+    job = RankStream(spark, f"{tmp_path}/job", write_rows(tmp_path / "pages", stored, schemas.PAGES))
+    for number in range(3):
+        inbox = deliver(tmp_path / "inbox", [fetch(number, f"p{number}", 1, outlinks={"new": ""})])
+    job.catch_up(inbox, files_per_batch=1)
+    assert_rows(snapshots.latest(spark, job.nodes.path).read().select("url"), [("p2",), ("new",)])
+    assert [saved.facts["batch"] for saved in snapshots.history(spark, job.ranks)] == [2, 1]
+
+
+def test_each_batch_uses_the_page_table_published_last(spark, tmp_path):
+    def publish(**ranks):
+        rows = [{"url": url, "rank": rank} for url, rank in ranks.items()]
+        return snapshots.publish(frame(spark, rows, schemas.PAGES), f"{tmp_path}/pages")
+
+    def arrive(hour, links):
+        rows = [fetch(10 * hour + place, url, hour, "T", links) for place, url in enumerate("abx"[:hour])]
+        inbox = deliver(tmp_path / "inbox", [(*row[:6], {"s": ""}, *row[7:]) for row in rows])
+        index.catch_up(inbox)
+        discoveries.catch_up(inbox)
+
+    outdated = publish(a=1.0, b=None)
+    postings = write_rows(tmp_path / "index.parquet", [], schemas.INDEX)
+    index = IndexStream(spark, f"{tmp_path}/index", f"{tmp_path}/pages", postings)
+    discoveries = DiscoveryStream(spark, f"{tmp_path}/discoveries", f"{tmp_path}/pages")
+    arrive(1, {"x": ""})
+    publish(a=9.0, b=5.0, x=None, y=None)
+    outdated.withdraw()
+    arrive(3, {"y": "", "z": ""})
+    assert_rows(index.result().select("url", "rank"), [("a", 9.0), ("b", 5.0)])
+    followed = discoveries.result().selectExpr("url", "fetched_at IS NOT NULL")
+    assert_rows(followed, [("x", True), ("z", False)])
+
+
+def test_a_new_fetch_rewrites_at_most_two_versions_of_a_long_history(spark, tmp_path):
+    job = HistoryStream(spark, f"{tmp_path}/job")
+    history = [fetch(hour, "a", hour, f"title {hour // 2}") for hour in range(200)]
+    for batch in (history, [fetch(200, "a", 200, "new")]):
+        job.catch_up(deliver(tmp_path / "inbox", batch))
+    written = snapshots.latest(spark, job.history.path).read()
+    assert_rows(written["version", "title", "fetches"], [(100, "title 99", 2), (101, "new", 1)])
+
+
+def test_histories_are_right_after_many_batches_of_late_and_tied_fetches(spark, tmp_path):
+    chance = random.Random(4)
+    rows = [
+        fetch(number, chance.choice("abcd"), chance.randrange(30), chance.choice("xxy"))
+        for number in range(150)
+    ]
+    arrivals = sorted(rows + rows[:20], key=lambda row: row[7] + timedelta(hours=chance.expovariate(0.3)))
+    for batch in batched(arrivals, 19):
+        inbox = deliver(tmp_path / "inbox", batch)
+    job = HistoryStream(spark, f"{tmp_path}/job")
+    job.catch_up(inbox, files_per_batch=1)
+    folder = write_tables(tmp_path / "tables", fetch_log=rows)
+    assert_matches_sql(job.result(), streams.STREAM_CONTENT_CHANGES_SQL, folder)
+
+
 def test_a_log_with_a_missing_column_is_refused(spark, tmp_path):
     inbox = deliver(tmp_path / "inbox", [(1, "a")], schemas.FETCH_LOG[:-1])
     with pytest.raises(SchemaError, match="logged_at is missing"):

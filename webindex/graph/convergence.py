@@ -28,17 +28,24 @@ def converged_ranks(
 
     The pages' ``rank`` is only the first guess; a good one saves work.
     """
+    with link_graph(pages, keep=["rank"]) as graph:
+        return settle_ranks(graph, tolerance, damping, max_iterations)
+
+
+def settle_ranks(
+    graph: LinkGraph, tolerance: float, damping: float = DAMPING, max_iterations: int = 500
+) -> DataFrame:
+    """:func:`converged_ranks` for a graph that is numbered and pinned already."""
     if not (0 <= damping < 1 and tolerance > 0):
         raise OptionError("need a damping in [0, 1) and a positive tolerance")
     due = F.abs("residual") > tolerance * teleport_share(damping)
-    with link_graph(pages, keep=["rank"]) as graph:
-        state = _first_guess(graph, damping)
-        for _ in range(max_iterations // CHECKPOINT_EVERY + 1):
-            state, found = measured(checkpoint, state, unsettled=F.count_if(due))
-            if not found["unsettled"]:
-                rank = (F.col("rank") + F.col("residual")).alias("rank")
-                return graph.loop.finish(graph.named(state).select("url", rank))
-            state = _push(graph, state, due, damping)
+    state = _first_guess(graph, damping)
+    for _ in range(max_iterations // CHECKPOINT_EVERY + 1):
+        state, found = measured(checkpoint, state, unsettled=F.count_if(due))
+        if not found["unsettled"]:
+            rank = (F.col("rank") + F.col("residual")).alias("rank")
+            return graph.loop.finish(graph.named(state).select("url", rank))
+        state = _push(graph, state, due, damping)
     raise ConvergenceError(
         f"{found['unsettled']} ranks have not settled within {max_iterations} iterations"
     )

@@ -3,12 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webindex import schemas
 from webindex.functions.text import fingerprint, or_empty
 from webindex.operators.clean import filter_fetched, rekey_by_url
-from webindex.operators.skew import in_sequence
+from webindex.operators.skew import in_sequence, lookup
+from webindex.sources.scratch import checkpoint
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+# ``before`` counts the fetches of all earlier versions of the URL.
+VERSIONS = schemas.schema_of(
+    url=schemas.TEXT,
+    version=schemas.INT,
+    title=schemas.TEXT,
+    fetches=schemas.LONG,
+    valid_from=schemas.TIME,
+    valid_to=schemas.TIME,
+    digest=schemas.BYTES,
+    before=schemas.LONG,
+)
+
 
 def usable_fetches(log: DataFrame) -> DataFrame:
     """The successful fetches that have a ``url`` and a time. Repeated deliveries are still in."""
@@ -26,25 +40,56 @@ def fetch_fingerprints(log: DataFrame) -> DataFrame:
     return usable_fetches(log).select("url", *FETCH_ORDER, title, digest)
 
 
-def page_versions(fingerprints: DataFrame) -> DataFrame:
-    """One row per run of a URL's consecutive distinct fetches that have equal title and content."""
-    fetches = in_sequence(fingerprints, "url", FETCH_ORDER, previous=["title", "digest"])
+def revised_versions(fetches: DataFrame, earlier: DataFrame, versions: DataFrame) -> DataFrame:
+    """The versions that new ``fetches`` add or change, as rows of :data:`VERSIONS`.
+
+    A version is a run of a URL's consecutive distinct fetches with equal title and content. Only
+    what happened from a URL's first new fetch on is looked at: the ``earlier`` fetches since then,
+    and the one of its ``versions`` that was in force, which stands in for all before.
+    """
+    since = fetches.groupBy("url").agg(F.min("fetched_at").alias("since"))
+    overtaken = lookup(earlier, since, "url").where("fetched_at >= since").select(fetches.columns)
+    in_force = F.when(F.col("valid_from") < F.col("since"), F.struct(*VERSIONS.names[1:]))
+    resumed = (
+        lookup(versions, since, "url")
+        .groupBy("url")
+        .agg(F.max(in_force).alias("held"), F.max(F.col("before") + F.col("fetches")).alias("total"))
+        .where("held IS NOT NULL")
+        .join(overtaken.groupBy("url").count(), "url", "left")
+    )
+    weight = F.col("total") - F.zeroifnull("count") - F.col("held.before")
+    resumed = checkpoint(resumed.select("url", "held.*", weight.alias("weight")))
+    stand_ins = resumed.selectExpr("url", "valid_from fetched_at", "title", "digest", "weight")
+    single = overtaken.union(fetches).distinct().withColumn("weight", F.lit(1))
+    runs = _runs(single.unionByName(stand_ins, allowMissingColumns=True))
+    offsets = resumed.selectExpr("url", "version - 1 past_versions", "before past_fetches")
+    renumbered = {
+        "version": (F.col("version") + F.zeroifnull("past_versions")).cast("int"),
+        "before": F.col("before") + F.zeroifnull("past_fetches"),
+    }
+    return lookup(runs, offsets, "url", "left").withColumns(renumbered).select(VERSIONS.names)
+
+
+def _runs(fingerprints: DataFrame) -> DataFrame:
+    """The versions of fetches that each count ``weight`` times."""
+    fetches = in_sequence(fingerprints, "url", FETCH_ORDER, ["weight"], ["title", "digest"])
     unchanged = (F.col("title") == F.col("previous_title")) & (
         F.col("digest") == F.col("previous_digest")
     )
     starts = fetches.where((F.col("position") == 1) | ~unchanged).select(
         "url",
         "title",
+        "digest",
+        "total_weight",
         F.col("fetched_at").alias("valid_from"),
-        (F.col("group_size") - F.col("position") + 1).alias("remaining"),
+        (F.col("running_weight") - F.col("weight")).alias("before"),
     )
     # Newest first, so that each version's previous row is its successor.
-    versions = in_sequence(starts, "url", ["remaining"], previous=["remaining", "valid_from"])
-    return versions.select(
-        "url",
-        (F.col("group_size") - F.col("position") + 1).cast("int").alias("version"),
-        "title",
-        (F.col("remaining") - F.zeroifnull("previous_remaining")).alias("fetches"),
-        "valid_from",
-        F.col("previous_valid_from").alias("valid_to"),
+    versions = in_sequence(starts, "url", [F.desc("before")], previous=["before", "valid_from"])
+    return versions.withColumns(
+        {
+            "version": F.col("group_size") - F.col("position") + 1,
+            "fetches": F.coalesce("previous_before", "total_weight") - F.col("before"),
+            "valid_to": F.col("previous_valid_from"),
+        }
     )

@@ -7,6 +7,7 @@ GONE = 3
 REDIRECTED = (4, 5)
 
 TEXT = T.StringType()
+BYTES = T.BinaryType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
@@ -45,7 +46,7 @@ INDEX = schema_of(keyword=TEXT, url=TEXT, rank=DOUBLE, content=TEXT)
 
 RANKS = schema_of(url=TEXT, rank=DOUBLE)
 
-CELLS = schema_of(row_key=TEXT, family=TEXT, qualifier=TEXT, value=T.BinaryType(), written_at=TIME)
+CELLS = schema_of(row_key=TEXT, family=TEXT, qualifier=TEXT, value=BYTES, written_at=TIME)
 
 FETCH_LOG = schema_of(
     fetch_id=LONG,

@@ -51,12 +51,15 @@ class LinkStream(StreamJob):
 
 
 class DiscoveryStream(StreamJob):
-    """Notes each URL outside the page table when a link to it first appears."""
+    """Notes each URL outside the page table when a link to it first appears.
+
+    Each batch is held against the page table as it is published at that time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, pages: str, follow_up_hours: int = 24):
         super().__init__(spark, folder)
         self.follow_up_seconds = follow_up_hours * HOUR_SECONDS
-        self.known = scan_pages(spark, pages).select("url")
+        self.pages = pages
         self.discoveries = self.table("discoveries", _merge_discoveries)
         # A late link can move a discovery back in time, so every fetch time may yet matter.
         self.visits = self.table("visits", lambda rows: rows.distinct())
@@ -68,10 +71,12 @@ class DiscoveryStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sighting = F.struct(*FETCH_ORDER, "url").alias("first")
         links = batch.select(sighting, "targets").select(F.explode("targets").alias("url"), "first")
-        unknown = _merge_discoveries(links).join(self.known, "url", "left_anti")
-        self.discoveries.upsert(unknown, batch_id)
+        known = scan_pages(self.spark, self.pages).select("url")
+        self.discoveries.upsert(_merge_discoveries(links).join(known, "url", "left_anti"), batch_id)
+        # A URL that was discovered before it entered the page table is still followed up.
+        settled = known.join(self.discoveries.unmerged(), "url", "left_anti")
         visits = batch.select("url", "fetched_at").distinct()
-        self.visits.upsert(lookup(visits, self.known, "url", "left_anti"), batch_id)
+        self.visits.upsert(lookup(visits, settled, "url", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         """Each new URL, when and where it was found, and its first fetch within the follow-up."""

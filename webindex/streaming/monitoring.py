@@ -7,8 +7,9 @@ from webindex import schemas
 from webindex.functions import codecs
 from webindex.functions.times import HOUR_SECONDS, elapsed_seconds, utc_hour
 from webindex.operators.cells import CELL_KEY, CRAWL_LAYOUT, DEGREE_FAMILIES
-from webindex.operators.fetches import fetch_fingerprints, page_versions
-from webindex.operators.skew import lookup
+from webindex.operators.fetches import VERSIONS, fetch_fingerprints, revised_versions
+from webindex.sources.scratch import materialize, measured
+from webindex.sources.tables import empty_table
 from webindex.streaming.job import StreamJob, with_novelty
 from webindex.streaming.upserts import keep_latest
 
@@ -63,25 +64,38 @@ class FetchCountStream(StreamJob):
 
 
 class HistoryStream(StreamJob):
-    """Keeps each page's versions. A late fetch may split one, so it keeps all fingerprints too."""
+    """Keeps each page's versions. A late fetch may split one, so it keeps all fingerprints too.
+
+    Those are stored in time order, and a batch reads only the ones from its oldest fetch on. A fetch
+    that arrives in order rewrites at most two versions.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fetches = self.table("fetches", lambda rows: rows.distinct())
+        self.fetches = self.table("fetches", lambda rows: rows.distinct().sortWithinPartitions("second"))
+        self.fetches.start_with(self.prepare(empty_table(spark, self.schema)))
         # A further fetch never lowers a page's number of versions, so no row needs deleting.
         self.history = self.table("history", keep_latest(["url", "version"], ["batch"]))
+        self.history.start_with(empty_table(spark, VERSIONS).withColumn("batch", F.lit(0)))
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        return fetch_fingerprints(log)
+        # Parquet skips by the statistics of a number, which Spark's timestamps lack.
+        return fetch_fingerprints(log).withColumn("second", F.unix_seconds("fetched_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch, found = measured(materialize, batch, oldest=F.min("second"))
+        oldest = F.lit(found["oldest"])
+        earlier = self.fetches.read().where(F.col("second") >= oldest)
+        unfinished = F.col("valid_to").isNull() | (F.unix_seconds("valid_to") >= oldest)
+        versions = self.history.merge(self.history.unmerged().where(unfinished))
+        # In this order, a batch that is replayed never takes its own fetches for earlier ones.
+        revised = revised_versions(batch, earlier, versions)
+        self.history.upsert(revised.withColumn("batch", F.lit(batch_id)), batch_id)
         self.fetches.upsert(batch, batch_id)
-        touched = lookup(self.fetches.read(), batch.select("url").distinct(), "url", "left_semi")
-        self.history.upsert(page_versions(touched).withColumn("batch", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
         """(url, version, title, fetches, valid_from, valid_to)."""
-        return self.history.read().drop("batch")
+        return self.history.read().drop("digest", "before", "batch")
 
 
 class CellStream(StreamJob):

@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webindex import schemas
-from webindex.functions.links import or_no_links
-from webindex.graph.convergence import converged_ranks
+from webindex.functions.links import link_urls, or_no_links
+from webindex.graph.convergence import settle_ranks
 from webindex.operators.clean import LINK_MAPS, PAGE_FIELDS, fill_text, filter_fetched, link_degrees
 from webindex.operators.fetches import FETCH_ORDER, unusable_fetches, usable_fetches
 from webindex.operators.index import POSTING_KEY, build_index
 from webindex.operators.keywords import url_keyword
+from webindex.operators.link_graph import LinkGraph
 from webindex.operators.skew import lookup
 from webindex.sources import snapshots
-from webindex.sources.scratch import checkpoint
-from webindex.sources.tables import read_table, scan_index, scan_pages
+from webindex.sources.tables import empty_table, read_table, scan_index, scan_pages
 from webindex.streaming.job import StreamJob
 from webindex.streaming.upserts import keep_latest
 
@@ -51,11 +51,14 @@ class PageStream(StreamJob):
 
 
 class IndexStream(StreamJob):
-    """Upserts the postings of re-fetched pages into a copy of the index, with their known rank."""
+    """Upserts the postings of re-fetched pages into a copy of the index.
+
+    Each batch takes its ranks from the page table as it is published at that time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, pages: str, postings: str):
         super().__init__(spark, folder)
-        self.ranks = scan_pages(spark, pages).select("url", "rank")
+        self.pages = pages
         self.index = self.table("index", keep_latest(POSTING_KEY, FETCH_ORDER))
         self.index.start_with(_never_fetched(scan_index(spark, postings)))
 
@@ -64,7 +67,8 @@ class IndexStream(StreamJob):
         return usable_fetches(log).select("url", keyword, "content", *FETCH_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ranked = lookup(self.index.merge(batch), self.ranks, "url")
+        ranks = scan_pages(self.spark, self.pages).select("url", "rank")
+        ranked = lookup(self.index.merge(batch), ranks, "url")
         self.index.upsert(build_index(ranked, *FETCH_ORDER), batch_id)
 
     def result(self) -> DataFrame:
@@ -75,31 +79,46 @@ class IndexStream(StreamJob):
 class RankStream(StreamJob):
     """Publishes the table ``ranks`` after each batch, continuing from the ranks reached before.
 
-    A page's links are those of its latest fetch, else the stored ones. A batch costs several
-    passes over the link graph, so give this job a long interval.
+    A page's links are those of its latest fetch, else the stored ones. The graph is kept in
+    numbered form, and a batch numbers and writes only the pages that it brings. It still costs
+    several passes over the graph, so give this job a long interval.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pages: str, tolerance: float = 0.01):
         super().__init__(spark, folder)
         self.tolerance = tolerance
         self.ranks = f"{folder}/ranks"
-        self.links = self.table("links", keep_latest(["url"], FETCH_ORDER))
-        self.links.start_with(_never_fetched(scan_pages(spark, pages).select("url", "outlinks")))
+        self.nodes = self.table("nodes", keep_latest(["id"], ["is_page", *FETCH_ORDER]))
+        self.nodes.start_with(self.nodes.merge(_numbered(_never_fetched(scan_pages(spark, pages)))))
+        self._published: list[snapshots.OwnSnapshot] = []
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return usable_fetches(log).select("url", "outlinks", *FETCH_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.links.upsert(batch, batch_id)
+        self.nodes.upsert(_numbered(batch), batch_id)
         saved = snapshots.latest(self.spark, self.ranks)
-        if saved is None:
-            pages = self.links.read().withColumn("rank", F.lit(None).cast("double"))
-        elif saved.facts["batch"] < batch_id:
-            pages = self.links.read().join(saved.read(), "url", "left")
-        else:
+        if saved and saved.facts["batch"] >= batch_id:
             return
-        ranks = converged_ranks(checkpoint(pages), self.tolerance)
-        snapshots.publish(ranks, self.ranks, {"batch": batch_id})
+        with self._graph(saved).pinned() as graph:
+            ranks = settle_ranks(graph, self.tolerance)
+        self._published.append(snapshots.publish(ranks, self.ranks, {"batch": batch_id}))
+        # The last but one stays for readers that are still at it.
+        if len(self._published) > 2:
+            self._published.pop(0).withdraw()
+
+    def _graph(self, saved: snapshots.Snapshot | None) -> LinkGraph:
+        """All pages and the URLs that they link to now, with the ranks reached so far."""
+        nodes = self.nodes.read()
+        linked = nodes.select(F.explode("targets").alias("id"), F.lit(True).alias("linked")).distinct()
+        ranks = saved.read() if saved else empty_table(self.spark, schemas.RANKS)
+        current = (
+            nodes.join(linked, "id", "left")
+            .where("is_page OR linked")
+            .join(ranks.select(_lasting_id(F.col("url")).alias("id"), "rank"), "id", "left")
+        )
+        sizes = self.nodes.unmerged().agg(F.count("*"), F.zeroifnull(F.sum(F.size("targets"))))
+        return LinkGraph(current.select("id", "url", "targets", "rank"), *sizes.first())
 
     def result(self) -> DataFrame:
         """(url, rank) for all pages and link targets."""
@@ -113,6 +132,25 @@ def _never_fetched(rows: DataFrame) -> DataFrame:
     )
 
 
+def _lasting_id(url: Column) -> Column:
+    """A number for a URL. At 128 bits it needs no check against those of earlier batches."""
+    return F.unhex(F.md5(url))
+
+
+def _numbered(pages: DataFrame) -> DataFrame:
+    """A node for each page, with its numbered ``targets``, and a bare one for each target."""
+    targets = F.transform(link_urls("outlinks"), _lasting_id).alias("targets")
+    linked = pages.select(F.explode(link_urls("outlinks")).alias("url")).distinct()
+    nodes = pages.select("url", targets, *FETCH_ORDER).unionByName(linked, allowMissingColumns=True)
+    return nodes.withColumns(
+        {
+            "id": _lasting_id(F.col("url")),
+            "is_page": F.col("targets").isNotNull(),
+            "targets": F.coalesce("targets", F.array()),
+        }
+    )
+
+
 def _dated(anchor: Column) -> Column:
     """An anchor in a form whose greatest is the newest one that is not null."""
     return F.struct(anchor.isNotNull().alias("given"), *FETCH_ORDER, anchor.alias("anchor"))

@@ -51,10 +51,16 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The rows as of the last applied batch."""
         parts = self._parts()
+        return self.merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+
+    def unmerged(self) -> DataFrame:
+        """The rows of all parts, outdated ones too, for readers that filter before they merge."""
+        return self._scan(self._parts())
+
+    def _scan(self, parts: list[snapshots.Snapshot]) -> DataFrame:
         if not parts:
             raise LocationError(f"no batch has been applied to {self.path} yet")
-        rows = self.spark.read.schema(parts[0].schema).parquet(*[part.path for part in parts])
-        return self.merge(rows) if len(parts) > 1 else rows
+        return self.spark.read.schema(parts[0].schema).parquet(*[part.path for part in parts])
 
     def _parts(self, since: int = BEFORE_FIRST_BATCH) -> list[snapshots.Snapshot]:
         """The parts that together cover each batch from ``since`` on once, newest first."""
