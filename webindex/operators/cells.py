@@ -1,17 +1,21 @@
 """Conversions between typed tables and the cells of a wide-column store."""
 
+import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webindex.functions import codecs
-from webindex.functions.text import or_empty
+from webindex.functions.links import or_no_links
 from webindex.operators import clean
 from webindex.operators.skew import lookup
+from webindex.sources.scratch import materialize
 
 CELL_KEY = ["row_key", "family", "qualifier"]
+CELL_LIST = "array<struct<family: string, qualifier: string, value: binary>>"
 
 # In these families the qualifier is a URL and the value its anchor text.
 LINK_FAMILIES = {"outlinks": "ol", "inlinks": "il"}
@@ -120,24 +124,26 @@ def rows_to_cells(rows: DataFrame, layout: Layout) -> DataFrame:
         for name, cell in layout.cells.items()
         if name in rows.columns
     ]
-    cells = rows.select(row_key, F.inline(F.array(*fixed))).where(F.col("value").isNotNull())
-    for name, family in LINK_FAMILIES.items():
-        if name in rows.columns:
-            links = rows.select(
-                row_key, F.lit(family).alias("family"), F.explode(name).alias("qualifier", "value")
-            )
-            anchor = codecs.encode_text(or_empty("value"))
-            cells = cells.unionByName(links.withColumn("value", anchor))
-    return cells
+    maps = {LINK_FAMILIES[name]: or_no_links(name) for name in LINK_FAMILIES if name in rows.columns}
+    links = [
+        F.arrays_zip(F.array_repeat(F.lit(family), F.size(own)), F.map_keys(own), F.map_values(own))
+        for family, own in maps.items()
+    ]
+    cells = F.concat(*[part.cast(CELL_LIST) for part in (F.array(*fixed), *links)])
+    value = F.coalesce("value", F.when(is_link_cell(), F.lit(b"")))
+    return rows.select(row_key, F.inline(cells)).withColumn("value", value).dropna(subset="value")
 
 
-def clean_cells(cells: DataFrame) -> DataFrame:
-    """The page table's cells from the crawl's current cells, with text copied byte for byte.
+def clean_cells(dump: DataFrame) -> DataFrame:
+    """The page table's cells from a dump of the crawl, with text copied byte for byte.
 
     Link cells are only counted and given their new row key, so a row may have any number of them.
     """
-    crawl = _gather_rows(cells, crawl_layout(url=VALID_TEXT, text=RAW_TEXT), link_cell_counts())
-    pages = clean.fill_text(clean.dedup_pages(clean.rekey_by_url(clean.filter_fetched(crawl))))
+    layout = crawl_layout(url=VALID_TEXT, text=RAW_TEXT)
+    wanted = reduce(operator.or_, [cell.matches() for cell in layout.cells.values()], is_link_cell())
+    cells = materialize(latest_cells(dump.where(wanted)))
+    fetched = clean.rekey_by_url(clean.filter_fetched(_gather_rows(cells, layout, link_cell_counts())))
+    pages = materialize(clean.fill_text(clean.dedup_pages(fetched)))
     links = lookup(cells.where(is_link_cell()), pages.select("row_key", "url"), "row_key")
     return rows_to_cells(pages, PAGE_LAYOUT).unionByName(
         links.select(F.col("url").alias("row_key"), "family", "qualifier", "value")

@@ -1,11 +1,11 @@
 """The four jobs of the index build (clean, rank, keyword, index), singly and all together."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from webindex.operators import clean, index, keywords
 from webindex.operators.rank import PLAIN, RankRule, compute_ranks, pagerank, upsert_ranks
 from webindex.plans.update import Update
-from webindex.sources.snapshots import Snapshot, check_outputs, publish, publishing
+from webindex.sources.snapshots import Publication, Snapshot, check_outputs, publish, publishing
 from webindex.sources.tables import scan_crawl, scan_index, scan_pages
 
 KEYWORD_RULES = {"url": keywords.extract_keywords, "anchor": keywords.extract_anchor_keywords}
@@ -47,9 +47,9 @@ def merge_index(
     spark: SparkSession, pages: str, postings: str, output: str | None = None
 ) -> Update:
     """Upsert the page table's postings into the index; report each posting with its action."""
-    current = index.build_index(scan_pages(spark, pages))
-    merged = index.upsert_index(scan_index(spark, postings), current)
-    return Update(publish(index.sort_index(merged.drop("action")), output or postings), merged)
+    stored, current = scan_index(spark, postings), scan_pages(spark, pages)
+    with publishing() as publication:
+        return _write_merged_index(publication, stored, current, output or postings)
 
 
 def build_all(
@@ -93,6 +93,15 @@ def refresh_all(
     ranked = clean.upsert_pages(upsert_ranks(stored_pages, ranks, complete=True), fetched)
     with publishing() as publication:
         renewed = publication.write(with_keywords(ranked), pages_output or pages).read()
-        merged = index.upsert_index(stored_index, index.build_index(renewed))
-        ordered = index.sort_index(merged.drop("action"))
-        return Update(publication.write(ordered, index_output or postings), merged)
+        return _write_merged_index(publication, stored_index, renewed, index_output or postings)
+
+
+def _write_merged_index(
+    publication: Publication, stored: DataFrame, pages: DataFrame, output: str
+) -> Update:
+    """Join once. The files hold each posting's action too, which only the report reads."""
+    merged = index.upsert_index(stored, index.build_index(pages))
+    table = publication.write(index.sort_index(merged), output)
+    report = table.read()
+    table.schema = merged.drop("action").schema
+    return Update(table, report)

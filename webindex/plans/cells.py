@@ -46,8 +46,7 @@ def export_index(spark: SparkSession, postings: str, output: str) -> Snapshot:
 
 def clean_dump(spark: SparkSession, dump: str, output: str) -> Snapshot:
     """Clean a cell dump of the crawl straight into the page table's cells."""
-    current = materialize(cells.latest_cells(scan_cells(spark, dump)))
-    return _publish_cells(cells.clean_cells(current), output)
+    return _publish_cells(cells.clean_cells(scan_cells(spark, dump)), output)
 
 
 def validate_dump(spark: SparkSession, dump: str, output: str, counts: str) -> Snapshot:

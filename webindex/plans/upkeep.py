@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from webindex import schemas
 from webindex.operators import upkeep
-from webindex.operators.clean import crawl_verdicts
+from webindex.operators.clean import LINK_MAPS, crawl_verdicts
 from webindex.operators.index import sort_index
 from webindex.plans.update import Update
 from webindex.reports import links
@@ -16,9 +16,11 @@ from webindex.sources.tables import scan_crawl, scan_index, scan_pages
 
 def validate_crawl(spark: SparkSession, crawl: str, quarantine: str, counts: str) -> Update:
     """Set aside, whole, the rows that cleaning rejects; count and report all rows' verdicts."""
-    judged = crawl_verdicts(scan_crawl(spark, crawl))
+    is_rejected = F.col("verdict") != "kept"
+    bulky = {name: F.when(is_rejected, F.col(name)) for name in ("title", "content", *LINK_MAPS)}
+    judged = materialize(crawl_verdicts(scan_crawl(spark, crawl)).withColumns(bulky))
     with publishing() as publication:
-        rejected = publication.write(judged.where(F.col("verdict") != "kept"), quarantine)
+        rejected = publication.write(judged.where(is_rejected), quarantine)
         publication.write(judged.groupBy("verdict").count(), counts)
     return Update(rejected, judged.select("row_key", "base_url", "verdict", "kept_row_key"))
 
