@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from webindex.llm.batches import from_matrix, slices, to_matrix
 from webindex.llm.boosting import Boosting, Forest, fit_forest
-from webindex.llm.columns import restore_row, text_or_empty, whole_row
+from webindex.llm.columns import bounded_sample, restore_row, text_or_empty, whole_row
 from webindex.llm.text_statistics import NAMES, text_statistics
 from webindex.llm.workspace import ship_code
 
@@ -37,9 +37,10 @@ def train_classifier(
     count once. Without any label, every score is 0.5.
     """
     ship_code(docs.sparkSession)
-    value, lot = F.col(label).cast("int"), F.xxhash64("doc_id")
+    value = F.col(label).cast("int")
     usable = labels.where(F.col("doc_id").isNotNull() & ~is_held_out() & value.isin(0, 1))
-    chosen = usable.groupBy("doc_id").agg(F.avg(value).alias("label")).orderBy(lot).limit(max_rows)
+    means = usable.groupBy("doc_id").agg(F.avg(value).alias("label"))
+    chosen = bounded_sample(means, "doc_id", max_rows, means.count())
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
 
     @F.arrow_udf("array<double>")
@@ -47,7 +48,7 @@ def train_classifier(
         return from_matrix(_statistics(texts))
 
     examples = texts.select("doc_id", "label", describe("text").alias("statistics")).distinct()
-    sample = examples.orderBy(lot, "statistics").limit(max_rows).toArrow()
+    sample = examples.orderBy("doc_id", "statistics").limit(max_rows).toArrow()
     rows = to_matrix(sample["statistics"]) if len(sample) else np.empty((0, len(NAMES)))
     return fit_forest(rows, sample["label"].to_numpy(), boosting)
 

@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share."""
+"""Column expressions and small selections that the corpus operators share."""
 
 from collections.abc import Callable
 
@@ -50,6 +50,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
+    """At most ``size`` of about ``total`` rows: those whose distinct keys have the smallest hashes.
+
+    A filter comes first, so that what meets in one task does not grow with the table.
+    """
+    lot = F.xxhash64(key)
+    likely = lot / 2.0**64 + 0.5 <= (2 * size + 100) / max(total, 1)
+    return rows.where(likely).orderBy(lot).limit(size)
+
+
 def whole_row() -> Column:
     """All input columns in one struct, ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from webindex.errors import OptionError
 from webindex.llm.batches import Batches, from_matrix, to_matrix
+from webindex.llm.columns import bounded_sample
 from webindex.llm.quantizer import Quantizer, fit_quantizer, squared_distances
 from webindex.llm.workspace import ship_code, store, working_tables
 from webindex.operators.skew import top_per_group
+from webindex.sources.scratch import measured
 
 ROWS_PER_SHARD = 2048
 QUERIES_PER_BLOCK = 256
@@ -73,16 +75,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     commonest = sizes.orderBy(F.desc("count"), "size").first()
     if commonest is None:
         return _ranked(spark.createDataFrame([], FOUND), search.k)
-    rows, asking = (_one_per_id(table, commonest["size"]) for table in (vectors, queries))
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(search.sample_rows).toArrow()["vector"]
-    fitted = fit_quantizer(to_matrix(sample), commonest["count"], search.k, search.target_recall)
-    quantizer = spark.sparkContext.broadcast(fitted)
     with working_tables(spark) as save:
+        rows, counted = measured(save, _one_per_id(vectors, commonest["size"]), rows=F.count("*"))
+        sample = bounded_sample(rows, "vec_id", search.sample_rows, counted["rows"]).toArrow()
+        fitted = fit_quantizer(
+            to_matrix(sample["vector"]), counted["rows"], search.k, search.target_recall
+        )
+        quantizer = spark.sparkContext.broadcast(fitted)
         index = save(_place(rows, quantizer, search))
         lengths = np.zeros(len(fitted.centroids), np.int64)
         for number, length in index.groupBy("list").count().collect():
             lengths[number] = length
-        probes = save(_place(asking, quantizer, search, lengths))
+
+        probes = save(_place(_one_per_id(queries, commonest["size"]), quantizer, search, lengths))
         near = probes.withColumns({"list": F.explode("near"), "radius": F.lit(math.inf)})
         first = save(_ranked(_scan_lists(index, near, lengths, search), search.k))
         radii = first.where(F.col("rank") == search.k).selectExpr("query_id vec_id", "score radius")
