@@ -79,6 +79,7 @@ def test_odd_pages_and_empty_tables(spark):
         (3, "no host", "plain\ttext", "plain text"),
         (4, "http://odd.test/twice", "<p>Twice", "Twice"),
         (4, "http://odd.test/twice", "<p>Twice", "Twice"),
+        (5, "", "<div class=sidebar-left>Links<article><h1>Wrapped</h1><aside>Advert", "Wrapped"),
         (4, "http://odd.test/long", long.replace("\n", "<p><b>"), long),
     ]
     found = extracted(spark, [case[:3] for case in cases])

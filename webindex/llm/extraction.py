@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from webindex.functions.urls import host_of, path_of
 from webindex.llm.batches import Batches, slices
 from webindex.llm.columns import text_or_empty
-from webindex.llm.markup import ARTICLE, FORM, FURNITURE, HEADLINE, LINK, PROSE, text_lines
+from webindex.llm.markup import ARTICLE, FORM, HEADLINE, LINK, PROSE, furniture_depth, text_lines
 from webindex.llm.workspace import per_partition, ship_code, store, working_tables
 from webindex.operators.skew import in_sequence, lookup
 
@@ -161,12 +161,18 @@ def _extract(batches: Batches) -> Batches:
 def _without_furniture(lines: list[tuple[str, int]]) -> list[str]:
     """Drop labelled furniture, and bare links outside the article.
 
-    If a marked article holds most of the remaining text, only headlines are kept from outside it.
+    If the whole article lies in furniture, its headline included, that label is taken for a name of
+    the layout. If the article holds most of the remaining text, only headlines stay outside it.
     """
-    lines = [
-        (text, roles)
-        for text, roles in lines
-        if not roles & (FURNITURE | FORM) and roles & (LINK | ARTICLE | HEADLINE) != LINK
-    ]
+    article = [roles for _, roles in lines if roles & ARTICLE]
+    has_headline = any(roles & HEADLINE for roles in article)
+    layout_depth = min(map(furniture_depth, article)) if has_headline else 0
+
+    def is_furniture(roles: int) -> bool:
+        if roles & ARTICLE:
+            return furniture_depth(roles) > layout_depth
+        return furniture_depth(roles) > 0 or roles & (LINK | HEADLINE) == LINK
+
+    lines = [(text, roles) for text, roles in lines if not (roles & FORM or is_furniture(roles))]
     balance = sum(len(text) if roles & ARTICLE else -len(text) for text, roles in lines)
     return [text for text, roles in lines if balance <= 0 or roles & (ARTICLE | HEADLINE)]

@@ -6,7 +6,8 @@ from functools import lru_cache
 from html import unescape
 
 # What a line lies in. A form is furniture unless it wraps the article.
-ARTICLE, PROSE, FURNITURE, FORM, LINK, HIDDEN, HEADLINE = (1 << bit for bit in range(7))
+# From FURNITURE up, one further bit is set for each element of furniture around the line.
+ARTICLE, PROSE, HEADLINE, FORM, LINK, HIDDEN, FURNITURE = (1 << bit for bit in range(7))
 
 # HTML elements that start a new line, that have no content, and whose content is not markup.
 BLOCKS = frozenset(
@@ -77,6 +78,11 @@ def text_lines(html: str) -> list[tuple[str, int]]:
             elements.open(name, attributes)
 
 
+def furniture_depth(roles: int) -> int:
+    """How many of the elements around a line are labelled as furniture."""
+    return (roles // FURNITURE).bit_length()
+
+
 class _OpenElements:
     """The elements around the current position, and the roles that they add up to."""
 
@@ -113,7 +119,7 @@ def _roles_inside(name: str, attributes: str, outer: int) -> int:
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return outer | HIDDEN
     if "main" in (name, values.get("role")) or values.get("itemprop") == "articlebody":
-        return outer & ~(FURNITURE | FORM) | ARTICLE
+        return outer % FURNITURE & ~FORM | ARTICLE
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     spelled = [re.findall("[a-z]+", label) for label in labels]
     words = {word for label in spelled if LAYOUT_PREFIXES.isdisjoint(label) for word in label}
@@ -121,8 +127,8 @@ def _roles_inside(name: str, attributes: str, outer: int) -> int:
         # An article's own header holds its headline.
         words.discard("header")
         own = 0 if name == "header" else own
-    if name in BLOCKS and not FURNITURE_WORDS.isdisjoint(words):
-        own |= FURNITURE
+    if own & FURNITURE or (name in BLOCKS and not FURNITURE_WORDS.isdisjoint(words)):
+        own |= FURNITURE << furniture_depth(outer)
     return (outer & ~(FORM | PROSE) if own & ARTICLE else outer) | own
 
 
