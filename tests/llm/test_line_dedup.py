@@ -64,7 +64,8 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     before, after = Counter(rows_of(docs)), Counter(rows_of(kept))
     assert Counter(row[0] for row in (before - after).elements()) == Counter([7, 7, 11, None])
-    ((doc_id, text, *_),) = after - before
+    ((doc_id, text, _, _, n_chars, *_),) = after - before
+    assert n_chars == len(text)
     assert doc_id == 11 and text.startswith(prose("opening", 30)) and text.count("\n") < 12
 
 

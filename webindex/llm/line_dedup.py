@@ -48,10 +48,15 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 
 def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The columns of ``docs``, cleaned likewise, without the rows that thereby lose all words."""
-    rows = _cleaned(docs, chunking)
-    is_left = (F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)
-    return restore_row(rows.where(is_left), text=F.col("text"))
+    """The columns of ``docs``, cleaned likewise, without the rows that thereby lose all words.
+
+    If there is a column ``n_chars``, it gets the new length of each text that has changed.
+    """
+    unchanged, results = F.col("n_removed_lines") == 0, {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        results["n_chars"] = F.when(unchanged, F.col("row.n_chars")).otherwise(F.length("text"))
+    rows = _cleaned(docs, chunking).where(unchanged | F.col("text").rlike(WORD))
+    return restore_row(rows, **results)
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
