@@ -1,5 +1,6 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -7,6 +8,8 @@ import pytest
 import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm.samples import documents, edited, odd_rows, read_rows, with_clashes, words_of
+from webindex.llm.cli import main
+from webindex.llm.queries import QUERIES
 from webindex.llm.workspace import store
 
 
@@ -42,3 +45,12 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_command_line_publishes_a_result_or_reports_why_not(spark, sample_dir, tmp_path, capsys):
+    command = ["quality_scores", "--data", sample_dir, "--output"]
+    assert main(QUERIES, [*command, f"{tmp_path}/scores"], spark) == 0
+    published = spark.read.parquet(json.loads(capsys.readouterr().out)["published"])
+    assert published.count() == len(read_rows(sample_dir, "documents", "doc_id"))
+    assert main(QUERIES, [*command, str(tmp_path)], spark) == 1
+    assert "holds other data" in capsys.readouterr().err

@@ -102,3 +102,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings for each one whose id is divisible by 100."""
     vectors = load(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), Search(k=10))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        main_text,
+        quality_rules,
+        quality_scores,
+        line_dedup,
+        suffix_dedup,
+        substring_dedup,
+        near_duplicates,
+        source_mix,
+        packed_sequences,
+        nearest_vectors,
+    )
+}
