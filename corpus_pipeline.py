@@ -5,10 +5,13 @@ result is written as Parquet in the shared folder and read again, so a lost exec
 an earlier stage. All stages but the last return the columns that they were given.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webindex.llm.classifier import filter_by_score, train_classifier
+from webindex.llm.cli import main
 from webindex.llm.line_dedup import drop_repeated_chunks
 from webindex.llm.minhash import Similarity
 from webindex.llm.mixing import mixed_documents
@@ -16,7 +19,7 @@ from webindex.llm.near_dedup import drop_near_duplicates
 from webindex.llm.packing import pack_pieces
 from webindex.llm.queries import MIN_QUALITY_SCORE, SEQUENCE_LENGTH, STANDARD_MIXTURE, load
 from webindex.llm.tokens import standard_tokenizer, token_pieces
-from webindex.llm.workspace import store
+from webindex.llm.workspace import store, working_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +63,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces."""
+    *preparing, (_, last) = STAGES
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    with working_tables(spark) as save:
+        for _, stage in preparing:
+            docs = save(stage(spark, docs, sf_dir))
+        return store(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    sys.exit(main({"run": run}))
