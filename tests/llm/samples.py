@@ -20,8 +20,8 @@ DOCUMENTS = pa.schema(
 SYLLABLES = "ba de fi go ku la me ni po ru sa té vi wo zü an er in ol us".split()
 
 # Names that the operators use for working columns or results.
-CLASHING = """row doc variant chunk removed size draw target copies source_key budget score words lines
-edges positions node digest component kept item shard offset col count _hash""".split()
+CLASHING = """row doc variant chunk removed size draw target copies source_key budget score words
+lines edges positions node digest component kept item shard offset col count _hash""".split()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -63,7 +63,7 @@ def odd_rows() -> list[tuple]:
         (2, "", "en", None),
         (3, " \t\r\n\x0b\x0c ", None, "web"),
         (4, "one", "en", ""),
-        (5, "Twö wörds only 😀 \x00", "de", "web"),
+        (5, "Twö\u00a0wörds\u2003only 😀 \x00", "de", "web"),
         (-6, shared, "en", "web"),
         (7, shared, "en", "news"),
         (7, shared, "en", "news"),

@@ -23,7 +23,9 @@ def extracted(spark, pages: list[tuple]) -> Counter:
 
 def unlabelled(section: str, article: str) -> str:
     """A page whose markup gives no hint of what is template."""
-    lines = [f"Welcome to {section}", "Home and away", *article.split("\n"), "Share this", "Imprint"]
+    lines = [
+        f"Welcome to {section}", "Home and away", *article.split("\n"), "Share this", "Imprint"
+    ]
     return "".join(f"<div>{line}</div>" for line in lines)
 
 
@@ -43,7 +45,8 @@ def test_differencing_alone_finds_the_template_of_each_section(spark):
 def test_interleaved_templates_are_told_apart_by_their_menus(spark):
     pages, expected = [], []
     for number in range(20):
-        url, design, story = f"http://site.test/{number:02}", f"design {number % 4}", prose(number, 40)
+        url, story = f"http://site.test/{number:02}", prose(number, 40)
+        design = f"design {number % 4}"
         pages.append((number, url, f"<a href=/>{design}</a>{unlabelled(design, story)}"))
         expected.append((number, url, story))
     assert extracted(spark, pages) == Counter(expected)
@@ -60,13 +63,16 @@ def test_copies_and_other_hosts_delete_no_content(spark):
 
 
 def test_changing_furniture_goes_and_quoted_prose_stays(spark):
-    page = """<title>Site</title><body class=has-sidebar><form><div id=cookie-notice>Notice {0}</div>
+    page = """<title>Site</title><body class=has-sidebar><form>
+        <div id=cookie-notice>Notice {0}</div>
         <ul><li><a href=/next>Next: {0}</a></ul><div class="ad slot">Buy {0}</div>
         <article><header><h1>Story {0}</h1></header><p>A saying<div>Print this</div><p>Text {0}
         <section class=comments><article><p>First {0}</article></section></article>
         <aside>See {0}</aside><label>Search {0}</label></form><footer>Page {0}</footer>"""
     pages = [(number, f"http://site.test/{number}", page.format(number)) for number in range(4)]
-    expected = [(number, url, f"Story {number}\nA saying\nText {number}") for number, url, _ in pages]
+    expected = [
+        (number, url, f"Story {number}\nA saying\nText {number}") for number, url, _ in pages
+    ]
     assert extracted(spark, pages) == Counter(expected)
 
 
@@ -104,7 +110,7 @@ def test_main_text_query(spark, sample_dir):
         ('<script>x = "</p><p>"</SCRIPT >a<style>p{}</style><!-- <p>b -->', ["a"]),
         ("<p title='1 > 0'>1 < 2</q></p><p hidden>no<p>yes<script>open", ["1 < 2", "yes"]),
         ("<svg/><table><tr><td>a<td>b</table>c<!-- open", ["a", "b", "c"]),
-        (f"&#{'9' * 5000};", ["�"]),
+        (f"&#{'9' * 5000};", ["\ufffd"]),
     ],
     ids=range(6),
 )

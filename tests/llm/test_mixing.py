@@ -8,7 +8,13 @@ import pytest
 from tests.compare import rows_of
 from tests.llm.samples import documents, odd_rows, prose, read_rows, with_clashes, words_of
 from webindex.llm import queries
-from webindex.llm.mixing import Mixture, apply_thresholds, find_thresholds, mix_sources, mixed_documents
+from webindex.llm.mixing import (
+    Mixture,
+    apply_thresholds,
+    find_thresholds,
+    mix_sources,
+    mixed_documents,
+)
 
 
 def targets_of(sizes: Counter) -> dict:
@@ -32,7 +38,9 @@ def assert_meets_targets(result, rows) -> None:
         longest[source] = max(longest[source], len(words_of(text)))
     targets = targets_of(sizes)
     found = rows_of(result.select("source", "size", "source_size", "target", "copies"))
-    assert Counter(row[:2] for row in found) == Counter((name, len(words_of(text))) for text, name in rows)
+    assert Counter(row[:2] for row in found) == Counter(
+        (name, len(words_of(text))) for text, name in rows
+    )
     for source, size, source_size, target, copies in found:
         assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))
         assert 0 <= copies <= 3
@@ -41,8 +49,10 @@ def assert_meets_targets(result, rows) -> None:
 
 
 def skewed_rows() -> list[tuple]:
-    names = ["hot"] * 12 + ["Zeta", "éta", "😀", "￿", "alpha", "alpha", None]
-    return [(number, prose(number, 1 + number % 40), "en", names[number % 19]) for number in range(6000)]
+    names = ["hot"] * 12 + ["Zeta", "éta", "😀", "\uffff", "alpha", "alpha", None]
+    return [
+        (number, prose(number, 1 + number % 40), "en", names[number % 19]) for number in range(6000)
+    ]
 
 
 def test_source_mix_query(spark, sample_dir):
@@ -60,12 +70,12 @@ def test_hot_small_null_and_wordless_sources(spark):
 
 
 def test_mixes_for_growing_budgets_are_nested(spark):
-    docs, mixture, budgets = documents(spark, skewed_rows()), Mixture({"hot": 3, None: 1}), [0, 0.1, 0.5, 9]
+    docs, mixture = documents(spark, skewed_rows()), Mixture({"hot": 3, None: 1})
+    budgets, mixes = [0, 0.1, 0.5, 9], []
     thresholds = find_thresholds(docs, mixture, budgets)
-    mixes = [
-        rows_of(apply_thresholds(docs, thresholds, mixture, budget).orderBy("doc_id")["source", "copies"])
-        for budget in budgets
-    ]
+    for budget in budgets:
+        mixed = apply_thresholds(docs, thresholds, mixture, budget)
+        mixes.append(rows_of(mixed.orderBy("doc_id").select("source", "copies")))
     for choices in zip(*mixes):
         copies = [count for _, count in choices]
         assert copies == sorted(copies) and copies[0] == 0
@@ -73,7 +83,9 @@ def test_mixes_for_growing_budgets_are_nested(spark):
 
 
 def test_the_mix_repeats_unchanged_rows(spark):
-    rows = [(number, "four words in each", "en", "a" if number < 30 else "b") for number in range(40)]
+    rows = [
+        (number, "four words in each", "en", "a" if number < 30 else "b") for number in range(40)
+    ]
     docs = with_clashes(documents(spark, rows))
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns and set(rows_of(mixed)) <= set(rows_of(docs))

@@ -38,7 +38,8 @@ def brute_force(rows, similarity: Similarity) -> Counter:
     for row, label in zip(rows, labels):
         ids[label] += [] if row[0] is None else [row[0]]
     return Counter(
-        (row[0], len(own), min(ids[label], default=None)) for row, own, label in zip(rows, sets, labels)
+        (row[0], len(own), min(ids[label], default=None))
+        for row, own, label in zip(rows, sets, labels)
     )
 
 
@@ -95,7 +96,8 @@ def test_odd_sketches_estimate_high_similarities(changes):
     for seed in range(30):
         pair = [prose(seed, 1000), edited(prose(seed, 1000), seed, changes)]
         one, other = (shingles(text, 3) for text in pair)
-        sketches = to_matrix(signatures(pa.array(pair), Similarity(3, 85))["sketch"]).view(np.uint64)
+        signed = signatures(pa.array(pair), Similarity(3, 85))
+        sketches = to_matrix(signed["sketch"]).view(np.uint64)
         estimate = estimated_similarity(int(np.bitwise_count(sketches[0] ^ sketches[1]).sum()))
         errors.append(estimate - len(one & other) / len(one | other))
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.035

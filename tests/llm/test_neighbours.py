@@ -18,8 +18,14 @@ def table(spark, rows):
 def brute_force(vectors: dict, query_ids, k: int = 10) -> list[tuple]:
     found = []
     for query in query_ids:
-        others = [(math.dist(vectors[query], vector), name) for name, vector in vectors.items() if name != query]
-        found += [(query, rank, name, score) for rank, (score, name) in enumerate(sorted(others)[:k], 1)]
+        others = [
+            (math.dist(vectors[query], vector), name)
+            for name, vector in vectors.items()
+            if name != query
+        ]
+        found += [
+            (query, rank, name, score) for rank, (score, name) in enumerate(sorted(others)[:k], 1)
+        ]
     return found
 
 
@@ -54,9 +60,19 @@ def test_ties_among_many_copies_span_shards_and_blocks(spark, monkeypatch):
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_count(spark):
     usable = {0: [1.0, 0.0], -1: [1.0, 0.0], 2: [0.0, 2.0], 3: [2.0**100, 1.0]}
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
-    rows = [*usable.items(), (2, [0.0, 2.0]), (2, [5.0, 5.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)]
-    assert_rows(nearest_neighbours(table(spark, rows), table(spark, rows)), brute_force(usable, usable))
+    unusable = [
+        None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]
+    ]
+    rows = [
+        *usable.items(),
+        (2, [0.0, 2.0]),
+        (2, [5.0, 5.0]),
+        (None, [1.0, 1.0]),
+        *enumerate(unusable, 10),
+    ]
+    assert_rows(
+        nearest_neighbours(table(spark, rows), table(spark, rows)), brute_force(usable, usable)
+    )
 
 
 def test_empty_tables_and_a_lone_vector_give_no_rows(spark):

@@ -20,7 +20,7 @@ from webindex.llm.genetic import Island
 from webindex.llm.packing import Evolution, assemble_sequences, pack_pieces
 from webindex.llm.tokens import Encoder, standard_tokenizer, token_pieces
 
-AWKWARD = [*" \n\t\r\x1c\x85\xa0  　aéß1.😀", "'s", "'", "  ", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0\u2003\u2028\u3000aéß1.😀", "'s", "'", "  ", "<|endoftext|>"]
 
 
 def plain_pieces(rows, limit: int):
@@ -59,7 +59,9 @@ def test_the_encoder_agrees_with_the_tokenizer(tokenizers, texts):
 def test_packed_sequences_query(spark, sample_dir):
     pieces = list(plain_pieces(read_rows(sample_dir, "documents", "doc_id", "text"), 1024))
     packed = queries.packed_sequences(spark, sample_dir)
-    assert sorted(row[:5] for row in rows_of(packed)) == sorted((*row[:4], crc32(row[4])) for row in pieces)
+    assert sorted(row[:5] for row in rows_of(packed)) == sorted(
+        (*row[:4], crc32(row[4])) for row in pieces
+    )
     assert count_valid_sequences(packed, 1024) <= 1.01 * sum(row[3] for row in pieces) / 1024
 
 
@@ -69,7 +71,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
     sequences = dict(rows_of(assemble_sequences(packed)["sequence_id", "ids"]))
     assert count_valid_sequences(packed, 64) == len(sequences)
     found = Counter(
-        (*row[:4], sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in packed.collect()
+        (*row[:4], sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])
+        for row in packed.collect()
     )
     assert found == Counter(plain_pieces(odd_rows(), 64))
 

@@ -25,29 +25,41 @@ def run_stages(spark, docs, data_dir: str) -> dict[str, list[tuple]]:
 def test_every_stage_takes_effect(spark, sample_dir):
     rows = read_rows(sample_dir, "documents", "doc_id", "text", "lang", "source")
     labels = dict(read_rows(sample_dir, "labels", "doc_id", "quality"))
-    good = next(text for doc_id, text, *_ in rows if labels.get(doc_id) and len(words_of(text)) > 500)
+    good = next(
+        text for doc_id, text, *_ in rows if labels.get(doc_id) and len(words_of(text)) > 500
+    )
     # A copy, a near copy and junk, all made up for the test.
     rows += [(10_001, good), (10_002, edited(good, 0, 3)), (10_003, "BUY!! NOW$$$ " * 200)]
     odd = [(doc_id and doc_id + 20_000, *rest) for doc_id, *rest in odd_rows()]
     results = run_stages(spark, with_clashes(documents(spark, rows + odd)), sample_dir)
     ids = {name: Counter(row[0] for row in result) for name, result in results.items()}
 
-    verdicts = Counter((label, doc_id in ids["quality_classifier"]) for doc_id, label in labels.items())
-    assert verdicts[1, True] > 100 * verdicts[1, False] and verdicts[0, False] > 10 * verdicts[0, True]
+    verdicts = Counter(
+        (label, doc_id in ids["quality_classifier"]) for doc_id, label in labels.items()
+    )
+    assert verdicts[1, True] > 100 * verdicts[1, False]
+    assert verdicts[0, False] > 10 * verdicts[0, True]
     planted = [{10_001, 10_002, 10_003}.intersection(found) for found in ids.values()]
     assert planted == [{10_001, 10_002}, {10_002}, set(), set(), set()]
-    before, after = (sum(len(words_of(row[1])) for row in results[name]) for name in ("near_dedup", "source_mixing"))
+    before, after = (
+        sum(len(words_of(row[1])) for row in results[name])
+        for name in ("near_dedup", "source_mixing")
+    )
     assert after == pytest.approx(before, rel=0.1) and max(ids["source_mixing"].values()) > 1
     assert Counter(row[0] for row in results["packing"] if row[1] == 0) == ids["source_mixing"]
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(
+        str(tmp_path / "labels.parquet")
+    )
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
-def test_the_command_line_publishes_a_result_or_reports_why_not(spark, sample_dir, tmp_path, capsys):
+def test_the_command_line_publishes_a_result_or_reports_why_not(
+    spark, sample_dir, tmp_path, capsys
+):
     command = ["quality_scores", "--data", sample_dir, "--output"]
     assert main(QUERIES, [*command, f"{tmp_path}/scores"], spark) == 0
     published = spark.read.parquet(json.loads(capsys.readouterr().out)["published"])

@@ -13,19 +13,30 @@ from tests.llm.samples import documents, odd_rows, prose, read_rows, with_clashe
 from webindex.llm import queries
 from webindex.llm.boosting import Boosting, fit_forest
 from webindex.llm.classifier import filter_by_score, is_held_out, score_documents, train_classifier
-from webindex.llm.quality_rules import filter_by_rules, judge_quality, quality_signals, quartiles, sketch
+from webindex.llm.quality_rules import (
+    filter_by_rules,
+    judge_quality,
+    quality_signals,
+    quartiles,
+    sketch,
+)
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = [
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+]
 
 
 def base_counts(doc_id, text, *_) -> tuple:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     grams = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     times = Counter(grams)
-    repeated = {start + step for start, gram in enumerate(grams) if times[gram] > 1 for step in range(8)}
+    repeated = {
+        start + step for start, gram in enumerate(grams) if times[gram] > 1 for step in range(8)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    copied_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, copied_lines, len(repeated), failed
 
 
 def test_counts_match_brute_force_on_odd_rows(spark):
@@ -41,7 +52,9 @@ def test_quality_rules_query(spark, sample_dir):
     judged = queries.quality_rules(spark, sample_dir)
     rows = read_rows(sample_dir, "documents", "doc_id", "text")
     assert set(rows_of(judged.select(BASE))) == {base_counts(*row) for row in rows}
-    labelled = judged.where("NOT base_failed").join(queries.load(spark, sample_dir, "labels"), "doc_id")
+    labelled = judged.where("NOT base_failed").join(
+        queries.load(spark, sample_dir, "labels"), "doc_id"
+    )
     kept = dict(rows_of(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] > 0.99 and kept[0] < 0.1
 
@@ -99,7 +112,9 @@ def test_held_out_labels_and_row_order_do_not_change_the_forest(spark, sample_di
 
 def test_scores_of_odd_rows_depend_on_the_text_alone(spark):
     docs = with_clashes(documents(spark, odd_rows()))
-    marks = [(doc_id, int(5 < doc_id < 12)) for doc_id in range(15)] + [(None, 1), (4, None), (8, 0)]
+    marks = [(doc_id, int(5 < doc_id < 12)) for doc_id in range(15)] + [
+        (None, 1), (4, None), (8, 0)
+    ]
     forest = train_classifier(docs, spark.createDataFrame(marks, "doc_id long, quality int"))
     scored = score_documents(docs, forest)
     assert scored.columns == docs.columns

@@ -59,10 +59,14 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
     for tree in range(count):
         predicted = _logistic(margins)
         gradients, hessians = labels - predicted, predicted * (1 - predicted)
-        offered = random.permutation(len(binned))[: max(1, round(boosting.feature_share * len(binned)))]
+        offered = random.permutation(len(binned))[
+            : max(1, round(boosting.feature_share * len(binned)))
+        ]
         nodes = np.zeros(len(rows), np.int64)
         for width in 2 ** np.arange(boosting.depth):
-            chosen, cuts = _best_splits(binned[offered], nodes, width, gradients, hessians, boosting)
+            chosen, cuts = _best_splits(
+                binned[offered], nodes, width, gradients, hessians, boosting
+            )
             features, level = offered[chosen], slice(width - 1, 2 * width - 1)
             forest.features[tree, level] = features
             forest.thresholds[tree, level] = edges[features, cuts]

@@ -19,7 +19,7 @@ FOLDS = 5
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document belongs to the fifth whose labels are never learned. A null id does not."""
+    """Whether a document is in the fifth whose labels are never learned. A null id is not."""
     return (F.crc32(F.col(doc_id).cast("string")) % FOLDS).eqNullSafe(0)
 
 
@@ -32,9 +32,9 @@ def train_classifier(
 ) -> Forest:
     """Fit a forest to at most ``max_rows`` labelled documents that are not held out.
 
-    The sample is chosen by a hash of the ids, so it does not depend on row order. Null ids and labels
-    other than 0 and 1 are ignored. Several labels of an id count as their mean, and repeated rows
-    count once. Without any label, every score is 0.5.
+    The sample is chosen by a hash of the ids, so it does not depend on row order. Null ids and
+    labels other than 0 and 1 are ignored. Several labels of an id count as their mean, and repeated
+    rows count once. Without any label, every score is 0.5.
     """
     ship_code(docs.sparkSession)
     value = F.col(label).cast("int")
@@ -59,7 +59,9 @@ def score_documents(docs: DataFrame, forest: Forest) -> DataFrame:
     A null text is scored as an empty one. The score replaces an input column of that name.
     """
     ship_code(docs.sparkSession)
-    return restore_row(docs.select(whole_row(), _score(forest).alias("score")), score=F.col("score"))
+    return restore_row(
+        docs.select(whole_row(), _score(forest).alias("score")), score=F.col("score")
+    )
 
 
 def filter_by_score(docs: DataFrame, forest: Forest, min_score: float) -> DataFrame:

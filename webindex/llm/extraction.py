@@ -44,8 +44,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     many more the markup gave away.
 
     Null HTML is empty and gives an empty text. A page whose URL is null or has no host has no
-    neighbours. Pages with the same host and path are not one another's neighbours, and repeated rows
-    get the same result. Ids may be null or repeated. Other columns are ignored.
+    neighbours. Pages with the same host and path are not one another's neighbours, and repeated
+    rows get the same result. Ids may be null or repeated. Other columns are ignored.
     """
     ship_code(pages.sparkSession)
     host, path = host_of("url").alias("host"), path_of("url").alias("path")
@@ -62,7 +62,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         outlines = save(hosted.mapInArrow(_outline, schema))
         paired = lookup(outlines.dropDuplicates(PAGE), _neighbours(outlines), "address")
         compared = paired.select(*PAGE, "outline", "neighbours")
-        shared = store(compared.mapInArrow(_difference, "address long, content long, shared array<int>"))
+        shared = store(
+            compared.mapInArrow(_difference, "address long, content long, shared array<int>")
+        )
     schema = "page_id long, url string, text string, n_template_lines long, n_furniture_lines long"
     return keyed.join(per_partition(shared), PAGE, "left").mapInArrow(_extract, schema)
 
@@ -74,7 +76,9 @@ def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
     left, right = [ours[place] for place in places], [line for line in theirs if line in in_both]
     if left == right:
         return places
-    return [places[index] for index in _align(np.array(left, np.uint64), np.array(right, np.uint64))]
+    return [
+        places[index] for index in _align(np.array(left, np.uint64), np.array(right, np.uint64))
+    ]
 
 
 def _align(left: np.ndarray, right: np.ndarray) -> list[int]:
@@ -100,7 +104,7 @@ def _lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(outlines: DataFrame) -> DataFrame:
-    """(address, neighbours): an outline from the address on either side, or from two on one side."""
+    """(address, neighbours): the outlines of the address on either side, or two on one side."""
     example = F.min(F.struct("content", "menu")).alias("example")
     addresses = outlines.groupBy("host", "path", "address").agg(example).select("*", "example.*")
     menus = addresses.groupBy("host", "menu").count().where(F.col("count") >= MIN_MENU_PAGES)
@@ -155,7 +159,9 @@ def _extract(batches: Batches) -> Batches:
             main = _without_furniture(own)
             results.append(("\n".join(main), len(template), len(own) - len(main)))
         names = ["page_id", "url", "text", "n_template_lines", "n_furniture_lines"]
-        yield pa.record_batch([batch["page_id"], batch["url"], *map(pa.array, zip(*results))], names)
+        yield pa.record_batch(
+            [batch["page_id"], batch["url"], *map(pa.array, zip(*results))], names
+        )
 
 
 def _without_furniture(lines: list[tuple[str, int]]) -> list[str]:

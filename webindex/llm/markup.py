@@ -12,8 +12,8 @@ ARTICLE, PROSE, HEADLINE, FORM, LINK, HIDDEN, FURNITURE = (1 << bit for bit in r
 # HTML elements that start a new line, that have no content, and whose content is not markup.
 BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre
-    section summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
+    pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT_ENDS = {
@@ -21,10 +21,14 @@ RAW_TEXT_ENDS = {
     for name in "iframe noembed noframes noscript script style textarea title".split()
 }
 # Elements whose end tag may be left out before the next sibling.
-SIBLINGS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
+SIBLINGS = {
+    "li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")
+}
 
 ROLE_OF_ELEMENT = {
-    **dict.fromkeys("blockquote caption dd dt figcaption h2 h3 h4 h5 h6 li p pre td th".split(), PROSE),
+    **dict.fromkeys(
+        "blockquote caption dd dt figcaption h2 h3 h4 h5 h6 li p pre td th".split(), PROSE
+    ),
     **dict.fromkeys("aside dialog footer header menu nav".split(), FURNITURE),
     **dict.fromkeys("audio button canvas object select svg template video".split(), HIDDEN),
     **{"article": ARTICLE, "main": ARTICLE, "h1": PROSE | HEADLINE, "form": FORM, "a": LINK},
@@ -142,4 +146,4 @@ def _decoded(text: str) -> str:
         return unescape(text)
     except ValueError:
         # Python refuses to read a number with thousands of digits.
-        return unescape(re.sub(r"&#\d{1000,};?", "�", text))
+        return unescape(re.sub(r"&#\d{1000,};?", "\ufffd", text))

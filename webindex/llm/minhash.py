@@ -34,7 +34,7 @@ PERMUTATIONS = (scramble(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | 1).astype
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if their shingle sets have a Jaccard similarity of ``percent`` or more."""
+    """Documents are linked if the Jaccard similarity of their shingle sets reaches ``percent``."""
 
     shingle_words: int = 5
     percent: int = 80

@@ -55,7 +55,9 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), budget: float = 1
     return apply_thresholds(docs, find_thresholds(docs, mixture, [budget]), mixture, budget)
 
 
-def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture(), budget: float = 1.0) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, mixture: Mixture = Mixture(), budget: float = 1.0
+) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as :func:`mix_sources` takes it."""
     rows = _with_copies(docs, find_thresholds(docs, mixture, [budget]), mixture, budget)
     return restore_row(rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
@@ -81,7 +83,9 @@ def apply_thresholds(
     return restore_row(_with_copies(docs, thresholds, mixture, budget), **results)
 
 
-def _with_copies(docs: DataFrame, thresholds: DataFrame, mixture: Mixture, budget: float) -> DataFrame:
+def _with_copies(
+    docs: DataFrame, thresholds: DataFrame, mixture: Mixture, budget: float
+) -> DataFrame:
     # The thresholds are a written table, so Spark broadcasts them only if their files are small.
     chosen = thresholds.where(F.col("budget") == float(budget))
     rows = docs.select(whole_row(), *_draw_columns(mixture)).join(chosen, "source_key", "left")
@@ -101,7 +105,9 @@ def _draw_columns(mixture: Mixture) -> list[Column]:
 def _weighted(sizes: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     if isinstance(weights, Mapping):
         entries = [
-            F.struct(F.lit(name).cast("string").alias("source"), F.lit(float(weight)).alias("weight"))
+            F.struct(
+                F.lit(name).cast("string").alias("source"), F.lit(float(weight)).alias("weight")
+            )
             for name, weight in weights.items()
         ]
         named = sizes.sparkSession.range(1).select(F.inline(F.array(*entries)))

@@ -58,7 +58,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         distinct = signed.where("n_shingles > 0").dropDuplicates(["digest"])
         nodes = save(distinct.withColumn("node", F.monotonically_increasing_id()))
         linked = _link(nodes, texts.drop("doc_id"), similarity, save)
-        labelled = save(signed.drop("bands", "sketch").join(linked, "digest", "left").drop("digest"))
+        labelled = save(
+            signed.drop("bands", "sketch").join(linked, "digest", "left").drop("digest")
+        )
         first = F.min(F.struct(*KEY, "doc_id")).alias("first")
         firsts = labelled.where("component IS NOT NULL").groupBy("component").agg(first)
         leader = F.coalesce("first", F.struct(*KEY, "doc_id"))
@@ -101,7 +103,9 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, save: Save
     sketched = save(members.drop("root").join(states, "node"))
     plausible = save(_tile_links(sketched, F.lit(1), partial(_plausible_links, similarity)))
     involved = plausible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    clustered = relabel(involved.withColumn("group", F.col("node")), components(plausible, save), "group")
+    clustered = relabel(
+        involved.withColumn("group", F.col("node")), components(plausible, save), "group"
+    )
 
     with_texts = clustered.join(states, "node").join(suspects["node", "text"], "node")
     weight = F.ceil(F.octet_length("text") / TEXT_BYTES_PER_NODE)
@@ -125,7 +129,10 @@ def _links_to_leaders(members: DataFrame, suspects: DataFrame, similarity: Simil
 
     def confirm(batches: Batches) -> Batches:
         for batch in slices(batches):
-            sets = [shingle_sets(batch[name], similarity.shingle_words) for name in ("text", "root_text")]
+            sets = [
+                shingle_sets(batch[name], similarity.shingle_words)
+                for name in ("text", "root_text")
+            ]
             yield batch.select(["node", "root"]).filter(list(map(similarity.links, *sets)))
 
     return screened.drop("sketch", "root_sketch").mapInArrow(confirm, "node long, root long")
@@ -152,7 +159,8 @@ def _tile_links(
         *members.columns, block.alias("block"), F.explode(partners).alias("partner")
     )
     corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    tiles = placed.withColumns(corners).repartition(*TILE).sortWithinPartitions(*TILE, "block", "node")
+    dealt = placed.withColumns(corners).repartition(*TILE)
+    tiles = dealt.sortWithinPartitions(*TILE, "block", "node")
 
     def search(batches: Batches) -> Batches:
         links = (link for tile in groups(batches, TILE) for link in find(tile))
@@ -181,7 +189,10 @@ def _confirmed_links(similarity: Similarity, tile: pa.RecordBatch) -> Iterator[t
 
 
 def _spanning_pairs(
-    tile: pa.RecordBatch, labels: np.ndarray, similarity: Similarity, accept: Callable[[int, int], bool]
+    tile: pa.RecordBatch,
+    labels: np.ndarray,
+    similarity: Similarity,
+    accept: Callable[[int, int], bool],
 ) -> Iterator[tuple[int, int]]:
     """Accepted pairs of rows with close sketches, skipping rows that are already connected."""
     sketches = to_matrix(tile["sketch"]).view(np.uint64)

@@ -1,10 +1,10 @@
 """Nearest neighbours by inverted lists and an adaptive dimension scan.
 
 Vectors are turned by a random rotation, which keeps distances but makes any d of their D dimensions
-a fair sample of all. They are stored in column blocks, and a distance is summed block by block. After
-each block, a hypothesis test abandons the candidates whose partial distance shows that they will end
-beyond the query's k-th best so far (Gao and Long, "High-dimensional approximate nearest neighbor
-search: with reliable and efficient distance comparison operations", 2023).
+a fair sample of all. They are stored in column blocks, and a distance is summed block by block.
+After each block, a hypothesis test abandons the candidates whose partial distance shows that they
+will end beyond the query's k-th best so far (Gao and Long, "High-dimensional approximate nearest
+neighbor search: with reliable and efficient distance comparison operations", 2023).
 
 A query first scans its nearest lists, which gives it a radius for all the others. Long lists and
 crowds of queries are both cut into blocks, so a task's size does not depend on the data's.
@@ -54,16 +54,20 @@ class Search:
     significance: float = 2.1
 
     def __post_init__(self):
-        if min(self.k, self.sample_rows, self.block_dimensions) < 1 or not 0 < self.target_recall <= 1:
-            raise OptionError("k, sample and block size must be positive, and recall within (0, 1]")
+        if min(self.k, self.sample_rows, self.block_dimensions) < 1:
+            raise OptionError("k, the sample size and the block size must be positive")
+        if not 0 < self.target_recall <= 1:
+            raise OptionError("the target recall must be above 0 and at most 1")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: Search = Search()
+) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's nearest vectors other than that of its own id.
 
-    Both tables have ``vec_id`` and ``embedding``. The score is the Euclidean distance of the original
-    vectors in double precision, and ties go to the smaller id. A query gets ``k`` rows, or all
-    candidates if there are fewer.
+    Both tables have ``vec_id`` and ``embedding``. The score is the Euclidean distance of the
+    original vectors in double precision, and ties go to the smaller id. A query gets ``k`` rows, or
+    all candidates if there are fewer.
 
     A row takes no part if its id is null, or its vector is null, zero, has a null or non-finite
     component, or has another length than most. Of several rows with one id, the one with the
@@ -127,8 +131,8 @@ def _place(
 ) -> DataFrame:
     """Add the rotated column blocks, and the ``list`` to which each vector belongs.
 
-    Given the lists' ``lengths``, the rows are queries and get the lists to probe instead: the ``near``
-    ones, which hold enough candidates for a radius, and the ``far`` ones.
+    Given the lists' ``lengths``, the rows are queries and get the lists to probe instead: the
+    ``near`` ones, which hold enough candidates for a radius, and the ``far`` ones.
     """
     starts = range(0, len(quantizer.value.rotation), search.block_dimensions)
 
@@ -137,22 +141,32 @@ def _place(
             vectors = to_matrix(batch["vector"])
             blocks = np.split(vectors @ quantizer.value.rotation, starts[1:], axis=1)
             columns = {"vec_id": batch["vec_id"], "vector": batch["vector"]}
-            columns |= {f"block_{start}": from_matrix(block) for start, block in zip(starts, blocks)}
+            columns |= {
+                f"block_{start}": from_matrix(block) for start, block in zip(starts, blocks)
+            }
             if lengths is None:
                 columns["list"] = quantizer.value.nearest_list(vectors)
             else:
                 probed = quantizer.value.lists_to_probe(vectors, lengths, search.k + 1)
-                columns["near"], columns["far"] = (pa.array(one, pa.list_(pa.int64())) for one in probed)
+                columns["near"], columns["far"] = (
+                    pa.array(one, pa.list_(pa.int64())) for one in probed
+                )
             yield pa.record_batch(columns)
 
-    fields = ["vec_id long, vector array<double>", *(f"block_{start} array<double>" for start in starts)]
+    fields = [
+        "vec_id long, vector array<double>", *(f"block_{start} array<double>" for start in starts)
+    ]
     fields.append("list long" if lengths is None else "near array<long>, far array<long>")
     return rows.mapInArrow(place, ", ".join(fields))
 
 
-def _scan_lists(index: DataFrame, probes: DataFrame, lengths: np.ndarray, search: Search) -> DataFrame:
+def _scan_lists(
+    index: DataFrame, probes: DataFrame, lengths: np.ndarray, search: Search
+) -> DataFrame:
     """Let every block of a list's queries meet every shard of the list."""
-    shards = F.get(F.lit(np.ceil(lengths / ROWS_PER_SHARD).astype(int).tolist()), F.col("list").cast("int"))
+    shards = F.get(
+        F.lit(np.ceil(lengths / ROWS_PER_SHARD).astype(int).tolist()), F.col("list").cast("int")
+    )
     crowds = probes.groupBy("list").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks"))
     # There is a row per list, and no more lists than sampled vectors.
     layout = F.broadcast(crowds.withColumn("shards", shards).where("shards > 0"))

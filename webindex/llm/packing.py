@@ -79,7 +79,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda ids, new: F.concat(ids, new)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -113,7 +113,9 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution):
     def step(residents: pa.Table) -> pa.Table:
         shard, home = residents["shard"][0].as_py(), residents["island"][0].as_py()
         lengths, packings = to_matrix(residents["lengths"])[0], residents["packing"]
-        island = Island(lengths, capacity, np.random.default_rng([evolution.seed, shard, home, epoch]))
+        island = Island(
+            lengths, capacity, np.random.default_rng([evolution.seed, shard, home, epoch])
+        )
         if packings.null_count:
             population = island.found(evolution.population)
         else:

@@ -86,7 +86,9 @@ def judge_quality(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFr
         sketches = save(sketch(signals.where(~F.col("base_failed")), tolerance.rules))
         limits = store(adaptive_limits(sketches, tolerance))
     broken = [
-        F.when(~rule.value().between(F.col(f"{rule.name}.low"), F.col(f"{rule.name}.high")), rule.name)
+        F.when(
+            ~rule.value().between(F.col(f"{rule.name}.low"), F.col(f"{rule.name}.high")), rule.name
+        )
         for rule in tolerance.rules
     ]
     # The limits are a written table, so Spark broadcasts them only if their files are small.
@@ -136,15 +138,10 @@ def quality_signals(docs: DataFrame) -> DataFrame:
 
 def sketch(signals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """(lang_key, source_key, rule, bucket, count). The union of two such tables is their merge."""
-    entries = [
-        F.struct(
-            F.lit(rule.name).alias("rule"),
-            F.rint(F.log1p(rule.value() / RESOLUTION) / LOG_BUCKET_RATIO).cast("int").alias("bucket"),
-        )
-        for rule in rules
-    ]
-    observed = signals.select(*GROUP, F.inline(F.array(*entries)))
-    return observed.groupBy(*GROUP, "rule", "bucket").count()
+    values = F.create_map(*[part for rule in rules for part in (F.lit(rule.name), rule.value())])
+    bucket = F.rint(F.log1p(F.col("value") / RESOLUTION) / LOG_BUCKET_RATIO).cast("int")
+    observed = signals.select(*GROUP, F.explode(values).alias("rule", "value"))
+    return observed.groupBy(*GROUP, "rule", bucket.alias("bucket")).count()
 
 
 def quartiles(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -186,7 +183,9 @@ def adaptive_limits(sketches: DataFrame, tolerance: Tolerance = Tolerance()) ->
 
     wider = level("language", ["lang_key"]).join(F.broadcast(level("corpus", [])), "rule")
     levels = level("own", GROUP).join(wider, ["lang_key", "rule"])
-    chosen = levels.withColumn("chosen", F.coalesce(if_large("own"), if_large("language"), "corpus"))
+    chosen = levels.withColumn(
+        "chosen", F.coalesce(if_large("own"), if_large("language"), "corpus")
+    )
     return chosen.groupBy(*GROUP).agg(*map(limits, tolerance.rules))
 
 
@@ -211,7 +210,9 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(found: Column) -> Column:
         fresh = F.transform(
-            found, lambda start, place: F.least(start - F.get(found, place - 1), F.lit(REPEAT_WINDOW))
+            found, lambda start, place: F.least(
+                start - F.get(found, place - 1), F.lit(REPEAT_WINDOW)
+            )
         )
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 

@@ -47,7 +47,8 @@ def fit_quantizer(sample: np.ndarray, total_rows: int, k: int, target_recall: fl
 
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The squared distance of each row to each of the others, up to rounding."""
-    return np.square(rows).sum(axis=1)[:, None] - 2 * rows @ others.T + np.square(others).sum(axis=1)
+    norms, other_norms = np.square(rows).sum(axis=1), np.square(others).sum(axis=1)
+    return norms[:, None] - 2 * rows @ others.T + other_norms
 
 
 def _k_means(rows: np.ndarray, count: int) -> np.ndarray:

@@ -32,7 +32,9 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without its site's template."""
     extracted = extract_main_text(load(spark, data_dir, "pages"))
     length = F.length("text").cast("long").alias("n_chars")
-    return extracted.select("page_id", "url", "text", length, "n_template_lines", "n_furniture_lines")
+    return extracted.select(
+        "page_id", "url", "text", length, "n_template_lines", "n_furniture_lines"
+    )
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

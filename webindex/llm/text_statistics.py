@@ -79,7 +79,9 @@ def _repeat_shares(words: Words, text_of_word: np.ndarray) -> list[np.ndarray]:
         hashes = row_hashes(windows(codes, width))
         text = text_of_word[: len(hashes)]
         # The text's number goes into the top bits, so that one sort serves all texts.
-        grams = np.sort((text << 40 | (hashes >> 24).view(np.int64))[text == text_of_word[width - 1 :]])
+        grams = np.sort(
+            (text << 40 | (hashes >> 24).view(np.int64))[text == text_of_word[width - 1 :]]
+        )
         repeats = np.bincount(grams[1:][grams[1:] == grams[:-1]] >> 40, minlength=len(sizes))
         shares.append(repeats / np.maximum(sizes - width + 1, 1))
     return shares

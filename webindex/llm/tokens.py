@@ -28,7 +28,10 @@ REMEMBERED_LENGTH = 48
 
 SPACES, PUNCTUATION = b" \n", b"!#$%&*,.:;?"
 # White space beyond ASCII, and the zero-width characters that some patterns count as such.
-WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF]
+WIDE_SPACES = (
+    "\u0085\u00a0\u1680\u180e\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u200b\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 
 
 def standard_tokenizer(folder: str | None = None) -> str:
@@ -113,10 +116,11 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     # Indexed by the last two bytes of a character.
     may_be_space = np.zeros((256, 256), bool)
     may_be_space[:, : ord(" ") + 1] = True
-    for code_point in WIDE_SPACES:
-        may_be_space[tuple(chr(code_point).encode()[-2:])] = True
+    for space in WIDE_SPACES:
+        may_be_space[tuple(space.encode()[-2:])] = True
     is_space, is_mark, is_letter = (
-        np.isin(np.arange(256), list(members)) for members in (SPACES, PUNCTUATION, ascii_letters.encode())
+        np.isin(np.arange(256), list(members))
+        for members in (SPACES, PUNCTUATION, ascii_letters.encode())
     )
     places = np.flatnonzero(data <= max(SPACES + PUNCTUATION))
     earlier, last, own = (data.take(places - back, mode="clip") for back in (2, 1, 0))
