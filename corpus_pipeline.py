@@ -23,18 +23,18 @@ from webindex.llm.workspace import store, working_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier trained on the folder's labels accepts. A null text counts as empty."""
+    """Keep what a classifier trained on the folder's labels accepts. A null text is empty."""
     forest = train_classifier(docs, load(spark, sf_dir, "labels"))
     return filter_by_score(docs, forest, MIN_QUALITY_SCORE)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines out of the texts. A document goes if that takes all its words."""
+    """Cut out repeated chunks of lines, and drop what that empties. Blank texts pass unchanged."""
     return drop_repeated_chunks(docs)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, per group of near duplicates. Blank texts form no groups."""
+    """Keep the smallest id of each group of near duplicates, once. Blank texts form no groups."""
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
