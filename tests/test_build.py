@@ -139,4 +139,5 @@ def test_a_popular_keyword_is_one_record_or_blocks_that_join_up_in_order(spark,
         table = export_grouped_index(spark, postings, f"{tmp_path}/{records}", block_bytes).read()
         home = table.where("keyword = 'Home'").orderBy(table.columns[:-1]).collect()
         assert [(row.page_count, row.best_rank) for row in home] == [(3000, 2999.0)] * records
-        assert [tuple(posting) for row in home for posting in row.postings] == [row[1:] for row in rows]
+        joined = [tuple(posting) for row in home for posting in row.postings]
+        assert joined == [row[1:] for row in rows]

@@ -36,7 +36,9 @@ def test_no_task_of_a_whole_table_summary_gets_much_more_than_its_share(spark, r
 
 def test_overlapping_long_pages_shuffle_and_write_no_table_of_all_pairs(spark):
     chance, targets = random.Random(1), [f"t{number}" for number in range(2200)]
-    pages = linked_pages(spark, {f"map{number}": chance.sample(targets, 1100) for number in range(16)})
+    pages = linked_pages(
+        spark, {f"map{number}": chance.sample(targets, 1100) for number in range(16)}
+    )
     with recorded_stages(spark) as stages:
         assert len(rows_of(cocitation.related_pages(pages))) > 10_000
     assert sum(stage.shuffled + stage.written for stage in stages) < len(targets) ** 2 / 10
@@ -66,7 +68,9 @@ def test_the_pairs_of_a_large_group_of_mirrors_come_from_several_tasks(spark, tm
 @pytest.mark.parametrize("search", [terms.search_by_rank, terms.search_by_relevance])
 def test_phrases_of_common_words_shuffle_and_write_no_matches(spark, search):
     words = [f"w{number}" for number in range(16)]
-    rows = [{"url": f"u{number}", "content": " ".join(words), "rank": 1.0} for number in range(3000)]
+    rows = [
+        {"url": f"u{number}", "content": " ".join(words), "rank": 1.0} for number in range(3000)
+    ]
     phrases = [(" ".join(chosen),) for chosen in combinations(words, 3)]
     asked = frame(spark, phrases, schemas.schema_of(phrase=schemas.TEXT))
     with recorded_stages(spark) as stages:
@@ -77,7 +81,9 @@ def test_phrases_of_common_words_shuffle_and_write_no_matches(spark, search):
 def test_deep_levels_of_a_crawl_read_only_the_unreached_links(spark, monkeypatch):
     leaves, searched, search = [f"leaf{number}" for number in range(500)], [], reach._search
     links = {f"deep{number}": [f"deep{number + 1}", "start"] for number in range(20)}
-    pages = linked_pages(spark, links | dict.fromkeys(leaves, ["start"]) | {"start": ["deep0", *leaves]})
+    pages = linked_pages(
+        spark, links | dict.fromkeys(leaves, ["start"]) | {"start": ["deep0", *leaves]}
+    )
 
     def record(graph, *more):
         searched.append(graph.nodes.select(F.explode("targets")).count())
@@ -98,10 +104,10 @@ def test_jobs_do_not_scan_their_inputs_over_and_over(spark, sample_dir, tmp_path
     assert sum(stage.scanned for stage in stages) == 2 * page_rows
 
     with recorded_stages(spark) as stages:
-        report = upkeep.validate_crawl(spark, crawl, f"{tmp_path}/rejected", f"{tmp_path}/counts").report
+        checked = upkeep.validate_crawl(spark, crawl, f"{tmp_path}/rejected", f"{tmp_path}/counts")
     first_write = next(place for place, stage in enumerate(stages) if stage.written)
     assert sum(stage.scanned for stage in stages[: first_write + 1]) == 2 * crawl_rows
-    assert not any(crawl in file for file in report.inputFiles())
+    assert not any(crawl in file for file in checked.report.inputFiles())
 
     merged = build.merge_index(spark, pages, index, f"{tmp_path}/index")
     assert set(merged.report.inputFiles()) == set(merged.table.read().inputFiles())

@@ -1,4 +1,4 @@
-"""The sketch-based reports against exact counts."""
+"""The reports that may estimate, against exact counts."""
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict

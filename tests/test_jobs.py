@@ -191,7 +191,9 @@ def test_a_stage_is_refused_too_early_or_for_another_crawl(spark, small_crawl, c
         stages.run_stages(spark, crawl, folder)
 
 
-def test_a_restart_is_refused_if_the_crawl_or_an_applied_rule_has_changed(spark, small_crawl, tmp_path):
+def test_a_restart_is_refused_if_the_crawl_or_an_applied_rule_has_changed(
+    spark, small_crawl, tmp_path
+):
     restart = partial(stages.run_stages, spark, small_crawl, f"{tmp_path}/staged")
     restart(stop_after="keyword", rule=SHORT)
     with pytest.raises(ResumeError, match="another rank rule"):

@@ -155,7 +155,9 @@ def test_suggestions_come_from_the_own_sub_topic_within_a_cluster(spark, tmp_pat
         "berry": "fruit ripe sweet juice tree peel crop seed currant bramble",
         "metal": "iron zinc lead tin ore mine forge alloy",
     }
-    rows = [(f"{kind} {n}", f"u{n}", float(n), text) for kind, text in texts.items() for n in range(60)]
+    rows = [
+        (f"{kind} {n}", f"u{n}", float(n), text) for kind, text in texts.items() for n in range(60)
+    ]
     found = clusters.cluster_keywords(frame(spark, rows, schemas.INDEX), str(tmp_path), clusters=2)
     for keyword, _, size, related in rows_of(found.read()):
         kind = keyword.split()[0]

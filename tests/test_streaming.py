@@ -116,7 +116,9 @@ def test_ranks_are_published_once_per_batch_and_forget_dropped_targets(spark, tm
 
 def test_a_rank_batch_writes_only_its_own_pages_and_withdraws_old_ranks(spark, tmp_path):
     stored = [{"url": f"p{number}", "outlinks": {"hub": ""}} for number in range(100)]
-    job = RankStream(spark, f"{tmp_path}/job", write_rows(tmp_path / "pages", stored, schemas.PAGES))
+    job = RankStream(
+        spark, f"{tmp_path}/job", write_rows(tmp_path / "pages", stored, schemas.PAGES)
+    )
     for number in range(3):
         inbox = deliver(tmp_path / "inbox", [fetch(number, f"p{number}", 1, outlinks={"new": ""})])
     job.catch_up(inbox, files_per_batch=1)
@@ -130,7 +132,10 @@ def test_each_batch_uses_the_page_table_published_last(spark, tmp_path):
         return snapshots.publish(frame(spark, rows, schemas.PAGES), f"{tmp_path}/pages")
 
     def arrive(hour, links):
-        rows = [fetch(10 * hour + place, url, hour, "T", links) for place, url in enumerate("abx"[:hour])]
+        rows = [
+            fetch(10 * hour + place, url, hour, "T", links)
+            for place, url in enumerate("abx"[:hour])
+        ]
         inbox = deliver(tmp_path / "inbox", [(*row[:6], {"s": ""}, *row[7:]) for row in rows])
         index.catch_up(inbox)
         discoveries.catch_up(inbox)
@@ -163,7 +168,9 @@ def test_histories_are_right_after_many_batches_of_late_and_tied_fetches(spark,
         fetch(number, chance.choice("abcd"), chance.randrange(30), chance.choice("xxy"))
         for number in range(150)
     ]
-    arrivals = sorted(rows + rows[:20], key=lambda row: row[7] + timedelta(hours=chance.expovariate(0.3)))
+    arrivals = sorted(
+        rows + rows[:20], key=lambda row: row[7] + timedelta(hours=chance.expovariate(0.3))
+    )
     for batch in batched(arrivals, 19):
         inbox = deliver(tmp_path / "inbox", batch)
     job = HistoryStream(spark, f"{tmp_path}/job")

@@ -26,7 +26,9 @@ def related_pages(pages: DataFrame, limit: int = 5) -> DataFrame:
     links = graph.edges().withColumnRenamed("dst", "id")
     targets = materialize(graph.named(_describe_targets(links), "inner"))
     classes = materialize(_numbered_classes(targets))
-    pairs = _class_pairs(lookup(links, classes, "id"), partitions_for(pages.sparkSession, graph.link_count))
+    pairs = _class_pairs(
+        lookup(links, classes, "id"), partitions_for(pages.sparkSession, graph.link_count)
+    )
 
     # One more than the limit, since a target finds itself among its own partners.
     best = top_per_group(pairs, "a", [F.desc("similarity"), "b"], limit + 1).drop("position")
@@ -39,7 +41,7 @@ def related_pages(pages: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def _describe_targets(links: DataFrame) -> DataFrame:
-    """(id, sources, fingerprint) for targets with enough sources; the last is their 128-bit hash."""
+    """(id, sources, fingerprint) for targets with enough sources, which it hashes to 128 bits."""
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "src")) for seed in (1, 2)]
     return (
         links.groupBy("id")
@@ -77,7 +79,7 @@ def _class_pairs(links: DataFrame, partitions: int) -> DataFrame:
         lists.select("count", stripes.alias("stripes"))
         .withColumn("rows", F.explode("stripes"))
         .withColumn("columns", F.explode("stripes"))
-        # Two popular targets meet on countless pages. Those parts merge before they reach their tile.
+        # Two popular targets meet on countless pages. Those parts merge on the way to their tile.
         .groupBy("rows", "columns")
         .agg(F.sum("count").alias("count"))
         .withColumn("tile", stripe_of(F.col("rows")[0]) * side + stripe_of(F.col("columns")[0]))

@@ -93,8 +93,10 @@ def _move_nodes(edges: DataFrame, level: int) -> DataFrame | None:
             if state["first_lot"] is None or (improved and fruitless >= FRUITLESS_SWEEPS):
                 break
             last_lot = max(MOVING_SHARE / 2**fruitless, state["first_lot"])
-            community = F.when(F.col("lot") <= last_lot, F.col("wish")).otherwise(F.col("community"))
-            moved, outcome = assess(nodes.select("id", "degree", community.alias("community")), sweep)
+            community = F.coalesce(F.when(F.col("lot") <= last_lot, F.col("wish")), "community")
+            moved, outcome = assess(
+                nodes.select("id", "degree", community.alias("community")), sweep
+            )
             if outcome["merit"] > state["merit"]:
                 nodes, state, improved = moved, outcome, True
             elif last_lot == state["first_lot"]:
@@ -107,8 +109,8 @@ def _move_nodes(edges: DataFrame, level: int) -> DataFrame | None:
 def _wishes(routes: Edges, nodes: DataFrame, total_volume: int) -> DataFrame:
     """(id, degree, community, wish, merit), where ``wish`` is a better community, if there is one.
 
-    The merits add up to modularity, but for a constant and a factor. They are whole numbers, so that
-    rounding cannot pass for progress.
+    The merits add up to modularity, but for a constant and a factor. They are whole numbers, so
+    that rounding cannot pass for progress.
     """
     own = F.col("src") == F.col("dst")
     choices = (

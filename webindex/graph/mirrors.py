@@ -62,7 +62,9 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     members = materialize(lookup(banded, shared.selectExpr("a AS group"), "group"))
     return (
         _member_pairs(shared, members)
-        .where((F.col("one") < F.col("other")) & (F.col("one.size") / F.col("other.size") >= threshold))
+        .where(
+            (F.col("one") < F.col("other")) & (F.col("one.size") / F.col("other.size") >= threshold)
+        )
         .selectExpr("one.host a", "one.size a_size", "other.host b", "other.size b_size")
         .distinct()
     )

@@ -31,11 +31,13 @@ def keyword_terms(index: DataFrame) -> DataFrame:
     Terms are buckets. A popular keyword keeps only those that are common among its pages.
     """
     buckets = F.array_distinct(F.transform(terms("content"), training.term_bucket))
-    totals = index.groupBy("keyword").agg(F.count("*").alias("pages"), F.max("rank").alias("best_rank"))
-    counts = index.select("keyword", F.explode_outer(buckets).alias("bucket")).groupBy("keyword", "bucket")
+    totals = index.groupBy("keyword").agg(
+        F.count("*").alias("pages"), F.max("rank").alias("best_rank")
+    )
+    held = index.select("keyword", F.explode_outer(buckets).alias("bucket"))
     steps = F.round(SHARE_STEPS * F.col("count") / F.col("pages")).cast("int")
     repeated = F.array_compact(F.flatten(F.collect_list(F.array_repeat("bucket", steps))))
-    shares = lookup(counts.count(), totals, "keyword")
+    shares = lookup(held.groupBy("keyword", "bucket").count(), totals, "keyword")
     return shares.groupBy("keyword", "best_rank").agg(repeated.alias("terms"))
 
 
@@ -56,7 +58,8 @@ def cluster_keywords(
     if model := _fit(keywords, clusters):
         *weighting, centres = run.save_and_reload(model).stages
         vectors = PipelineModel(weighting).transform(keywords)
-        clustered = centres.transform(vectors.where(_has_weight())).withColumn("weights", _weights())
+        weighted = vectors.where(_has_weight()).withColumn("weights", _weights())
+        clustered = centres.transform(weighted)
         everyone = clustered.unionByName(vectors.where(~_has_weight()), allowMissingColumns=True)
         members = materialize(everyone.select(members.columns))
     related = _with_related(members, suggestions)
@@ -124,7 +127,9 @@ def _similar_pairs(members: DataFrame) -> DataFrame:
     def sample(number: int) -> Column:
         def draw(entry: Column) -> Column:
             uniform = F.xxhash64("order", F.lit(number), entry["key"]) / 2.0**64 + 0.5
-            return F.struct((-F.log(uniform) / entry["value"]).alias("wait"), entry["key"].alias("term"))
+            return F.struct(
+                (-F.log(uniform) / entry["value"]).alias("wait"), entry["key"].alias("term")
+            )
 
         return F.array_min(F.transform(F.map_entries("weights"), draw))["term"]
 

@@ -124,7 +124,9 @@ def rows_to_cells(rows: DataFrame, layout: Layout) -> DataFrame:
         for name, cell in layout.cells.items()
         if name in rows.columns
     ]
-    maps = {LINK_FAMILIES[name]: or_no_links(name) for name in LINK_FAMILIES if name in rows.columns}
+    maps = {
+        LINK_FAMILIES[name]: or_no_links(name) for name in LINK_FAMILIES if name in rows.columns
+    }
     links = [
         F.arrays_zip(F.array_repeat(F.lit(family), F.size(own)), F.map_keys(own), F.map_values(own))
         for family, own in maps.items()
@@ -140,9 +142,13 @@ def clean_cells(dump: DataFrame) -> DataFrame:
     Link cells are only counted and given their new row key, so a row may have any number of them.
     """
     layout = crawl_layout(url=VALID_TEXT, text=RAW_TEXT)
-    wanted = reduce(operator.or_, [cell.matches() for cell in layout.cells.values()], is_link_cell())
+    wanted = reduce(
+        operator.or_, [cell.matches() for cell in layout.cells.values()], is_link_cell()
+    )
     cells = materialize(latest_cells(dump.where(wanted)))
-    fetched = clean.rekey_by_url(clean.filter_fetched(_gather_rows(cells, layout, link_cell_counts())))
+    fetched = clean.rekey_by_url(
+        clean.filter_fetched(_gather_rows(cells, layout, link_cell_counts()))
+    )
     pages = materialize(clean.fill_text(clean.dedup_pages(fetched)))
     links = lookup(cells.where(is_link_cell()), pages.select("row_key", "url"), "row_key")
     return rows_to_cells(pages, PAGE_LAYOUT).unionByName(

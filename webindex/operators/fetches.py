@@ -53,7 +53,9 @@ def revised_versions(fetches: DataFrame, earlier: DataFrame, versions: DataFrame
     resumed = (
         lookup(versions, since, "url")
         .groupBy("url")
-        .agg(F.max(in_force).alias("held"), F.max(F.col("before") + F.col("fetches")).alias("total"))
+        .agg(
+            F.max(in_force).alias("held"), F.max(F.col("before") + F.col("fetches")).alias("total")
+        )
         .where("held IS NOT NULL")
         .join(overtaken.groupBy("url").count(), "url", "left")
     )

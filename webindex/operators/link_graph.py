@@ -83,7 +83,9 @@ def _nodes(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     number = url_hash(F.col("url")).alias("id")
     targets = F.transform(link_urls("outlinks"), lambda url: url_hash(url)).alias("targets")
     linked = pages.select(F.explode(link_urls("outlinks")).alias("url")).select(number, "url")
-    nodes = pages.select(number, "url", targets, *keep).join(linked.distinct(), ["id", "url"], "full")
+    nodes = pages.select(number, "url", targets, *keep).join(
+        linked.distinct(), ["id", "url"], "full"
+    )
     return nodes.withColumn("targets", F.coalesce("targets", F.array()))
 
 
@@ -109,7 +111,9 @@ def _new_ids(nodes: DataFrame, folder: str) -> DataFrame:
 
 def _patched(nodes: DataFrame, pages: DataFrame, new_ids: DataFrame) -> DataFrame:
     """The nodes with the new ids in place of the old ones, as their own and among their targets."""
-    links = pages.select(F.col("url").alias("source"), F.explode(link_urls("outlinks")).alias("url"))
+    links = pages.select(
+        F.col("url").alias("source"), F.explode(link_urls("outlinks")).alias("url")
+    )
     changes = (
         lookup(links, new_ids, "url")
         .groupBy(F.col("source").alias("url"))

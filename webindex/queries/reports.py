@@ -267,7 +267,7 @@ FROM page_store WHERE rank IS NOT NULL"""
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate rank quantiles per site and overall, as cut-offs for index tiers."""
+    """Find rank quantiles per site and overall, as cut-offs for index tiers."""
     return ranks.rank_quantiles(load(spark, data_dir, "page_store"))
 
 

@@ -102,7 +102,9 @@ def _best_per_shard(
     the pages with that term are checked for the others, so no candidate ever leaves its task.
     """
     spark = postings.sparkSession
-    shards = max(spark.sparkContext.defaultParallelism, math.ceil(postings.count() / POSTINGS_PER_SHARD))
+    shards = max(
+        spark.sparkContext.defaultParallelism, math.ceil(postings.count() / POSTINGS_PER_SHARD)
+    )
     sharded = postings.withColumn("shard", F.pmod(F.hash("url"), F.lit(shards)))
     visits = lookup(sharded["shard", "term"].distinct(), _by_rarest_term(queries, postings), "term")
     local = sharded.repartitionById(shards, "shard").hint("shuffle_hash")

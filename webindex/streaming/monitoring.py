@@ -66,13 +66,15 @@ class FetchCountStream(StreamJob):
 class HistoryStream(StreamJob):
     """Keeps each page's versions. A late fetch may split one, so it keeps all fingerprints too.
 
-    Those are stored in time order, and a batch reads only the ones from its oldest fetch on. A fetch
-    that arrives in order rewrites at most two versions.
+    Those are stored in time order, and a batch reads only the ones from its oldest fetch on. A
+    fetch that arrives in order rewrites at most two versions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fetches = self.table("fetches", lambda rows: rows.distinct().sortWithinPartitions("second"))
+        self.fetches = self.table(
+            "fetches", lambda rows: rows.distinct().sortWithinPartitions("second")
+        )
         self.fetches.start_with(self.prepare(empty_table(spark, self.schema)))
         # A further fetch never lowers a page's number of versions, so no row needs deleting.
         self.history = self.table("history", keep_latest(["url", "version"], ["batch"]))

@@ -110,10 +110,10 @@ class RankStream(StreamJob):
     def _graph(self, saved: snapshots.Snapshot | None) -> LinkGraph:
         """All pages and the URLs that they link to now, with the ranks reached so far."""
         nodes = self.nodes.read()
-        linked = nodes.select(F.explode("targets").alias("id"), F.lit(True).alias("linked")).distinct()
+        linked = nodes.select(F.explode("targets").alias("id"), F.lit(True).alias("linked"))
         ranks = saved.read() if saved else empty_table(self.spark, schemas.RANKS)
         current = (
-            nodes.join(linked, "id", "left")
+            nodes.join(linked.distinct(), "id", "left")
             .where("is_page OR linked")
             .join(ranks.select(_lasting_id(F.col("url")).alias("id"), "rank"), "id", "left")
         )
