@@ -93,12 +93,16 @@ class StreamJob(ABC):
             self.apply(batch, batch_id)
 
 
-def with_novelty(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key that a batch touches, where ``is_new`` tells if no earlier batch did.
+def with_key_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream's rows, and for each key in a batch a count of its rows so far.
 
-    Unlike ``dropDuplicates``, an aggregation shrinks the copies of a hot key before the shuffle.
-    In a stream the current time is fixed per batch, also when a batch is replayed.
+    Only these counts are state. Unlike ``dropDuplicates``, they shrink a hot key before the
+    shuffle.
     """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    timed = stream.withColumn("batch_time", F.current_timestamp())
-    return timed.groupBy(*keys).agg(is_new, *aggregates)
+    notes = stream.groupBy(*keys).agg(F.count("*").alias("balance"))
+    return stream.withColumn("balance", F.lit(-1)).unionByName(notes, allowMissingColumns=True)
+
+
+def novelty(batch: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key of such a batch. A key ``is_new`` if all its rows so far are in the batch."""
+    return batch.groupBy(*keys).agg((F.sum("balance") == 0).alias("is_new"), *aggregates)

@@ -8,7 +8,7 @@ from webindex.functions.times import HOUR_SECONDS, elapsed_seconds
 from webindex.operators.fetches import FETCH_ORDER, usable_fetches
 from webindex.operators.skew import lookup
 from webindex.sources.tables import scan_pages
-from webindex.streaming.job import StreamJob, with_novelty
+from webindex.streaming.job import StreamJob, novelty, with_key_counts
 from webindex.streaming.upserts import keep_latest
 
 
@@ -21,16 +21,13 @@ class LinkStream(StreamJob):
         self.sources = self.table("sources", keep_latest(["src"], ["fetch"]))
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        """The fetches, and a note on each fetch id's novelty. Only the ids are kept as state."""
         fetch, src = F.struct(*FETCH_ORDER).alias("fetch"), F.col("url").alias("src")
         fetches = usable_fetches(log).select("fetch_id", fetch, src, "outlinks")
-        return fetches.unionByName(with_novelty(fetches, ["fetch_id"]), allowMissingColumns=True)
+        return with_key_counts(fetches, ["fetch_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = batch.groupBy("fetch_id").agg(
-            *[F.first(name, ignorenulls=True).alias(name) for name in batch.columns[1:]]
-        )
-        fetches = deliveries.where("is_new").persist()
+        fields = [F.first(name, True).alias(name) for name in ("fetch", "src", "outlinks")]
+        fetches = novelty(batch, ["fetch_id"], *fields).where("is_new").persist()
         try:
             self.edges.upsert(_sightings(fetches), batch_id)
             self.sources.upsert(fetches.select("src", "fetch"), batch_id)

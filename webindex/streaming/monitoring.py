@@ -10,10 +10,11 @@ from webindex.operators.cells import CELL_KEY, CRAWL_LAYOUT, DEGREE_FAMILIES
 from webindex.operators.fetches import VERSIONS, fetch_fingerprints, revised_versions
 from webindex.sources.scratch import materialize, measured
 from webindex.sources.tables import empty_table
-from webindex.streaming.job import StreamJob, with_novelty
+from webindex.streaming.job import StreamJob, novelty, with_key_counts
 from webindex.streaming.upserts import keep_latest
 
 HOUR_KEY = ("hour_start", "outcome")
+COUNTED_KEY = (*HOUR_KEY, "fetch_id", "late", "url")
 TRACKED_CELLS = ("status", "base_url")
 
 
@@ -47,10 +48,10 @@ class FetchCountStream(StreamJob):
                 F.when(for_url & (F.col("base_url") != ""), F.col("base_url")).alias("url"),
             )
         )
-        return with_novelty(keys, keys.columns)
+        return with_key_counts(keys, COUNTED_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        additions = batch.where("is_new").select(
+        additions = novelty(batch, COUNTED_KEY).where("is_new").select(
             *HOUR_KEY,
             F.col("fetch_id").isNotNull().cast("long").alias("fetches"),
             F.col("url").isNotNull().cast("long").alias("urls"),
@@ -112,18 +113,21 @@ class CellStream(StreamJob):
 
     def prepare(self, log: DataFrame) -> DataFrame:
         version = F.struct("written_at", "value")
-        latest = [
-            F.max(F.when(CRAWL_LAYOUT.cells[name].matches(), version)).alias(name)
+        tracked = [
+            F.when(CRAWL_LAYOUT.cells[name].matches(), version).alias(name)
             for name in TRACKED_CELLS
         ]
-        return with_novelty(log, CELL_KEY, F.max("written_at").alias("last_written_at"), *latest)
+        writes = log.select(*CELL_KEY, F.col("written_at").alias("last_written_at"), *tracked)
+        return with_key_counts(writes, CELL_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        latest = [F.max(name).alias(name) for name in (*TRACKED_CELLS, "last_written_at")]
+        cells = novelty(batch, CELL_KEY, *latest)
         new_links = [
             (F.col("is_new") & (F.col("family") == family)).cast("long").alias(degree)
             for degree, family in DEGREE_FAMILIES.items()
         ]
-        changes = batch.select("row_key", *TRACKED_CELLS, "last_written_at", *new_links)
+        changes = cells.select("row_key", *TRACKED_CELLS, "last_written_at", *new_links)
         self.rows.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
