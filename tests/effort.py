@@ -1,48 +1,77 @@
-"""How many rows the stages and tasks of a block of code moved, from Spark's own bookkeeping."""
+"""How many rows the stages and tasks of a block of code moved, read from Spark's event log."""
 
-import uuid
+import json
+import tempfile
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
+@dataclass
 class Stage:
     """Rows scanned, shuffled and written in all, and the most that one task received or wrote."""
 
-    scanned: int
-    shuffled: int
-    written: int
-    received: int
-    most_received: int
-    most_written: int
+    scanned: int = 0
+    shuffled: int = 0
+    written: int = 0
+    received: int = 0
+    most_received: int = 0
+    most_written: int = 0
+
+    def add(self, task: dict) -> None:
+        received = task["Shuffle Read Metrics"]["Total Records Read"]
+        written = task["Output Metrics"]["Records Written"]
+        self.scanned += task["Input Metrics"]["Records Read"]
+        self.shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        self.received += received
+        self.written += written
+        self.most_received = max(self.most_received, received)
+        self.most_written = max(self.most_written, written)
 
 
 @contextmanager
 def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
-    """A list that, after the block, holds the stages that this thread ran within it."""
-    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
+    """A list that, after the block, holds the stages that ran within it, in order."""
+    stages, by_number = [], defaultdict(Stage)
+    with recorded_events(spark) as events:
         yield stages
+    for event in events:
+        if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
+            by_number[event["Stage ID"]].add(event["Task Metrics"])
+    stages += [by_number[number] for number in sorted(by_number)]
+
+
+@contextmanager
+def recorded_events(spark: SparkSession) -> Iterator[list[dict]]:
+    """A list that, after the block, holds its entries in the event log."""
+    events = []
+    with tempfile.TemporaryDirectory() as folder:
+        with _logging_events(spark, Path(folder)):
+            yield events
+        (log,) = Path(folder).glob("[!.]*")
+        events += map(json.loads, log.read_bytes().splitlines())
+
+
+@contextmanager
+def _logging_events(spark: SparkSession, folder: Path) -> Iterator[None]:
+    """Write an event log for one block only; that of a whole test run would be huge."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(name, "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "block", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty(30_000)
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in sorted({number for job in jobs for number in job.stageIds}):
-        stage, tasks = store.lastStageAttempt(number), store.taskList(number, 0, 10_000)
-        reports = [tasks.apply(place).taskMetrics() for place in range(tasks.size())]
-        metrics = [report.get() for report in reports if report.isDefined()]
-        stages.append(
-            Stage(
-                stage.inputRecords(),
-                stage.shuffleWriteRecords(),
-                stage.outputRecords(),
-                stage.shuffleReadRecords(),
-                max((task.shuffleReadMetrics().recordsRead() for task in metrics), default=0),
-                max((task.outputMetrics().recordsWritten() for task in metrics), default=0),
-            )
-        )
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()

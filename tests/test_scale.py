@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
+from tests.effort import recorded_events
 from webindex.operators import clean, index, keywords, rank
 from webindex.operators.loop import MAX_EDGES_PER_PARTITION, Edges, iterating
 from webindex.operators.skew import in_sequence, lookup
@@ -68,6 +69,31 @@ def test_reports_and_steps_stay_parallel_and_in_the_jvm(spark, odd_dir, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Pandas", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_frequent_anchors",
+        "approx_rank_quantiles",
+        "approx_mirror_hosts",
+        "related_pages_by_cocitation",
+        "bm25_search",
+        "stream_content_changes",
+    ],
+)
+def test_no_step_of_a_job_gathers_more_than_totals_in_one_task(spark, odd_dir, name):
+    with recorded_events(spark) as events:
+        rows_of(QUERIES[name](spark, odd_dir))
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    assert nodes
+    while nodes:
+        node = nodes.pop()
+        nodes += node["children"]
+        assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", node["nodeName"])
+        if "keys=[], functions" in node["simpleString"]:
+            functions = re.findall(r"partial_(\w+)", node["simpleString"])
+            assert set(functions) <= {"count", "sum", "avg", "min", "max"}
+
+
 def test_a_lookup_splits_a_hot_key_that_a_plain_join_does_not(spark):
     rows = skewed(spark)
     counts = rows.groupBy("key").agg(F.max("id").alias("last"))

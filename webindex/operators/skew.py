@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webindex.functions import ColumnOrName
-from webindex.sources.scratch import checkpoint
+from webindex.sources.scratch import checkpoint, measured
 
 
 def lookup(
@@ -61,7 +61,8 @@ def in_sequence(
     A group that spans slices then gets what its earlier slices add up to.
     """
     keys = [key] if key else []
-    sliced = checkpoint(
+    sliced, found = measured(
+        checkpoint,
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns(
@@ -70,7 +71,8 @@ def in_sequence(
                 "_order": F.monotonically_increasing_id(),
                 "_one": F.lit(1),
             }
-        )
+        ),
+        last_slice=F.greatest(F.max("_slice"), F.lit(1)),
     )
     group = key or "_one"
     amounts = ["_one", *sums]
@@ -91,7 +93,7 @@ def in_sequence(
     # At most two groups reach beyond each slice, which bounds the broadcast.
     carried = F.broadcast(_carried_between_slices(sliced, group, amounts, previous))
     # Hashing would put several slices into some tasks and none into others.
-    one_each = sliced.repartitionById(max(2, sliced.rdd.getNumPartitions()), "_slice")
+    one_each = sliced.repartitionById(found["last_slice"] + 1, "_slice")
     return one_each.join(carried, [group, "_slice"], "left").select(
         *rows.columns,
         running("_one").alias("position"),
