@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from webindex.errors import OptionError
 from webindex.llm.columns import KEY, WORD, document_key, keyed_texts, let, restore_row, whole_row
-from webindex.llm.workspace import store, working_tables
+from webindex.llm.workspace import per_partition, store, working_tables
 from webindex.operators.skew import lookup
 
 
@@ -88,11 +88,11 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     with working_tables(docs.sparkSession) as save:
         chunks = line_chunks(docs, chunking).withColumn("digest", F.xxhash64("chunk"))
         recurring = chunks.groupBy("digest").count().where("count > 1").select("digest")
-        suspects = save(lookup(chunks, recurring, "digest", "left_semi"))
+        suspects = save(lookup(chunks, per_partition(recurring), "digest", "left_semi"))
         removed = store(_lines_of_later_copies(suspects))
     text = F.col("row.text")
     cleaned = let(F.split(text, "\n"), lambda lines: _without(lines, F.col("removed")))
-    rows = docs.select(*document_key(), whole_row()).join(removed, KEY, "left")
+    rows = docs.select(*document_key(), whole_row()).join(per_partition(removed), KEY, "left")
     return rows.select(
         "row",
         F.when(F.col("removed").isNull(), text).otherwise(cleaned).alias("text"),
