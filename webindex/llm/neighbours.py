@@ -11,7 +11,7 @@ crowds of queries are both cut into blocks, so a task's size does not depend on
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -32,7 +32,7 @@ from webindex.sources.scratch import measured
 ROWS_PER_SHARD = 2048
 QUERIES_PER_BLOCK = 256
 ROWS_PER_STEP = 128
-# Rotation and matrix products round, by far less than this share of the squared norms.
+# Rotation and matrix products are off by far less than this share of the squared norms.
 ROUNDING = 1e-10
 
 FOUND = "query_id long, vec_id long, score double"
@@ -86,12 +86,12 @@ def nearest_neighbours(
             to_matrix(sample["vector"]), counted["rows"], search.k, search.target_recall
         )
         quantizer = spark.sparkContext.broadcast(fitted)
-        index = save(_place(rows, quantizer, search))
+        index = save(_index(rows, quantizer, search))
         lengths = np.zeros(len(fitted.centroids), np.int64)
         for number, length in index.groupBy("list").count().collect():
             lengths[number] = length
 
-        probes = save(_place(_one_per_id(queries, commonest["size"]), quantizer, search, lengths))
+        probes = save(_probes(_one_per_id(queries, commonest["size"]), quantizer, search, lengths))
         near = probes.withColumns({"list": F.explode("near"), "radius": F.lit(math.inf)})
         first = save(_ranked(_scan_lists(index, near, lengths, search), search.k))
         radii = first.where(F.col("rank") == search.k).selectExpr("query_id vec_id", "score radius")
@@ -126,47 +126,55 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return top.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
-def _place(
-    rows: DataFrame, quantizer: Broadcast, search: Search, lengths: np.ndarray | None = None
+def _index(rows: DataFrame, quantizer: Broadcast, search: Search) -> DataFrame:
+    """The vectors with their rotated column blocks and the ``list`` to which each belongs."""
+
+    def assign(vectors: np.ndarray) -> dict:
+        return {"list": quantizer.value.nearest_list(vectors)}
+
+    return _rotated(rows, quantizer, search, assign, "list long")
+
+
+def _probes(
+    rows: DataFrame, quantizer: Broadcast, search: Search, lengths: np.ndarray
 ) -> DataFrame:
-    """Add the rotated column blocks, and the ``list`` to which each vector belongs.
+    """The queries with the ``near`` lists that hold enough rows for a radius, and the ``far``."""
 
-    Given the lists' ``lengths``, the rows are queries and get the lists to probe instead: the
-    ``near`` ones, which hold enough candidates for a radius, and the ``far`` ones.
-    """
+    def choose(vectors: np.ndarray) -> dict:
+        near, far = quantizer.value.lists_to_probe(vectors, lengths, search.k + 1)
+        return {"near": pa.array(near), "far": pa.array(far)}
+
+    return _rotated(rows, quantizer, search, choose, "near array<long>, far array<long>")
+
+
+def _rotated(
+    rows: DataFrame,
+    quantizer: Broadcast,
+    search: Search,
+    further: Callable[[np.ndarray], dict],
+    further_schema: str,
+) -> DataFrame:
     starts = range(0, len(quantizer.value.rotation), search.block_dimensions)
+    names = [f"block_{start}" for start in starts]
 
-    def place(batches: Batches) -> Batches:
+    def rotate(batches: Batches) -> Batches:
         for batch in (part for whole in batches for part in _steps(whole, ROWS_PER_SHARD)):
             vectors = to_matrix(batch["vector"])
             blocks = np.split(vectors @ quantizer.value.rotation, starts[1:], axis=1)
             columns = {"vec_id": batch["vec_id"], "vector": batch["vector"]}
-            columns |= {
-                f"block_{start}": from_matrix(block) for start, block in zip(starts, blocks)
-            }
-            if lengths is None:
-                columns["list"] = quantizer.value.nearest_list(vectors)
-            else:
-                probed = quantizer.value.lists_to_probe(vectors, lengths, search.k + 1)
-                columns["near"], columns["far"] = (
-                    pa.array(one, pa.list_(pa.int64())) for one in probed
-                )
-            yield pa.record_batch(columns)
-
-    fields = [
-        "vec_id long, vector array<double>", *(f"block_{start} array<double>" for start in starts)
-    ]
-    fields.append("list long" if lengths is None else "near array<long>, far array<long>")
-    return rows.mapInArrow(place, ", ".join(fields))
+            columns.update(zip(names, map(from_matrix, blocks)))
+            yield pa.record_batch(columns | further(vectors))
+
+    arrays = ", ".join(f"{name} array<double>" for name in ["vector", *names])
+    return rows.mapInArrow(rotate, f"vec_id long, {arrays}, {further_schema}")
 
 
 def _scan_lists(
     index: DataFrame, probes: DataFrame, lengths: np.ndarray, search: Search
 ) -> DataFrame:
     """Let every block of a list's queries meet every shard of the list."""
-    shards = F.get(
-        F.lit(np.ceil(lengths / ROWS_PER_SHARD).astype(int).tolist()), F.col("list").cast("int")
-    )
+    shard_counts = F.lit([math.ceil(length / ROWS_PER_SHARD) for length in lengths])
+    shards = F.get(shard_counts, F.col("list").cast("int"))
     crowds = probes.groupBy("list").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks"))
     # There is a row per list, and no more lists than sampled vectors.
     layout = F.broadcast(crowds.withColumn("shards", shards).where("shards > 0"))
