@@ -13,10 +13,10 @@ from hypothesis import strategies as st
 
 from tests.compare import rows_of
 from tests.llm.samples import documents, edited, odd_rows, prose, read_rows, with_clashes, words_of
-from webindex.llm import queries
-from webindex.llm.records import pack, unpack
+from webindex.llm import queries, records
 from webindex.llm.substring_dedup import remove_repeated_words
 from webindex.llm.suffix_dedup import Geometry, anchors, multikey_ranks, remove_repeated_bytes
+from webindex.session import session_settings
 
 
 def brute_force(rows, symbols_of, length: int, within_document: bool):
@@ -109,6 +109,13 @@ def test_a_corpus_without_text_is_left_alone(spark, unit):
     assert outcome(remove(documents(spark, rows), 20)) == expected(rows, 20)
 
 
+def test_records_that_travel_in_several_hops_all_arrive(spark, monkeypatch):
+    monkeypatch.setattr(records, "FAN_OUT", 2)
+    rows = crowded_rows()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        assert outcome(remove_repeated_words(documents(spark, rows))) == expected_words(rows, 20)
+
+
 def test_suffix_dedup_query(spark, sample_dir):
     expected = expected_bytes(read_rows(sample_dir, "documents", "doc_id", "text"), 50)
     assert set(rows_of(queries.suffix_dedup(spark, sample_dir))) == {
@@ -141,6 +148,6 @@ def test_anchors_are_sparse_and_leave_no_string_out():
 
 def test_packed_records_come_back_unchanged():
     layout = Geometry(50).layout
-    records = np.frombuffer(random.Random(0).randbytes(100 * layout.itemsize), layout)
-    blocks = [pack(records[:1]), pack(records[:0]), pack(records[1:])]
-    assert unpack(blocks, layout).tobytes() == records.tobytes()
+    sent = np.frombuffer(random.Random(0).randbytes(100 * layout.itemsize), layout)
+    blocks = map(records.pack, [sent[:1], sent[:0], sent[1:]])
+    assert records.unpack(blocks, layout).tobytes() == sent.tobytes()

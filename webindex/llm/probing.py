@@ -13,23 +13,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from webindex.llm.batches import Batches, lists, run_bounds, running_total, slices
+from webindex.llm.batches import Batches, lists, run_bounds, slices
 from webindex.llm.columns import KEY, KEY_SCHEMA
-from webindex.llm.records import deal, pack, unpack
+from webindex.llm.records import PARCELS, Channel, parcels
 from webindex.llm.workspace import task_count
 
 TEXT_BYTES_PER_TASK = 12 << 20
 
-ENTRY = np.dtype([("value", "u4"), ("place", "u4"), ("flags", "u1")])
-ANSWER = np.dtype([("place", "u4")])
+ANSWER = np.dtype([("batch", "u8"), ("place", "u4")])
+ENTRY = np.dtype([*ANSWER.descr, ("value", "u4"), ("flags", "u1")])
 INDEXED, REPEATED = 1, 2
-MESSAGES = "slot int, block binary, batch long, is_directory boolean"
 
 
 class Fingerprints(NamedTuple):
@@ -45,69 +43,50 @@ def matched_positions(texts: DataFrame, fingerprint: Callable[[pa.Array], Finger
     """(doc, variant, positions) with fingerprints that occur twice, at least once as indexed."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = task_count(texts.sparkSession, size, TEXT_BYTES_PER_TASK)
-    return (
-        # In a fixed order, a task that is run again forms the same batches.
-        texts.sortWithinPartitions(*KEY)
-        .mapInArrow(partial(_send, fingerprint, slots), MESSAGES)
-        .repartitionById(slots, "slot")
-        .mapInArrow(_answer, MESSAGES)
-        .groupBy("batch")
-        .applyInArrow(_locate, f"{KEY_SCHEMA}, positions array<int>")
-        .dropDuplicates(KEY)
-    )
-
-
-def _send(fingerprint: Callable[[pa.Array], Fingerprints], slots: int, batches: Batches) -> Batches:
+    asking, answering = Channel(ENTRY, slots), Channel(ANSWER, slots)
+    # In a fixed order, a task that is run again forms the same batches.
+    entries = texts.sortWithinPartitions(*KEY).mapInArrow(partial(_ask, fingerprint, asking), PARCELS)
+    answers = asking.deliver(entries, partial(_answer, answering), PARCELS)
+    located = answering.deliver(answers, _locate, f"{KEY_SCHEMA}, positions array<int>")
+    return located.dropDuplicates(KEY)
+
+
+def _ask(fingerprint: Callable[[pa.Array], Fingerprints], channel: Channel, batches: Batches) -> Batches:
+    """Send each batch's entries, and a directory of the batch to where its answers will go."""
     for batch in slices(batches):
-        found = fingerprint(batch["text"])
+        keys, found = [batch[name].to_numpy() for name in KEY], fingerprint(batch["text"])
+        name, places = xxh3_64_intdigest(np.concatenate(keys)), found.places.astype(np.uint32)
         leader, flags = _merge_equal(found.values, found.indexed.astype(np.uint8) * INDEXED)
         leads = leader == np.arange(len(leader))
         values = found.values[leads]
         entries = np.empty(len(values), ENTRY)
-        entries["value"], entries["place"], entries["flags"] = values, found.places[leads], flags[leads]
-
-        keys = [batch[name].to_numpy() for name in KEY]
-        name = xxh3_64_intdigest(np.concatenate(keys)) >> 1
-        places = found.places.astype(np.uint32)
-        directory = pickle.dumps((keys, found.bounds, places[~leads], places[leader[~leads]]))
-        dealt = deal(entries, (values >> 32) % slots)
-        yield _messages(dealt["slot"], dealt["block"], [name] * len(dealt["slot"]), False)
-        yield _messages([name % slots], [zstandard.compress(directory, 1)], [name], True)
+        entries["batch"], entries["place"] = name, places[leads]
+        entries["value"], entries["flags"] = values, flags[leads]
+        yield channel.send(entries, (values >> 32) % channel.slots)
+        directory = pickle.dumps((name, keys, found.bounds, places[~leads], places[leader[~leads]]))
+        yield parcels([name % channel.slots], note=[zstandard.compress(directory, 1)])
 
 
-def _answer(batches: Batches) -> Batches:
+def _answer(channel: Channel, slot: int, entries: np.ndarray, directories: list[bytes]) -> Batches:
     """Tell each batch which of its entries in this slot were matched."""
-    senders, parts = [], []
-    for batch in batches:
-        yield batch.filter(batch["is_directory"])
-        questions = batch.filter(pc.invert(batch["is_directory"]))
-        senders += questions["batch"].to_pylist()
-        parts += [unpack([block], ENTRY) for block in questions["block"].to_pylist()]
-    if not parts:
-        return
-    values, flags = (np.concatenate([part[name] for part in parts]) for name in ("value", "flags"))
-    matched = _merge_equal(values, flags)[1] == INDEXED | REPEATED
-    verdicts = np.split(matched, running_total([len(part) for part in parts])[1:])
-    answers = {
-        sender: pack(part["place"][verdict].view(ANSWER))
-        for sender, part, verdict in zip(senders, parts, verdicts)
-        if verdict.any()
-    }
-    yield _messages([0] * len(answers), list(answers.values()), list(answers), False)
-
-
-def _locate(messages: pa.Table) -> pa.Table:
-    """Turn a batch's answers into positions within its documents."""
-    blocks, is_directory = messages["block"], messages["is_directory"]
-    directory = zstandard.decompress(blocks.filter(is_directory)[0].as_py())
-    keys, bounds, followers, leaders = pickle.loads(directory)
-    matched = np.zeros(bounds[-1], bool)
-    matched[unpack(blocks.filter(pc.invert(is_directory)).to_pylist(), ANSWER)["place"]] = True
-    matched[followers] = matched[leaders]
-    places = np.flatnonzero(matched)
-    cuts = np.searchsorted(places, bounds)
-    positions = (places - np.repeat(bounds[:-1], np.diff(cuts))).astype(np.int32)
-    return pa.table([*keys, lists(positions, cuts)], [*KEY, "positions"]).filter(np.diff(cuts) > 0)
+    _, flags = _merge_equal(entries["value"].copy(), entries["flags"])
+    answers = entries.compress(flags == INDEXED | REPEATED)[list(ANSWER.names)].astype(ANSWER)
+    yield channel.send(answers, answers["batch"] % channel.slots)
+    yield parcels([slot] * len(directories), note=directories)
+
+
+def _locate(_: int, answers: np.ndarray, directories: list[bytes]) -> Batches:
+    """Turn the answers of some batches into positions within their documents."""
+    for directory in directories:
+        name, keys, bounds, followers, leaders = pickle.loads(zstandard.decompress(directory))
+        matched = np.zeros(bounds[-1], bool)
+        matched[answers["place"][answers["batch"] == name]] = True
+        matched[followers] = matched[leaders]
+        places = np.flatnonzero(matched)
+        cuts = np.searchsorted(places, bounds)
+        positions = (places - np.repeat(bounds[:-1], np.diff(cuts))).astype(np.int32)
+        located = pa.record_batch([*keys, lists(positions, cuts)], [*KEY, "positions"])
+        yield located.filter(np.diff(cuts) > 0)
 
 
 def _merge_equal(values: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,14 +102,3 @@ def _merge_equal(values: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.
     first[twins] = np.repeat(np.minimum.reduceat(twins, starts), sizes)
     flags[twins] = np.repeat(np.bitwise_or.reduceat(flags[twins], starts) | REPEATED, sizes)
     return first, flags
-
-
-def _messages(slots, blocks, senders, is_directory: bool) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "slot": pa.array(slots, pa.int32()),
-            "block": pa.array(blocks, pa.binary()),
-            "batch": pa.array(senders, pa.int64()),
-            "is_directory": np.full(len(senders), is_directory),
-        }
-    )

@@ -1,16 +1,20 @@
 """Shuffling billions of small fixed-width records as compressed blocks instead of as rows.
 
 A Spark row costs more than such a record holds. Each task therefore sends one block of records per
-destination, and Spark's shuffle moves, spills and recovers the blocks.
+destination, and Spark's shuffle moves, spills and recovers the blocks. With too many destinations
+the blocks would shrink to single records, so they then travel in hops, one for every factor of 512.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,11 @@ RECORDS_PER_BLOCK = 20_000
 BYTES_PER_TASK = 24 << 20
 SAMPLE_RATE = 1 / 128
 SAMPLES_PER_TASK = 64
+FAN_OUT = 512
+
+# ``onward`` has the destinations of a block that has further to go. A ``note`` just rides along.
+PARCELS = "slot int, block binary, onward binary, note binary"
+DESTINATION = np.dtype([("slot", "u4")])
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -42,22 +51,78 @@ def unpack(blocks: Iterable[bytes], layout: np.dtype) -> np.ndarray:
         raw = np.frombuffer(zstandard.decompress(block), np.uint8)
         for kind, start in layout.fields.values():
             width = kind.itemsize
-            field = raw[start * len(part) : (start + width) * len(part)]
+            column = raw[start * len(part) : (start + width) * len(part)]
             part[:, start : start + width] = (
-                field.reshape(4, -1).T if width == 4 else field.reshape(len(part), width)
+                column.reshape(4, -1).T if width == 4 else column.reshape(len(part), width)
             )
     return rows.reshape(-1).view(layout)
 
 
-def deal(records: np.ndarray, slots: np.ndarray) -> dict[str, pa.Array]:
-    """The columns ``slot`` and ``block``: one packed block for each slot that gets records."""
-    order = np.argsort(slots.astype(np.min_scalar_type(slots.max(initial=0))), kind="stable")
-    bounds = run_bounds(slots[order])
-    blocks = [pack(records.take(order[start:end])) for start, end in pairwise(bounds)]
-    return {
-        "slot": pa.array(slots[order[bounds[:-1]]], pa.int32()),
-        "block": pa.array(blocks, pa.binary()),
-    }
+def parcels(slots, **contents: list[bytes]) -> pa.RecordBatch:
+    """Rows of :data:`PARCELS`, with nulls for the contents that are not given."""
+    columns = {"slot": pa.array(slots, pa.int32())}
+    for name in ("block", "onward", "note"):
+        columns[name] = pa.array(contents.get(name, [None] * len(slots)), pa.binary())
+    return pa.record_batch(columns)
+
+
+@dataclass(frozen=True)
+class Channel:
+    """Carries records of one layout to numbered slots, each of which is a task."""
+
+    layout: np.dtype
+    slots: int
+    fan_out: int = field(default_factory=lambda: FAN_OUT)
+
+    def send(self, records: np.ndarray, destinations: np.ndarray, hop: int = 0) -> pa.RecordBatch:
+        """Within a task, the parcels that take records to their slots, or one hop nearer."""
+        stride, destinations = self._strides()[hop], destinations.astype(np.uint32)
+        # Sixteen bits are enough to tell a hop's ranges of slots apart, and are sorted by radix.
+        order = np.argsort((destinations // stride).astype(np.uint16), kind="stable")
+        firsts = destinations[order] // stride * stride
+        bounds = run_bounds(firsts)
+        parts, firsts = [order[start:end] for start, end in pairwise(bounds)], firsts[bounds[:-1]]
+        blocks = [pack(records.take(part)) for part in parts]
+        if stride == 1:
+            return parcels(firsts, block=blocks)
+        lanes = TaskContext.get().partitionId() % np.minimum(stride, self.slots - firsts)
+        onward = [pack(destinations[part].view(DESTINATION)) for part in parts]
+        return parcels(firsts + lanes, block=blocks, onward=onward)
+
+    def deliver(
+        self, sent: DataFrame, process: Callable[[int, np.ndarray, list[bytes]], Batches], schema: str
+    ) -> DataFrame:
+        """Shuffle parcels, and ``process`` the number, records and notes of each slot that gets any."""
+
+        def forward(hop: int, batches: Batches) -> Batches:
+            mail = _opened(batches)
+            yield parcels([TaskContext.get().partitionId()] * len(mail["note"]), note=mail["note"])
+            records = unpack(mail["block"], self.layout)
+            yield self.send(records, unpack(mail["onward"], DESTINATION)["slot"], hop)
+
+        def receive(batches: Batches) -> Batches:
+            mail, slot = _opened(batches), TaskContext.get().partitionId()
+            if mail["block"] or mail["note"]:
+                yield from process(slot, unpack(mail.pop("block"), self.layout), mail["note"])
+
+        for hop in range(1, len(self._strides())):
+            sent = sent.repartitionById(self.slots, "slot").mapInArrow(partial(forward, hop), PARCELS)
+        return sent.repartitionById(self.slots, "slot").mapInArrow(receive, schema)
+
+    def _strides(self) -> list[int]:
+        """For each hop, the size of the ranges of slots that it tells apart."""
+        strides = [1]
+        while strides[0] * self.fan_out < self.slots:
+            strides.insert(0, min(strides[0] * self.fan_out, math.ceil(self.slots / self.fan_out)))
+        return strides
+
+
+def _opened(batches: Batches) -> dict[str, list[bytes]]:
+    mail = {"block": [], "onward": [], "note": []}
+    for batch in batches:
+        for name, contents in mail.items():
+            contents += batch[name].drop_null().to_pylist()
+    return mail
 
 
 @dataclass(frozen=True)
@@ -82,22 +147,17 @@ class RecordTable:
         schema: str,
     ) -> DataFrame:
         """Send each record to the slot that ``route`` names, and ``process`` every slot's records."""
-        layout = self.layout
+        channel = Channel(self.layout, self.slots)
 
         def send(batches: Batches) -> Batches:
             for batch in batches:
-                filled = np.cumsum(batch["count"].to_numpy()) * layout.itemsize
+                filled = np.cumsum(batch["count"].to_numpy()) * channel.layout.itemsize
                 for start, end in pairwise(run_bounds(filled // BYTES_PER_TASK)):
-                    records = unpack(batch["block"][start:end].to_pylist(), layout)
-                    yield pa.record_batch(deal(records, route(records)))
-
-        def receive(batches: Batches) -> Batches:
-            rows = [row for batch in batches for row in batch.to_pylist()]
-            if rows:
-                yield from process(rows[0]["slot"], unpack((row["block"] for row in rows), layout))
+                    records = unpack(batch["block"][start:end].to_pylist(), channel.layout)
+                    yield channel.send(records, route(records))
 
-        sent = self.blocks.select("count", "block").mapInArrow(send, "slot int, block binary")
-        return sent.repartitionById(self.slots, "slot").mapInArrow(receive, schema)
+        sent = self.blocks.select("count", "block").mapInArrow(send, PARCELS)
+        return channel.deliver(sent, lambda slot, records, _: process(slot, records), schema)
 
 
 def write_records(

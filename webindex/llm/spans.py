@@ -4,20 +4,21 @@ A task reports the ranges that it has proved to be repeats. For a range whose eq
 tasks, it reports the content as well, and a second, much smaller shuffle settles those.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from webindex.llm.batches import binaries, from_matrix, lists, run_bounds, windows
+from webindex.llm.batches import Batches, lists, run_bounds, scramble, windows
 from webindex.llm.columns import KEY, KEY_SCHEMA
-from webindex.llm.records import RECORDS_PER_BLOCK
+from webindex.llm.records import PARCELS, RECORDS_PER_BLOCK, Channel, RecordTable
+from webindex.llm.workspace import Save
 
-# ``edges`` holds the start and the end of each range in turn.
-FINDINGS = f"{KEY_SCHEMA}, edges array<int>, unsettled binary"
 PLACE = [("doc", "i8"), ("variant", "i8"), ("position", "i4")]
+RANGE = np.dtype([*PLACE, ("length", "i4")])
 
 SPANS = "array<struct<start: long, end: long>>"
 ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -49,38 +50,80 @@ def surroundings(
         yield records, windows(padded, width)[bounds[text] + (text + 1) * width + position - before]
 
 
-def proved(records: np.ndarray, repeated: np.ndarray, length: int) -> pa.RecordBatch:
-    """Findings, where ``repeated[i, n]`` marks the window that starts n before record i.
+def proved(records: np.ndarray, repeated: np.ndarray, length: int) -> np.ndarray:
+    """The ranges to remove, where ``repeated[i, n]`` marks the window that starts n before record i.
 
     The windows of one record overlap, so together they form one range.
     """
-    found = np.flatnonzero(repeated.any(axis=1))
-    found = found[np.lexsort([records[name][found] for name in KEY])]
-    keys, position = [records[name][found] for name in KEY], records["position"][found]
+    found = repeated.any(axis=1)
     nearest = repeated[found].argmax(axis=1)
     farthest = repeated.shape[1] - 1 - repeated[found, ::-1].argmax(axis=1)
-    edges = np.column_stack([position - farthest, position - nearest + length]).astype(np.int32)
-    bounds = run_bounds(*keys)
-    columns = [key[bounds[:-1]] for key in keys]
-    columns += [lists(edges.ravel(), 2 * bounds), pa.nulls(len(bounds) - 1, pa.binary())]
-    return pa.record_batch(columns, [*KEY, "edges", "unsettled"])
-
-
-def unsettled(records: np.ndarray, back: int, contents: np.ndarray) -> pa.RecordBatch:
-    """Findings for the windows, given as rows, that start ``back`` before the records."""
-    starts, length = records["position"] - back, contents.shape[1]
-    columns = [np.ascontiguousarray(records[name]) for name in KEY]
-    columns.append(from_matrix(np.column_stack([starts, starts + length])))
-    columns.append(binaries(contents.ravel(), np.arange(len(records) + 1) * length))
-    return pa.record_batch(columns, [*KEY, "edges", "unsettled"])
-
-
-def edges_by_document(findings: DataFrame, place: Column) -> DataFrame:
-    """(doc, variant, edges). An unsettled window goes if an equal one has a smaller ``place``."""
-    is_later = place > F.min(place).over(Window.partitionBy("unsettled"))
-    later = findings.where("unsettled IS NOT NULL").withColumn("later", is_later).where("later")
-    repeats = findings.where("unsettled IS NULL").union(later.drop("later"))
-    return repeats.groupBy(*KEY).agg(F.flatten(F.collect_list("edges")).alias("edges"))
+    return _ranges(records.compress(found), farthest, farthest - nearest + length, RANGE)
+
+
+def unsettled(records: np.ndarray, back: int, contents: np.ndarray) -> np.ndarray:
+    """The windows that start ``back`` before the records, with their contents given as rows."""
+    layout = _with_content(contents.shape[1] * contents.itemsize)
+    ranges = _ranges(records, back, contents.shape[1], layout)
+    ranges["content"] = contents.ravel().view(layout["content"])
+    return ranges
+
+
+def repeated_ranges(
+    table: RecordTable,
+    route: Callable[[np.ndarray], np.ndarray],
+    compare: Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    content_bytes: int,
+    order: list[str],
+    save: Save,
+) -> DataFrame:
+    """(doc, variant, edges), with the start and the end of each range in turn.
+
+    The records are routed to slots, where ``compare`` returns what is :func:`proved` and what is
+    :func:`unsettled`. A window of the latter goes if an equal one comes earlier in ``order``.
+    """
+    to_texts, to_equals = Channel(RANGE, table.slots), Channel(_with_content(content_bytes), table.slots)
+
+    def report(ranges: np.ndarray) -> pa.RecordBatch:
+        owner = scramble((ranges["doc"] ^ ranges["variant"]).view(np.uint64))
+        return to_texts.send(ranges, owner % to_texts.slots)
+
+    def find(slot: int, records: np.ndarray) -> Batches:
+        sure, unsure = compare(slot, records)
+        hashes = np.fromiter(map(xxh3_64_intdigest, unsure["content"].tolist()), np.uint64)
+        for sent, is_sure in (report(sure), True), (to_equals.send(unsure, hashes % to_equals.slots), False):
+            yield sent.append_column("is_sure", np.full(len(sent), is_sure))
+
+    def settle(_: int, unsure: np.ndarray, __: list) -> Batches:
+        unsure = unsure.take(np.lexsort([unsure[name] for name in reversed(["content", *order])]))
+        bounds = run_bounds(unsure["content"])
+        is_later = unsure[order] != np.repeat(unsure[order][bounds[:-1]], np.diff(bounds))
+        yield report(unsure.compress(is_later)[list(RANGE.names)].astype(RANGE))
+
+    found = save(table.shuffle(route, find, f"{PARCELS}, is_sure boolean"))
+    settled = to_equals.deliver(found.where("NOT is_sure"), settle, PARCELS)
+    reported = found.where("is_sure").drop("is_sure").union(settled)
+    return to_texts.deliver(reported, _by_document, f"{KEY_SCHEMA}, edges array<int>")
+
+
+def _with_content(size: int) -> np.dtype:
+    return np.dtype([*RANGE.descr, ("content", f"S{size}")])
+
+
+def _ranges(records: np.ndarray, back, length, layout: np.dtype) -> np.ndarray:
+    ranges = np.empty(len(records), layout)
+    for name in KEY:
+        ranges[name] = records[name]
+    ranges["position"], ranges["length"] = records["position"] - back, length
+    return ranges
+
+
+def _by_document(_: int, ranges: np.ndarray, __: list) -> Batches:
+    ranges = ranges.take(np.lexsort([ranges[name] for name in KEY]))
+    bounds = run_bounds(*[ranges[name] for name in KEY])
+    edges = np.column_stack([ranges["position"], ranges["position"] + ranges["length"]])
+    keys = [ranges[name][bounds[:-1]] for name in KEY]
+    yield pa.record_batch([*keys, lists(edges.ravel(), 2 * bounds)], [*KEY, "edges"])
 
 
 def maximal_spans(edges: np.ndarray | None) -> list[tuple[int, int]]:

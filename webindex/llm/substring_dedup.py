@@ -40,8 +40,9 @@ from webindex.llm.batches import (
 from webindex.llm.columns import KEY, keyed_texts
 from webindex.llm.probing import Fingerprints, matched_positions
 from webindex.llm.records import RecordTable, write_records
-from webindex.llm.workspace import per_partition, ship_code, store, working_tables
+from webindex.llm.workspace import Save, per_partition, ship_code, store, working_tables
 
+CORPUS_ORDER = [*KEY, "position"]
 # No word has this code.
 PADDING = 0
 # A block whose hits would fill over this share of a task is spread.
@@ -89,8 +90,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
         positions = save(matched_positions(texts, partial(_probes, geometry)))
         probed = texts.join(per_partition(positions), KEY)
         hits = write_records(probed, partial(_hits, geometry), geometry.layout, save)
-        findings = save(_meet_and_extend(hits, geometry))
-        edges = store(spans.edges_by_document(findings, F.struct(*KEY, F.get("edges", 0))))
+        edges = store(_meet_and_extend(hits, geometry, save))
     marked = keyed_texts(docs, F.col("doc_id").cast("long")).join(per_partition(edges), KEY, "left")
     return marked.mapInArrow(_cut, f"doc_id long, n_words long, spans {spans.SPANS}, text string")
 
@@ -114,7 +114,7 @@ def _hits(geometry: Geometry, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield records
 
 
-def _meet_and_extend(hits: RecordTable, geometry: Geometry) -> DataFrame:
+def _meet_and_extend(hits: RecordTable, geometry: Geometry, save: Save) -> DataFrame:
     slots, sample = hits.slots, hits.sample()
     blocks, counts = np.unique(geometry.block_hashes(sample), return_counts=True)
     # The threshold leaves at most eight crowded blocks per task.
@@ -126,25 +126,29 @@ def _meet_and_extend(hits: RecordTable, geometry: Geometry) -> DataFrame:
         salt = scramble((records["doc"] ^ records["variant"] ^ records["position"]).view(np.uint64))
         return np.where(np.isin(block, crowded.value), salt, block) % slots
 
-    def extend(_: int, records: np.ndarray) -> Batches:
+    def extend(_: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _extend(_in_corpus_order(records), crowded.value, geometry)
 
-    return hits.shuffle(route, extend, spans.FINDINGS)
+    return spans.repeated_ranges(hits, route, extend, 8 * geometry.window, CORPUS_ORDER, save)
 
 
 def _in_corpus_order(hits: np.ndarray) -> np.ndarray:
     """One hit for each place, earliest first."""
-    places = [hits[name] for name, _ in reversed(spans.PLACE)]
+    places = [hits[name] for name in reversed(CORPUS_ORDER)]
     order = np.lexsort(places)
     return hits.take(order[run_bounds(*[column[order] for column in places])[:-1]])
 
 
-def _extend(hits: np.ndarray, crowded: np.ndarray, geometry: Geometry) -> Batches:
+def _extend(
+    hits: np.ndarray, crowded: np.ndarray, geometry: Geometry
+) -> tuple[np.ndarray, np.ndarray]:
+    """The repeats among a task's hits, and the windows of crowded blocks that come first in it."""
     words, reach, window = hits["words"], geometry.reach, geometry.window
     is_block = hits["position"] % geometry.block == 0
     is_spread = np.isin(geometry.block_hashes(hits), crowded)
     backs = np.arange(reach + 1)
     repeated = np.zeros((len(hits), reach + 1), bool)
+    unsettled = []
     for first, hashes in enumerate(_rolling_hashes(words, window)):
         back = reach - first
         fits = (words[:, first] != PADDING) & (words[:, first + window - 1] != PADDING)
@@ -154,8 +158,9 @@ def _extend(hits: np.ndarray, crowded: np.ndarray, geometry: Geometry) -> Batche
         left, right = leading_true(agree[:, :reach][:, ::-1]), leading_true(agree[:, reach:])
         repeated[probes] |= (backs <= left[:, None]) & (window - backs <= right[:, None])
         first_here = hits[is_spread & fits & ~repeated[:, back]]
-        yield spans.unsettled(first_here, back, first_here["words"][:, first : first + window])
-    yield spans.proved(hits, repeated, window)
+        contents = first_here["words"][:, first : first + window]
+        unsettled.append(spans.unsettled(first_here, back, contents))
+    return spans.proved(hits, repeated, window), np.concatenate(unsettled)
 
 
 def _pair(hashes: np.ndarray, probing: np.ndarray, indexed: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -34,7 +34,7 @@ from webindex.llm.batches import (
 from webindex.llm.columns import KEY, keyed_texts
 from webindex.llm.probing import Fingerprints, matched_positions
 from webindex.llm.records import RecordTable, write_records
-from webindex.llm.workspace import per_partition, ship_code, store, working_tables
+from webindex.llm.workspace import Save, per_partition, ship_code, store, working_tables
 
 # No UTF-8 text has this byte.
 PADDING = 0xFF
@@ -87,8 +87,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         positions = save(matched_positions(texts, partial(_leads, geometry)))
         anchored = texts.join(per_partition(positions), KEY)
         suffixes = write_records(anchored, partial(_suffixes, geometry), geometry.layout, save)
-        findings = save(_sort_and_compare(suffixes, geometry))
-        edges = store(spans.edges_by_document(findings, F.col("doc")))
+        edges = store(_sort_and_compare(suffixes, geometry, save))
     marked = keyed_texts(docs, F.col("doc_id").cast("long")).join(per_partition(edges), KEY, "left")
     return marked.mapInArrow(_cut, f"doc_id long, n_bytes long, spans {spans.SPANS}, kept binary")
 
@@ -161,7 +160,7 @@ def _suffixes(geometry: Geometry, batch: pa.RecordBatch) -> Iterator[np.ndarray]
         yield records
 
 
-def _sort_and_compare(suffixes: RecordTable, geometry: Geometry) -> DataFrame:
+def _sort_and_compare(suffixes: RecordTable, geometry: Geometry, save: Save) -> DataFrame:
     as_string = f"S{suffixes.layout.itemsize}"
     sample = np.sort(suffixes.sample().view(as_string))
     chosen = [part[-1] for part in np.array_split(sample, suffixes.slots)[:-1] if len(part)]
@@ -170,14 +169,17 @@ def _sort_and_compare(suffixes: RecordTable, geometry: Geometry) -> DataFrame:
     def route(records: np.ndarray) -> np.ndarray:
         return np.searchsorted(splitters.value, records.view(as_string))
 
-    def compare(bucket: int, records: np.ndarray) -> Batches:
+    def compare(bucket: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         boundaries = splitters.value[max(0, bucket - 1) : bucket + 1].view(records.dtype)
         return _compare_bucket(records, boundaries, geometry)
 
-    return suffixes.shuffle(route, compare, spans.FINDINGS)
+    return spans.repeated_ranges(suffixes, route, compare, geometry.length, ["doc"], save)
 
 
-def _compare_bucket(records: np.ndarray, boundaries: np.ndarray, geometry: Geometry) -> Batches:
+def _compare_bucket(
+    records: np.ndarray, boundaries: np.ndarray, geometry: Geometry
+) -> tuple[np.ndarray, np.ndarray]:
+    """The repeats within a bucket, and its strings that may have equals beyond the boundaries."""
     ranks = multikey_ranks(np.hstack([records["suffix"], records["before"]]))
     _, firsts, entry = np.unique(ranks, return_index=True, return_inverse=True)
     suffix, before, docs = records["suffix"][firsts], records["before"][firsts], records["doc"].copy()
@@ -189,14 +191,15 @@ def _compare_bucket(records: np.ndarray, boundaries: np.ndarray, geometry: Geome
     straddling = np.flatnonzero(on_boundary[entry])
 
     repeated = np.zeros((geometry.reach + 1, len(records)), bool)
+    unsettled = []
     for back, string in enumerate(_number_strings(suffix, before, geometry)):
         ahead = geometry.length - back
         fits = ((room_behind >= back) & (room_ahead >= ahead))[entry]
         repeated[back] = fits & (_minimum_by(string, first_doc)[string][entry] < docs)
         first_here = records[straddling[fits[straddling] & ~repeated[back, straddling]]]
         parts = [first_here["before"][:, :back][:, ::-1], first_here["suffix"][:, :ahead]]
-        yield spans.unsettled(first_here, back, np.hstack(parts))
-    yield spans.proved(records, repeated.T, geometry.length)
+        unsettled.append(spans.unsettled(first_here, back, np.hstack(parts)))
+    return spans.proved(records, repeated.T, geometry.length), np.concatenate(unsettled)
 
 
 def _number_strings(suffix: np.ndarray, before: np.ndarray, geometry: Geometry) -> Iterator[np.ndarray]:
