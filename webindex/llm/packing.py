@@ -18,10 +18,11 @@ from webindex.errors import OptionError
 from webindex.llm.batches import from_matrix, to_matrix
 from webindex.llm.columns import restore_row, whole_row
 from webindex.llm.genetic import Island
-from webindex.llm.workspace import ship_code, store, working_tables
+from webindex.llm.workspace import ship_code, store, task_count, working_tables
 from webindex.operators.skew import in_sequence
 from webindex.sources.scratch import measured
 
+ISLANDS_PER_TASK = 64
 INDIVIDUALS = (
     "shard long, island long, lengths array<long>, packing array<int>, bins long, spread double"
 )
@@ -63,9 +64,10 @@ def pack_pieces(
     if found["unfit"]:
         raise OptionError(f"{found['unfit']} pieces have no length from 1 to {capacity}")
     partial, full = numbered.where(length < capacity), numbered.where(length == capacity)
+    count = max(1, math.ceil(found["partial"] / evolution.shard_size))
     with working_tables(pieces.sparkSession) as save:
-        shards = save(_deal(partial, max(1, math.ceil(found["partial"] / evolution.shard_size))))
-        places = store(_places(shards.join(_breed(shards, capacity, evolution), "shard")))
+        shards = save(_deal(partial, count))
+        places = store(_places(shards.join(_breed(shards, count, capacity, evolution), "shard")))
     alone = full.withColumns({"sequence_id": F.col("item"), "offset": F.lit(0).cast("long")})
     placed = partial.join(places, "item").unionByName(alone)
     return restore_row(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
@@ -94,7 +96,7 @@ def _deal(items: DataFrame, count: int) -> DataFrame:
     return shards.selectExpr("shard", "members.length AS lengths", "members.item AS items")
 
 
-def _breed(shards: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+def _breed(shards: DataFrame, count: int, capacity: int, evolution: Evolution) -> DataFrame:
     """(shard, packing): the best packing on any island after the last epoch."""
     individuals = shards.select(
         "shard",
@@ -102,9 +104,11 @@ def _breed(shards: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
         "lengths",
         F.lit(None).cast("array<int>").alias("packing"),
     )
+    # An island is few bytes and much work, so Spark must not merge tasks by their size.
+    tasks = task_count(shards.sparkSession, count * evolution.islands, ISLANDS_PER_TASK)
     for epoch in range(evolution.epochs):
-        step = _epoch(epoch, capacity, evolution)
-        individuals = individuals.groupBy("shard", "island").applyInArrow(step, INDIVIDUALS)
+        islands = individuals.repartition(tasks, "shard", "island").groupBy("shard", "island")
+        individuals = islands.applyInArrow(_epoch(epoch, capacity, evolution), INDIVIDUALS)
     best = F.min(F.struct("bins", "spread", "packing"))["packing"]
     return individuals.groupBy("shard").agg(best.alias("packing"))
 
