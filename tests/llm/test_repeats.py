@@ -37,7 +37,9 @@ def brute_force(rows, symbols_of, length: int, within_document: bool):
         for start, window, place in placed_windows(doc_id, symbols):
             if earliest[window] < place:
                 gone[start : start + length] = [True] * length
-        runs = [list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
+        runs = [
+            list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone
+        ]
         kept = [symbol for symbol, is_gone in zip(symbols, gone) if not is_gone]
         yield doc_id, len(symbols), tuple((run[0], run[-1] + 1) for run in runs), kept
 
@@ -76,6 +78,13 @@ def crowded_rows() -> list[tuple]:
     return rows
 
 
+def periodic_rows() -> list[tuple]:
+    """Long runs of short patterns, whole in some texts and interrupted in others."""
+    texts = [pattern * 300 for pattern in ("x", "x", "ab ", "ab ", "a b c d e f g h i j k l m ")]
+    texts += [f"{text[:200]}{'?' * gap}{text}" for text in texts for gap in (1, 30, 70)]
+    return list(enumerate(texts))
+
+
 OPERATORS = {
     "bytes": (remove_repeated_bytes, expected_bytes),
     "words": (remove_repeated_words, expected_words),
@@ -87,11 +96,13 @@ OPERATORS = {
     [
         ("bytes", 50, odd_rows),
         ("bytes", 50, crowded_rows),
+        ("bytes", 50, periodic_rows),
         ("bytes", 29, tangled_rows),
         ("bytes", 3, tangled_rows),
         ("bytes", 50, list),
         ("words", 20, odd_rows),
         ("words", 20, crowded_rows),
+        ("words", 20, periodic_rows),
         ("words", 12, tangled_rows),
         ("words", 13, tangled_rows),
         ("words", 1, tangled_rows),

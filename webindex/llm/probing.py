@@ -39,19 +39,25 @@ class Fingerprints(NamedTuple):
     indexed: np.ndarray
 
 
-def matched_positions(texts: DataFrame, fingerprint: Callable[[pa.Array], Fingerprints]) -> DataFrame:
+def matched_positions(
+    texts: DataFrame, fingerprint: Callable[[pa.Array], Fingerprints]
+) -> DataFrame:
     """(doc, variant, positions) with fingerprints that occur twice, at least once as indexed."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = task_count(texts.sparkSession, size, TEXT_BYTES_PER_TASK)
     asking, answering = Channel(ENTRY, slots), Channel(ANSWER, slots)
     # In a fixed order, a task that is run again forms the same batches.
-    entries = texts.sortWithinPartitions(*KEY).mapInArrow(partial(_ask, fingerprint, asking), PARCELS)
+    entries = texts.sortWithinPartitions(*KEY).mapInArrow(
+        partial(_ask, fingerprint, asking), PARCELS
+    )
     answers = asking.deliver(entries, partial(_answer, answering), PARCELS)
     located = answering.deliver(answers, _locate, f"{KEY_SCHEMA}, positions array<int>")
     return located.dropDuplicates(KEY)
 
 
-def _ask(fingerprint: Callable[[pa.Array], Fingerprints], channel: Channel, batches: Batches) -> Batches:
+def _ask(
+    fingerprint: Callable[[pa.Array], Fingerprints], channel: Channel, batches: Batches
+) -> Batches:
     """Send each batch's entries, and a directory of the batch to where its answers will go."""
     for batch in slices(batches):
         keys, found = [batch[name].to_numpy() for name in KEY], fingerprint(batch["text"])

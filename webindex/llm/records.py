@@ -38,7 +38,9 @@ def pack(records: np.ndarray) -> bytes:
     fields = []
     for name in records.dtype.names:
         raw = np.ascontiguousarray(records[name]).view(np.uint8)
-        fields.append((raw.reshape(-1, 4).T if records.dtype[name].itemsize == 4 else raw).tobytes())
+        fields.append(
+            (raw.reshape(-1, 4).T if records.dtype[name].itemsize == 4 else raw).tobytes()
+        )
     return zstandard.compress(b"".join(fields), 1)
 
 
@@ -90,9 +92,12 @@ class Channel:
         return parcels(firsts + lanes, block=blocks, onward=onward)
 
     def deliver(
-        self, sent: DataFrame, process: Callable[[int, np.ndarray, list[bytes]], Batches], schema: str
+        self,
+        sent: DataFrame,
+        process: Callable[[int, np.ndarray, list[bytes]], Batches],
+        schema: str,
     ) -> DataFrame:
-        """Shuffle parcels, and ``process`` the number, records and notes of each slot that gets any."""
+        """Shuffle parcels, and ``process`` the number, records and notes of each slot in use."""
 
         def forward(hop: int, batches: Batches) -> Batches:
             mail = _opened(batches)
@@ -106,7 +111,9 @@ class Channel:
                 yield from process(slot, unpack(mail.pop("block"), self.layout), mail["note"])
 
         for hop in range(1, len(self._strides())):
-            sent = sent.repartitionById(self.slots, "slot").mapInArrow(partial(forward, hop), PARCELS)
+            sent = sent.repartitionById(self.slots, "slot").mapInArrow(
+                partial(forward, hop), PARCELS
+            )
         return sent.repartitionById(self.slots, "slot").mapInArrow(receive, schema)
 
     def _strides(self) -> list[int]:
@@ -146,7 +153,7 @@ class RecordTable:
         process: Callable[[int, np.ndarray], Batches],
         schema: str,
     ) -> DataFrame:
-        """Send each record to the slot that ``route`` names, and ``process`` every slot's records."""
+        """Send each record to the slot that ``route`` names, and ``process`` them slot by slot."""
         channel = Channel(self.layout, self.slots)
 
         def send(batches: Batches) -> Batches:
@@ -177,7 +184,9 @@ def write_records(
                     {
                         "count": [len(records)],
                         "block": [pack(records)],
-                        "sample": pa.array([[one.tobytes() for one in sample]], pa.list_(pa.binary())),
+                        "sample": pa.array(
+                            [[one.tobytes() for one in sample]], pa.list_(pa.binary())
+                        ),
                     }
                 )
 

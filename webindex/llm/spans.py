@@ -1,7 +1,7 @@
 """Ranges of a text that are to be removed: reporting, gathering and merging them.
 
-A task reports the ranges that it has proved to be repeats. For a range whose equals may lie in other
-tasks, it reports the content as well, and a second, much smaller shuffle settles those.
+A task reports the ranges that it has proved to be repeats. For a range whose equals may lie in
+other tasks, it reports the content as well, and a second, much smaller shuffle settles those.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -42,7 +42,9 @@ def surroundings(
     texts = batch["positions"].value_parent_indices().to_numpy()
     positions = batch["positions"].flatten().to_numpy()
     for start in range(0, len(positions), RECORDS_PER_BLOCK):
-        text, position = (values[start : start + RECORDS_PER_BLOCK] for values in (texts, positions))
+        text, position = (
+            values[start : start + RECORDS_PER_BLOCK] for values in (texts, positions)
+        )
         records = np.empty(len(text), layout)
         for name in KEY:
             records[name] = batch[name].to_numpy()[text]
@@ -51,7 +53,7 @@ def surroundings(
 
 
 def proved(records: np.ndarray, repeated: np.ndarray, length: int) -> np.ndarray:
-    """The ranges to remove, where ``repeated[i, n]`` marks the window that starts n before record i.
+    """The ranges to remove. ``repeated[i, n]`` marks the window that starts n before record i.
 
     The windows of one record overlap, so together they form one range.
     """
@@ -61,10 +63,15 @@ def proved(records: np.ndarray, repeated: np.ndarray, length: int) -> np.ndarray
     return _ranges(records.compress(found), farthest, farthest - nearest + length, RANGE)
 
 
-def unsettled(records: np.ndarray, back: int, contents: np.ndarray) -> np.ndarray:
-    """The windows that start ``back`` before the records, with their contents given as rows."""
+def unsettled(
+    records: np.ndarray, back: int, contents: np.ndarray, extra: np.ndarray | int = 0
+) -> np.ndarray:
+    """The windows that start ``back`` before the records, with their contents given as rows.
+
+    A window may stand for overlapping copies of itself that reach ``extra`` further.
+    """
     layout = _with_content(contents.shape[1] * contents.itemsize)
-    ranges = _ranges(records, back, contents.shape[1], layout)
+    ranges = _ranges(records, back, contents.shape[1] + extra, layout)
     ranges["content"] = contents.ravel().view(layout["content"])
     return ranges
 
@@ -82,7 +89,8 @@ def repeated_ranges(
     The records are routed to slots, where ``compare`` returns what is :func:`proved` and what is
     :func:`unsettled`. A window of the latter goes if an equal one comes earlier in ``order``.
     """
-    to_texts, to_equals = Channel(RANGE, table.slots), Channel(_with_content(content_bytes), table.slots)
+    to_texts = Channel(RANGE, table.slots)
+    to_equals = Channel(_with_content(content_bytes), table.slots)
 
     def report(ranges: np.ndarray) -> pa.RecordBatch:
         owner = scramble((ranges["doc"] ^ ranges["variant"]).view(np.uint64))
@@ -91,7 +99,8 @@ def repeated_ranges(
     def find(slot: int, records: np.ndarray) -> Batches:
         sure, unsure = compare(slot, records)
         hashes = np.fromiter(map(xxh3_64_intdigest, unsure["content"].tolist()), np.uint64)
-        for sent, is_sure in (report(sure), True), (to_equals.send(unsure, hashes % to_equals.slots), False):
+        asked = to_equals.send(unsure, hashes % to_equals.slots)
+        for sent, is_sure in (report(sure), True), (asked, False):
             yield sent.append_column("is_sure", np.full(len(sent), is_sure))
 
     def settle(_: int, unsure: np.ndarray, __: list) -> Batches:

@@ -164,7 +164,7 @@ def _extend(
 
 
 def _pair(hashes: np.ndarray, probing: np.ndarray, indexed: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The probes that have an earlier block with their hash, and the earliest such block of each."""
+    """The probes that have an earlier block with their hash, and the earliest of those blocks."""
     probes, blocks = np.flatnonzero(probing), np.flatnonzero(indexed)
     if not len(blocks):
         return blocks, blocks

@@ -1,8 +1,9 @@
 """Removing byte strings that an earlier document has too, with a distributed sparse suffix array.
 
 1. Every string of the minimum length picks an *anchor* inside itself by its content alone, so equal
-   strings pick the same one. Only suffixes that start at an anchor are needed, about one in fifteen,
-   and of those only the ones whose leading bytes occur twice. No repeat is lost by either step.
+   strings pick the same one. Only suffixes that start at an anchor are needed, about one in
+   fifteen, and of those only the ones whose leading bytes occur twice. No repeat is lost by either
+   step.
 2. Splitters from a sample cut the sorted order of these suffixes into buckets of equal size.
 3. Each bucket is sorted by multikey quicksort. Equal strings then show as common prefixes of
    neighbouring suffixes, and of the few bytes before them.
@@ -27,6 +28,7 @@ from webindex.llm.batches import (
     flat_bytes,
     leading_true,
     row_hashes,
+    run_bounds,
     scramble,
     slices,
     windows,
@@ -66,7 +68,9 @@ class Geometry:
     def layout(self) -> np.dtype:
         """A suffix's record, whose raw bytes sort by the suffix. ``before`` runs backwards."""
         suffix, before = ("suffix", "u1", (self.length,)), ("before", "u1", (self.reach,))
-        return np.dtype([suffix, *spans.PLACE, before])
+        # With their high bytes first, equal suffixes of a text sort by position.
+        place = [(name, f">{kind}") for name, kind in spans.PLACE]
+        return np.dtype([suffix, *place, before])
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -182,13 +186,14 @@ def _compare_bucket(
     """The repeats within a bucket, and its strings that may have equals beyond the boundaries."""
     ranks = multikey_ranks(np.hstack([records["suffix"], records["before"]]))
     _, firsts, entry = np.unique(ranks, return_index=True, return_inverse=True)
-    suffix, before, docs = records["suffix"][firsts], records["before"][firsts], records["doc"].copy()
+    suffix, before = records["suffix"][firsts], records["before"][firsts]
+    docs = records["doc"].astype(np.int64)
     first_doc = _minimum_by(entry, docs)
     room_ahead, room_behind = leading_true(suffix != PADDING), leading_true(before != PADDING)
     on_boundary = np.zeros(len(firsts), bool)
     for splitter in boundaries["suffix"]:
         on_boundary |= leading_true(suffix == splitter) >= geometry.lead
-    straddling = np.flatnonzero(on_boundary[entry])
+    straddling, extra = _chains(records, entry, on_boundary[entry], geometry.length)
 
     repeated = np.zeros((geometry.reach + 1, len(records)), bool)
     unsettled = []
@@ -196,13 +201,31 @@ def _compare_bucket(
         ahead = geometry.length - back
         fits = ((room_behind >= back) & (room_ahead >= ahead))[entry]
         repeated[back] = fits & (_minimum_by(string, first_doc)[string][entry] < docs)
-        first_here = records[straddling[fits[straddling] & ~repeated[back, straddling]]]
+        is_first = fits[straddling] & ~repeated[back, straddling]
+        first_here = records[straddling[is_first]]
         parts = [first_here["before"][:, :back][:, ::-1], first_here["suffix"][:, :ahead]]
-        unsettled.append(spans.unsettled(first_here, back, np.hstack(parts)))
+        unsettled.append(spans.unsettled(first_here, back, np.hstack(parts), extra[is_first]))
     return spans.proved(records, repeated.T, geometry.length), np.concatenate(unsettled)
 
 
-def _number_strings(suffix: np.ndarray, before: np.ndarray, geometry: Geometry) -> Iterator[np.ndarray]:
+def _chains(
+    records: np.ndarray, entry: np.ndarray, chosen: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each chain of equal, overlapping suffixes of a text, and how far the chain goes.
+
+    In a long run of one character every position is an anchor, and all form a single chain.
+    """
+    rows = np.flatnonzero(chosen)
+    columns = np.array([records[name][rows] for name in ("position", *KEY)] + [entry[rows]])
+    order = np.lexsort(columns)
+    position, *identity = columns[:, order]
+    bounds = run_bounds(np.cumsum(np.diff(position, prepend=0) > length), *identity)
+    return rows[order[bounds[:-1]]], position[bounds[1:] - 1] - position[bounds[:-1]]
+
+
+def _number_strings(
+    suffix: np.ndarray, before: np.ndarray, geometry: Geometry
+) -> Iterator[np.ndarray]:
     """For 0, 1, ... bytes before sorted suffixes, numbers that are equal where the strings are."""
     agree_ahead = _common_prefixes(suffix)
     new_lead = agree_ahead < geometry.lead
