@@ -123,7 +123,8 @@ def test_a_corpus_without_text_is_left_alone(spark, unit):
 def test_records_that_travel_in_several_hops_all_arrive(spark, monkeypatch):
     monkeypatch.setattr(records, "FAN_OUT", 2)
     rows = crowded_rows()
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+    few_small_tasks = {"spark.sql.shuffle.partitions": "5", records.TASK_BYTES_SETTING: "300000"}
+    with session_settings(spark, few_small_tasks):
         assert outcome(remove_repeated_words(documents(spark, rows))) == expected_words(rows, 20)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from webindex.errors import OptionError
 from webindex.llm.batches import Batches, from_matrix, to_matrix
 from webindex.llm.columns import bounded_sample
-from webindex.llm.quantizer import Quantizer, fit_quantizer, squared_distances
+from webindex.llm.quantizer import fit_quantizer, squared_distances
 from webindex.llm.workspace import ship_code, store, working_tables
 from webindex.operators.skew import top_per_group
 from webindex.sources.scratch import measured

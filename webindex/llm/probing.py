@@ -20,10 +20,10 @@ from xxhash import xxh3_64_intdigest
 
 from webindex.llm.batches import Batches, lists, run_bounds, slices
 from webindex.llm.columns import KEY, KEY_SCHEMA
-from webindex.llm.records import PARCELS, Channel, parcels
+from webindex.llm.records import PARCELS, Channel, parcels, task_bytes
 from webindex.llm.workspace import task_count
 
-TEXT_BYTES_PER_TASK = 12 << 20
+ENTRY_BYTES_PER_TEXT_BYTE = 2
 
 ANSWER = np.dtype([("batch", "u8"), ("place", "u4")])
 ENTRY = np.dtype([*ANSWER.descr, ("value", "u4"), ("flags", "u1")])
@@ -44,7 +44,8 @@ def matched_positions(
 ) -> DataFrame:
     """(doc, variant, positions) with fingerprints that occur twice, at least once as indexed."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slots = task_count(texts.sparkSession, size, TEXT_BYTES_PER_TASK)
+    spark = texts.sparkSession
+    slots = task_count(spark, size * ENTRY_BYTES_PER_TEXT_BYTE, task_bytes(spark))
     asking, answering = Channel(ENTRY, slots), Channel(ANSWER, slots)
     # In a fixed order, a task that is run again forms the same batches.
     entries = texts.sortWithinPartitions(*KEY).mapInArrow(

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webindex.llm.batches import Batches, run_bounds, slices
@@ -23,16 +23,27 @@ from webindex.llm.workspace import Save, task_count
 from webindex.sources.scratch import measured
 
 RECORDS_PER_BLOCK = 20_000
-BYTES_PER_TASK = 24 << 20
+FAN_OUT = 512
+
+# The bytes of records that a task holds. It needs about ten times as much memory.
+TASK_BYTES_SETTING = "spark.webindex.llm.taskBytes"
+TASK_BYTES = 24 << 20
+
+# The sample only balances the tasks; no result depends on it.
 SAMPLE_RATE = 1 / 128
 SAMPLES_PER_TASK = 64
-FAN_OUT = 512
+MAX_SAMPLES = 2_000_000
 
 # ``onward`` has the destinations of a block that has further to go. A ``note`` just rides along.
 PARCELS = "slot int, block binary, onward binary, note binary"
 DESTINATION = np.dtype([("slot", "u4")])
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The session's :data:`TASK_BYTES_SETTING`."""
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES)))
+
+
 def pack(records: np.ndarray) -> bytes:
     """Compress records field by field. The bytes of 32-bit fields are grouped by significance."""
     fields = []
@@ -142,8 +153,9 @@ class RecordTable:
     slots: int
 
     def sample(self) -> np.ndarray:
-        """A random sample, on the driver, of no more than about 64 records per slot."""
-        share = min(1.0, SAMPLES_PER_TASK * self.slots / max(1.0, self.count * SAMPLE_RATE))
+        """Fetch a random sample of about 64 records per slot, up to :data:`MAX_SAMPLES`."""
+        wanted = min(SAMPLES_PER_TASK * self.slots, MAX_SAMPLES)
+        share = min(1.0, wanted / max(1.0, self.count * SAMPLE_RATE))
         chosen = self.blocks.select(F.explode("sample")).sample(share, seed=0).collect()
         return np.frombuffer(b"".join(row[0] for row in chosen), self.layout)
 
@@ -154,12 +166,12 @@ class RecordTable:
         schema: str,
     ) -> DataFrame:
         """Send each record to the slot that ``route`` names, and ``process`` them slot by slot."""
-        channel = Channel(self.layout, self.slots)
+        channel, limit = Channel(self.layout, self.slots), task_bytes(self.blocks.sparkSession)
 
         def send(batches: Batches) -> Batches:
             for batch in batches:
                 filled = np.cumsum(batch["count"].to_numpy()) * channel.layout.itemsize
-                for start, end in pairwise(run_bounds(filled // BYTES_PER_TASK)):
+                for start, end in pairwise(run_bounds(filled // limit)):
                     records = unpack(batch["block"][start:end].to_pylist(), channel.layout)
                     yield channel.send(records, route(records))
 
@@ -193,5 +205,5 @@ def write_records(
     rows = texts.mapInArrow(write, "count long, block binary, sample array<binary>")
     blocks, found = measured(save, rows, count=F.sum("count"))
     count = found["count"] or 0
-    slots = task_count(texts.sparkSession, count * layout.itemsize, BYTES_PER_TASK)
+    slots = task_count(texts.sparkSession, count * layout.itemsize, task_bytes(texts.sparkSession))
     return RecordTable(blocks, layout, count, slots)
