@@ -67,6 +67,7 @@ def test_limits_adapt_to_the_group_and_small_groups_borrow_them(spark):
     rows += [(number, marked_up(number), "en", "forum") for number in range(200, 240)]
     rows += [(-1, marked_up("a"), "en", "news"), (-2, marked_up("b"), "en", None)]
     rows += [(-3, marked_up("c"), None, "forum"), (240, prose("d", 120), None, None)]
+    rows += [(-4, " ".join(f"{word} " * 5 for word in words_of(prose("e", 24))), "en", "news")]
     docs = with_clashes(documents(spark, rows))
     assert set(rows_of(filter_by_rules(docs))) == set(rows_of(docs.where("doc_id >= 0")))
 

@@ -57,7 +57,7 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", 0.04),
     Rule("capitals", "n_capitals", "word_chars", 0.06),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.12),
-    Rule("repetition", "n_repeat_words", "n_words", 0.07),
+    Rule("echoes", "n_echoes", "n_words", 0.06),
 )
 
 
@@ -111,7 +111,8 @@ def quality_signals(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` are the code points in words. ``n_lines`` have a word, and ``n_dup_lines`` of
     them equal an earlier one. ``n_repeat_words`` lie in an 8-word window that the text has more
-    than once. ``base_failed`` marks texts that are too short or too repetitive to judge further.
+    than once, and ``n_echoes`` equal the word before them. ``base_failed`` marks texts that are too
+    short or too repetitive to judge further.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parsed = keyed_texts(docs, "doc_id", *_group_columns()).withColumns(
@@ -127,6 +128,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_echoes": let(words, _echoes),
         "n_repeat_words": let(words, _repeated_words),
     }
     signals = parsed.select(
@@ -193,6 +195,10 @@ def _group_columns() -> list[Column]:
     return [group_key("lang").alias("lang_key"), group_key("source").alias("source_key")]
 
 
+def _echoes(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1)))
+
+
 def _repeated_words(words: Column) -> Column:
     """Count words in repeated windows. Only texts in which window hashes recur are sorted."""
     windows = F.size(words) - (REPEAT_WINDOW - 1)
