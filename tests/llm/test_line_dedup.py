@@ -73,3 +73,12 @@ def test_null_and_empty_texts_and_tables(spark):
     cleaned = remove_repeated_chunks(documents(spark, [(1, None), (2, "")]))
     assert set(rows_of(cleaned["text", "n_lines", "n_removed_lines"])) == {(None, 0, 0), ("", 1, 0)}
     assert remove_repeated_chunks(documents(spark, [])).count() == 0
+
+
+def test_a_run_of_equal_lines_is_cut_alike_at_any_shift(spark):
+    run = "\nsubscribe now" * 41
+    passage = f"{prose('before', 240)}{run}\n{prose('after', 240)}"
+    rows = [(shift, f"{prose(shift, 12 * shift)}\n{passage}") for shift in range(1, 5)]
+    texts = dict(rows_of(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text")))
+    assert 2 <= texts.pop(1).count("subscribe now") < 10
+    assert not any("subscribe now" in text for text in texts.values())

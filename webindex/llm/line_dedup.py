@@ -22,7 +22,8 @@ class Chunking:
     """A chunk ends where the hash of the last ``hash_lines`` lines has a local minimum.
 
     The minimum holds over ``min_lines - 1`` lines on either side, so chunks have at least
-    ``min_lines`` lines and about twice as many on average.
+    ``min_lines`` lines and about twice as many on average. Along a run of equal lines the hash
+    stands still and has no minimum, so there a chunk ends every ``min_lines`` lines.
     """
 
     hash_lines: int = 2
@@ -121,14 +122,25 @@ def _rolling_hashes(lines: Column, width: int) -> Column:
 def _cuts(rolling: Column, min_lines: int) -> Column:
     """The numbers of lines after which a chunk ends, other than the end of the text."""
 
-    def is_cut(end: Column) -> Column:
+    def is_minimum(end: Column) -> Column:
         own = F.get(rolling, end - 1)
         tests = [end.between(min_lines, F.size(rolling) - min_lines)]
         for step in range(1, min_lines):
             tests += [own < F.get(rolling, end - 1 - step), own <= F.get(rolling, end - 1 + step)]
         return reduce(operator.and_, tests)
 
-    return F.filter(F.sequence(F.lit(1), F.size(rolling)), is_cut)
+    def from_minimum(start: Column, end: Column) -> Column:
+        # Counted from the last minimum, the cuts in a run shift along with their passage.
+        steps = F.sequence(start, F.greatest(start, end - min_lines), F.lit(min_lines))
+        return F.filter(
+            steps, lambda cut: (cut == start) | (F.get(rolling, cut - 1) == F.get(rolling, cut))
+        )
+
+    def with_runs(minima: Column) -> Column:
+        starts, ends = F.array_prepend(minima, 0), F.array_append(minima, F.size(rolling))
+        return F.array_remove(F.flatten(F.zip_with(starts, ends, from_minimum)), 0)
+
+    return let(F.filter(F.sequence(F.lit(1), F.size(rolling)), is_minimum), with_runs)
 
 
 def _lines_of_later_copies(suspects: DataFrame) -> DataFrame:
