@@ -1,6 +1,7 @@
 """Main-text extraction on made-up sites and on the sample pages."""
 
 import html
+import random
 import re
 from collections import Counter
 from functools import cache
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.compare import rows_of
 from tests.llm.samples import prose, read_rows, with_clashes
-from webindex.llm import queries
+from webindex.llm import extraction, queries
 from webindex.llm.extraction import common_subsequence, extract_main_text
 from webindex.llm.markup import text_lines
 
@@ -132,3 +133,11 @@ def test_the_common_subsequence_is_a_longest_one(ours, theirs):
     places, rest = common_subsequence(ours, theirs), iter(theirs)
     assert places == sorted(set(places)) and len(places) == longest(0, 0)
     assert all(ours[place] in rest for place in places)
+
+
+@pytest.mark.parametrize("width", [1, 7, 64])
+def test_the_alignment_does_not_depend_on_the_width_of_its_strips(monkeypatch, width):
+    ours, theirs = (random.Random(seed).choices(range(12), k=300) for seed in (1, 2))
+    in_one_strip = common_subsequence(ours, theirs)
+    monkeypatch.setattr(extraction, "LINES_PER_STRIP", width)
+    assert common_subsequence(ours, theirs) == in_one_strip

@@ -13,6 +13,7 @@ Only line hashes travel to the neighbours, and a host may span any number of tas
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ COPY_SHARE = 0.95
 # A page's first links are its menu, if that many pages of the host begin with the same ones.
 MENU_LINKS = 3
 MIN_MENU_PAGES = 3
+# Aligning a strip of this many lines takes about 20 MB of bit masks.
+LINES_PER_STRIP = 1 << 14
 
 OUTLINE = np.dtype([("hash", "<u8"), ("length", "<u4")])
 PAGE = ["address", "content"]
@@ -96,11 +99,25 @@ def _align(left: np.ndarray, right: np.ndarray) -> list[int]:
 
 
 def _lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``left`` and each prefix of ``right``."""
-    row = np.zeros(len(right) + 1, np.int32)
-    for line in left:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (right == line)))
-    return row
+    """The length of the longest common subsequence of ``left`` and each prefix of ``right``.
+
+    A row of the table is one integer, with a bit set wherever the length does not rise (Crochemore
+    et al., "A fast and practical bit-vector algorithm for the longest common subsequence problem",
+    2001). Columns are taken in strips, and each row hands its carry on to the next strip.
+    """
+    lines, carries, rises = left.tolist(), [0] * len(left), [0]
+    for strip in batched(right.tolist(), LINES_PER_STRIP):
+        matches: dict[int, int] = {}
+        for column, line in enumerate(strip):
+            matches[line] = matches.get(line, 0) | 1 << column
+        level = all_columns = (1 << len(strip)) - 1
+        for row, line in enumerate(lines):
+            hits = level & matches.get(line, 0)
+            if hits or carries[row]:
+                total = level + hits + carries[row]
+                level, carries[row] = (total | level ^ hits) & all_columns, total >> len(strip)
+        rises += [bit == "0" for bit in reversed(f"{level:0{len(strip)}b}")]
+    return np.cumsum(rises)
 
 
 def _neighbours(outlines: DataFrame) -> DataFrame:
