@@ -2,11 +2,11 @@
 
 import re
 from collections import Counter
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html import unescape
 
 # What a line lies in. A form is furniture unless it wraps the article.
-# From FURNITURE up, one further bit is set for each element of furniture around the line.
+# FURNITURE is added once for each element of furniture around the line.
 ARTICLE, PROSE, HEADLINE, FORM, LINK, HIDDEN, FURNITURE = (1 << bit for bit in range(7))
 
 # HTML elements that start a new line, that have no content, and whose content is not markup.
@@ -57,20 +57,21 @@ def text_lines(html: str) -> list[tuple[str, int]]:
     Character references are decoded and white space is collapsed. Markup may be broken in any way:
     stray end tags are ignored, and whatever is left open ends with its parent.
     """
-    lines, parts, common, elements = [], [], -1, _OpenElements()
+    lines, parts, roles, elements = [], [], [], _OpenElements()
     position = 0
     while True:
         tag = TAG.search(html, position)
         text = html[position : tag.start() if tag else None]
         if text and not elements.roles & HIDDEN:
             parts.append(_decoded(text))
-            common &= -1 if text.isspace() else elements.roles
+            if not text.isspace():
+                roles.append(elements.roles)
         closing, name, attributes = tag.groups("") if tag else ("", "br", "")
         name = name.lower()
         if parts and name in BLOCKS:
             if line := " ".join("".join(parts).split()):
-                lines.append((line, common))
-            parts, common = [], -1
+                lines.append((line, reduce(_common_roles, roles)))
+            parts, roles = [], []
         if not tag:
             return lines
         position = tag.end()
@@ -84,7 +85,11 @@ def text_lines(html: str) -> list[tuple[str, int]]:
 
 def furniture_depth(roles: int) -> int:
     """How many of the elements around a line are labelled as furniture."""
-    return (roles // FURNITURE).bit_length()
+    return roles // FURNITURE
+
+
+def _common_roles(one: int, other: int) -> int:
+    return furniture_depth(min(one, other)) * FURNITURE + (one & other) % FURNITURE
 
 
 class _OpenElements:
@@ -132,8 +137,8 @@ def _roles_inside(name: str, attributes: str, outer: int) -> int:
         words.discard("header")
         own = 0 if name == "header" else own
     if own & FURNITURE or (name in BLOCKS and not FURNITURE_WORDS.isdisjoint(words)):
-        own |= FURNITURE << furniture_depth(outer)
-    return (outer & ~(FORM | PROSE) if own & ARTICLE else outer) | own
+        outer += FURNITURE
+    return (outer & ~(FORM | PROSE) if own & ARTICLE else outer) | own % FURNITURE
 
 
 def _closes_itself(attributes: str) -> bool:
