@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder. Its
 result is written as Parquet in the shared folder and read again, so a lost executor never repeats
-an earlier stage. All stages but the last return the columns that they were given.
+an earlier stage. All stages but the last return the columns that they were given, whatever their
+names. Every stage reads long texts whole, and turns an empty table into an empty one.
 """
 
 import sys

@@ -56,7 +56,9 @@ def train_classifier(
 def score_documents(docs: DataFrame, forest: Forest) -> DataFrame:
     """Every row of ``docs`` plus ``score``, the probability of label 1.
 
-    A null text is scored as an empty one. The score replaces an input column of that name.
+    A null text is scored as an empty one. The score replaces an input column of that name. Equal
+    texts get equal scores whatever their other columns hold, long texts are measured whole, and an
+    empty table gives no rows.
     """
     ship_code(docs.sparkSession)
     return restore_row(

@@ -48,7 +48,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Null HTML is empty and gives an empty text. A page whose URL is null or has no host has no
     neighbours. Pages with the same host and path are not one another's neighbours, and repeated
-    rows get the same result. Ids may be null or repeated. Other columns are ignored.
+    rows get the same result. Ids may be null or repeated. Other columns are ignored. Long pages are
+    read whole, and an empty table gives no rows.
     """
     ship_code(pages.sparkSession)
     host, path = host_of("url").alias("host"), path_of("url").alias("path")

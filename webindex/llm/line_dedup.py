@@ -42,7 +42,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     A null text stays null and has no lines; an empty text has one. A null id counts as the largest.
     Rows with the same id and text are one document and get the same result; other rows that share
-    an id are ordered by a hash of their text. Results replace input columns of the same name.
+    an id are ordered by a hash of their text. Results replace input columns of the same name. Long
+    texts are chunked to their end, and an empty table gives no rows.
     """
     results = {name: F.col(name) for name in ("text", "n_lines", "n_removed_lines")}
     return restore_row(_cleaned(docs, chunking), **results)

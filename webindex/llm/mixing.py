@@ -49,8 +49,9 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), budget: float = 1
     target by at most half a document. Results depend on neither row order nor partitioning.
 
     A null text has size 0, and a source without words gets no copies. Null is a source like any
-    other. Rows equal in id and text, null ids included, all count but are taken together, like
-    one long document. Results replace input columns of the same name.
+    other. Rows equal in id and text, null ids included, all count but are taken together, like one
+    long document. Results replace input columns of the same name. A long text is never split, and
+    an empty table gives no rows.
     """
     return apply_thresholds(docs, find_thresholds(docs, mixture, [budget]), mixture, budget)
 

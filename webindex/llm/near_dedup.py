@@ -49,7 +49,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Null and blank texts have no shingles and link with nothing. A null id counts as the largest, so
     ``component_id`` is null only if all ids of a group are. Rows with the same id and text are one
     document and get the same result; other rows that share an id are separate documents, ordered by
-    a hash of their text. Other columns are ignored.
+    a hash of their text. Other columns are ignored. Long texts are compared whole, and an empty
+    table gives no rows.
     """
     ship_code(docs.sparkSession)
     texts = keyed_texts(docs, F.col("doc_id").cast("long"))

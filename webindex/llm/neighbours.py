@@ -71,7 +71,7 @@ def nearest_neighbours(
 
     A row takes no part if its id is null, or its vector is null, zero, has a null or non-finite
     component, or has another length than most. Of several rows with one id, the one with the
-    smallest vector counts. Other columns are ignored.
+    smallest vector counts. Other columns are ignored. If either table is empty, there are no rows.
     """
     spark = vectors.sparkSession
     ship_code(spark)

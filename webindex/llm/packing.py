@@ -51,7 +51,7 @@ def pack_pieces(
 
     No shard needs more sequences than best-fit decreasing would. Equal and repeated rows are packed
     separately. A ``length`` that is null or outside 1 to ``capacity`` is refused. Results replace
-    input columns of the same name.
+    input columns of the same name. An empty table gives no rows.
     """
     ship_code(pieces.sparkSession)
     length = F.col("length").cast("long")

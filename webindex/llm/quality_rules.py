@@ -80,6 +80,7 @@ def judge_quality(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFr
     Limits are learned from all rows that pass the base rules; the others are never kept. A null
     text is empty, and so fails them. Null is a language or source like any other. Repeated rows all
     count, ids may be null or repeated, and a value on a limit passes. Other columns are ignored.
+    Long texts are counted whole, and an empty table gives no rows.
     """
     signals = store(quality_signals(docs))
     with working_tables(docs.sparkSession) as save:

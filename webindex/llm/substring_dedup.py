@@ -80,7 +80,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
 
     A null text has no words, and a text shorter than the window loses none. A null id counts as the
     largest. Rows with the same id and text are one document and get the same result; other rows
-    that share an id are ordered by a hash of their text. Other columns are ignored.
+    that share an id are ordered by a hash of their text. Other columns are ignored. Long texts are
+    searched whole, and an empty table gives no rows.
     """
     if window < 1:
         raise OptionError("a window needs at least one word")

@@ -81,7 +81,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     fall inside a character.
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. A null id counts as the
-    largest. Rows that share an id remove nothing from one another. Other columns are ignored.
+    largest. Rows that share an id remove nothing from one another. Other columns are ignored. Long
+    texts are searched whole, and an empty table gives no rows.
     """
     if not 2 <= min_bytes <= STRETCH:
         raise OptionError(f"min_bytes must be between 2 and {STRETCH}")

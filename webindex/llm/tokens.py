@@ -49,7 +49,7 @@ def token_pieces(
     needs the vocabulary file.
 
     A null or empty text is the end id alone. Every row gets pieces of its own, whether its id is
-    null, repeated or unique. Other columns are ignored.
+    null, repeated or unique. Other columns are ignored. An empty table gives no rows.
     """
     if max_length < 1:
         raise OptionError("a piece needs room for at least one token")
