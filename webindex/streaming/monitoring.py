@@ -67,8 +67,8 @@ class FetchCountStream(StreamJob):
 class HistoryStream(StreamJob):
     """Keeps each page's versions. A late fetch may split one, so it keeps all fingerprints too.
 
-    Those are stored in time order, and a batch reads only the ones from its oldest fetch on. A
-    fetch that arrives in order rewrites at most two versions.
+    Both are stored in time order, so a batch skips the fingerprints before its oldest fetch and the
+    versions that had ended by then. A fetch that arrives in order rewrites at most two versions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -78,8 +78,8 @@ class HistoryStream(StreamJob):
         )
         self.fetches.start_with(self.prepare(empty_table(spark, self.schema)))
         # A further fetch never lowers a page's number of versions, so no row needs deleting.
-        self.history = self.table("history", keep_latest(["url", "version"], ["batch"]))
-        self.history.start_with(empty_table(spark, VERSIONS).withColumn("batch", F.lit(0)))
+        self.history = self.table("history", _merge_versions)
+        self.history.start_with(_stamped(empty_table(spark, VERSIONS), 0))
 
     def prepare(self, log: DataFrame) -> DataFrame:
         # Parquet skips by the statistics of a number, which Spark's timestamps lack.
@@ -89,16 +89,16 @@ class HistoryStream(StreamJob):
         batch, found = measured(materialize, batch, oldest=F.min("second"))
         oldest = F.lit(found["oldest"])
         earlier = self.fetches.read().where(F.col("second") >= oldest)
-        unfinished = F.col("valid_to").isNull() | (F.unix_seconds("valid_to") >= oldest)
+        unfinished = F.col("last_second").isNull() | (F.col("last_second") >= oldest)
         versions = self.history.merge(self.history.unmerged().where(unfinished))
         # In this order, a batch that is replayed never takes its own fetches for earlier ones.
         revised = revised_versions(batch, earlier, versions)
-        self.history.upsert(revised.withColumn("batch", F.lit(batch_id)), batch_id)
+        self.history.upsert(_stamped(revised, batch_id), batch_id)
         self.fetches.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         """(url, version, title, fetches, valid_from, valid_to)."""
-        return self.history.read().drop("digest", "before", "batch")
+        return self.history.read().drop("digest", "before", "batch", "last_second")
 
 
 class CellStream(StreamJob):
@@ -143,6 +143,15 @@ class CellStream(StreamJob):
         return rows.withColumn("fetched", F.coalesce(fetched, F.lit(False)))
 
 
+def _stamped(versions: DataFrame, batch_id: int) -> DataFrame:
+    stamps = {"batch": F.lit(batch_id), "last_second": F.unix_seconds("valid_to")}
+    return versions.withColumns(stamps)
+
+
+def _merge_versions(rows: DataFrame) -> DataFrame:
+    return keep_latest(["url", "version"], ["batch"])(rows).sortWithinPartitions("last_second")
+
+
 def _merge_counts(rows: DataFrame) -> DataFrame:
     counts = [F.sum(name).alias(name) for name in ("fetches", "urls", "late_fetches")]
     return rows.groupBy(*HOUR_KEY).agg(*counts)
