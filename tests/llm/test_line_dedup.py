@@ -35,6 +35,17 @@ def test_a_passage_is_found_at_any_shift(spark):
         assert row.n_removed_lines == 0 if row.doc_id == 1 else row.n_removed_lines >= 30
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\r\n\r\n", "\n \n\t\n\n"], ids=["one", "crlf", "three"])
+def test_blank_lines_do_not_hide_a_repeated_passage(spark, gap):
+    paragraphs = prose("passage", 480).split("\n")
+    passage = gap.join(paragraphs)
+    rows = [(1, passage), (2, passage), (3, gap.join(["", "My own words", passage, "The end"]))]
+    texts = dict(rows_of(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text")))
+    assert (texts[1], texts[2]) == (passage, "")
+    assert texts[3].startswith(f"{gap}My own words") and texts[3].endswith("The end")
+    assert sum(paragraph in texts[3] for paragraph in paragraphs) <= 10
+
+
 def test_the_query_removes_exactly_the_later_copies_of_chunks(spark, sample_dir):
     chunks = line_chunks(queries.load(spark, sample_dir, "documents"))
     seen, gone = set(), defaultdict(set)

@@ -24,6 +24,9 @@ class Chunking:
     The minimum holds over ``min_lines - 1`` lines on either side, so chunks have at least
     ``min_lines`` lines and about twice as many on average. Along a run of equal lines the hash
     stands still and has no minimum, so there a chunk ends every ``min_lines`` lines.
+
+    Only lines with words count in all this. A blank line belongs to the chunk of the line before
+    it, so paragraphs are chunked alike however they are spaced.
     """
 
     hash_lines: int = 2
@@ -65,26 +68,36 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """(doc, variant, first_line, n_lines, chunk) for chunks with two or more lines of words."""
 
     def chunks(lines: Column) -> Column:
-        def describe(start: Column, end: Column) -> Column:
-            own = F.slice(lines, start + 1, end - start)
-            return F.struct(
-                start.alias("first_line"),
-                (end - start).alias("n_lines"),
-                F.array_join(own, "\n").alias("chunk"),
-                F.size(F.filter(own, lambda line: line.rlike(WORD))).alias("worded"),
-            )
-
-        def between(cuts: Column) -> Column:
-            starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines))
-            return F.zip_with(starts, ends, describe)
-
-        rolling = _rolling_hashes(lines, chunking.hash_lines)
-        return let(let(rolling, lambda hashes: _cuts(hashes, chunking.min_lines)), between)
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        worded = F.filter(numbers, lambda number: F.get(lines, number).rlike(WORD))
+        return let(worded, lambda places: _chunks(lines, places, chunking))
 
     rows = keyed_texts(docs).select(*KEY, F.inline(let(F.split("text", "\n"), chunks)))
     return rows.where("worded >= 2").drop("worded")
 
 
+def _chunks(lines: Column, worded: Column, chunking: Chunking) -> Column:
+    """The chunks of one text, from its lines and the numbers of those that have words."""
+
+    def describe(start: Column, end: Column) -> Column:
+        first = F.get(worded, start)
+        count = F.coalesce(F.get(worded, end), F.size(lines)) - first
+        return F.struct(
+            first.alias("first_line"),
+            count.alias("n_lines"),
+            F.array_join(F.slice(lines, first + 1, count), "\n").alias("chunk"),
+            (end - start).alias("worded"),
+        )
+
+    def between(cuts: Column) -> Column:
+        starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.size(worded))
+        return F.zip_with(starts, ends, describe)
+
+    hashes = F.transform(worded, lambda number: F.xxhash64(F.get(lines, number)))
+    rolling = let(hashes, lambda own: _rolling_hashes(own, chunking.hash_lines))
+    return let(let(rolling, lambda own: _cuts(own, chunking.min_lines)), between)
+
+
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """(row, text, n_lines, n_removed_lines). Only chunks whose hash recurs are compared."""
     with working_tables(docs.sparkSession) as save:
@@ -103,21 +116,18 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     )
 
 
-def _rolling_hashes(lines: Column, width: int) -> Column:
+def _rolling_hashes(hashes: Column, width: int) -> Column:
     """For each line, the XOR of the last ``width`` line hashes, each rotated by its distance."""
 
-    def roll(hashes: Column) -> Column:
-        def rotated(place: Column, back: int) -> Column:
-            value = F.coalesce(F.get(hashes, place - back), F.lit(0))
-            return F.shiftleft(value, back).bitwiseOR(F.shiftrightunsigned(value, 64 - back))
-
-        def combined(own: Column, place: Column) -> Column:
-            earlier = [rotated(place, back) for back in range(1, width)]
-            return reduce(lambda total, value: total.bitwiseXOR(value), earlier, own)
+    def rotated(place: Column, back: int) -> Column:
+        value = F.coalesce(F.get(hashes, place - back), F.lit(0))
+        return F.shiftleft(value, back).bitwiseOR(F.shiftrightunsigned(value, 64 - back))
 
-        return F.transform(hashes, combined)
+    def combined(own: Column, place: Column) -> Column:
+        earlier = [rotated(place, back) for back in range(1, width)]
+        return reduce(lambda total, value: total.bitwiseXOR(value), earlier, own)
 
-    return let(F.transform(lines, lambda line: F.xxhash64(line)), roll)
+    return F.transform(hashes, combined)
 
 
 def _cuts(rolling: Column, min_lines: int) -> Column:
