@@ -2,7 +2,8 @@
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_changing_settings = threading.RLock()
+_settings_locks = WeakValueDictionary()
+_finding_lock = threading.Lock()
 
 
 def build_session(
@@ -43,8 +45,11 @@ def run_in(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings within a block, and put the earlier ones back afterwards."""
-    with _changing_settings:
+    """Apply SQL settings within a block, and put the earlier ones back afterwards.
+
+    Threads take turns at such blocks if they share a session, and not otherwise.
+    """
+    with _settings_lock(spark):
         earlier = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
@@ -56,3 +61,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
                 else:
                     spark.conf.set(name, value)
+
+
+def _settings_lock(spark: SparkSession) -> AbstractContextManager:
+    # Several Python objects may stand for one session, so the JVM's object identifies it.
+    identity = spark._jsparkSession.hashCode()
+    with _finding_lock:
+        return _settings_locks.setdefault(identity, threading.RLock())
