@@ -8,8 +8,9 @@ outside its group's quartiles; a clean group loses nothing.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
+# The bits that any place in an array fits into.
+START_MASK = (1 << 31) - 1
 
 # Buckets are 2% wide, except that values far below the resolution share bucket 0.
 LOG_BUCKET_RATIO = math.log(1.02)
@@ -201,34 +204,54 @@ def _echoes(words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Count words in repeated windows. Only texts in which window hashes recur are sorted."""
+    """Count words in repeated windows. Only windows whose hash recurs are compared as text."""
     windows = F.size(words) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(1), windows)
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(START_MASK).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    def repeated_starts(ordered: Column) -> Column:
+    def count(hashes: Column) -> Column:
+        # A hash and its start share one number, since numbers sort much faster than structs.
+        placed = F.transform(hashes, lambda value, start: value.bitwiseAND(~START_MASK) + start)
+        suspects = _with_twins(placed, lambda value: value.bitwiseAND(~START_MASK))
+        repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+        covered = let(F.sort_array(repeated["start"]), _covered_words)
+        return F.when(F.size(F.array_distinct(hashes)) == windows, 0).otherwise(covered)
+
+    return F.when(windows < 2, 0).otherwise(let(F.slice(_window_hashes(words), 1, windows), count))
+
+
+def _window_hashes(words: Column) -> Column:
+    """The hash of the window at each word, or null where none fits. Each pass doubles the width."""
+
+    def widen(step: int, hashes: Column) -> Column:
+        ahead = F.slice(hashes, step + 1, F.size(hashes))
+        return F.zip_with(hashes, ahead, lambda own, more: own.bitwiseXOR(F.shiftleft(more, step)))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(width, REPEAT_WINDOW - width):
+        hashes, width = let(hashes, partial(widen, step)), width + step
+    return hashes
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another has too. Entries must sort by their key first."""
+
+    def among(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            beside = [F.get(ordered, place + step)["window"] for step in (-1, 1)]
-            return entry["window"].isin(*beside)
+            return key(entry).isin(*[key(F.get(ordered, place + step)) for step in (-1, 1)])
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.filter(ordered, has_twin)
 
-    def covered(found: Column) -> Column:
-        fresh = F.transform(
-            found, lambda start, place: F.least(
-                start - F.get(found, place - 1), F.lit(REPEAT_WINDOW)
-            )
-        )
-        return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
+    return let(F.sort_array(entries), among)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window_at(start)))
-    entries = F.transform(
-        starts, lambda start: F.struct(window_at(start).alias("window"), start.alias("start"))
-    )
-    return (
-        F.when(windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == windows, 0)
-        .otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
-    )
+
+def _covered_words(starts: Column) -> Column:
+    """How many words lie in the windows at these ascending starts."""
+
+    def fresh(start: Column, place: Column) -> Column:
+        return F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
+
+    return F.aggregate(F.transform(starts, fresh), F.lit(0), lambda total, count: total + count)
