@@ -48,6 +48,13 @@ def test_counts_match_brute_force_on_odd_rows(spark):
     assert judged.where("kept IS NULL OR (kept AND base_failed)").count() == 0
 
 
+def test_words_decide_where_window_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(-1).cast("long"))
+    rows = [(1, prose("once", 60)), (2, " between ".join([prose("twice", 12)] * 2))]
+    found = quality_signals(documents(spark, rows)).select("doc_id", "n_repeat_words")
+    assert dict(rows_of(found)) == {1: 0, 2: 24}
+
+
 def test_quality_rules_query(spark, sample_dir):
     judged = queries.quality_rules(spark, sample_dir)
     rows = read_rows(sample_dir, "documents", "doc_id", "text")
