@@ -1,12 +1,13 @@
 """Content-defined chunks of lines, and the removal of repeated ones."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.llm.samples import documents, odd_rows, prose, read_rows, with_clashes
+from tests.llm.samples import documents, odd_rows, prose, read_rows, with_clashes, words_of
 from webindex.llm import queries
 from webindex.llm.line_dedup import (
     Chunking,
@@ -46,9 +47,44 @@ def test_blank_lines_do_not_hide_a_repeated_passage(spark, gap):
     assert sum(paragraph in texts[3] for paragraph in paragraphs) <= 10
 
 
+@pytest.mark.parametrize("gap", ["\n", "\n\n"], ids=["single", "double"])
+def test_short_passages_go_whole_at_any_shift(spark, gap):
+    rows, expected = [], {}
+    for length, shift, after in product(range(2, 6), range(8), range(3)):
+        doc_id, passage = len(rows), prose(f"passage {length}", 12 * length).split("\n")
+        own = prose(doc_id, 12 * (shift + after)).splitlines()
+        rows.append((doc_id, gap.join(own[:shift] + passage + own[shift:])))
+        # A blank line stays with the line before it, even if it then ends the text.
+        expected[doc_id] = gap.join(own or passage) + (gap[1:] if shift and not after else "")
+    cleaned = remove_repeated_chunks(documents(spark, rows))
+    assert dict(rows_of(cleaned.select("doc_id", "text"))) == expected
+
+
+def test_every_excerpt_of_a_copied_text_is_found(spark):
+    lines = prose("source", 144).split("\n")
+    rows = [(doc_id, "\n".join(lines)) for doc_id in (-2, -1)]
+    rows += [(start, "\n".join([f"own {start}", *lines[start : start + 2]])) for start in range(11)]
+    texts = dict(rows_of(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text")))
+    assert texts == {-2: rows[0][1], -1: ""} | {start: f"own {start}" for start in range(11)}
+
+
+def lines_of_repeated_pairs(rows) -> dict[int, set[int]]:
+    """By brute force, the lines of each document that a repeated pair of worded lines covers."""
+    first_ends, gone = {}, defaultdict(set)
+    for doc_id, text in sorted(rows):
+        lines = text.split("\n")
+        worded = [number for number, line in enumerate(lines) if words_of(line)] + [len(lines)]
+        for first, last, end in zip(worded, worded[1:], worded[2:]):
+            pair = tuple(lines[first : last + 1])
+            if first_ends.setdefault(pair, (doc_id, last)) < (doc_id, first):
+                gone[doc_id].update(range(first, end))
+    return gone
+
+
 def test_the_query_removes_exactly_the_later_copies_of_chunks(spark, sample_dir):
     chunks = line_chunks(queries.load(spark, sample_dir, "documents"))
-    seen, gone = set(), defaultdict(set)
+    seen = set()
+    gone = lines_of_repeated_pairs(read_rows(sample_dir, "documents", "doc_id", "text"))
     for row in chunks.orderBy("doc", "first_line").collect():
         if row.chunk in seen:
             gone[row.doc].update(range(row.first_line, row.first_line + row.n_lines))

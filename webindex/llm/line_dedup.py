@@ -2,6 +2,9 @@
 
 Chunk boundaries depend on nothing but the nearby lines. A passage is therefore cut the same way
 wherever it stands, and its inner chunks are found again however far it has shifted.
+
+The ends of a passage share their chunks with its surroundings, and a short one has no inner chunk.
+What the chunks leave is therefore compared in overlapping windows, one from each line with words.
 """
 
 import operator
@@ -16,6 +19,10 @@ from webindex.llm.columns import KEY, WORD, document_key, keyed_texts, let, rest
 from webindex.llm.workspace import per_partition, store, working_tables
 from webindex.operators.skew import lookup
 
+# Of a window's ``n_lines``, only the first ``n_compared`` must match; the rest are blank.
+# ``within`` is the first line of the chunk that holds them all, or null across a boundary.
+PLACE = ["first_line", "n_lines", "n_compared", "is_window", "within"]
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -26,7 +33,7 @@ class Chunking:
     stands still and has no minimum, so there a chunk ends every ``min_lines`` lines.
 
     Only lines with words count in all this. A blank line belongs to the chunk of the line before
-    it, so paragraphs are chunked alike however they are spaced.
+    it, so paragraphs are chunked alike however they are spaced. A window has ``min_lines`` lines.
     """
 
     hash_lines: int = 2
@@ -40,8 +47,9 @@ class Chunking:
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row of ``docs`` with its ``text`` cleaned, plus ``n_lines`` and ``n_removed_lines``.
 
-    A chunk goes if it has two or more lines with words and equals, byte for byte, a chunk of a
-    smaller ``doc_id`` or an earlier chunk of the same text. All other lines stay as they are.
+    A passage of ``min_lines`` or more lines with words goes if it stands, byte for byte, under a
+    smaller ``doc_id`` or wholly before it in the same text. So does a repeated chunk with two or
+    more such lines. Blank lines go with the line before them. All other lines stay as they are.
 
     A null text stays null and has no lines; an empty text has one. A null id counts as the largest.
     Rows with the same id and text are one document and get the same result; other rows that share
@@ -66,6 +74,12 @@ def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> Da
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """(doc, variant, first_line, n_lines, chunk) for chunks with two or more lines of words."""
+    chunks = _chunks_and_windows(docs, chunking).where("NOT is_window")
+    return chunks.select(*KEY, "first_line", "n_lines", "chunk")
+
+
+def _chunks_and_windows(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """The key, the :data:`PLACE` and the compared text, ``chunk``, of each chunk and window."""
 
     def chunks(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)
@@ -77,34 +91,69 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 
 
 def _chunks(lines: Column, worded: Column, chunking: Chunking) -> Column:
-    """The chunks of one text, from its lines and the numbers of those that have words."""
+    """The chunks and windows of one text, from its lines and the numbers of those with words."""
 
-    def describe(start: Column, end: Column) -> Column:
+    def describe(start: Column, end: Column, is_window: bool, within: Column) -> Column:
         first = F.get(worded, start)
         count = F.coalesce(F.get(worded, end), F.size(lines)) - first
+        compared = F.get(worded, end - 1) + 1 - first if is_window else count
         return F.struct(
             first.alias("first_line"),
             count.alias("n_lines"),
-            F.array_join(F.slice(lines, first + 1, count), "\n").alias("chunk"),
+            compared.alias("n_compared"),
+            F.lit(is_window).alias("is_window"),
+            within.alias("within"),
+            _spelled(lines, first, compared).alias("chunk"),
             (end - start).alias("worded"),
         )
 
+    def with_windows(start: Column, end: Column) -> Column:
+        width, first = chunking.min_lines, F.get(worded, start)
+        starts = F.filter(F.sequence(start, end - 1), lambda own: own + width <= F.size(worded))
+        windows = F.transform(
+            starts, lambda own: describe(own, own + width, True, F.when(own + width <= end, first))
+        )
+        return F.concat(F.array(describe(start, end, False, first)), windows)
+
     def between(cuts: Column) -> Column:
         starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.size(worded))
-        return F.zip_with(starts, ends, describe)
+        return F.flatten(F.zip_with(starts, ends, with_windows))
 
     hashes = F.transform(worded, lambda number: F.xxhash64(F.get(lines, number)))
     rolling = let(hashes, lambda own: _rolling_hashes(own, chunking.hash_lines))
     return let(let(rolling, lambda own: _cuts(own, chunking.min_lines)), between)
 
 
+def _spelled(lines: Column, first: Column, count: Column) -> Column:
+    return F.array_join(F.slice(lines, first + 1, count), "\n")
+
+
+def _with_text(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """The places with their ``chunk``. Each text is shuffled once, however its windows overlap."""
+
+    def spell(lines: Column) -> Column:
+        def with_chunk(own: Column) -> Column:
+            return own.withField("chunk", _spelled(lines, own["first_line"], own["n_compared"]))
+
+        return F.transform("places", with_chunk)
+
+    wanted = places.groupBy(*KEY).agg(F.collect_set(F.struct(*PLACE)).alias("places"))
+    texts = keyed_texts(docs).join(per_partition(wanted), KEY)
+    return texts.select(*KEY, F.inline(let(F.split("text", "\n"), spell)))
+
+
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """(row, text, n_lines, n_removed_lines). Only chunks whose hash recurs are compared."""
+    """(row, text, n_lines, n_removed_lines). Only places whose hash recurs are compared."""
     with working_tables(docs.sparkSession) as save:
-        chunks = line_chunks(docs, chunking).withColumn("digest", F.xxhash64("chunk"))
-        recurring = chunks.groupBy("digest").count().where("count > 1").select("digest")
-        suspects = save(lookup(chunks, per_partition(recurring), "digest", "left_semi"))
-        removed = store(_lines_of_later_copies(suspects))
+        chunks = _chunks_and_windows(docs, chunking)
+        places = save(chunks.select(*KEY, *PLACE, F.xxhash64("chunk").alias("digest")))
+        recurring = places.groupBy("digest").count().where("count > 1").select("digest")
+        matched = lookup(places, per_partition(recurring), "digest", "left_semi")
+        suspects = save(_with_text(matched, docs))
+        copies = save(_later_copies(suspects.where("NOT is_window")))
+        # A window within a copied chunk goes with it, and cannot be the first of its kind.
+        rest = suspects.where("is_window").join(per_partition(copies), [*KEY, "within"], "anti")
+        removed = store(_lines_of(copies.union(_later_copies(save(rest)))))
     text = F.col("row.text")
     cleaned = let(F.split(text, "\n"), lambda lines: _without(lines, F.col("removed")))
     rows = docs.select(*document_key(), whole_row()).join(per_partition(removed), KEY, "left")
@@ -154,14 +203,20 @@ def _cuts(rolling: Column, min_lines: int) -> Column:
     return let(F.filter(F.sequence(F.lit(1), F.size(rolling)), is_minimum), with_runs)
 
 
-def _lines_of_later_copies(suspects: DataFrame) -> DataFrame:
-    """(doc, variant, removed): the line numbers of chunks whose bytes also stand earlier."""
-    place = F.struct(*KEY, "first_line")
-    earliest = suspects.groupBy("digest", "chunk").agg(F.min(place).alias("earliest"))
-    copies = lookup(suspects, earliest, ["digest", "chunk"]).where(place > F.col("earliest"))
+def _later_copies(suspects: DataFrame) -> DataFrame:
+    """The keys and places of the suspects whose bytes also stand wholly before them."""
+    start = F.struct(*KEY, F.col("first_line").alias("line"))
+    end = F.struct(*KEY, (F.col("first_line") + F.col("n_compared")).alias("line"))
+    earliest = suspects.groupBy("chunk").agg(F.min(end).alias("earliest"))
+    copies = lookup(suspects, earliest.hint("merge"), "chunk").where(start >= F.col("earliest"))
+    return copies.select(*KEY, *PLACE).distinct()
+
+
+def _lines_of(copies: DataFrame) -> DataFrame:
+    """(doc, variant, removed): the numbers of the lines that the copies cover, each once."""
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    distinct = copies.select(*KEY, "first_line", "n_lines").distinct()
-    return distinct.groupBy(*KEY).agg(F.flatten(F.collect_list(numbers)).alias("removed"))
+    removed = F.array_distinct(F.flatten(F.collect_list(numbers)))
+    return copies.groupBy(*KEY).agg(removed.alias("removed"))
 
 
 def _without(lines: Column, removed: Column) -> Column:
