@@ -165,6 +165,28 @@ def test_suggestions_come_from_the_own_sub_topic_within_a_cluster(spark, tmp_pat
         assert [other.split()[0] for other in related] == [kind] * 5
 
 
+def test_suggestions_match_brute_force_in_large_clusters(spark):
+    chance = np.random.default_rng(0)
+    vectors = chance.choice([0.5, 1.0, 4.0], 60) * (chance.random((400, 60)) < 0.15)
+    vectors[:, 0], vectors[:, -1] = 0.1, 0
+    vectors[300:] = vectors[300]
+    vectors[0] = np.eye(60)[-1]
+    ranks = chance.integers(20, size=400).astype(float).tolist()
+    rows = [
+        (f"k{n:03}", ranks[n], n % 2, {term: w for term, w in enumerate(vector.tolist()) if w})
+        for n, vector in enumerate(vectors)
+    ]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = {}
+    for n, cosines in enumerate(np.round(units @ units.T, 9)):
+        others = [m for m in range(n % 2, 400, 2) if m != n and cosines[m] > 0]
+        best = sorted((-cosines[m], -ranks[m], rows[m][0]) for m in others)[:5]
+        expected[rows[n][0]] = [keyword for *_, keyword in best]
+    schema = "keyword string, best_rank double, cluster int, weights map<int, double>"
+    found = clusters._with_related(spark.createDataFrame(rows, schema), 5)
+    assert dict(rows_of(found.select("keyword", "related_keywords"))) == expected
+
+
 def test_a_popular_keyword_keeps_only_the_terms_that_many_of_its_pages_have(spark):
     rows = [("Home", f"u{n}", 1.0, f"welcome {'half' * (n % 2)} rare{n}") for n in range(100)]
     (described,) = clusters.keyword_terms(frame(spark, rows, schemas.INDEX)).collect()
