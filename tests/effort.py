@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Stage:
-    """Rows scanned, shuffled and written in all, and the most that one task received or wrote."""
+    """Rows scanned, shuffled and written in all, and the most that one task received or wrote.
+
+    ``most_memory`` is the peak of one task and ``spilled`` the sum of all, both in bytes.
+    """
 
     scanned: int = 0
     shuffled: int = 0
@@ -21,6 +24,8 @@ class Stage:
     received: int = 0
     most_received: int = 0
     most_written: int = 0
+    most_memory: int = 0
+    spilled: int = 0
 
     def add(self, task: dict) -> None:
         received = task["Shuffle Read Metrics"]["Total Records Read"]
@@ -31,6 +36,9 @@ class Stage:
         self.written += written
         self.most_received = max(self.most_received, received)
         self.most_written = max(self.most_written, written)
+        peaks = task["Peak Execution Memory"], task["Peak On Heap Execution Memory"]
+        self.most_memory = max(self.most_memory, *peaks)
+        self.spilled += task["Disk Bytes Spilled"]
 
 
 @contextmanager

@@ -79,6 +79,38 @@ def test_phrases_of_common_words_shuffle_and_write_no_matches(spark, search):
     assert sum(stage.shuffled + stage.written for stage in stages) < len(rows) * len(phrases) / 4
 
 
+def stages_of_search(spark, search, phrase_count):
+    """The stages of a search in which every phrase matches all of about 200 pages per shard."""
+    words, cores = [f"w{number}" for number in range(24)], spark.sparkContext.defaultParallelism
+    rows = [{"url": f"u{n}", "content": " ".join(words), "rank": 1.0} for n in range(200 * cores)]
+    phrases = [(" ".join(chosen),) for chosen in combinations(words, 3)][:phrase_count]
+    asked = frame(spark, phrases, schemas.schema_of(phrase=schemas.TEXT))
+    with recorded_stages(spark) as stages:
+        assert len(rows_of(search(asked, frame(spark, rows, schemas.PAGES)))) == 10 * phrase_count
+    return stages
+
+
+def test_the_memory_of_a_search_task_does_not_grow_with_its_matches(spark):
+    few, many = (
+        max(stage.most_memory for stage in stages_of_search(spark, terms.search_by_relevance, n))
+        for n in (20, 2000)
+    )
+    assert many < 1.25 * few
+
+
+@pytest.mark.parametrize("search", [terms.search_by_rank, terms.search_by_relevance])
+def test_words_with_equal_hashes_do_not_find_each_others_pages(spark, search):
+    words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    alike = words.groupBy(F.hash("word")).agg(F.collect_list("word").alias("words"))
+    one, other = alike.where("size(words) = 2").first().words
+    texts = {"one": f"a b c {one}", "other": other, "both": f"{one} {other}"}
+    rows = [{"url": url, "content": text, "rank": 1.0} for url, text in texts.items()]
+    phrases = [(f"{start}{other}",) for start in ("", "a ", "a b ", "a b c ")]
+    asked = frame(spark, phrases, schemas.schema_of(phrase=schemas.TEXT))
+    found = search(asked, frame(spark, rows, schemas.PAGES)).select("phrase", "url")
+    assert sorted(rows_of(found)) == [(other, "both"), (other, "other")]
+
+
 @pytest.mark.parametrize("block_size", [5_000, 10_000_000])
 def test_equally_similar_keywords_shuffle_and_write_no_table_of_all_pairs(
     spark, monkeypatch, block_size

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webindex.functions.text import term_positions, terms
@@ -16,10 +16,14 @@ BM25_LENGTH_WEIGHT = 0.75
 # Scores that differ only by the order of summation must count as ties.
 SCORE_DECIMALS = 9
 
-# A task holds the postings of one shard of the pages in a hash table.
-POSTINGS_PER_SHARD = 2_000_000
-# Lets tables that are partitioned by shard alone be joined on further keys where they are.
-SHARD_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# A task holds one shard of the pages in hash tables, at about 80 bytes for each posting.
+POSTINGS_PER_SHARD = 6_000_000
+SHARD_SETTINGS = {
+    # Lets tables that are partitioned by shard alone be joined on further keys where they are.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Lets rows that come in order be gathered one group at a time.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+}
 
 
 def term_postings(pages: DataFrame) -> DataFrame:
@@ -35,7 +39,6 @@ def term_postings(pages: DataFrame) -> DataFrame:
         .select("url", "rank", *lengths, F.inline(term_positions("terms")))
         .withColumn("occurrences", F.size("positions"))
         .withColumn("in_title", first <= F.col("title_length"))
-        .withColumn("opens_page", first == 1)
         .drop("title_length")
     )
 
@@ -51,9 +54,10 @@ def term_index(pages: DataFrame) -> DataFrame:
 def search_by_rank(phrases: DataFrame, pages: DataFrame, limit: int = 10) -> DataFrame:
     """Per phrase, the best-ranked pages that hold all its terms, and the number of ``hits``."""
     queries, ranked = _with_query(phrases), pages.where(F.col("rank").isNotNull())
-    term = F.explode(F.array_distinct(terms("title", "content"))).alias("term")
-    postings, order = materialize(ranked.select(term, "url", "rank")), [F.desc("rank"), "url"]
-    leaders = _best_per_shard(queries, postings, F.lit(0), order, limit)
+    held = F.array_distinct(terms("title", "content")).alias("terms")
+    rank, order = F.col("rank"), [F.desc("merit"), "url"]
+    leaders = _best_per_shard(queries, _numbered(ranked.select("url", rank, held)), rank, limit)
+    leaders = leaders.withColumnRenamed("score", "rank")
     best = top_per_group(leaders, "query", order, limit, hits=F.sum("shard_hits"))
     return lookup(queries, best, "query").select("phrase", "position", "url", "rank", "hits")
 
@@ -61,10 +65,10 @@ def search_by_rank(phrases: DataFrame, pages: DataFrame, limit: int = 10) -> Dat
 def search_by_relevance(phrases: DataFrame, pages: DataFrame, limit: int = 10) -> DataFrame:
     """Per phrase, the pages with the highest BM25 ``score`` among those with all its terms."""
     queries = _with_query(phrases)
-    postings = materialize(term_postings(pages).drop("positions", "in_title"))
-    corpus = postings.where("opens_page").agg(F.count("*"), F.avg("length")).first()
-    order = [F.round("score", SCORE_DECIMALS).desc(), "url"]
-    leaders = _best_per_shard(queries, postings, _bm25(*corpus), order, limit)
+    counted = _numbered(_counted_terms(pages))
+    corpus = counted.where("length > 0").agg(F.count("*"), F.avg("length")).first()
+    order = [F.desc("merit"), "url"]
+    leaders = _best_per_shard(queries, counted, _bm25(*corpus), limit, SCORE_DECIMALS)
     best = top_per_group(leaders, "query", order, limit)
     return lookup(queries, best, "query").select("phrase", "position", "url", "score")
 
@@ -78,6 +82,24 @@ def _with_query(phrases: DataFrame) -> DataFrame:
     return distinct.withColumn("query", F.unhex(F.md5(F.array_join("terms", " "))))
 
 
+def _counted_terms(pages: DataFrame) -> DataFrame:
+    """Each page's ``length``, its distinct ``terms`` and their ``occurrences``."""
+    split = pages.select("url", terms("title", "content").alias("words"))
+    runs = split.select(
+        "url", F.size("words").alias("length"), term_positions("words").alias("runs")
+    )
+    occurrences = F.transform("runs.positions", lambda places: F.size(places)).alias("occurrences")
+    return runs.select("url", "length", F.col("runs.term").alias("terms"), occurrences)
+
+
+def _numbered(pages: DataFrame) -> DataFrame:
+    """The pages written out, each with a ``page`` number and the ``hashes`` of its terms."""
+    hashes = F.transform("terms", lambda term: F.hash(term))
+    return materialize(
+        pages.withColumns({"page": F.monotonically_increasing_id(), "hashes": hashes})
+    )
+
+
 def _page_counts(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count("*").alias("page_count"))
 
@@ -94,40 +116,85 @@ def _by_rarest_term(queries: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _best_per_shard(
-    queries: DataFrame, postings: DataFrame, term_score: Column, order: list, limit: int
+    queries: DataFrame, pages: DataFrame, score: Column, limit: int, decimals: int | None = None
 ) -> DataFrame:
-    """(query, url, rank, score, shard_hits) for each shard's best matches; the first has the hits.
+    """(query, url, score, merit, shard_hits) for each shard's best matches; the first has the hits.
 
-    The postings are sharded by page, and a query visits the shards that have its rarest term. There
-    the pages with that term are checked for the others, so no candidate ever leaves its task.
+    The merit is the score, rounded to ``decimals`` if given. A query visits the shards of the pages
+    that have its rarest term. A shard answers its queries one after the other, so it holds the
+    matches of only one at a time, and no candidate ever leaves its task.
     """
-    spark = postings.sparkSession
+    spark = pages.sparkSession
+    (posting_count,) = pages.agg(F.zeroifnull(F.sum(F.size("terms")))).first()
     shards = max(
-        spark.sparkContext.defaultParallelism, math.ceil(postings.count() / POSTINGS_PER_SHARD)
+        spark.sparkContext.defaultParallelism, math.ceil(posting_count / POSTINGS_PER_SHARD)
+    )
+    sharded = pages.withColumn("shard", F.pmod(F.hash("url"), F.lit(shards)))
+    postings = sharded.select("shard", F.explode("terms").alias("term"))
+    visits = (
+        lookup(postings.distinct(), _by_rarest_term(queries, postings), "term")
+        .repartitionById(shards, "shard")
+        # Grouping puts the visits in order. Spark would drop a plain sort that precedes a join.
+        .groupBy("shard", "query")
+        .agg(F.first("wanted").alias("wanted"))
     )
-    sharded = postings.withColumn("shard", F.pmod(F.hash("url"), F.lit(shards)))
-    visits = lookup(sharded["shard", "term"].distinct(), _by_rarest_term(queries, postings), "term")
-    local = sharded.repartitionById(shards, "shard").hint("shuffle_hash")
-    matches = (
-        visits.repartitionById(shards, "shard")
-        .join(local, ["shard", "term"])
-        .select("shard", "query", "url", F.size("wanted").alias("needed"), F.inline("wanted"))
-        .join(local, ["shard", "term", "url"])
-        .groupBy("shard", "query", "url", "rank", "needed")
-        .agg(F.count("*").alias("found"), F.sum(term_score).alias("score"))
-        .where(F.col("found") == F.col("needed"))
+    matches = _matches(visits, sharded.repartitionById(shards, "shard")).withColumn("score", score)
+    merit = F.col("score") if decimals is None else F.round("score", decimals)
+    in_order = F.sort_array(F.collect_list(F.struct((-merit).alias("demerit"), "url", "score")))
+    answers = matches.groupBy("shard", "query").agg(
+        F.count("*").alias("hits"), F.slice(in_order, 1, limit).alias("best")
+    )
+    result = answers.select("query", "hits", F.posexplode("best").alias("place", "match")).select(
+        "query",
+        "match.url",
+        "match.score",
+        (-F.col("match.demerit")).alias("merit"),
+        F.when(F.col("place") == 0, F.col("hits")).alias("shard_hits"),
     )
-    visit = Window.partitionBy("shard", "query")
-    placed = matches.withColumn("place", F.row_number().over(visit.orderBy(*order)))
-    hits = F.when(F.col("place") == 1, F.count("*").over(visit))
-    best = placed.withColumn("shard_hits", hits).where(F.col("place") <= limit)
-    result = best.select("query", "url", "rank", "score", "shard_hits")
     return run_in(spark, materialize(run_in(tuned_copy(spark, SHARD_SETTINGS), result)))
 
 
+def _matches(visits: DataFrame, pages: DataFrame) -> DataFrame:
+    """The visits, still in order, with every page of their shard that has all ``wanted`` terms.
+
+    Hashes of the three rarest terms pick the candidates, and the terms themselves decide.
+    """
+    holders = pages.select("shard", "page", F.explode(F.array_distinct("hashes")).alias("rarest"))
+    rare = F.array(*[F.coalesce(F.get("asked", place), F.get("asked", 0)) for place in range(3)])
+    rarest, second, third = (F.col("rare")[place] for place in range(3))
+    has_all = F.size(F.array_intersect("terms", "asked")) == F.size("asked")
+    return (
+        visits.withColumn("asked", F.col("wanted.term"))
+        .withColumn("rare", rare)
+        .withColumns({"rarest": F.hash(rarest), "second": F.hash(second), "third": F.hash(third)})
+        .join(holders.hint("shuffle_hash"), ["shard", "rarest"])
+        .join(pages.hint("shuffle_hash"), ["shard", "page"])
+        .where(F.array_contains("hashes", F.col("second")))
+        .where(F.array_contains("hashes", F.col("third")))
+        .where((_place(rarest) > 0) & (_place(second) > 0))
+        # Intersecting is much slower than looking for three terms.
+        .where(F.when(F.size("asked") > 3, has_all).otherwise(_place(third) > 0))
+    )
+
+
+def _place(term: Column) -> Column:
+    """The term's place among the page's ``terms``, from 1, or 0. Its hash gives a quick guess."""
+    guess = F.array_position("hashes", F.hash(term)).cast("int")
+    searched = F.array_position("terms", term).cast("int")
+    return F.when(F.get("terms", guess - 1) == term, guess).otherwise(searched)
+
+
 def _bm25(page_total: int, mean_length: float | None) -> Column:
-    """One term's part of a page's score."""
-    holders, count = F.col("page_count"), F.col("occurrences")
-    rarity = F.log(1 + (page_total - holders + 0.5) / (holders + 0.5))
+    """The score of a page that has all ``wanted`` terms."""
     stretch = 1 - BM25_LENGTH_WEIGHT + BM25_LENGTH_WEIGHT * F.col("length") / F.lit(mean_length)
-    return rarity * (BM25_SATURATION + 1) * count / (count + BM25_SATURATION * stretch)
+
+    def part(wanted: Column) -> Column:
+        holders, count = wanted["page_count"], F.element_at("occurrences", _place(wanted["term"]))
+        rarity = F.log(1 + (page_total - holders + 0.5) / (holders + 0.5))
+        return rarity * (BM25_SATURATION + 1) * count / (count + BM25_SATURATION * stretch)
+
+    # Spark compiles a plain sum but not a loop over an array, and nearly all queries are short.
+    needed = F.size("wanted")
+    short = sum(F.when(needed > n, part(F.get("wanted", n))).otherwise(0.0) for n in range(3))
+    long = F.reduce("wanted", F.lit(0.0), lambda total, wanted: total + part(wanted))
+    return F.when(needed > 3, long).otherwise(short)
