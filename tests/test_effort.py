@@ -98,6 +98,17 @@ def test_the_memory_of_a_search_task_does_not_grow_with_its_matches(spark):
     assert many < 1.25 * few
 
 
+def test_a_search_spills_no_matches_when_few_rows_fit_in_memory(spark):
+    settings = spark._jsc.sc().env().conf()
+    settings.set("spark.shuffle.spill.numElementsForceSpillThreshold", "100000")
+    try:
+        with session_settings(spark, UNMERGED_TASKS):
+            stages = stages_of_search(spark, terms.search_by_rank, 2000)
+    finally:
+        settings.remove("spark.shuffle.spill.numElementsForceSpillThreshold")
+    assert sum(stage.spilled for stage in stages) == 0
+
+
 @pytest.mark.parametrize("search", [terms.search_by_rank, terms.search_by_relevance])
 def test_words_with_equal_hashes_do_not_find_each_others_pages(spark, search):
     words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
