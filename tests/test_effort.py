@@ -45,6 +45,16 @@ def test_overlapping_long_pages_shuffle_and_write_no_table_of_all_pairs(spark):
     assert sum(stage.shuffled + stage.written for stage in stages) < len(targets) ** 2 / 10
 
 
+def test_a_task_counts_only_a_bounded_part_of_the_pairs_of_long_pages(spark):
+    chance, targets = random.Random(1), [f"t{number}" for number in range(2200)]
+    pages = linked_pages(
+        spark, {f"map{number}": chance.sample(targets, 1100) for number in range(16)}
+    )
+    with recorded_stages(spark) as stages:
+        assert rows_of(cocitation.related_pages(pages))
+    assert max(stage.most_memory for stage in stages) < 350e6
+
+
 def test_hosts_that_link_only_to_popular_urls_give_few_mirror_candidates(spark):
     chance = random.Random(1)
     sets = {f"h{number}": chance.sample(range(60), 8) for number in range(8000)}

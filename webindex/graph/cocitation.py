@@ -3,7 +3,8 @@
 Targets with equal sources form one class, and pages with equal lists of classes count as one. The
 square of all pairs of classes is cut into tiles, and a page sends each tile just the two stripes of
 its list that fall into it. A tile thus sees all that its pairs share. It counts them and passes on
-only each class's best, so the pairs themselves are neither shuffled nor stored.
+only each class's best, so the pairs themselves are neither shuffled nor stored. The number of tasks
+follows the number of pairs, which keeps the counts of one task small.
 """
 
 import math
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from webindex.operators.link_graph import numbered_graph
 from webindex.operators.loop import partitions_for
 from webindex.operators.skew import in_sequence, lookup, top_per_group
-from webindex.sources.scratch import materialize
+from webindex.sources.scratch import materialize, measured
 
 MIN_SHARED_SOURCES = 2
 TILES_PER_TASK = 16
+# A task counts its pairs in hash tables, at up to 300 bytes each.
+PAIRS_PER_TASK = 1_500_000
 
 
 def related_pages(pages: DataFrame, limit: int = 5) -> DataFrame:
@@ -58,14 +61,17 @@ def _numbered_classes(targets: DataFrame) -> DataFrame:
     return numbered.select("fingerprint", "id", "sources", F.col("position").alias("class"))
 
 
-def _class_pairs(links: DataFrame, partitions: int) -> DataFrame:
+def _class_pairs(links: DataFrame, min_partitions: int) -> DataFrame:
     """(a, b, shared_sources, similarity) for related classes, each with itself too."""
-    lists = (
+    lists, found = measured(
+        materialize,
         links.groupBy("src")
         .agg(F.sort_array(F.collect_list(F.struct("class", "sources"))).alias("members"))
         .groupBy("members")
-        .count()
+        .count(),
+        pairs=F.zeroifnull(F.sum(F.size("members") ** 2)),
     )
+    partitions = max(min_partitions, math.ceil(found["pairs"] / PAIRS_PER_TASK))
     side = math.isqrt(TILES_PER_TASK * partitions)
 
     def stripe_of(member: Column) -> Column:
@@ -76,11 +82,13 @@ def _class_pairs(links: DataFrame, partitions: int) -> DataFrame:
         lambda stripe: F.filter("members", lambda member: stripe_of(member) == stripe),
     )
     parts = (
-        lists.select("count", stripes.alias("stripes"))
+        lists.withColumn("batch", F.pmod(F.hash("members"), F.lit(partitions)))
+        .repartitionById(partitions, "batch")
+        .select("batch", "count", stripes.alias("stripes"))
         .withColumn("rows", F.explode("stripes"))
         .withColumn("columns", F.explode("stripes"))
-        # Two popular targets meet on countless pages. Those parts merge on the way to their tile.
-        .groupBy("rows", "columns")
+        # Two popular targets meet on countless pages. Those parts merge before they leave a batch.
+        .groupBy("batch", "rows", "columns")
         .agg(F.sum("count").alias("count"))
         .withColumn("tile", stripe_of(F.col("rows")[0]) * side + stripe_of(F.col("columns")[0]))
         .repartition(partitions, "tile")
