@@ -6,13 +6,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.effort import recorded_stages
-from tests.tables import frame, linked_pages, read_rows
+from tests.tables import frame, linked_pages, read_rows, write_tables
 from webindex import schemas
 from webindex.graph import cocitation, mirrors, reach
 from webindex.learning import clusters
 from webindex.plans import build, cells, upkeep
+from webindex.queries.catalog import QUERIES, STATEMENTS
 from webindex.queries.inputs import locate
 from webindex.reports.links import frequent_anchors
 from webindex.reports.ranks import rank_quantiles
@@ -119,6 +120,44 @@ def test_a_search_spills_no_matches_when_few_rows_fit_in_memory(spark):
     assert sum(stage.spilled for stage in stages) == 0
 
 
+@pytest.mark.parametrize("search", [terms.search_by_rank, terms.search_by_relevance])
+def test_a_search_stores_the_best_matches_of_a_phrase_once_and_not_for_each_shard(
+    spark, monkeypatch, search
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
+    stages = stages_of_search(spark, search, 500)
+    assert sum(stage.written for stage in stages) < 200 * 16 + 15 * 500
+    assert sum(stage.shuffled for stage in stages) < 3 * 200 * 16 + 100 * 500
+
+
+@pytest.mark.parametrize("name", ["term_search", "bm25_search"])
+def test_blocks_of_phrases_get_exact_answers_from_one_shuffle_of_the_pages(
+    spark, monkeypatch, tmp_path, name
+):
+    monkeypatch.setattr(terms, "TERMS_PER_BLOCK", 100)
+    chance, words = random.Random(1), [f"w{number}" for number in range(40)]
+
+    def text(longest):
+        return " ".join(chance.choices(words, k=chance.randint(0, longest)))
+
+    pages = [{"url": f"u{n}", "content": text(50), "rank": float(n % 5)} for n in range(701)]
+    searches = [{"search_id": n, "phrase": text(9)} for n in range(80)]
+    folder = write_tables(tmp_path, page_store=pages, search_log=searches)
+    with recorded_stages(spark) as stages:
+        found = QUERIES[name](spark, folder)
+    assert_matches_sql(found.toArrow(), STATEMENTS[name], folder)
+    # The other shuffle numbers the pages.
+    assert [stage.shuffled for stage in stages].count(len(pages)) == 2
+
+
+@pytest.mark.parametrize("search", [terms.search_by_rank, terms.search_by_relevance])
+def test_a_search_does_not_copy_a_very_long_page_for_each_of_its_words(spark, search):
+    rows = [{"url": "long", "content": " ".join(f"w{n}" for n in range(100_000)), "rank": 1.0}]
+    phrases = [(" ".join(f"w{n + step}" for step in range(n % 3 + 1)),) for n in range(3000)]
+    asked = frame(spark, [*phrases, ("w1 w2 w3 w4 w5",)], schemas.schema_of(phrase=schemas.TEXT))
+    assert len(rows_of(search(asked, frame(spark, rows, schemas.PAGES)))) == len(phrases) + 1
+
+
 @pytest.mark.parametrize("search", [terms.search_by_rank, terms.search_by_relevance])
 def test_words_with_equal_hashes_do_not_find_each_others_pages(spark, search):
     words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))

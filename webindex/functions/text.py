@@ -64,6 +64,27 @@ def term_positions(words: ColumnOrName) -> Column:
     return _once(F.sort_array(numbered), runs)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def bucket_places(words: ColumnOrName, size: int) -> Column:
+    """The places of the words, from 1, in buckets of about ``size`` that their hashes choose."""
+
+    def homes(count: Column) -> Column:
+        chosen = F.transform(words, lambda word: F.pmod(F.hash(word), count))
+        # Every bucket is named once more at the end, so that the empty ones keep their place.
+        return F.concat(chosen, F.sequence(F.lit(0), count - 1))
+
+    runs = term_positions(_once((F.size(words) / size).cast("int") + 1, homes))
+    return F.transform(runs["positions"], lambda places: F.slice(places, 1, F.size(places) - 1))
+
+
+def regroup(values: ColumnOrName, groups: ColumnOrName) -> Column:
+    """For each group of places, counted from 1, the values at those places."""
+
+    def pick(known: Column, places: Column) -> Column:
+        return F.transform(places, lambda place: F.element_at(known, place))
+
+    return _once(values, lambda known: F.transform(groups, lambda places: pick(known, places)))
+
+
+def _once(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once and not for each element of an inner loop."""
     return F.transform(F.array(value), use)[0]
