@@ -21,6 +21,7 @@ from webindex.search import terms
 from webindex.session import session_settings
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.mark.parametrize("report", [rank_quantiles, frequent_anchors])
@@ -56,6 +57,14 @@ def test_a_task_counts_only_a_bounded_part_of_the_pairs_of_long_pages(spark):
     assert max(stage.most_memory for stage in stages) < 350e6
 
 
+def test_link_targets_find_their_class_and_their_partners_in_few_shuffles(spark):
+    count = 3000
+    links = {f"s{n}": [f"t{(n + step) % count}" for step in range(3)] for n in range(count)}
+    with session_settings(spark, NO_BROADCASTS), recorded_stages(spark) as stages:
+        assert len(rows_of(cocitation.related_pages(linked_pages(spark, links)))) == 2 * count
+    assert sum(stage.shuffled >= count for stage in stages) <= 19
+
+
 def test_hosts_that_link_only_to_popular_urls_give_few_mirror_candidates(spark):
     chance = random.Random(1)
     sets = {f"h{number}": chance.sample(range(60), 8) for number in range(8000)}

@@ -134,6 +134,30 @@ def test_related_pages_are_exact_however_the_pairs_are_tiled(spark, monkeypatch,
     assert_rows(cocitation.related_pages(linked_pages(spark, links)), expected)
 
 
+def test_targets_with_equal_sources_are_related_to_each_other_first(spark):
+    menu = [f"m{number}" for number in range(8)]
+    pages = linked_pages(spark, {"s": [*menu, "a"], "t": [*menu, "a"], "u": ["a"]})
+    expected = [
+        (url, place, other, 2, 2 / 3 if url == "a" else 1.0)
+        for url in ["a", *menu]
+        for place, other in enumerate([other for other in menu if other != url][:5], start=1)
+    ]
+    assert_rows(cocitation.related_pages(pages), expected)
+
+
+def test_related_pages_with_null_empty_and_repeated_urls(spark):
+    links = [(None, ["", "z"]), ("s", ["", "d", "z"]), ("t", ["", "d", "t", "z"]), ("d", [])]
+    rows = [{"url": url, "outlinks": dict.fromkeys(targets)} for url, targets in links]
+    pages = frame(spark, [*rows, {"url": "d", "outlinks": None}], schemas.PAGES)
+    partners = {"": ["z", "d", "d"], "d": ["", "", "z", "z"], "z": ["", "d", "d"]}
+    expected = [
+        (url, place, other, *((2, 2 / 3) if "d" in (url, other) else (3, 1.0)))
+        for url, others in partners.items()
+        for place, other in enumerate(others, start=1)
+    ]
+    assert_rows(cocitation.related_pages(pages), expected)
+
+
 def test_no_mirror_pair_is_missed(spark):
     rng = random.Random(3)
     urls = [f"http://far.test/{number}" for number in range(14)]

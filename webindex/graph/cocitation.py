Number link targets once in related_pages_by_cocitation

Symptom: related_pages_by_cocitation shuffled about seven times the size of the page table that it reads.
Evidence: On 0.02 GB it wrote 163 MB and read 170 MB in 27 exchanges; targets were joined back to their class twice, each class travelled as its own partner, and the last ranking had a shuffle of its own.
Fix: Give each target its class and its place in it in one table, pair a class with itself only if it has a second member, and rank the offers where the last join leaves them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 569 -> 517 s, shuffle 2.12 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.37 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 512 -> 226 MB; at 6 GB of input CPU 2076 -> 1652 s, shuffle 14.54 -> 8.68 GB, spill 0.01 -> 0.01 GB, read 2.31 -> 2.23 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 512 -> 370 MB; with hot keys, at 1 GB of input CPU 866 -> 473 s, shuffle 2.12 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 512 -> 226 MB.

@@ -9,7 +9,7 @@ follows the number of pairs, which keeps the counts of one task small.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webindex.operators.link_graph import numbered_graph
@@ -27,19 +27,22 @@ def related_pages(pages: DataFrame, limit: int = 5) -> DataFrame:
     """Each link target's most similar targets, by the Jaccard similarity of their sources."""
     graph = numbered_graph(pages)
     links = graph.edges().withColumnRenamed("dst", "id")
-    targets = materialize(graph.named(_describe_targets(links), "inner"))
-    classes = materialize(_numbered_classes(targets))
+    targets = materialize(_numbered_classes(graph.named(_describe_targets(links), "inner")))
+    classes = targets.where("place = 1").select("id", "class", "sources")
     pairs = _class_pairs(
         lookup(links, classes, "id"), partitions_for(pages.sparkSession, graph.link_count)
     )
-
-    # One more than the limit, since a target finds itself among its own partners.
-    best = top_per_group(pairs, "a", [F.desc("similarity"), "b"], limit + 1).drop("position")
-    members = lookup(targets, classes.select("fingerprint", "class"), "fingerprint")["class", "url"]
-    leaders = top_per_group(members, "class", ["url"], limit + 1).drop("position")
-    offers = lookup(best, leaders.toDF("b", "related_url"), "b")
-    related = lookup(members.toDF("a", "url"), offers, "a").where("url != related_url")
-    ranked = top_per_group(related, "url", [F.desc("similarity"), "related_url"], limit)
+    best = top_per_group(pairs, "a", [F.desc("similarity"), "b"], limit).drop("position")
+    # A class with a second member is its own partner too, and shares all its sources.
+    own = targets.where("place = 2").select("class", "class", "sources", F.lit(1.0))
+
+    # One more than the limit, since a target may find itself among the leaders of its class.
+    leaders = targets.where(F.col("place") <= limit + 1).select("class", "url")
+    offers = lookup(best.union(own), leaders.toDF("b", "related_url"), "b")
+    members = targets.select(F.col("class").alias("a"), "url")
+    related = members.join(offers, "a").where("url != related_url")
+    # A URL has one class, so its offers can be ranked where the join left them.
+    ranked = top_per_group(related, ["a", "url"], [F.desc("similarity"), "related_url"], limit)
     return ranked.select("url", "position", "related_url", "shared_sources", "similarity")
 
 
@@ -54,15 +57,21 @@ def _describe_targets(links: DataFrame) -> DataFrame:
 
 
 def _numbered_classes(targets: DataFrame) -> DataFrame:
-    """The first target of each class. Classes are numbered in URL order, which breaks ties."""
-    first = F.min(F.struct("url", "id", "sources")).alias("first")
-    firsts = targets.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
-    numbered = in_sequence(firsts, None, ["url"])
-    return numbered.select("fingerprint", "id", "sources", F.col("position").alias("class"))
+    """Each target with its ``class`` and its ``place`` in it, both in URL order, which breaks ties.
+
+    A class fits into one task at any scale: all its members are in the link map of one page.
+    """
+    in_class = Window.partitionBy("fingerprint").orderBy("url")
+    first_url = F.first("url").over(in_class).alias("first_url")
+    place = F.row_number().over(in_class).alias("place")
+    placed = materialize(targets.select("id", "url", "sources", first_url, place))
+    placed = placed.withColumn("firsts", (F.col("place") == 1).cast("int"))
+    numbered = in_sequence(placed, None, ["first_url", "place"], sums=["firsts"])
+    return numbered.select("id", "url", "sources", "place", F.col("running_firsts").alias("class"))
 
 
 def _class_pairs(links: DataFrame, min_partitions: int) -> DataFrame:
-    """(a, b, shared_sources, similarity) for related classes, each with itself too."""
+    """(a, b, shared_sources, similarity) for different classes that are related, both ways."""
     lists, found = measured(
         materialize,
         links.groupBy("src")
@@ -97,6 +106,7 @@ def _class_pairs(links: DataFrame, min_partitions: int) -> DataFrame:
     return (
         parts.select("tile", "count", "columns", F.inline("rows").alias("a", "a_sources"))
         .select("tile", "count", "a", "a_sources", F.inline("columns").alias("b", "b_sources"))
+        .where("a != b")
         .groupBy("tile", "a", "a_sources", "b", "b_sources")
         .agg(F.sum("count").alias("shared_sources"))
         .where(F.col("shared_sources") >= MIN_SHARED_SOURCES)

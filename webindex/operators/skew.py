@@ -29,7 +29,11 @@ def lookup(
 
 
 def top_per_group(
-    rows: DataFrame, key: str, order: Sequence[ColumnOrName], limit: int, **totals: Column
+    rows: DataFrame,
+    key: str | list[str],
+    order: Sequence[ColumnOrName],
+    limit: int,
+    **totals: Column,
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``position`` and whole-group ``totals``.
 
