@@ -57,6 +57,14 @@ def test_a_task_counts_only_a_bounded_part_of_the_pairs_of_long_pages(spark):
     assert max(stage.most_memory for stage in stages) < 350e6
 
 
+def test_a_list_of_links_is_sent_to_few_tiles(spark):
+    chance, targets = random.Random(1), [f"t{number}" for number in range(2000)]
+    links = {f"s{number}": chance.sample(targets, 8) for number in range(3000)}
+    with recorded_stages(spark) as stages:
+        assert rows_of(cocitation.related_pages(linked_pages(spark, links)))
+    assert max(stage.shuffled for stage in stages) <= 8 * len(links)
+
+
 def test_link_targets_find_their_class_and_their_partners_in_few_shuffles(spark):
     count = 3000
     links = {f"s{n}": [f"t{(n + step) % count}" for step in range(3)] for n in range(count)}

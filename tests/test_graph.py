@@ -115,8 +115,10 @@ def test_triangles_of_a_clique_with_a_hub(spark):
 
 
 @pytest.mark.parametrize("tiles", [1, 16, 1000])
-def test_related_pages_are_exact_however_the_pairs_are_tiled(spark, monkeypatch, tiles):
+@pytest.mark.parametrize("pairs", [500, cocitation.PAIRS_PER_TASK])
+def test_related_pages_are_exact_however_the_pairs_are_tiled(spark, monkeypatch, tiles, pairs):
     monkeypatch.setattr(cocitation, "TILES_PER_TASK", tiles)
+    monkeypatch.setattr(cocitation, "PAIRS_PER_TASK", pairs)
     links = random_links(60, [0, 2, 3, 6])
     links |= {f"map{size}": [f"p{number}" for number in range(size)] for size in (25, 70, 80)}
     links |= {f"copy{number}": ["p1", "p2", "p30"] for number in range(3)}

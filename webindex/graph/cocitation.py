Send link lists to fewer tiles in related_pages_by_cocitation

Symptom: The largest shuffle of related_pages_by_cocitation was the copies of each page's link list that go to the tiles where pairs are counted.
Evidence: On 0.02 GB, 5 MB of lists became 54 MB in 1,593,502 rows, because every pair was counted in two mirrored tiles and each task got its lists cut up for many small tiles.
Fix: Tile only one triangle of the pairs and mirror the counts afterwards; use about one tile per task, and finer ones only where a popular target could fill a tile.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 569 -> 517 s, shuffle 2.12 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.37 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 512 -> 226 MB; at 6 GB of input CPU 2076 -> 1652 s, shuffle 14.54 -> 8.68 GB, spill 0.01 -> 0.01 GB, read 2.31 -> 2.23 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 512 -> 370 MB; with hot keys, at 1 GB of input CPU 866 -> 473 s, shuffle 2.12 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 512 -> 226 MB.

@@ -1,10 +1,10 @@
 """Related pages: URLs that the same pages link to (Small, "Co-citation", 1973).
 
 Targets with equal sources form one class, and pages with equal lists of classes count as one. The
-square of all pairs of classes is cut into tiles, and a page sends each tile just the two stripes of
-its list that fall into it. A tile thus sees all that its pairs share. It counts them and passes on
-only each class's best, so the pairs themselves are neither shuffled nor stored. The number of tasks
-follows the number of pairs, which keeps the counts of one task small.
+triangle of all pairs of classes is cut into tiles, and a page sends each tile just the two stripes
+of its list that fall into it. A tile thus sees all that its pairs share. It counts them, once for
+both directions, and passes on only each class's best, so the pairs themselves are neither shuffled
+nor stored. The number of tasks follows the number of pairs, which keeps one task's counts small.
 """
 
 import math
@@ -18,6 +18,7 @@ from webindex.operators.skew import in_sequence, lookup, top_per_group
 from webindex.sources.scratch import materialize, measured
 
 MIN_SHARED_SOURCES = 2
+# The finest tiling, which is for graphs with many classes.
 TILES_PER_TASK = 16
 # A task counts its pairs in hash tables, at up to 300 bytes each.
 PAIRS_PER_TASK = 1_500_000
@@ -76,12 +77,15 @@ def _class_pairs(links: DataFrame, min_partitions: int) -> DataFrame:
         materialize,
         links.groupBy("src")
         .agg(F.sort_array(F.collect_list(F.struct("class", "sources"))).alias("members"))
+        .where(F.size("members") > 1)
         .groupBy("members")
         .count(),
         pairs=F.zeroifnull(F.sum(F.size("members") ** 2)),
+        classes=F.zeroifnull(F.max(F.array_max("members.class"))),
     )
     partitions = max(min_partitions, math.ceil(found["pairs"] / PAIRS_PER_TASK))
-    side = math.isqrt(TILES_PER_TASK * partitions)
+    side = _stripe_count(partitions, found["classes"])
+    tiles = side * (side + 1) // 2
 
     def stripe_of(member: Column) -> Column:
         return member["class"] % side
@@ -90,25 +94,41 @@ def _class_pairs(links: DataFrame, min_partitions: int) -> DataFrame:
         F.array_distinct(F.transform("members", stripe_of)),
         lambda stripe: F.filter("members", lambda member: stripe_of(member) == stripe),
     )
+    row, column = stripe_of(F.col("rows")[0]), stripe_of(F.col("columns")[0])
     parts = (
         lists.withColumn("batch", F.pmod(F.hash("members"), F.lit(partitions)))
         .repartitionById(partitions, "batch")
         .select("batch", "count", stripes.alias("stripes"))
         .withColumn("rows", F.explode("stripes"))
         .withColumn("columns", F.explode("stripes"))
+        .where((row > column) | ((row == column) & (F.size("rows") > 1)))
         # Two popular targets meet on countless pages. Those parts merge before they leave a batch.
         .groupBy("batch", "rows", "columns")
         .agg(F.sum("count").alias("count"))
-        .withColumn("tile", stripe_of(F.col("rows")[0]) * side + stripe_of(F.col("columns")[0]))
-        .repartition(partitions, "tile")
+        .withColumn("tile", (row * (row + 1) / 2 + column).cast("int"))
+        .repartitionById(min(tiles, 2 * partitions), "tile")
     )
     either = F.col("a_sources") + F.col("b_sources") - F.col("shared_sources")
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     return (
         parts.select("tile", "count", "columns", F.inline("rows").alias("a", "a_sources"))
         .select("tile", "count", "a", "a_sources", F.inline("columns").alias("b", "b_sources"))
-        .where("a != b")
+        # A stripe that meets itself holds each of its pairs twice.
+        .where((F.col("a") % side != F.col("b") % side) | (F.col("a") < F.col("b")))
         .groupBy("tile", "a", "a_sources", "b", "b_sources")
         .agg(F.sum("count").alias("shared_sources"))
         .where(F.col("shared_sources") >= MIN_SHARED_SOURCES)
-        .select("a", "b", "shared_sources", (F.col("shared_sources") / either).alias("similarity"))
+        .withColumn("similarity", F.col("shared_sources") / either)
+        .select(F.inline(both_ways), "shared_sources", "similarity")
     )
+
+
+def _stripe_count(partitions: int, classes: int) -> int:
+    """As few stripes as give each partition a tile, since each costs a copy of the long lists.
+
+    A popular target pairs with a whole stripe in one tile, so very wide stripes are cut further.
+    """
+    fewest = math.ceil(math.sqrt(2 * partitions))
+    most = math.isqrt(TILES_PER_TASK * partitions)
+    narrow_enough = math.ceil(classes * TILES_PER_TASK / PAIRS_PER_TASK)
+    return max(fewest, min(narrow_enough, most))
