@@ -26,12 +26,14 @@ class Stage:
     most_written: int = 0
     most_memory: int = 0
     spilled: int = 0
+    shuffled_bytes: int = 0
 
     def add(self, task: dict) -> None:
         received = task["Shuffle Read Metrics"]["Total Records Read"]
         written = task["Output Metrics"]["Records Written"]
         self.scanned += task["Input Metrics"]["Records Read"]
         self.shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        self.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         self.received += received
         self.written += written
         self.most_received = max(self.most_received, received)

@@ -5,13 +5,15 @@ import re
 import struct
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from tests.tables import read_rows
+from tests.tables import START, read_rows, write_rows
+from webindex import schemas
 from webindex.functions.links import or_no_links
 from webindex.functions.text import or_empty
-from webindex.operators import cells
+from webindex.operators import cells, skew
 from webindex.plans.cells import import_index, validate_dump
 from webindex.queries import cells as queries
 from webindex.queries.inputs import load, locate
@@ -55,6 +57,26 @@ def test_crawl_import(spark, data_dir):
     assert_rows(queries.import_crawl_cells(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("hot_keys", [1, 20, 1000])
+def test_imported_rows_do_not_depend_on_which_of_them_are_hot(
+    spark, odd_dir, tmp_path, monkeypatch, hot_keys
+):
+    monkeypatch.setattr(skew, "HOT_KEYS_PER_PARTITION", 1000)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", hot_keys)
+    odd_cells = [
+        *[(None, "p", "t", b"no key", START)] * 50,
+        ("unknown cells", "x", "y", b"", START),
+        ("no names", None, None, b"", START),
+        ("no value", "ol", "a", None, START),
+        ("no time", "p", "t", b"title", None),
+        *read_rows(odd_dir, "crawl_cells"),
+    ]
+    dump = spark.read.parquet(write_rows(tmp_path / "dump.parquet", odd_cells, schemas.CELLS))
+    expected = rows_of(cells.cells_to_rows(cells.latest_cells(dump), cells.CRAWL_LAYOUT))
+    assert {None, "", "unknown cells", "no names"} <= {row[0] for row in expected}
+    assert_rows(cells.dump_to_rows(dump, cells.CRAWL_LAYOUT), expected)
+
+
 def test_page_import(spark, data_dir):
     expected = [
         (

@@ -22,6 +22,8 @@ from webindex.session import session_settings
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# SHA-512 in hexadecimal stands in for text that a shuffle cannot compress.
+DIGEST_BYTES = 128
 
 
 @pytest.mark.parametrize("report", [rank_quantiles, frequent_anchors])
@@ -219,6 +221,21 @@ def test_deep_levels_of_a_crawl_read_only_the_unreached_links(spark, monkeypatch
     assert searched == [1041, 13, 5]
 
 
+def test_a_crawl_import_shuffles_cells_once_and_old_versions_of_a_hot_row_never(spark, tmp_path):
+    spark.range(0, 15_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 'portal', string(id % 251)) AS row_key",
+        "'ol' AS family",
+        "string(if(id % 3 = 0, id % 10, id)) AS qualifier",
+        "binary(sha2(string(id), 512)) AS value",
+        "timestamp_seconds(id) AS written_at",
+    ).write.parquet(f"{tmp_path}/dump")
+    with session_settings(spark, UNMERGED_TASKS), recorded_stages(spark) as stages:
+        table = cells.import_crawl(spark, f"{tmp_path}/dump", f"{tmp_path}/crawl")
+    assert table.read().agg(F.sum(F.size("outlinks"))).first()[0] == 10_010
+    assert sum(stage.shuffled_bytes for stage in stages) < 1.5 * 10_010 * DIGEST_BYTES
+    assert max(stage.most_received for stage in stages) < 2500
+
+
 def test_jobs_do_not_scan_their_inputs_over_and_over(spark, sample_dir, tmp_path):
     names = ("crawl", "page_store", "index_store")
     crawl, pages, index = (locate(sample_dir, name) for name in names)

Shuffle the dump once in import_crawl_cells

Symptom: import_crawl_cells shuffled about six times the size of the cell dump that it reads.
Evidence: On 0.01 GB the values crossed two exchanges, 37 MB by cell to pick the newest version and 38 MB by row key to gather the rows, though the first removed few of them.
Fix: Let one shuffle by row key serve both steps; hot rows, found by counting the row keys, keep the two shuffles so that their old versions never meet in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 355 -> 384 s, shuffle 0.88 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.44 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1010 -> 738 s, shuffle 5.69 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 2.68 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 374 -> 297 s, shuffle 0.88 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.44 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from webindex.functions import codecs
 from webindex.functions.links import or_no_links
 from webindex.operators import clean
-from webindex.operators.skew import lookup
+from webindex.operators.skew import lookup, split_hot_keys
 from webindex.sources.scratch import materialize
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -112,6 +112,17 @@ def cells_to_rows(cells: DataFrame, layout: Layout) -> DataFrame:
     return _gather_rows(cells, layout, link_maps)
 
 
+def dump_to_rows(dump: DataFrame, layout: Layout) -> DataFrame:
+    """One typed row per row key, from the newest version of each cell.
+
+    One shuffle by row key serves both steps. That would send every version in a hot row to one
+    task, so those rows lose their old versions first, in a shuffle by cell.
+    """
+    hot, rest = split_hot_keys(dump, "row_key")
+    rows = cells_to_rows(latest_cells(rest.repartition("row_key")), layout)
+    return rows.unionByName(cells_to_rows(latest_cells(hot), layout))
+
+
 def rows_to_cells(rows: DataFrame, layout: Layout) -> DataFrame:
     """One (row_key, family, qualifier, value) per link and per column that is not null."""
     row_key = F.col(layout.key).alias("row_key")

@@ -5,12 +5,16 @@ Web data always has such keys: a portal's front page, the keyword "Home", the ra
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from webindex.functions import ColumnOrName
 from webindex.sources.scratch import checkpoint, measured
 
+# A key is hot if this many of its size would exceed a partition's fair share of the rows.
+HOT_KEYS_PER_PARTITION = 10
+MAX_HOT_KEYS = 10_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -28,6 +32,21 @@ def lookup(
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """All rows, in two parts: those whose key is hot or null, and the rest.
+
+    The keys are counted right away, from that column alone. At most ``MAX_HOT_KEYS`` are collected
+    however large the table is, and a Parquet scan for them can skip the blocks that hold none.
+    """
+    shares, everything = _shuffle_partitions(rows) * HOT_KEYS_PER_PARTITION, Observation()
+    counts = rows.groupBy(key).count().dropna().observe(everything, F.sum("count").alias("rows"))
+    largest = counts.orderBy(F.desc("count")).take(min(shares, MAX_HOT_KEYS))
+    total = everything.get["rows"]
+    keys = [value for value, count in largest if count > total / shares]
+    is_hot = F.col(key).isin(keys) | F.col(key).isNull()
+    return rows.where(is_hot), rows.where(~is_hot)
+
+
 def top_per_group(
     rows: DataFrame,
     key: str | list[str],
@@ -108,6 +127,10 @@ def in_sequence(
     )
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _carried_between_slices(
     sliced: DataFrame, group: str, amounts: Sequence[str], previous: Sequence[str]
 ) -> DataFrame:

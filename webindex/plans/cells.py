@@ -14,7 +14,7 @@ from webindex.sources.tables import scan_cells, scan_index, scan_pages
 
 def import_crawl(spark: SparkSession, dump: str, output: str) -> Snapshot:
     """Publish a cell dump of the crawler's table as a typed crawl."""
-    rows = cells.cells_to_rows(cells.latest_cells(scan_cells(spark, dump)), cells.CRAWL_LAYOUT)
+    rows = cells.dump_to_rows(scan_cells(spark, dump), cells.CRAWL_LAYOUT)
     return publish(rows.select(*schemas.CRAWL.names), output)
 
 
