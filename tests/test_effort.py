@@ -1,6 +1,7 @@
 """Bounds on the rows that jobs scan, shuffle and write, on inputs made to be hard for them."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -15,7 +16,7 @@ from webindex.learning import clusters
 from webindex.plans import build, cells, upkeep
 from webindex.queries.catalog import QUERIES, STATEMENTS
 from webindex.queries.inputs import locate
-from webindex.reports.links import frequent_anchors
+from webindex.reports.links import frequent_anchors, reconcile_inlinks
 from webindex.reports.ranks import rank_quantiles
 from webindex.search import terms
 from webindex.session import session_settings
@@ -236,6 +237,25 @@ def test_a_crawl_import_shuffles_cells_once_and_old_versions_of_a_hot_row_never(
     assert max(stage.most_received for stage in stages) < 2500
 
 
+def test_reconciling_shuffles_each_link_once_and_spreads_a_hot_source_and_target(spark):
+    count = 20_000
+    pages = spark.range(0, count, 1, 4).selectExpr(
+        "string(id) AS url", "'title' AS title", "map('0', 'a', string(id + 1), 'b') AS inlinks"
+    )
+    derived = pages.selectExpr("'0' AS url", "url AS source_url", "'a' AS anchor")
+    with session_settings(spark, UNMERGED_TASKS | NO_BROADCASTS):
+        with recorded_stages(spark) as before_reading:
+            report = reconcile_inlinks(pages, derived)
+        with recorded_stages(spark) as stages:
+            states = Counter(row[2] for row in rows_of(report))
+    rare = dict.fromkeys(["confirmed", "anchor_differs", "unverifiable"], 1)
+    assert states == rare | {"not_supplied": count - 2, "contradicted": 2 * count - 3}
+    assert not before_reading
+    # A page and its three links.
+    assert sum(stage.shuffled for stage in stages) < 4.5 * count
+    assert max(stage.most_received for stage in stages) < count / 2
+
+
 def test_jobs_do_not_scan_their_inputs_over_and_over(spark, sample_dir, tmp_path):
     names = ("crawl", "page_store", "index_store")
     crawl, pages, index = (locate(sample_dir, name) for name in names)

@@ -230,3 +230,27 @@ def test_ranking_resumes_after_its_last_finished_iteration(spark, monkeypatch, p
     assert_rows(finished.read(), rows_of(unbroken.select("url", "rank")))
     with pytest.raises(ResumeError):
         rank_with_resume(spark, pages, ranks, RankRule(damping=0.5))
+
+
+def test_inlinks_are_reconciled_with_null_empty_and_repeated_urls(spark, tmp_path):
+    rows = [
+        ("a", "A", {"b": "x", "": None, "a": "self"}, {"a": "self", "b": "y", "far": "z"}),
+        ("a", "A", {"b": "other", "": "again"}, None),
+        ("b", None, {}, {"a": "x", "": None}),
+        ("", "", None, {}),
+        (None, "Lost", {"b": "n"}, {"a": "m"}),
+    ]
+    rows = [dict(zip(["url", "title", "outlinks", "inlinks"], row)) for row in rows]
+    pages = write_rows(tmp_path / "pages.parquet", rows, schemas.PAGES)
+    expected = [
+        *[("a", "a", "confirmed", "self", "self")] * 2,
+        *[("b", "a", "confirmed", "x", "x"), ("b", "a", "anchor_differs", "other", "x")] * 2,
+        *[(None, "a", "contradicted", None, "m")] * 2,
+        ("a", "b", "unverifiable", None, "y"),
+        ("a", "far", "unverifiable", None, "z"),
+        ("b", "", "contradicted", None, ""),
+        ("b", None, "not_supplied", "n", None),
+        ("", "a", "not_supplied", "", None),
+        ("", "a", "not_supplied", "again", None),
+    ]
+    assert_rows(upkeep.derive_inlinks(spark, pages, f"{tmp_path}/inlinks").report, expected)

@@ -51,6 +51,10 @@ def test_keywords_and_postings_need_no_shuffle_and_no_outlinks(spark, sample_dir
     assert "Exchange" not in plan and "outlinks" not in plan
 
 
+def test_reconciling_inlinks_sorts_the_links_only_once(spark, odd_dir):
+    assert plan_of(QUERIES["reconcile_inlinks"](spark, odd_dir)).count("Sort [") == 1
+
+
 def test_an_iteration_reads_cached_links_and_shuffles_only_partial_sums(spark, sample_dir):
     with rank.ranking_graph(load(spark, sample_dir, "page_store")) as graph:
         *_, ranked = rank.rank_iterations(graph, rank.RankRule(iterations=3))

@@ -32,13 +32,20 @@ def lookup(
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges any."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """All rows, in two parts: those whose key is hot or null, and the rest.
 
     The keys are counted right away, from that column alone. At most ``MAX_HOT_KEYS`` are collected
     however large the table is, and a Parquet scan for them can skip the blocks that hold none.
     """
-    shares, everything = _shuffle_partitions(rows) * HOT_KEYS_PER_PARTITION, Observation()
+    shares, everything = shuffle_partitions(rows) * HOT_KEYS_PER_PARTITION, Observation()
     counts = rows.groupBy(key).count().dropna().observe(everything, F.sum("count").alias("rows"))
     largest = counts.orderBy(F.desc("count")).take(min(shares, MAX_HOT_KEYS))
     total = everything.get["rows"]
@@ -47,6 +54,22 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(is_hot), rows.where(~is_hot)
 
 
+def with_piece_counts(rows: DataFrame, key: str, counted: DataFrame) -> DataFrame:
+    """Adds the number of ``pieces`` to cut each key into so that none is hot in ``counted``.
+
+    Nothing runs until the result is read. Keys are counted by hash bucket, which shuffles next to
+    nothing, and fewer than ``MAX_HOT_KEYS`` buckets are broadcast however large the tables are.
+    """
+    shares = min(shuffle_partitions(rows) * HOT_KEYS_PER_PARTITION, MAX_HOT_KEYS)
+    # An ordinary bucket has a quarter of the rows that would make it hot.
+    bucket = F.pmod(F.xxhash64(key), F.lit(4 * shares)).alias("_bucket")
+    # The buckets are few enough for one window.
+    pieces = F.ceil(shares * F.col("count") / F.sum("count").over(Window.partitionBy()))
+    buckets = counted.groupBy(bucket).count().select("_bucket", pieces.alias("pieces"))
+    hot = F.broadcast(buckets.where("pieces > 1"))
+    return rows.select("*", bucket).join(hot, "_bucket", "left").drop("_bucket").fillna(1, "pieces")
+
+
 def top_per_group(
     rows: DataFrame,
     key: str | list[str],
@@ -127,10 +150,6 @@ def in_sequence(
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _carried_between_slices(
     sliced: DataFrame, group: str, amounts: Sequence[str], previous: Sequence[str]
 ) -> DataFrame:

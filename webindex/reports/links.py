@@ -1,13 +1,13 @@
 """The state of the stored links: their consistency, their degrees and their anchor texts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webindex.functions.links import link_count
 from webindex.functions.text import normal_anchor, or_empty
 from webindex.operators.clean import filter_crawled
 from webindex.operators.links import DIRECTIONS, explode_links, link_counts
-from webindex.operators.skew import lookup, top_per_group
+from webindex.operators.skew import lookup, shuffle_partitions, top_per_group, with_piece_counts
 from webindex.sources.scratch import materialize, measured
 
 
@@ -20,12 +20,11 @@ def derived_inlinks(pages: DataFrame) -> DataFrame:
 def reconcile_inlinks(pages: DataFrame, derived: DataFrame) -> DataFrame:
     """Check the inlinks that the crawler supplied against those derived from outlinks."""
     supplied = explode_links(pages, "in").toDF("source_url", "url", "anchor")
-    crawled = filter_crawled(pages).select(
-        F.col("url").alias("source_url"), F.lit(True).alias("source_crawled")
-    )
-    supplied = lookup(supplied, crawled, "source_url", "left")
-    pairs = derived.withColumn("derived_anchor", or_empty("anchor")).join(
-        supplied.withColumn("supplied_anchor", or_empty("anchor")), ["url", "source_url"], "full"
+    crawled = filter_crawled(pages).select(F.col("url").alias("source_url"))
+    pairs = _match_by_source(
+        derived.select("source_url", "url", or_empty("anchor").alias("derived_anchor")),
+        supplied.select("source_url", "url", or_empty("anchor").alias("supplied_anchor")),
+        crawled,
     )
     state = (
         F.when(F.col("derived_anchor") == F.col("supplied_anchor"), "confirmed")
@@ -103,3 +102,56 @@ def frequent_anchors(pages: DataFrame, min_share: float = 0.001) -> DataFrame:
     counts, found = measured(materialize, links, total=F.sum("links"))
     counts = counts.withColumn("total_links", F.lit(found["total"]).cast("long"))
     return counts.where(F.col("links") / F.col("total_links") >= min_share)
+
+
+def _match_by_source(derived: DataFrame, supplied: DataFrame, crawled: DataFrame) -> DataFrame:
+    """The full join of derived and supplied links, with ``source_crawled`` for the supplied ones.
+
+    Joins would shuffle the supplied links twice, by source and by pair. One window over each
+    source sees both, after one shuffle and one sort.
+    """
+    by_url = Window.partitionBy("piece_hash", "source_url").orderBy("url")
+    same_pair = by_url.rangeBetween(Window.currentRow, Window.currentRow)
+    same_source = by_url.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = _gather_by_source(derived, supplied, crawled).select(
+        "*",
+        F.collect_list("derived_anchor").over(same_pair).alias("derived_anchors"),
+        F.count("supplied_anchor").over(same_pair).alias("times_supplied"),
+        F.count_if(_is_page()).over(same_source).cast("int").alias("times_crawled"),
+    )
+    is_supplied = F.isnotnull("supplied_anchor")
+    only_derived = F.isnotnull("derived_anchor") & (F.col("times_supplied") == 0)
+    anchors = F.when(is_supplied, F.col("derived_anchors")).otherwise(F.array("derived_anchor"))
+    crawls = F.when(is_supplied, F.array_repeat(F.lit(True), F.col("times_crawled")))
+    # As in a join, each match of a supplied link gives a row.
+    return (
+        rows.where(is_supplied | only_derived)
+        .withColumn("derived_anchor", F.explode_outer(anchors))
+        .withColumn("source_crawled", F.explode_outer(crawls))
+    )
+
+
+def _gather_by_source(derived: DataFrame, supplied: DataFrame, crawled: DataFrame) -> DataFrame:
+    """The rows of all three, partitioned by the ``piece_hash`` of their source and its piece.
+
+    A source's derived links fit into its own row, but any number of pages may name it among their
+    inlinks. Such a source is cut into pieces by ``url``, and each piece learns if it was crawled.
+    """
+    rows = derived.unionByName(supplied, allowMissingColumns=True)
+    rows = rows.unionByName(crawled, allowMissingColumns=True)
+    every_piece = F.sequence(F.lit(0), F.col("pieces") - 1)
+    own_piece = F.array(F.pmod(F.hash("url"), "pieces"))
+    # A hash sorts faster than URLs do, but does not compress, so it is added after the shuffle.
+    piece_hash = F.xxhash64("source_url", "piece")
+    return (
+        with_piece_counts(rows, "source_url", counted=supplied)
+        .withColumn("piece", F.explode(F.when(_is_page(), every_piece).otherwise(own_piece)))
+        # This shuffle does the work of two. With the partitions of both, its tasks stay small.
+        .repartition(2 * shuffle_partitions(rows), piece_hash)
+        .withColumn("piece_hash", piece_hash)
+    )
+
+
+def _is_page() -> Column:
+    """Among the gathered rows, those that stand for a crawled page and not for a link."""
+    return F.isnull("derived_anchor") & F.isnull("supplied_anchor")
