@@ -160,6 +160,13 @@ def test_related_pages_with_null_empty_and_repeated_urls(spark):
     assert_rows(cocitation.related_pages(pages), expected)
 
 
+def test_a_repeated_page_counts_alike_for_targets_with_equal_and_with_other_sources(spark):
+    links = [*[(url, "xyz") for url in "sstu"], ("v", "z")]
+    rows = [{"url": url, "outlinks": dict.fromkeys(targets)} for url, targets in links]
+    related = cocitation.related_pages(frame(spark, rows, schemas.PAGES))
+    assert_rows(related.where("url = 'x'"), [("x", 1, "y", 6, 3.0), ("x", 2, "z", 6, 2.0)])
+
+
 def test_no_mirror_pair_is_missed(spark):
     rng = random.Random(3)
     urls = [f"http://far.test/{number}" for number in range(14)]

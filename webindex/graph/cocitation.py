Count a class's pair with itself in related_pages_by_cocitation

Symptom: With a page URL repeated in the table, related_pages_by_cocitation no longer gave its earlier values for targets with equal sources.
Evidence: Random tables with repeated URLs gave other rows than before, because a class's pair with itself was assumed from its number of sources instead of counted like every other pair.
Fix: Count that pair in the tiles again, but only for classes that have a second member.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 569 -> 517 s, shuffle 2.12 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.37 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 512 -> 226 MB; at 6 GB of input CPU 2076 -> 1652 s, shuffle 14.54 -> 8.68 GB, spill 0.01 -> 0.01 GB, read 2.31 -> 2.23 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 512 -> 370 MB; with hot keys, at 1 GB of input CPU 866 -> 473 s, shuffle 2.12 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 512 -> 226 MB.

@@ -29,17 +29,15 @@ def related_pages(pages: DataFrame, limit: int = 5) -> DataFrame:
     graph = numbered_graph(pages)
     links = graph.edges().withColumnRenamed("dst", "id")
     targets = materialize(_numbered_classes(graph.named(_describe_targets(links), "inner")))
-    classes = targets.where("place = 1").select("id", "class", "sources")
+    classes = targets.where("place = 1").select("id", "class", "sources", "has_next")
     pairs = _class_pairs(
         lookup(links, classes, "id"), partitions_for(pages.sparkSession, graph.link_count)
     )
-    best = top_per_group(pairs, "a", [F.desc("similarity"), "b"], limit).drop("position")
-    # A class with a second member is its own partner too, and shares all its sources.
-    own = targets.where("place = 2").select("class", "class", "sources", F.lit(1.0))
 
-    # One more than the limit, since a target may find itself among the leaders of its class.
+    # One more than the limit, since a target may find itself among its own partners.
+    best = top_per_group(pairs, "a", [F.desc("similarity"), "b"], limit + 1).drop("position")
     leaders = targets.where(F.col("place") <= limit + 1).select("class", "url")
-    offers = lookup(best.union(own), leaders.toDF("b", "related_url"), "b")
+    offers = lookup(best, leaders.toDF("b", "related_url"), "b")
     members = targets.select(F.col("class").alias("a"), "url")
     related = members.join(offers, "a").where("url != related_url")
     # A URL has one class, so its offers can be ranked where the join left them.
@@ -65,19 +63,25 @@ def _numbered_classes(targets: DataFrame) -> DataFrame:
     in_class = Window.partitionBy("fingerprint").orderBy("url")
     first_url = F.first("url").over(in_class).alias("first_url")
     place = F.row_number().over(in_class).alias("place")
-    placed = materialize(targets.select("id", "url", "sources", first_url, place))
+    has_next = F.lead("id").over(in_class).isNotNull().alias("has_next")
+    placed = materialize(targets.select("id", "url", "sources", first_url, place, has_next))
     placed = placed.withColumn("firsts", (F.col("place") == 1).cast("int"))
     numbered = in_sequence(placed, None, ["first_url", "place"], sums=["firsts"])
-    return numbered.select("id", "url", "sources", "place", F.col("running_firsts").alias("class"))
+    number = F.col("running_firsts").alias("class")
+    return numbered.select("id", "url", "sources", number, "place", "has_next")
 
 
 def _class_pairs(links: DataFrame, min_partitions: int) -> DataFrame:
-    """(a, b, shared_sources, similarity) for different classes that are related, both ways."""
+    """(a, b, shared_sources, similarity) for related classes, both ways.
+
+    A class pairs with itself only if it has a second member, which ``has_next`` tells.
+    """
+    entry = F.struct("class", "sources", "has_next")
     lists, found = measured(
         materialize,
         links.groupBy("src")
-        .agg(F.sort_array(F.collect_list(F.struct("class", "sources"))).alias("members"))
-        .where(F.size("members") > 1)
+        .agg(F.sort_array(F.collect_list(entry)).alias("members"))
+        .where(_holds_a_pair("members"))
         .groupBy("members")
         .count(),
         pairs=F.zeroifnull(F.sum(F.size("members") ** 2)),
@@ -101,7 +105,7 @@ def _class_pairs(links: DataFrame, min_partitions: int) -> DataFrame:
         .select("batch", "count", stripes.alias("stripes"))
         .withColumn("rows", F.explode("stripes"))
         .withColumn("columns", F.explode("stripes"))
-        .where((row > column) | ((row == column) & (F.size("rows") > 1)))
+        .where((row > column) | ((row == column) & _holds_a_pair("rows")))
         # Two popular targets meet on countless pages. Those parts merge before they leave a batch.
         .groupBy("batch", "rows", "columns")
         .agg(F.sum("count").alias("count"))
@@ -111,18 +115,23 @@ def _class_pairs(links: DataFrame, min_partitions: int) -> DataFrame:
     either = F.col("a_sources") + F.col("b_sources") - F.col("shared_sources")
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     return (
-        parts.select("tile", "count", "columns", F.inline("rows").alias("a", "a_sources"))
-        .select("tile", "count", "a", "a_sources", F.inline("columns").alias("b", "b_sources"))
+        parts.select("*", F.inline("rows").alias("a", "a_sources", "a_has_next"))
+        .select("*", F.inline("columns").alias("b", "b_sources", "b_has_next"))
         # A stripe that meets itself holds each of its pairs twice.
-        .where((F.col("a") % side != F.col("b") % side) | (F.col("a") < F.col("b")))
+        .where((F.col("a") % side != F.col("b") % side) | (F.col("a") <= F.col("b")))
+        .where("a != b OR a_has_next")
         .groupBy("tile", "a", "a_sources", "b", "b_sources")
         .agg(F.sum("count").alias("shared_sources"))
         .where(F.col("shared_sources") >= MIN_SHARED_SOURCES)
         .withColumn("similarity", F.col("shared_sources") / either)
-        .select(F.inline(both_ways), "shared_sources", "similarity")
+        .select(F.inline(F.array_distinct(both_ways)), "shared_sources", "similarity")
     )
 
 
+def _holds_a_pair(members: str) -> Column:
+    return (F.size(members) > 1) | F.col(members)[0]["has_next"]
+
+
 def _stripe_count(partitions: int, classes: int) -> int:
     """As few stripes as give each partition a tile, since each costs a copy of the long lists.
 
